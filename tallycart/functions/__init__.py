@@ -1 +1 @@
-"""Column expressions: the row-level formulas that the operators share."""
+"""The row-level formulas that the operators share. A text argument is a column name or a SQL expression."""

@@ -5,34 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WIDE = "decimal(38,2)"
-_LARGEST_EXACT_DOUBLE = 2.0**53
+_LARGEST_EXACT_DOUBLE = 2**53
 _NOISE_FREE_DIGITS = 10
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def ratio(numerator: str, denominator: str, digits: int, times: int = 1) -> Column:
+    """The exact quotient of counts or money, rounded half away from zero; null if the divisor is 0.
 
+    Integer division counts the whole halves of the last digit, and an odd one left over rounds up.
+    A quotient too large for a double to show that digit is returned as it is.
+    """
+    estimate = f"{times} * try_divide(double({numerator}), double({denominator}))"
+    halves = f"(CAST({numerator} AS decimal(38,2)) * {2 * times * 10**digits}) DIV CAST({denominator} AS decimal(38,2))"
+    rounded = f"(({halves} + bigint(signum({estimate}))) DIV 2) / {10**digits}"
+    return F.expr(f"if(abs({estimate}) < {_LARGEST_EXACT_DOUBLE // 10**digits}, {rounded}, {estimate})")
 
-def _nearest_whole(numerator: Column | str, denominator: Column | str, factor: int) -> Column:
-    """``factor * numerator / denominator`` to the nearest whole number, halves away from zero."""
-    top, bottom = _column(numerator), _column(denominator)
-    estimate = F.try_divide(top.cast("double"), bottom.cast("double")) * factor
-    halves = F.call_function("div", top.cast(_WIDE) * (2 * factor), bottom.cast(_WIDE))
-    exact = F.call_function("div", halves + F.signum(estimate).cast("long"), F.lit(2))
-    return F.when(F.abs(estimate) < _LARGEST_EXACT_DOUBLE, exact).otherwise(estimate)
 
-
-def ratio(numerator: Column | str, denominator: Column | str, digits: int) -> Column:
-    """The exact quotient of counts or money, rounded half away from zero; null if the divisor is 0."""
-    return _nearest_whole(numerator, denominator, 10**digits) / 10**digits
-
-
-def percentage(part: Column | str, whole: Column | str, digits: int) -> Column:
+def percentage(part: str, whole: str, digits: int) -> Column:
     """Like :func:`ratio`, times 100."""
-    return _nearest_whole(part, whole, 10 ** (digits + 2)) / 10**digits
+    return ratio(part, whole, digits, times=100)
 
 
-def round_computed(value: Column | str, digits: int) -> Column:
+def round_computed(value: str, digits: int) -> Column:
     """Round a computed double so that a true half, off by floating-point noise, still rounds away from zero."""
-    return F.round(F.round(value, _NOISE_FREE_DIGITS), digits)
+    return F.expr(f"round(round({value}, {_NOISE_FREE_DIGITS}), {digits})")

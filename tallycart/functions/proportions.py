@@ -13,14 +13,14 @@ _NEAR_ZERO = 0.001
 
 
 def two_sided_p(z: str) -> Column:
-    """The probability that a standard normal value lies further from 0 than the column ``z``.
+    """The probability that a standard normal value lies further from 0 than ``z``.
 
     Spark has no error function, so this evaluates erfc by the trapezoidal rule with its pole
     correction (Matta and Reichel, Math. Comp. 25, 1971), which keeps about 13 digits far into the
     tail. Next to 0 the two parts cancel, and two terms of the power series take over.
     """
-    x = f"(abs(`{z}`) / sqrt(2))"
-    square = f"(`{z}` * `{z}` / 2)"
+    x = f"(abs({z}) / sqrt(2))"
+    square = f"(({z}) * ({z}) / 2)"
     nodes = [(k * _STEP) ** 2 for k in range(1, _TERMS + 1)]
     terms = " + ".join(f"{2 * math.exp(-node)!r}D / ({node!r}D + {square})" for node in nodes)
     trapezoid = f"{_STEP / math.pi!r}D * {x} * exp(-{square}) * (1 / {square} + {terms})"
@@ -29,28 +29,27 @@ def two_sided_p(z: str) -> Column:
     return F.expr(f"if({x} < {_NEAR_ZERO}D, {series}, {trapezoid} - {pole})")
 
 
-def pooled_z(converted_a: Column, n_a: Column, converted_b: Column, n_b: Column) -> Column:
+def pooled_z(converted_a: str, n_a: str, converted_b: str, n_b: str) -> Column:
     """The z statistic of rate b minus rate a; null if an arm is empty or nobody or everybody converts."""
-    pooled = F.try_divide(converted_a + converted_b, n_a + n_b)
-    spread = pooled * (1 - pooled)
-    error = F.sqrt(F.try_divide(spread, n_a) + F.try_divide(spread, n_b))
-    return F.try_divide(F.try_divide(converted_b, n_b) - F.try_divide(converted_a, n_a), error)
+    difference = f"try_divide({converted_b}, {n_b}) - try_divide({converted_a}, {n_a})"
+    pooled = f"try_divide({converted_a} + {converted_b}, {n_a} + {n_b})"
+    variance = f"{pooled} * (1 - {pooled}) * (try_divide(1, {n_a}) + try_divide(1, {n_b}))"
+    return F.expr(f"try_divide({difference}, sqrt({variance}))")
 
 
-def difference_interval(rate_a: Column, n_a: Column, rate_b: Column, n_b: Column, critical: Column) -> list[Column]:
+def difference_interval(rate_a: str, n_a: str, rate_b: str, n_b: str, critical: str) -> list[Column]:
     """The lower and upper end of the unpooled (Wald) interval for rate b minus rate a."""
-    error = F.sqrt(F.try_divide(rate_a * (1 - rate_a), n_a) + F.try_divide(rate_b * (1 - rate_b), n_b))
-    difference, margin = rate_b - rate_a, critical * error
-    return [difference - margin, difference + margin]
+    variance = f"try_divide(({rate_a}) * (1 - ({rate_a})), {n_a}) + try_divide(({rate_b}) * (1 - ({rate_b})), {n_b})"
+    return [F.expr(f"({rate_b}) - ({rate_a}) {side} ({critical}) * sqrt({variance})") for side in "-+"]
 
 
-def cohens_h(rate_a: Column, rate_b: Column) -> Column:
+def cohens_h(rate_a: str, rate_b: str) -> Column:
     """The signed effect size of going from rate a to rate b; null unless both lie in [0, 1]."""
-    both_rates = rate_a.between(0, 1) & rate_b.between(0, 1)
-    return F.when(both_rates, 2 * (F.asin(F.sqrt(rate_b)) - F.asin(F.sqrt(rate_a))))
+    both_rates = f"{rate_a} BETWEEN 0 AND 1 AND {rate_b} BETWEEN 0 AND 1"
+    return F.expr(f"if({both_rates}, 2 * (asin(sqrt({rate_b})) - asin(sqrt({rate_a}))), NULL)")
 
 
-def sample_size(effect_size: Column, shift: Column) -> Column:
-    """Users per arm at which an effect moves the z statistic by ``shift``."""
-    needed = F.ceil(2 * F.pow(F.try_divide(shift, effect_size), 2))
-    return F.when(needed < 1, 1).otherwise(needed)
+def sample_size(effect_size: str, shift: str) -> Column:
+    """The users per arm at which an effect moves the z statistic by ``shift``: at least 1, null for no effect."""
+    needed = f"2 * pow(try_divide({shift}, {effect_size}), 2)"
+    return F.expr(f"if({needed} < 1, 1, ceil({needed}))")

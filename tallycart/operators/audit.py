@@ -3,41 +3,49 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Child table, the key column that it shares with its parent, and the parent table.
-LINKS = (
-    ("shop_orders", "customer_id", "customers"),
-    ("ab_events", "customer_id", "customers"),
-    ("order_items", "order_id", "shop_orders"),
-    ("reviews", "order_id", "shop_orders"),
-    ("order_items", "product_id", "products"),
-    ("order_items", "seller_id", "sellers"),
-)
-
-
-def audit_link(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """One row on how ``children`` refer to ``parents``. Counting per key first makes the join one-to-one."""
-    families = children.groupBy(F.col(key).alias("child")).agg(F.expr("count(*) AS n"))
-    matched = families.join(parents.select(F.col(key).alias("parent")), F.expr("child = parent"), "full")
-    orphaned = "child IS NOT NULL AND parent IS NULL"
-    return matched.selectExpr(
-        "coalesce(sum(n), 0) AS child_rows",
-        "coalesce(sum(n) FILTER (WHERE child IS NULL), 0) AS null_keys",
-        f"coalesce(sum(n) FILTER (WHERE {orphaned}), 0) AS orphan_rows",
-        f"count_if({orphaned}) AS orphan_keys",
-        "count_if(n IS NULL) AS childless_parents",
-        "coalesce(max(n) FILTER (WHERE parent IS NOT NULL), 0) AS max_children",
-    )
+from tallycart.operators.joins import stack
+
+# Each parent table and the tables that refer to it, by a column named like its first.
+REFERRED_TO_BY = {
+    "customers": ("shop_orders", "ab_events"),
+    "shop_orders": ("order_items", "reviews"),
+    "products": ("order_items",),
+    "sellers": ("order_items",),
+}
+
+
+def audit_links(parents: DataFrame, key: str, children: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per child table on how it refers to ``parents``.
+
+    The keys of all the tables are counted in one aggregate. That takes no join and no sort, reads the
+    parents once for all their links, and shrinks a heavy key before it is shuffled.
+    """
+    tables = {"parent": parents, **children}
+    keys = stack(rows.selectExpr(f"{key} AS key", f"'{name}' AS source") for name, rows in tables.items())
+    families = keys.groupBy("key").agg(*[F.expr(f"count_if(source = '{name}') AS {name}") for name in tables])
+    orphaned = "key IS NOT NULL AND parent = 0"
+
+    def findings(child: str) -> str:
+        return f"""struct(
+            '{child}.{key}' AS link,
+            coalesce(sum({child}), 0) AS child_rows,
+            coalesce(sum({child}) FILTER (WHERE key IS NULL), 0) AS null_keys,
+            coalesce(sum({child}) FILTER (WHERE {orphaned}), 0) AS orphan_rows,
+            count_if({child} > 0 AND {orphaned}) AS orphan_keys,
+            count_if({child} = 0 AND parent > 0) AS childless_parents,
+            coalesce(max({child}) FILTER (WHERE parent > 0), 0) AS max_children
+        )"""
+
+    return families.selectExpr(f"array({', '.join(map(findings, children))}) AS links").selectExpr("inline(links)")
 
 
 def integrity_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """:func:`audit_link` for all ``LINKS``, each named by its child column."""
-    audits = [
-        audit_link(tables[child], tables[parent], key).selectExpr(f"'{child}.{key}' AS link", "*")
-        for child, key, parent in LINKS
-    ]
-    return reduce(DataFrame.unionByName, audits)
+    """:func:`audit_links` for every link of the store."""
+    return stack(
+        audit_links(tables[parent], tables[parent].columns[0], {child: tables[child] for child in children})
+        for parent, children in REFERRED_TO_BY.items()
+    )

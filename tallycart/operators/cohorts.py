@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallycart.functions.exact import percentage, ratio
 from tallycart.functions.months import calendar_period, month_label, month_start, thirty_day_period
-from tallycart.operators.orders import item_totals, purchases
+from tallycart.operators.ordering import as_short_report
+from tallycart.operators.orders import purchases
 
 PERIOD_MODES = {"days30": thirty_day_period, "calendar": calendar_period}
 PERIODS_SHOWN = 6
@@ -26,12 +27,9 @@ def _cells(orders: DataFrame, period_mode: str, first: str | None, last: str | N
     if period_mode not in PERIOD_MODES:
         raise ValueError(f"period_mode must be one of {sorted(PERIOD_MODES)}, not {period_mode!r}.")
     active = purchases(orders).select("customer_id", month_start("order_date").alias("month")).distinct()
-    cells = (
-        _with_cohort(active)
-        .groupBy("cohort", "month")
-        .agg(F.expr("count(*) AS retained_users"))
-        .withColumns({"cohort_month": month_label("cohort"), "period": PERIOD_MODES[period_mode]("cohort", "month")})
-    )
+    grid = as_short_report(_with_cohort(active).groupBy("cohort", "month").agg(F.expr("count(*) AS retained_users")))
+    period = PERIOD_MODES[period_mode]("cohort", "month")
+    cells = grid.withColumns({"cohort_month": month_label("cohort"), "period": period})
     if first is not None:
         cells = cells.where(F.col("cohort_month") >= first)
     if last is not None:
@@ -102,11 +100,10 @@ def cohort_matrix(window: DataFrame, max_period: int = PERIODS_SHOWN) -> DataFra
     return window.groupBy("cohort").agg(*means).orderBy("cohort")
 
 
-def cohort_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """What each cohort spends per calendar month since its first, and its value per customer to date."""
+def cohort_revenue(orders: DataFrame) -> DataFrame:
+    """Each cohort's spend per calendar month and its value per customer to date, from orders with items."""
     customer_months = (
         purchases(orders)
-        .join(item_totals(items), "order_id", "left")
         .groupBy("customer_id", month_start("order_date").alias("month"))
         .agg(F.expr("count(*) AS orders"), F.expr("sum(gross) AS gross"))
     )
@@ -117,7 +114,8 @@ def cohort_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
     to_date = Window.partitionBy("cohort").orderBy("month")
     return (
-        cells.withColumns({"cohort_size": F.first("active").over(to_date), "to_date": F.sum("gross").over(to_date)})
+        as_short_report(cells)
+        .withColumns({"cohort_size": F.first("active").over(to_date), "to_date": F.sum("gross").over(to_date)})
         .select(
             month_label("cohort").alias("cohort_month"),
             calendar_period("cohort", "month").alias("period"),

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from tallycart.functions.exact import percentage, ratio
 from tallycart.functions.orders import delivery_days, is_late
-from tallycart.operators.orders import purchases, review_totals
+from tallycart.operators.orders import purchases
 from tallycart.operators.rfm import CHURN_DAYS, SNAPSHOT
 
 _SUMS = ("orders", "days", "scored_reviews", "score_sum")
 
 
 def late_delivery_effects(
-    customers: DataFrame, orders: DataFrame, reviews: DataFrame, snapshot: date = SNAPSHOT, days: int = CHURN_DAYS
+    customers: DataFrame, orders: DataFrame, snapshot: date = SNAPSHOT, days: int = CHURN_DAYS
 ) -> DataFrame:
-    """Compare late with punctual deliveries per state, over orders placed before ``snapshot``.
+    """Compare late with punctual deliveries per state, over orders with reviews placed before ``snapshot``.
 
     An order counts as reordered if its customer has another delivered order 1 to ``days`` days later.
     That depends only on the customer's next ordering day, so orders are summed per customer and day
@@ -29,7 +29,6 @@ def late_delivery_effects(
     late = F.when(F.isnotnull("delivered_date") & (F.col("order_date") < snapshot), is_late())
     ordering_days = (
         purchases(orders)
-        .join(review_totals(reviews), "order_id", "left")
         .withColumns({"late": late, "orders": F.lit(1), "days": delivery_days(), "day": F.unix_date("order_date")})
         .groupBy("customer_id", "day", "late")
         .agg(*sums)

@@ -15,7 +15,7 @@ from tallycart.functions.exact import percentage, ratio
 from tallycart.functions.power import DEFAULT_ALPHA, critical_value
 from tallycart.functions.proportions import cohens_h, difference_interval, pooled_z, two_sided_p
 from tallycart.operators.joins import hot_keys, salted_join
-from tallycart.operators.orders import item_totals, purchases
+from tallycart.operators.orders import purchases
 
 
 class Arms(NamedTuple):
@@ -46,6 +46,8 @@ RESULT_COLUMNS = (
 WINNER, LOSER, NO_DIFFERENCE = "WINNER ✓", "LOSER ✗", "NO DIFFERENCE"
 
 ATTRIBUTION_DAYS = 30
+# Longer blocks file fewer days twice, and compare each exposure with more of them.
+_SPANS_PER_BLOCK = 4
 
 
 def arm_counts(arms: Arms = ARMS) -> list[Column]:
@@ -62,7 +64,7 @@ def in_arms(events: DataFrame, arms: Arms = ARMS) -> DataFrame:
 
 def with_z_test(counts: DataFrame, alpha: Column | float = DEFAULT_ALPHA) -> DataFrame:
     """Add the pooled two-sided test to rows of ``COUNTS``. Significance is judged before rounding."""
-    z = pooled_z(*map(F.col, ("converted_control", "n_control", "converted_treatment", "n_treatment")))
+    z = pooled_z("converted_control", "n_control", "converted_treatment", "n_treatment")
     tested = counts.withColumn("_z", z).withColumn("_p", two_sided_p("_z"))
     return tested.withColumns(
         {
@@ -77,14 +79,15 @@ def _rounded_rates() -> dict[str, Column]:
     return {f"cvr_{arm}": ratio(f"converted_{arm}", f"n_{arm}", 4) for arm in Arms._fields}
 
 
-def with_analysis(counts: DataFrame, critical: Column) -> DataFrame:
-    """Add all ``RESULT_COLUMNS`` to rows of ``COUNTS`` and ``alpha``, given that level's critical value."""
-    control, treatment = (F.expr(f"try_divide(converted_{arm}, n_{arm})") for arm in Arms._fields)
-    lower, upper = difference_interval(control, F.col("n_control"), treatment, F.col("n_treatment"), critical)
+def with_analysis(counts: DataFrame) -> DataFrame:
+    """Add all ``RESULT_COLUMNS`` to rows of ``COUNTS``, a level ``alpha`` and its ``critical`` value."""
+    control, treatment = (f"try_divide(converted_{arm}, n_{arm})" for arm in Arms._fields)
+    lower, upper = difference_interval(control, "n_control", treatment, "n_treatment", "critical")
     # The two rates over their common denominator, so that the uplift is a ratio of whole numbers.
-    base = F.expr("CAST(converted_control AS decimal(18)) * n_treatment")
-    gain = F.expr("CAST(converted_treatment AS decimal(18)) * n_control") - base
+    base = "CAST(converted_control AS decimal(18)) * n_treatment"
+    gain = f"CAST(converted_treatment AS decimal(18)) * n_control - {base}"
     uplift = F.when(F.expr("n_control > 0 AND n_treatment > 0"), F.coalesce(percentage(gain, base, 2), F.lit(0.0)))
+    verdict = f"CASE WHEN NOT significant THEN '{NO_DIFFERENCE}' WHEN {gain} > 0 THEN '{WINNER}' ELSE '{LOSER}' END"
     return with_z_test(counts, F.col("alpha")).withColumns(
         {
             **_rounded_rates(),
@@ -92,7 +95,7 @@ def with_analysis(counts: DataFrame, critical: Column) -> DataFrame:
             "ci_lower": F.round(lower, 4),
             "ci_upper": F.round(upper, 4),
             "effect_size": F.round(cohens_h(control, treatment), 4),
-            "verdict": F.when(F.expr("NOT significant"), NO_DIFFERENCE).when(gain > 0, WINNER).otherwise(LOSER),
+            "verdict": F.expr(verdict),
         }
     )
 
@@ -103,7 +106,7 @@ def ab_tests(events: DataFrame, alpha: float = DEFAULT_ALPHA, arms: Arms = ARMS)
     The test pools the arms and the interval does not, so the two can disagree on a close call.
     """
     counts = events.where("experiment_id IS NOT NULL").groupBy("experiment_id").agg(*arm_counts(arms))
-    analysed = with_analysis(counts.withColumn("alpha", F.lit(alpha)), F.lit(critical_value(alpha)))
+    analysed = with_analysis(counts.withColumns({"alpha": F.lit(alpha), "critical": F.lit(critical_value(alpha))}))
     return analysed.selectExpr("experiment_id", *RESULT_COLUMNS)
 
 
@@ -146,7 +149,7 @@ def variant_summary(events: DataFrame) -> DataFrame:
     return events.groupBy("experiment_id", "variant").agg(
         F.expr("count(*) AS total_exposed"),
         F.expr("sum(converted) AS total_converted"),
-        percentage(F.sum("converted"), F.count("converted"), 3).alias("conversion_rate_pct"),
+        percentage("sum(converted)", "count(converted)", 3).alias("conversion_rate_pct"),
         F.expr("min(event_date) AS experiment_start"),
         F.expr("max(event_date) AS experiment_end"),
     )
@@ -167,41 +170,40 @@ def list_experiments(events: DataFrame) -> DataFrame:
     return events.select("experiment_id").dropna().distinct()
 
 
-def experiment_revenue(events: DataFrame, orders: DataFrame, items: DataFrame, days: int = ATTRIBUTION_DAYS) -> DataFrame:
-    """Orders and revenue of each arm in the ``days`` that begin with a customer's first exposure.
+def experiment_revenue(events: DataFrame, orders: DataFrame, days: int = ATTRIBUTION_DAYS) -> DataFrame:
+    """Each arm's orders and revenue in the ``days`` from a customer's first exposure, from orders with items.
 
-    Time is cut into blocks of ``days``, and each day's spend is filed under its own block and the one
-    before. An exposure then finds its whole span by an equi-join on one block, and meets at most
-    ``2 * days`` rows however much the customer orders.
+    Start days are cut into blocks, and a customer's spend on a day is filed under the one or two blocks
+    whose start days can reach it. An exposure then finds its whole span by an equi-join on one block,
+    and is compared with a bounded number of rows however much and however long the customer orders.
     """
-    first = F.min(F.struct(F.unix_date("event_date").alias("start"), "id", "variant"))
+    block_days = _SPANS_PER_BLOCK * days
     participants = (
         in_arms(events)
         .where("customer_id IS NOT NULL AND event_date IS NOT NULL")
         .groupBy("customer_id", "experiment_id")
-        .agg(first.alias("first"))
+        .agg(F.expr("min(struct(unix_date(event_date) AS start, id, variant)) AS first"))
         .selectExpr("customer_id", "experiment_id", "first.variant", "first.start")
-        .withColumn("block", F.floor(F.col("start") / days))
+        .withColumn("block", F.expr(f"floor(start / {block_days})"))
     )
-    block = F.floor(F.col("day") / days)
+    reached_from = f"sequence(floor((day - {days - 1}) / {block_days}), floor(day / {block_days}))"
     daily_spend = (
         purchases(orders)
-        .join(item_totals(items), "order_id", "left")
-        .groupBy("customer_id", F.unix_date("order_date").alias("day"))
-        .agg(F.expr("count(*) AS orders"), F.expr("sum(gross) AS gross"))
-        .withColumn("block", F.explode(F.array(block, block - 1)))
+        .groupBy(F.expr("customer_id AS buyer"), F.expr("unix_date(order_date) AS day"))
+        .agg(F.expr("count(*) AS placed"), F.expr("sum(gross) AS gross"))
+        .withColumn("filed_under", F.explode(F.expr(reached_from)))
     )
-    in_span = F.expr("day - start").between(0, days - 1)
-    outcomes = (
-        participants.join(daily_spend, ["customer_id", "block"], "left")
+    in_span = F.expr(f"buyer = customer_id AND filed_under = block AND day >= start AND day < start + {days}")
+    return (
+        participants.join(daily_spend, in_span, "left")
         .groupBy("customer_id", "block", "experiment_id", "variant")
-        .agg(*[F.sum(F.when(in_span, F.col(name))).alias(name) for name in ("orders", "gross")])
-    )
-    revenue = F.expr("coalesce(sum(gross), 0)")
-    return outcomes.groupBy("experiment_id", "variant").agg(
-        F.expr("count(*) AS customers"),
-        F.expr("count(orders) AS buyers"),
-        F.expr("coalesce(sum(orders), 0) AS orders"),
-        revenue.cast("double").alias("revenue"),
-        ratio(revenue, F.count("*"), 2).alias("revenue_per_customer"),
+        .agg(F.expr("coalesce(sum(placed), 0) AS placed"), F.expr("coalesce(sum(gross), 0) AS gross"))
+        .groupBy("experiment_id", "variant")
+        .agg(
+            F.expr("count(*) AS customers"),
+            F.expr("count_if(placed > 0) AS buyers"),
+            F.expr("sum(placed) AS orders"),
+            F.expr("double(sum(gross)) AS revenue"),
+            ratio("sum(gross)", "count(*)", 2).alias("revenue_per_customer"),
+        )
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallycart.functions.orders import delivery_days, is_delivered, is_late
 from tallycart.operators import rfm
-from tallycart.operators.orders import item_totals, purchases, review_totals
+from tallycart.operators.orders import purchases, with_reviews
 from tallycart.operators.quantiles import distributions, even_shares, quantile_bin
 from tallycart.operators.rfm import CHURN_DAYS, SNAPSHOT
 from tallycart.runtime import materialize
@@ -93,10 +93,9 @@ def _placed_before(orders: DataFrame, snapshot: date) -> DataFrame:
     return orders.where(F.isnotnull("customer_id") & (F.col("order_date") < snapshot))
 
 
-def review_stats(orders: DataFrame, reviews: DataFrame, snapshot: date = SNAPSHOT) -> DataFrame:
-    """Mean score and number of reviews per customer, over orders of any status placed before ``snapshot``."""
-    reviewed = _placed_before(orders, snapshot).join(review_totals(reviews), "order_id", "left")
-    return reviewed.groupBy("customer_id").agg(*_review_measures())
+def review_stats(orders: DataFrame, snapshot: date = SNAPSHOT) -> DataFrame:
+    """Mean score and review count per customer, from orders with reviews placed before ``snapshot`` in any status."""
+    return _placed_before(orders, snapshot).groupBy("customer_id").agg(*_review_measures())
 
 
 def delivery_stats(orders: DataFrame, snapshot: date = SNAPSHOT) -> DataFrame:
@@ -104,30 +103,27 @@ def delivery_stats(orders: DataFrame, snapshot: date = SNAPSHOT) -> DataFrame:
     return _placed_before(orders, snapshot).where(_was_handed_over()).groupBy("customer_id").agg(*_delivery_measures())
 
 
-def customer_profile(
-    customers: DataFrame, orders: DataFrame, items: DataFrame, reviews: DataFrame, snapshot: date = SNAPSHOT
-) -> DataFrame:
-    """Purchase, review and delivery history of each known customer who bought before ``snapshot``.
+def buyer_histories(orders: DataFrame, snapshot: date = SNAPSHOT) -> DataFrame:
+    """The RFM, review and delivery measures of every buyer, from orders with items and reviews.
 
-    The three histories cover different orders. Conditional aggregates compute them from a single
-    scan of the orders and a single shuffle by customer.
+    The three cover different orders. Conditional aggregates compute them from a single scan of the
+    orders and a single shuffle by customer.
     """
-    histories = (
+    return (
         _placed_before(orders, snapshot)
-        .join(item_totals(items), "order_id", "left")
-        .join(review_totals(reviews), "order_id", "left")
         .groupBy("customer_id")
         .agg(*_purchase_measures(), *_review_measures(), *_delivery_measures())
-    )
-    return (
-        histories.where("frequency > 0")
-        .join(customers, "customer_id")
+        .where("frequency > 0")
         .withColumns(rfm.measures(F.lit(snapshot)))
-        .fillna(PROFILE_DEFAULTS)
-        .selectExpr(*PROFILE_COLUMNS)
+        .selectExpr("customer_id", *rfm.MEASURES, *PROFILE_DEFAULTS)
     )
 
 
+def customer_profile(customers: DataFrame, histories: DataFrame) -> DataFrame:
+    """The :func:`buyer_histories` of known customers, with their state and with defaults for what is missing."""
+    return histories.join(customers, "customer_id").fillna(PROFILE_DEFAULTS).selectExpr(*PROFILE_COLUMNS)
+
+
 def _modelled(profile: DataFrame) -> DataFrame:
     """The model takes the logarithm of spend, so it covers only customers whose spend is known and not negative."""
     return profile.where("monetary >= 0")
@@ -143,17 +139,16 @@ def label_by_recency(profile: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
 
 
 def forward_labelled_profile(
-    customers: DataFrame,
-    orders: DataFrame,
-    items: DataFrame,
-    reviews: DataFrame,
-    snapshot: date = SNAPSHOT,
-    days: int = CHURN_DAYS,
+    customers: DataFrame, orders: DataFrame, reviews: DataFrame, snapshot: date = SNAPSHOT, days: int = CHURN_DAYS
 ) -> DataFrame:
-    """Profiles from what was known at ``snapshot``, labelled churned if no order followed within ``days``."""
+    """Profiles from what was known at ``snapshot``, labelled churned if no order followed within ``days``.
+
+    It takes orders with items, and the single reviews so that it can leave out the later ones.
+    """
     known_delivery = F.when(F.col("delivered_date") < snapshot, F.col("delivered_date"))
-    known_orders = orders.withColumn("delivered_date", known_delivery)
-    profile = customer_profile(customers, known_orders, items, reviews.where(F.col("review_date") < snapshot), snapshot)
+    known_reviews = reviews.where(F.col("review_date") < snapshot)
+    known = with_reviews(orders.withColumn("delivered_date", known_delivery), known_reviews)
+    profile = customer_profile(customers, buyer_histories(known, snapshot))
     following = purchases(orders).where(F.col("order_date").between(snapshot, snapshot + timedelta(days - 1)))
     returned = following.select("customer_id").distinct().withColumn(LABEL, F.expr("0L"))
     return _modelled(profile).join(returned, "customer_id", "left").fillna({LABEL: 1})

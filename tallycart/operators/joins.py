@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,21 +10,22 @@ from pyspark.sql import functions as F
 
 from tallycart.runtime import shuffle_partitions
 
-MOST_HOT_KEYS = 100
+MOST_HOT_KEYS = 1000
 FEWEST_HOT_ROWS = 5000
 
-_KEYS_TRACKED = 10 * MOST_HOT_KEYS
+_PROBED_SHARE = 0.01
 
 
-def hot_keys(rows: DataFrame, key: str, fewest_rows: int = FEWEST_HOT_ROWS) -> list:
-    """The values of ``key``, null included, that hold more than a hundredth of the rows.
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The values of ``key``, null included, that alone would fill over half of an average shuffle partition.
 
-    One pass over that column with a fixed-size sketch finds them. A key that it misses only goes
-    unsalted, which changes no result.
+    They are estimated from a hundredth of that one column. A key that is missed only goes unsalted,
+    which changes no result.
     """
-    sketch = F.expr(f"approx_top_k(`{key}`, {MOST_HOT_KEYS}, {_KEYS_TRACKED})")
-    total, commonest = rows.agg(F.count("*"), sketch).first()
-    return [value for value, count in commonest if count >= max(total / MOST_HOT_KEYS, fewest_rows)]
+    probed = rows.select(key).sample(_PROBED_SHARE, seed=0).rollup(key).agg(F.count("*").alias("n"), F.grouping(key))
+    heaviest = probed.where(f"n >= {FEWEST_HOT_ROWS * _PROBED_SHARE}").orderBy(F.desc("n")).take(MOST_HOT_KEYS + 1)
+    half_a_partition = max((row.n for row in heaviest), default=0) / (2 * shuffle_partitions(rows.sparkSession))
+    return [value for value, n, is_total in heaviest if n > half_a_partition and not is_total]
 
 
 def salted_join(
@@ -52,7 +53,22 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def absent_from(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``batch`` whose key is not in the much larger ``stored``.
+
+    An anti join can broadcast only the stored side, so alone it would shuffle every stored key. Looking
+    the batch's keys up first lets Spark just scan them whenever the batch is within its broadcast limit.
+    """
+    known = stored.select(*keys).join(batch.select(*keys), list(keys), "left_semi")
+    return batch.join(known, list(keys), "left_anti").select(*batch.columns)
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames under the columns of all; those that a frame lacks are null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
+
+
 def side_by_side(*single_rows: DataFrame) -> DataFrame:
     """Put one-row aggregates next to each other. Stacking them lets all their scans run at once."""
-    stacked = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), single_rows)
+    stacked = stack(single_rows)
     return stacked.selectExpr(*[f"max({name}) AS {name}" for name in stacked.columns])

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from tallycart.operators.joins import absent_from
 from tallycart.operators.ordering import with_row_number
 from tallycart.sources.schemas import DATE, DEFAULTS, INT, KEYED_TABLES, MONEY, SCHEMAS, STORE_TABLES
 
@@ -103,7 +104,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: str = "line_id
 
 def new_keys(stored: DataFrame, incoming: DataFrame, key: str, order_by: str = "line_id") -> DataFrame:
     """The rows that insert-or-ignore adds: the earliest incoming row of each key that is not stored."""
-    return first_per_key(incoming, [key], order_by).join(stored.select(key), key, "left_anti")
+    return absent_from(first_per_key(incoming, [key], order_by), stored, [key])
 
 
 def with_next_ids(stored: DataFrame, incoming: DataFrame, order_by: str = "line_id") -> DataFrame:
@@ -118,5 +119,4 @@ def additions(stored: DataFrame, valid_lines: DataFrame, table: str) -> DataFram
     incoming = parse(valid_lines, table)
     if table in KEYED_TABLES:
         return new_keys(stored, incoming, SCHEMAS[table].names[0])
-    loaded_lines = stored.select("line_id").where("line_id IS NOT NULL")
-    return with_next_ids(stored, incoming.join(loaded_lines, "line_id", "left_anti"))
+    return with_next_ids(stored, absent_from(incoming, stored, ["line_id"]))

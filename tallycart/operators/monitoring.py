@@ -110,8 +110,8 @@ def classification_metrics(scored: DataFrame, by: Sequence[str] = BY_RUN) -> Dat
     )
     return confusion.withColumns(
         {
-            "accuracy": ratio(F.expr("tp + tn"), F.expr("tp + fp + fn + tn"), 4),
-            "f1": F.coalesce(ratio(F.expr("2 * tp"), F.expr("2 * tp + fp + fn"), 4), F.lit(0.0)),
+            "accuracy": ratio("tp + tn", "tp + fp + fn + tn", 4),
+            "f1": F.coalesce(ratio("2 * tp", "2 * tp + fp + fn", 4), F.lit(0.0)),
         }
     )
 

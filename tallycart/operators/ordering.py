@@ -122,6 +122,11 @@ def top_rows(rows: DataFrame, order_by: SortKeys, limit: int, name: str = "posit
     return rows.orderBy(*order_by).limit(limit).withColumn(name, position_by(order_by))
 
 
+def as_short_report(rows: DataFrame) -> DataFrame:
+    """Gather an aggregate that the calendar bounds, so that its windows and its sort need no further shuffles."""
+    return rows.repartition(1)
+
+
 def position_by(order_by: SortKeys) -> Column:
     """A row's place among all rows of a result that is known to be short, such as a top list."""
     return F.row_number().over(Window.orderBy(*order_by)).cast("long")

@@ -3,16 +3,23 @@
 Items and reviews are summed per order before they meet anything else. The joins that follow are
 then one-to-one, a bulk order shrinks to one row before it is shuffled, and counting orders needs no
 ``distinct``. Spark drops the totals that a caller does not select.
+
+Other operators ask for "orders with items" or "orders with reviews", meaning the results of
+:func:`with_items` and :func:`with_reviews`. A job with several reports can compute those once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.functions.months import month_label
 from tallycart.functions.orders import delivery_days, gross, is_delivered, is_late
-from tallycart.operators.joins import hot_keys, salted_join
+from tallycart.operators.joins import salted_join
+
+REVIEW_TOTALS = ("review_count", "scored_reviews", "score_sum")
 
 
 def item_totals(items: DataFrame) -> DataFrame:
@@ -38,20 +45,34 @@ def review_totals(reviews: DataFrame) -> DataFrame:
     )
 
 
+def with_items(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Every order with its :func:`item_totals`, which are null if it has no items."""
+    return orders.join(item_totals(items), "order_id", "left")
+
+
+def with_reviews(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Every order with its :func:`review_totals`, which are null if it has no reviews."""
+    return orders.join(review_totals(reviews), "order_id", "left")
+
+
 def delivered(orders: DataFrame) -> DataFrame:
     """The orders that count as revenue."""
     return orders.where(is_delivered())
 
 
+def sales(orders: DataFrame) -> DataFrame:
+    """Of orders with items, the delivered ones that do have some."""
+    return delivered(orders).where("item_count IS NOT NULL")
+
+
 def purchases(orders: DataFrame) -> DataFrame:
     """Delivered orders that belong to a customer's history: they name a customer and a date."""
     return delivered(orders).where("customer_id IS NOT NULL AND order_date IS NOT NULL")
 
 
-def order_facts(customers: DataFrame, orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
-    """One wide row per order of any status, with its items, reviews, delivery and customer state."""
-    rolled_up = orders.join(item_totals(items), "order_id", "left").join(review_totals(reviews), "order_id", "left")
-    located = salted_join(rolled_up, customers, "customer_id", hot_keys(orders, "customer_id"), "order_id", "left")
+def order_facts(customers: DataFrame, orders: DataFrame, hot_customers: Sequence[str | None] = ()) -> DataFrame:
+    """One wide row per order with items and reviews, whatever its status. The join of ``hot_customers`` is salted."""
+    located = salted_join(orders, customers, "customer_id", hot_customers, "order_id", "left")
     return located.select(
         "order_id",
         "customer_id",

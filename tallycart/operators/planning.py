@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.functions.power import DEFAULT_ALPHA, DEFAULT_POWER, required_shift
 from tallycart.functions.proportions import cohens_h, sample_size
 from tallycart.operators.experiments import ARMS, arm_counts, in_arms
+from tallycart.operators.joins import stack
 from tallycart.operators.ordering import top_rows
 
 # The experiments planned by default, and the size of each of their arms.
@@ -24,11 +24,14 @@ PLANNED_EFFECTS = (0.005, 0.01, 0.02)
 PLANNED_ALPHAS = (0.01, 0.05, 0.1)
 
 
-def sample_size_columns(base_rate: Column, mde: Column, shift: Column) -> dict[str, Column]:
-    """Users per arm and in all, and the effect size; null unless both rates lie in [0, 1]."""
-    effect = cohens_h(base_rate, base_rate + mde)
-    per_arm = sample_size(effect, shift)
-    return {"min_sample_size": per_arm, "total_users": 2 * per_arm, "effect_size_h": F.round(effect, 4)}
+def with_sample_size(plans: DataFrame, base_rate: str, mde: str, shift: str) -> DataFrame:
+    """Add the users needed per arm and in all, and the effect size; null unless both rates lie in [0, 1]."""
+    return (
+        plans.withColumn("_effect", cohens_h(base_rate, f"{base_rate} + {mde}"))
+        .withColumn("min_sample_size", sample_size("_effect", shift))
+        .selectExpr("*", "2 * min_sample_size AS total_users", "round(_effect, 4) AS effect_size_h")
+        .drop("_effect")
+    )
 
 
 def sample_size_by_state(
@@ -54,22 +57,24 @@ def sample_size_by_state(
         for mde, alpha in product(effects, alphas)
     )
     planned = states.selectExpr("state", f"inline(array({plans}))", "exposures", "base_rate")
-    return planned.withColumns(sample_size_columns(F.col("base_rate"), F.col("mde"), F.col("shift"))).drop("shift")
+    return with_sample_size(planned, "base_rate", "mde", "shift").drop("shift")
 
 
 def experiment_power_check(
     events: DataFrame, mde: float = 0.01, alpha: float = DEFAULT_ALPHA, power: float = DEFAULT_POWER
 ) -> DataFrame:
     """Whether each experiment with a control arm has enough exposures to detect a rise of ``mde``."""
-    needed = sample_size_columns(F.col("base_rate"), F.lit(mde), F.lit(required_shift(alpha, power)))
-    missing = "2 * min_sample_size - least(n_control, min_sample_size) - least(n_treatment, min_sample_size)"
-    return (
+    running = (
         in_arms(events)
         .groupBy("experiment_id")
         .agg(*arm_counts())
         .where("n_control > 0")
         .selectExpr("experiment_id", "n_control", "n_treatment", "converted_control / n_control AS base_rate")
-        .withColumn("min_sample_size", needed["min_sample_size"])
+    )
+    missing = "2 * min_sample_size - least(n_control, min_sample_size) - least(n_treatment, min_sample_size)"
+    return (
+        with_sample_size(running, "base_rate", f"{mde!r}D", f"{required_shift(alpha, power)!r}D")
+        .drop("total_users", "effect_size_h")
         .withColumn("missing_exposures", F.expr(missing))
         .withColumn("enough", F.expr("missing_exposures = 0"))
     )
@@ -93,5 +98,5 @@ def assign_variants(
         return top_rows(tickets, ["ticket", "customer_id"], 2 * users_per_arm, "draw_number")
 
     variant = F.when(F.col("draw_number") <= users_per_arm, ARMS.control).otherwise(ARMS.treatment)
-    drawn = reduce(DataFrame.unionByName, map(draw, dict.fromkeys(experiments)))
+    drawn = stack(map(draw, dict.fromkeys(experiments)))
     return drawn.select("experiment_id", "draw_number", variant.alias("variant"), "customer_id")

@@ -2,8 +2,8 @@
 
 Spark's ``percentile`` gathers every distinct value in one task. Here a pass over the data only
 counts values into a bounded histogram. The next pass looks inside the few cells that hold a wanted
-position, until each position is pinned to a value. Two or three passes are usual at any size, all
-columns share them, and a value that fills a third of the table is just one full cell.
+position, until each position is pinned to a value. That usually takes two passes and never more than
+five, all columns share them, and a value that fills a third of the table is just one full cell.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The first histogram has this many cells per unit of ln(1 + |value|), so it needs no known range.
-_CELLS_PER_LOG_UNIT = 128
+# The first histogram needs no known range: its cells are each about 1% wider than the one before. Adding
+# 750 makes the logarithm of every double positive, so the cells keep their order on both sides of 0.
+_CELL_BY_MAGNITUDE = "if(value = 0, 0, floor(signum(value) * (ln(abs(value)) + 750) * 100))"
 # Later ones cut each open cell into this many of equal width.
 _CELLS_PER_REFINEMENT = 4096
 
@@ -69,8 +70,7 @@ def distributions(rows: DataFrame, columns: Sequence[str], shares: Iterable[Frac
     values = rows.selectExpr(f"posexplode(array({doubles})) AS (column, value)").where("abs(value) < double('inf')")
 
     whole = [_Cell(index, -math.inf, math.inf, 0, -1) for index in range(len(columns))]
-    by_magnitude = f"floor(signum(value) * log1p(abs(value)) * {_CELLS_PER_LOG_UNIT})"
-    parts = _histogram(values.selectExpr("column AS parent", f"{by_magnitude} AS cell", "value"), whole)
+    parts = _histogram(values.selectExpr("column AS parent", f"{_CELL_BY_MAGNITUDE} AS cell", "value"), whole)
 
     counts = [parts[cell][-1].last + 1 if parts[cell] else 0 for cell in whole]
     found: list[dict[int, Fraction]] = [{} for _ in columns]

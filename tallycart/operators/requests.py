@@ -11,7 +11,7 @@ from tallycart.model import scoring
 from tallycart.model.trees import TreeModel
 from tallycart.operators.experiments import RESULT_COLUMNS, arm_counts, with_analysis
 from tallycart.operators.joins import hot_keys, salted_join
-from tallycart.operators.planning import sample_size_columns
+from tallycart.operators.planning import with_sample_size
 
 SMALLEST_EFFECT = 0.000001
 
@@ -47,7 +47,7 @@ def answer_ab_tests(requests: DataFrame, events: DataFrame) -> DataFrame:
         .withColumn("critical", critical_value_of(_if_ok("alpha")))
     )
     answers = [name if name == "alpha" else _if_ok(name).alias(name) for name in RESULT_COLUMNS]
-    return with_analysis(matched, F.col("critical")).select("request_id", "experiment_id", "status", *answers)
+    return with_analysis(matched).select("request_id", "experiment_id", "status", *answers)
 
 
 def answer_power_analyses(requests: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def answer_power_analyses(requests: DataFrame) -> DataFrame:
     )
     checked = filled.select("request_id", _status(valid, F.lit(True)).alias("status"), *asked.columns[1:])
     solved = checked.withColumn("shift", required_shift_of(_if_ok("alpha"), _if_ok("power")))
-    return solved.withColumns(sample_size_columns(_if_ok("base_rate"), F.col("mde"), F.col("shift"))).drop("shift")
+    return with_sample_size(solved, "if(status = 'ok', base_rate, NULL)", "mde", "shift").drop("shift")
 
 
 def answer_predictions(requests: DataFrame, features: DataFrame, model: TreeModel) -> DataFrame:

@@ -9,17 +9,12 @@ from tallycart.functions.exact import percentage, ratio
 from tallycart.functions.months import month_label, month_start
 from tallycart.functions.orders import gross, is_late
 from tallycart.operators.joins import hot_keys, salted_join, side_by_side
-from tallycart.operators.ordering import with_row_number
-from tallycart.operators.orders import delivered, item_totals
+from tallycart.operators.ordering import as_short_report, with_row_number
+from tallycart.operators.orders import delivered, sales, with_items
 
 TOP_STATES = 15
 
 
-def _sales(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Delivered orders that have items, with their item totals."""
-    return delivered(orders).join(item_totals(items), "order_id")
-
-
 def _by_revenue(tie_breaker: str) -> list[Column]:
     return [F.desc_nulls_last("revenue"), F.asc_nulls_first(tie_breaker)]
 
@@ -32,7 +27,7 @@ def kpis(
     Revenue covers every item, even of a cancelled order, while only delivered orders are counted.
     Set ``delivered_only`` for a revenue that agrees with the monthly report.
     """
-    amounts = _sales(orders, items) if delivered_only else items.select(gross().alias("gross"))
+    amounts = sales(with_items(orders, items)) if delivered_only else items.select(gross().alias("gross"))
     figures = side_by_side(
         amounts.selectExpr("sum(gross) AS revenue"),
         delivered(orders).agg(
@@ -53,25 +48,24 @@ def kpis(
     )
 
 
-def _months(orders: DataFrame, items: DataFrame) -> DataFrame:
-    return (
-        _sales(orders, items)
+def _months(orders: DataFrame) -> DataFrame:
+    months = (
+        sales(orders)
         .groupBy(month_start("order_date").alias("first_day"))
         .agg(F.expr("sum(gross) AS revenue"), F.expr("count(*) AS orders"), F.expr("sum(priced_items) AS items"))
-        .withColumn("month", month_label("first_day"))
     )
+    return as_short_report(months).withColumn("month", month_label("first_day"))
 
 
-def monthly_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Gross revenue and delivered orders per month. Undated orders form a null month."""
-    return _months(orders, items).selectExpr("month", "double(revenue) AS revenue", "orders").orderBy("month")
+def monthly_revenue(orders: DataFrame) -> DataFrame:
+    """Gross revenue and delivered orders per month, from orders with items. Undated ones form a null month."""
+    return _months(orders).selectExpr("month", "double(revenue) AS revenue", "orders").orderBy("month")
 
 
-def revenue_trend(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Monthly revenue with its running total. ``avg_order_value`` is the mean per item here, not per order."""
-    # The window sees one row per calendar month.
+def revenue_trend(orders: DataFrame) -> DataFrame:
+    """:func:`monthly_revenue` with a running total. ``avg_order_value`` is the mean per item here, not per order."""
     to_date = Window.orderBy("first_day").rowsBetween(Window.unboundedPreceding, 0)
-    return _months(orders, items).select(
+    return _months(orders).select(
         "month",
         F.expr("double(revenue) AS monthly_revenue"),
         F.expr("orders AS order_count"),
@@ -80,9 +74,9 @@ def revenue_trend(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _leading_states(customers: DataFrame, orders: DataFrame, items: DataFrame, limit: int) -> DataFrame:
+def _leading_states(customers: DataFrame, orders: DataFrame, limit: int) -> DataFrame:
     # Summing per customer first leaves even a guest account with one row to join.
-    buyers = _sales(orders, items).groupBy("customer_id").agg(F.expr("sum(gross) AS gross"), F.expr("count(*) AS n"))
+    buyers = sales(orders).groupBy("customer_id").agg(F.expr("sum(gross) AS gross"), F.expr("count(*) AS n"))
     return (
         buyers.join(customers, "customer_id")
         .groupBy(F.expr("customer_state AS state"))
@@ -92,13 +86,13 @@ def _leading_states(customers: DataFrame, orders: DataFrame, items: DataFrame, l
     )
 
 
-def revenue_by_state(customers: DataFrame, orders: DataFrame, items: DataFrame, limit: int = TOP_STATES) -> DataFrame:
-    """The customer states with the highest gross revenue."""
-    return _leading_states(customers, orders, items, limit).selectExpr("state", "double(revenue) AS revenue", "orders")
+def revenue_by_state(customers: DataFrame, orders: DataFrame, limit: int = TOP_STATES) -> DataFrame:
+    """The customer states with the highest gross revenue, from orders with items."""
+    return _leading_states(customers, orders, limit).selectExpr("state", "double(revenue) AS revenue", "orders")
 
 
-def state_pareto(customers: DataFrame, orders: DataFrame, items: DataFrame, limit: int = TOP_STATES) -> DataFrame:
-    """The leading states with running total and shares.
+def state_pareto(customers: DataFrame, orders: DataFrame, limit: int = TOP_STATES) -> DataFrame:
+    """:func:`revenue_by_state` with a running total and shares.
 
     Shares are of these states alone, and the cumulative one adds rounded shares, so it need not end at 100.
     """
@@ -110,7 +104,7 @@ def state_pareto(customers: DataFrame, orders: DataFrame, items: DataFrame, limi
         return F.when(value.isNotNull(), F.sum(value).over(so_far)).cast("double")
 
     return (
-        _leading_states(customers, orders, items, limit)
+        _leading_states(customers, orders, limit)
         .withColumn("total", total)
         .withColumn("pct_of_total", percentage("revenue", "total", 1))
         .select(

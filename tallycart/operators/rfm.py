@@ -1,4 +1,7 @@
-"""Recency, frequency and monetary value (RFM) of buyers, and the marketing segments built on them."""
+"""Recency, frequency and monetary value (RFM) of buyers, and the marketing segments built on them.
+
+The operators that take ``orders`` take them with items.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallycart.functions.exact import percentage, ratio
 from tallycart.operators.ordering import with_running_totals, with_tiles
-from tallycart.operators.orders import item_totals, purchases
+from tallycart.operators.orders import purchases, sales
 from tallycart.runtime import concurrently, materialize
 
 # A snapshot sees the orders dated strictly before it.
@@ -54,8 +57,8 @@ def with_scores(rows: DataFrame, recency_bin: Column, frequency_bin: Column, mon
     return scored.withColumn("rfm_score", F.expr("r_score + f_score + m_score"))
 
 
-def _sales_before(orders: DataFrame, items: DataFrame, snapshot: date) -> DataFrame:
-    return purchases(orders).where(F.col("order_date") < snapshot).join(item_totals(items), "order_id")
+def _sales_before(orders: DataFrame, snapshot: date) -> DataFrame:
+    return purchases(sales(orders)).where(F.col("order_date") < snapshot)
 
 
 def _buyer_totals(sales: DataFrame, *keys: Column | str) -> DataFrame:
@@ -67,13 +70,13 @@ def _buyer_totals(sales: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
-def rfm_metrics(orders: DataFrame, items: DataFrame, snapshot: date = SNAPSHOT) -> DataFrame:
+def rfm_metrics(orders: DataFrame, snapshot: date = SNAPSHOT) -> DataFrame:
     """The measures of everyone with a delivered order with items before ``snapshot``."""
-    buyers = _buyer_totals(_sales_before(orders, items, snapshot))
+    buyers = _buyer_totals(_sales_before(orders, snapshot))
     return buyers.withColumns(measures(F.lit(snapshot))).select("customer_id", *MEASURES)
 
 
-def rfm_history(orders: DataFrame, items: DataFrame, snapshots: Sequence[date]) -> DataFrame:
+def rfm_history(orders: DataFrame, snapshots: Sequence[date]) -> DataFrame:
     """:func:`rfm_metrics` and the exact ``spend`` at several snapshots, from one pass over the orders.
 
     Orders are first summed by the earliest snapshot that sees them, which leaves a customer one row
@@ -81,7 +84,7 @@ def rfm_history(orders: DataFrame, items: DataFrame, snapshots: Sequence[date])
     """
     dates = sorted(set(snapshots))
     passed = F.expr(" + ".join(f"int(order_date >= DATE '{day}')" for day in dates))
-    steps = _buyer_totals(_sales_before(orders, items, dates[-1]), passed.alias("passed"))
+    steps = _buyer_totals(_sales_before(orders, dates[-1]), passed.alias("passed"))
     seen_by = F.explode(F.slice(F.lit(dates), F.col("passed") + 1, len(dates)))
     buyers = (
         steps.withColumn("snapshot_date", seen_by)
@@ -108,11 +111,11 @@ def rfm_segments(metrics: DataFrame) -> DataFrame:
     return with_scores(tiled, *map(F.col, tiles)).drop(*tiles).withColumn("rfm_segment", segment)
 
 
-def segment_migration(orders: DataFrame, items: DataFrame, earlier: date, later: date = SNAPSHOT) -> DataFrame:
+def segment_migration(orders: DataFrame, earlier: date, later: date = SNAPSHOT) -> DataFrame:
     """Customers and their spend to date for each move between segments from one snapshot to a later one."""
     if earlier >= later:
         raise ValueError(f"The first snapshot, {earlier}, must precede the second, {later}.")
-    history = rfm_history(orders, items, [earlier, later]).drop("avg_order_value", "customer_age_days")
+    history = rfm_history(orders, [earlier, later]).drop("avg_order_value", "customer_age_days")
     history = materialize(history)
     segments = concurrently(
         orders.sparkSession, lambda day: rfm_segments(history.where(F.col("snapshot_date") == day)), [earlier, later]
@@ -127,18 +130,18 @@ def segment_migration(orders: DataFrame, items: DataFrame, earlier: date, later:
     )
 
 
-def customer_pareto(orders: DataFrame, items: DataFrame, snapshot: date = SNAPSHOT) -> DataFrame:
+def customer_pareto(orders: DataFrame, snapshot: date = SNAPSHOT) -> DataFrame:
     """Every buyer's position, running total and cumulative share of spend, from the biggest spender down."""
-    buyers = _buyer_totals(_sales_before(orders, items, snapshot)).select("customer_id", "spend")
+    buyers = _buyer_totals(_sales_before(orders, snapshot)).select("customer_id", "spend")
     ranked = with_running_totals(
         buyers.where("spend IS NOT NULL"),
         [F.desc("spend"), "customer_id"],
         {"position": F.lit(1), "running_total": F.col("spend")},
     )
-    return ranked.select(
+    return ranked.withColumn("total", ranked.agg(F.sum("spend")).scalar()).select(
         "customer_id",
         F.expr("double(spend) AS monetary"),
         "position",
         F.expr("double(running_total) AS running_total"),
-        percentage("running_total", ranked.agg(F.sum("spend")).scalar(), 4).alias("cumulative_pct"),
+        percentage("running_total", "total", 4).alias("cumulative_pct"),
     )

@@ -1,4 +1,4 @@
-"""Seller reports. Seller revenue is the price of delivered items, without freight."""
+"""Seller reports over what was ``sold``, as given by :func:`seller_orders`. Revenue is without freight."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from tallycart.functions.exact import percentage, ratio
 from tallycart.functions.orders import is_late
 from tallycart.operators.joins import hot_keys, join_matching_nulls, salted_join
 from tallycart.operators.ordering import ranks_by, top_rows
-from tallycart.operators.orders import delivered, review_totals
+from tallycart.operators.orders import REVIEW_TOTALS, delivered
 from tallycart.runtime import concurrently, materialize
 
 MIN_ORDERS = 5
@@ -36,21 +36,25 @@ _EACH_ONCE = {
 }
 
 
-def _seller_orders(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
-    """One row per seller and delivered order, with the seller's items in it and the order's reviews."""
-    shares = items.groupBy("order_id", "seller_id").agg(
-        F.expr("count(*) AS items"), F.expr("count(price) AS priced_items"), F.expr("sum(price) AS price_sum")
+def seller_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per seller and delivered order, with the seller's items in it; from orders with reviews.
+
+    Few items share an order and a seller, so they are summed after the join, in the partitions that it
+    has made, rather than in a shuffle of their own. An order too large for one partition is salted.
+    """
+    outcomes = delivered(orders).select("order_id", is_late().alias("late"), *REVIEW_TOTALS)
+    return (
+        salted_join(items, outcomes, "order_id", hot_keys(items, "order_id"), "id")
+        .groupBy("seller_id", *outcomes.columns)
+        .agg(F.expr("count(*) AS items"), F.expr("count(price) AS priced_items"), F.expr("sum(price) AS price_sum"))
     )
-    outcomes = delivered(orders).select("order_id", is_late().alias("late"))
-    reviewed = outcomes.join(review_totals(reviews), "order_id", "left")
-    return salted_join(shares, reviewed, "order_id", hot_keys(items, "order_id"), "seller_id")
 
 
-def _established(sellers: DataFrame, seller_orders: DataFrame, sums: dict[str, str], min_orders: int) -> DataFrame:
+def _established(sellers: DataFrame, sold: DataFrame, sums: dict[str, str], min_orders: int) -> DataFrame:
     """Known sellers with at least ``min_orders`` delivered orders, with exact ``revenue`` and rounded figures."""
     totals = [F.expr(f"sum({term}) AS {name}") for name, term in sums.items()]
     return (
-        seller_orders.groupBy("seller_id")
+        sold.groupBy("seller_id")
         .agg(F.expr("count(*) AS total_orders"), *totals)
         .where(F.col("total_orders") >= min_orders)
         .join(sellers, "seller_id")
@@ -68,18 +72,13 @@ def _established(sellers: DataFrame, seller_orders: DataFrame, sums: dict[str, s
     )
 
 
-def _best_sellers(sellers: DataFrame, seller_orders: DataFrame, min_orders: int, limit: int) -> DataFrame:
-    established = _established(sellers, seller_orders, _PER_ITEM_AND_REVIEW, min_orders)
+def _best_sellers(sellers: DataFrame, sold: DataFrame, min_orders: int, limit: int) -> DataFrame:
+    established = _established(sellers, sold, _PER_ITEM_AND_REVIEW, min_orders)
     return top_rows(established, [F.desc_nulls_last("revenue"), "seller_id"], limit)
 
 
 def seller_scorecard(
-    sellers: DataFrame,
-    orders: DataFrame,
-    items: DataFrame,
-    reviews: DataFrame,
-    min_orders: int = MIN_ORDERS,
-    limit: int = TOP_SELLERS,
+    sellers: DataFrame, sold: DataFrame, min_orders: int = MIN_ORDERS, limit: int = TOP_SELLERS
 ) -> DataFrame:
     """The best sellers by revenue, ranked overall and within their state.
 
@@ -88,7 +87,7 @@ def seller_scorecard(
     """
     by_revenue = F.desc_nulls_last("revenue")
     return (
-        _best_sellers(sellers, _seller_orders(orders, items, reviews), min_orders, limit)
+        _best_sellers(sellers, sold, min_orders, limit)
         .withColumn("rank_in_state", F.rank().over(Window.partitionBy("seller_state").orderBy(by_revenue)).cast("long"))
         .withColumn("overall_rank", F.rank().over(Window.orderBy(by_revenue)).cast("long"))
         .orderBy("position")
@@ -97,15 +96,10 @@ def seller_scorecard(
 
 
 def seller_leaderboard(
-    sellers: DataFrame,
-    orders: DataFrame,
-    items: DataFrame,
-    reviews: DataFrame,
-    min_orders: int = MIN_ORDERS,
-    limit: int = TOP_SELLERS,
+    sellers: DataFrame, sold: DataFrame, min_orders: int = MIN_ORDERS, limit: int = TOP_SELLERS
 ) -> DataFrame:
     """The sellers and figures of :func:`seller_scorecard` under the dashboard's column names, by position."""
-    return _best_sellers(sellers, _seller_orders(orders, items, reviews), min_orders, limit).selectExpr(
+    return _best_sellers(sellers, sold, min_orders, limit).selectExpr(
         "seller_id",
         "seller_state",
         "total_orders AS orders",
@@ -116,11 +110,9 @@ def seller_leaderboard(
     )
 
 
-def seller_ranking(
-    sellers: DataFrame, orders: DataFrame, items: DataFrame, reviews: DataFrame, min_orders: int = MIN_ORDERS
-) -> DataFrame:
+def seller_ranking(sellers: DataFrame, sold: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame:
     """Rank every established seller, counting each item once and weighting reviews and lateness by order."""
-    established = _established(sellers, _seller_orders(orders, items, reviews), _EACH_ONCE, min_orders)
+    established = _established(sellers, sold, _EACH_ONCE, min_orders)
     listed = materialize(established.drop("category_focus", "avg_item_price"))
     scopes = {"rank_in_state": ["seller_state"], "overall_rank": []}
     ranks = concurrently(listed.sparkSession, lambda name: ranks_by(listed, "revenue", name, scopes[name]), scopes)

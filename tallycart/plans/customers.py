@@ -9,17 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tallycart.operators import estimates, feature_stats, features, rfm
 from tallycart.operators.requests import requests_to
 from tallycart.operators.rfm import SNAPSHOT
+from tallycart.plans.inputs import orders_in_full, orders_with_items, orders_with_reviews
 from tallycart.sources.tables import read_table, read_tables
 
 QUARTER_BEFORE = date(2018, 4, 1)
 
-_SALES = ("shop_orders", "order_items")
-_HISTORY = ("customers", *_SALES, "reviews")
-
 
 def rfm_metrics(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
     """How recently, how often and for how much each buyer has ordered."""
-    return rfm.rfm_metrics(*read_tables(spark, data_dir, *_SALES), snapshot)
+    return rfm.rfm_metrics(orders_with_items(spark, data_dir), snapshot)
 
 
 def rfm_segments(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
@@ -31,12 +29,12 @@ def rfm_segment_migration(
     spark: SparkSession, data_dir: str, earlier: date = QUARTER_BEFORE, snapshot: date = SNAPSHOT
 ) -> DataFrame:
     """How buyers, and their spend, moved between segments from an earlier snapshot to this one."""
-    return rfm.segment_migration(*read_tables(spark, data_dir, *_SALES), earlier, snapshot)
+    return rfm.segment_migration(orders_with_items(spark, data_dir), earlier, snapshot)
 
 
 def customer_pareto(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
     """How concentrated spend is: all buyers from the biggest down, with their cumulative share."""
-    return rfm.customer_pareto(*read_tables(spark, data_dir, *_SALES), snapshot)
+    return rfm.customer_pareto(orders_with_items(spark, data_dir), snapshot)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
@@ -51,7 +49,7 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str, snapshot: date = SNAPS
 
 def review_stats(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
     """How often and how kindly each customer reviews their orders."""
-    return features.review_stats(*read_tables(spark, data_dir, "shop_orders", "reviews"), snapshot)
+    return features.review_stats(orders_with_reviews(spark, data_dir), snapshot)
 
 
 def delivery_stats(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
@@ -61,7 +59,8 @@ def delivery_stats(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT
 
 def customer_profile(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
     """Purchases, reviews and deliveries of each known buyer in one row."""
-    return features.customer_profile(*read_tables(spark, data_dir, *_HISTORY), snapshot)
+    histories = features.buyer_histories(orders_in_full(spark, data_dir), snapshot)
+    return features.customer_profile(read_table(spark, data_dir, "customers"), histories)
 
 
 def customer_features(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
@@ -71,7 +70,9 @@ def customer_features(spark: SparkSession, data_dir: str, snapshot: date = SNAPS
 
 def forward_churn_dataset(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
     """The feature table without knowledge from after the snapshot, labelled by what customers did next."""
-    return features.feature_table(features.forward_labelled_profile(*read_tables(spark, data_dir, *_HISTORY), snapshot))
+    customers, reviews = read_tables(spark, data_dir, "customers", "reviews")
+    labelled = features.forward_labelled_profile(customers, orders_with_items(spark, data_dir), reviews, snapshot)
+    return features.feature_table(labelled)
 
 
 def describe_features(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallycart.functions.power import DEFAULT_ALPHA, DEFAULT_POWER
 from tallycart.operators import experiments, planning, requests
+from tallycart.plans.inputs import orders_with_items
 from tallycart.sources.tables import read_table, read_tables
 
 DEFAULT_EXPERIMENT = "free_shipping_banner"
@@ -57,7 +58,8 @@ def ab_test_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def experiment_revenue(spark: SparkSession, data_dir: str, days: int = experiments.ATTRIBUTION_DAYS) -> DataFrame:
     """What each arm's customers bought in the days after they were first exposed."""
-    return experiments.experiment_revenue(*read_tables(spark, data_dir, "ab_events", "shop_orders", "order_items"), days)
+    events = read_table(spark, data_dir, "ab_events")
+    return experiments.experiment_revenue(events, orders_with_items(spark, data_dir), days)
 
 
 def ab_test_requests(spark: SparkSession, data_dir: str) -> DataFrame:

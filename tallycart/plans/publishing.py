@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycart.functions.risk import predicts_churn, risk_tier
 from tallycart.model.tuning import Search
-from tallycart.operators import monitoring, orders, rfm
+from tallycart.operators import feature_stats, features, monitoring, orders, revenue, rfm, sellers
+from tallycart.operators.joins import hot_keys, stack
 from tallycart.operators.rfm import SNAPSHOT
-from tallycart.plans import customers, experiments, reports, training
-from tallycart.runtime import concurrently, literal_frame
+from tallycart.plans import experiments, reports, training
+from tallycart.plans.inputs import orders_in_full, orders_with_items
+from tallycart.runtime import concurrently, literal_frame, stage
 from tallycart.sources import files
 from tallycart.sources.outputs import Outputs
 from tallycart.sources.schemas import SCHEMAS
@@ -24,29 +25,20 @@ from tallycart.sources.tables import Tables, read_table, read_tables
 
 log = logging.getLogger(__name__)
 
-# The dashboard's datasets, each with the column whose sum a reader can reconcile it by.
-_SHOP_DATASETS = {
-    reports.kpis: "total_revenue",
-    reports.monthly_revenue: "revenue",
-    reports.category_revenue: "revenue",
-    reports.state_pareto: "revenue",
-    reports.order_status_counts: "cnt",
-    reports.cohort_matrix: "period_1",
-    reports.seller_leaderboard: "revenue",
-    experiments.ab_tests: "n_control",
-    customers.label_correlations: "correlation",
-}
-_PREDICTION_DATASETS = {
-    monitoring.risk_tier_counts: "count",
-    monitoring.probability_histogram: "count",
-    monitoring.high_risk_customers: "churn_probability",
-}
-
-# The reports served as JSON, each with what labels a record and its main value.
-_SERVED_REPORTS = {
-    reports.monthly_revenue: ("month", "revenue"),
-    reports.revenue_by_state: ("state", "revenue"),
-    reports.cohort_activity: ("concat(cohort_month, '/', order_month)", "retention_pct"),
+# The dashboard's datasets, each with the column by whose sum a reader can reconcile it.
+CONTROL_COLUMNS = {
+    "kpis": "total_revenue",
+    "monthly_revenue": "revenue",
+    "category_revenue": "revenue",
+    "state_pareto": "revenue",
+    "order_status_counts": "cnt",
+    "cohort_matrix": "period_1",
+    "seller_leaderboard": "revenue",
+    "ab_tests": "n_control",
+    "risk_tier_counts": "count",
+    "probability_histogram": "count",
+    "high_risk_customers": "churn_probability",
+    "label_correlations": "correlation",
 }
 
 _SUMMARY_METRICS = ["test_auc", "test_acc", "test_f1", "cv_auc_mean", "cv_auc_std"]
@@ -54,39 +46,72 @@ _SUMMARY_METRICS = ["test_auc", "test_acc", "test_f1", "cv_auc_mean", "cv_auc_st
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish all dashboard datasets, and return the row count and control total of each as written."""
-    source, outputs = Tables(spark, data_dir), Outputs.for_job(spark, out_dir, "dashboard_refresh")
+    outputs = Outputs.for_job(spark, out_dir, "dashboard_refresh")
+    datasets = _dashboard_datasets(Tables(spark, data_dir))
+
+    def publish(name: str) -> DataFrame:
+        return outputs.publish(name, datasets[name]()).selectExpr(
+            f"'{name}' AS dataset", "count(*) AS row_count", f"double(sum({CONTROL_COLUMNS[name]})) AS control_total"
+        )
+
+    return stack(concurrently(spark, publish, datasets, at_once=len(datasets)).values())
+
+
+def _dashboard_datasets(source: Tables) -> dict[str, Callable[[], DataFrame]]:
+    """How to build each dataset. Items and reviews are rolled up to orders once for all that need it."""
+    spark, data_dir = source.spark, source.folder
+    in_full = stage(orders_in_full(spark, data_dir))
     if source.has("past_predictions"):
         predictions = monitoring.usable_predictions(source.read("past_predictions"))
     else:
         log.warning("There are no predictions in %s, so their datasets will be empty.", data_dir)
         predictions = literal_frame(spark, [], SCHEMAS["past_predictions"])
-    control_columns = _SHOP_DATASETS | _PREDICTION_DATASETS
-
-    def publish(build) -> DataFrame:
-        rows = build(predictions) if build in _PREDICTION_DATASETS else build(spark, data_dir)
-        return outputs.publish(build.__name__, rows).selectExpr(
-            f"'{build.__name__}' AS dataset",
-            "count(*) AS row_count",
-            f"double(sum({control_columns[build]})) AS control_total",
-        )
 
-    return reduce(DataFrame.union, concurrently(spark, publish, control_columns, len(control_columns)).values())
+    def seller_leaderboard() -> DataFrame:
+        sold = sellers.seller_orders(in_full, source.read("order_items"))
+        return sellers.seller_leaderboard(source.read("sellers"), sold)
+
+    def label_correlations() -> DataFrame:
+        profile = features.customer_profile(source.read("customers"), features.buyer_histories(in_full))
+        return feature_stats.label_correlations(features.feature_table(features.label_by_recency(profile)))
+
+    return {
+        "kpis": lambda: reports.kpis(spark, data_dir),
+        "monthly_revenue": lambda: revenue.monthly_revenue(in_full),
+        "category_revenue": lambda: reports.category_revenue(spark, data_dir),
+        "state_pareto": lambda: revenue.state_pareto(source.read("customers"), in_full),
+        "order_status_counts": lambda: reports.order_status_counts(spark, data_dir),
+        "cohort_matrix": lambda: reports.cohort_matrix(spark, data_dir),
+        "seller_leaderboard": seller_leaderboard,
+        "ab_tests": lambda: experiments.ab_tests(spark, data_dir),
+        "risk_tier_counts": lambda: monitoring.risk_tier_counts(predictions),
+        "probability_histogram": lambda: monitoring.probability_histogram(predictions),
+        "high_risk_customers": lambda: monitoring.high_risk_customers(predictions),
+        "label_correlations": label_correlations,
+    }
 
 
 def report_json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the served reports as JSON lines, and return every record as read back."""
-    outputs = Outputs.for_job(spark, out_dir, "report_json_export")
-
-    def publish(build) -> DataFrame:
-        (label, value), rows = _SERVED_REPORTS[build], build(spark, data_dir)
-        outputs.write(build.__name__, rows, "json")
-        records = outputs.read(build.__name__, "record string", "text")
+    """Publish the three served reports as JSON lines, and return every record as read back."""
+    outputs, customers = Outputs.for_job(spark, out_dir, "report_json_export"), read_table(spark, data_dir, "customers")
+    sold = orders.sales(orders_with_items(spark, data_dir))
+    sold = stage(sold.select("customer_id", "order_date", "status", "item_count", "priced_items", "gross"))
+
+    def publish(name: str, rows: DataFrame, label: str, value: str) -> DataFrame:
+        outputs.write(name, rows, "json")
+        records = outputs.read(name, "record string", "text")
         parsed = records.withColumn("parsed", F.from_json("record", rows.schema, {"mode": "FAILFAST"}))
         return parsed.select("record", "parsed.*").selectExpr(
-            f"'{build.__name__}' AS report", f"{label} AS label", f"{value} AS value", "record"
+            f"'{name}' AS report", f"{label} AS label", f"{value} AS value", "record"
         )
 
-    return reduce(DataFrame.union, concurrently(spark, publish, _SERVED_REPORTS).values())
+    cell = "concat(cohort_month, '/', order_month)"
+    served = {
+        "monthly_revenue": (revenue.monthly_revenue(sold), "month", "revenue"),
+        "revenue_by_state": (revenue.revenue_by_state(customers, sold), "state", "revenue"),
+        "cohort_activity": (reports.cohort_activity(spark, data_dir), cell, "retention_pct"),
+    }
+    return stack(concurrently(spark, lambda name: publish(name, *served[name]), served).values())
 
 
 def predictions_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -107,15 +132,16 @@ def predictions_csv_export(spark: SparkSession, data_dir: str, out_dir: str | No
 def order_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None, month: str | None = None) -> DataFrame:
     """Publish the wide order table by month, or replace just the ``yyyy-MM`` named, and return all of it."""
     outputs = Outputs.for_job(spark, out_dir, "order_facts")
-    known, placed, items, reviews = read_tables(spark, data_dir, "customers", "shop_orders", "order_items", "reviews")
+    customers, placed = read_tables(spark, data_dir, "customers", "shop_orders")
+    in_full = orders_in_full(spark, data_dir)
     if month is None:
-        facts = orders.order_facts(known, placed, items, reviews)
+        facts = orders.order_facts(customers, in_full, hot_keys(placed, "customer_id"))
         # Rebalancing gathers each month into few files, yet still splits one that is large.
         outputs.write("order_facts", facts.hint("rebalance", "month"), partition_by=["month"])
     else:
         first_day = date.fromisoformat(f"{month}-01")
         in_month = F.col("order_date").between(first_day, F.last_day(F.lit(first_day)))
-        facts = orders.order_facts(known, placed.where(in_month), items, reviews)
+        facts = orders.order_facts(customers, in_full.where(in_month), hot_keys(placed.where(in_month), "customer_id"))
         outputs.child("order_facts").write(f"month={month}", facts.drop("month"))
     return outputs.read("order_facts", facts.schema).select(*facts.columns)
 
@@ -130,11 +156,11 @@ def rfm_backfill(
 ) -> DataFrame:
     """Keep a history of monthly customer snapshots: write the missing ones and replace those in ``redo``."""
     outputs = Outputs.for_job(spark, out_dir, "rfm_backfill")
-    table, sales = outputs.child("rfm_history"), read_tables(spark, data_dir, "shop_orders", "order_items")
+    table = outputs.child("rfm_history")
 
     def snapshots(days: Sequence[date]) -> DataFrame:
         measures = ("frequency", "monetary", "recency_days", "customer_age_days")
-        history = rfm.rfm_history(*sales, days)
+        history = rfm.rfm_history(orders_with_items(spark, data_dir), days)
         return history.select("snapshot_date", "customer_id", *measures, rfm.churned().alias("churned"))
 
     for day in redo:
@@ -178,5 +204,4 @@ def setup_run(
         metrics.withColumn("section", F.lit("model")).unpivot("section", _SUMMARY_METRICS, "name", "metric"),
         tests.selectExpr("'experiment' AS section", "experiment_id AS name", "p_value", "significant"),
     ]
-    summary = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), sections)
-    return outputs.publish("summary", summary)
+    return outputs.publish("summary", stack(sections))

@@ -10,39 +10,44 @@ from tallycart.operators import cohorts, delivery, estimates, revenue, sellers
 from tallycart.operators.revenue import TOP_STATES
 from tallycart.operators.rfm import SNAPSHOT
 from tallycart.operators.sellers import MIN_ORDERS, TOP_SELLERS
+from tallycart.plans.inputs import orders_with_items, orders_with_reviews
 from tallycart.sources.tables import read_table, read_tables
 
-_SALES = ("shop_orders", "order_items")
+
+def _sellers_and_sales(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    known, items = read_tables(spark, data_dir, "sellers", "order_items")
+    return known, sellers.seller_orders(orders_with_reviews(spark, data_dir), items)
 
 
 def kpis(spark: SparkSession, data_dir: str, delivered_only: bool = False) -> DataFrame:
     """Top-line figures: revenue, orders, customers, order value, review score and late deliveries."""
-    return revenue.kpis(*read_tables(spark, data_dir, "customers", *_SALES, "reviews"), delivered_only)
+    tables = read_tables(spark, data_dir, "customers", "shop_orders", "order_items", "reviews")
+    return revenue.kpis(*tables, delivered_only)
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross revenue and delivered orders of each month."""
-    return revenue.monthly_revenue(*read_tables(spark, data_dir, *_SALES))
+    return revenue.monthly_revenue(orders_with_items(spark, data_dir))
 
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How revenue grows: each month's total, orders and mean item value, and the total to date."""
-    return revenue.revenue_trend(*read_tables(spark, data_dir, *_SALES))
+    return revenue.revenue_trend(orders_with_items(spark, data_dir))
 
 
 def revenue_by_state(spark: SparkSession, data_dir: str, limit: int = TOP_STATES) -> DataFrame:
     """Where the money comes from: the customer states with the most gross revenue."""
-    return revenue.revenue_by_state(*read_tables(spark, data_dir, "customers", *_SALES), limit)
+    return revenue.revenue_by_state(read_table(spark, data_dir, "customers"), orders_with_items(spark, data_dir), limit)
 
 
 def state_pareto(spark: SparkSession, data_dir: str, limit: int = TOP_STATES) -> DataFrame:
     """How concentrated revenue is among the leading states."""
-    return revenue.state_pareto(*read_tables(spark, data_dir, "customers", *_SALES), limit)
+    return revenue.state_pareto(read_table(spark, data_dir, "customers"), orders_with_items(spark, data_dir), limit)
 
 
 def category_revenue(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
     """What sells: product categories ranked by revenue without freight."""
-    return revenue.category_revenue(*read_tables(spark, data_dir, "products", *_SALES), limit)
+    return revenue.category_revenue(*read_tables(spark, data_dir, "products", "shop_orders", "order_items"), limit)
 
 
 def order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,19 +59,19 @@ def seller_scorecard(
     spark: SparkSession, data_dir: str, min_orders: int = MIN_ORDERS, limit: int = TOP_SELLERS
 ) -> DataFrame:
     """The top sellers with their reviews and lateness, ranked overall and within their state."""
-    return sellers.seller_scorecard(*read_tables(spark, data_dir, "sellers", *_SALES, "reviews"), min_orders, limit)
+    return sellers.seller_scorecard(*_sellers_and_sales(spark, data_dir), min_orders, limit)
 
 
 def seller_leaderboard(
     spark: SparkSession, data_dir: str, min_orders: int = MIN_ORDERS, limit: int = TOP_SELLERS
 ) -> DataFrame:
     """The top sellers as the dashboard lists them."""
-    return sellers.seller_leaderboard(*read_tables(spark, data_dir, "sellers", *_SALES, "reviews"), min_orders, limit)
+    return sellers.seller_leaderboard(*_sellers_and_sales(spark, data_dir), min_orders, limit)
 
 
 def seller_ranking_full(spark: SparkSession, data_dir: str, min_orders: int = MIN_ORDERS) -> DataFrame:
     """Every established seller's rank, with revenue that repeated reviews do not inflate."""
-    return sellers.seller_ranking(*read_tables(spark, data_dir, "sellers", *_SALES, "reviews"), min_orders)
+    return sellers.seller_ranking(*_sellers_and_sales(spark, data_dir), min_orders)
 
 
 def cohort_retention(
@@ -98,12 +103,13 @@ def cohort_matrix(spark: SparkSession, data_dir: str, first: str = "2017-03", la
 
 def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a customer of each cohort has been worth, month by month."""
-    return cohorts.cohort_revenue(*read_tables(spark, data_dir, *_SALES))
+    return cohorts.cohort_revenue(orders_with_items(spark, data_dir))
 
 
 def late_delivery_effects(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
     """What lateness costs in each state, in review score and in customers who order again."""
-    return delivery.late_delivery_effects(*read_tables(spark, data_dir, "customers", "shop_orders", "reviews"), snapshot)
+    customers = read_table(spark, data_dir, "customers")
+    return delivery.late_delivery_effects(customers, orders_with_reviews(spark, data_dir), snapshot)
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallycart.model import scoring
 from tallycart.model.registry import load_model
-from tallycart.operators import requests
+from tallycart.operators import features, requests, rfm
 from tallycart.operators.rfm import SNAPSHOT
 from tallycart.plans import customers
-from tallycart.runtime import concurrently
+from tallycart.plans.inputs import orders_in_full
+from tallycart.runtime import materialize, together
 from tallycart.sources.tables import read_table
 
 
@@ -52,8 +53,8 @@ def predict_requests(
 ) -> DataFrame:
     """An answer, with its reasons, to every logged request for a customer's churn risk."""
     model = load_model(spark, model_dir or data_dir)
-    features = customers.customer_features(spark, data_dir, snapshot)
-    return requests.answer_predictions(read_table(spark, data_dir, "api_requests"), features, model)
+    table = customers.customer_features(spark, data_dir, snapshot)
+    return requests.answer_predictions(read_table(spark, data_dir, "api_requests"), table, model)
 
 
 def revenue_at_risk(
@@ -61,6 +62,7 @@ def revenue_at_risk(
 ) -> DataFrame:
     """Where a retention campaign has most to save: spend times churn probability, by segment and tier."""
     model = load_model(spark, model_dir or data_dir)
-    jobs = [customers.customer_features, customers.rfm_segments]
-    features, segments = concurrently(spark, lambda job: job(spark, data_dir, snapshot), jobs).values()
-    return scoring.revenue_at_risk(scoring.score(features, model), segments)
+    histories = materialize(features.buyer_histories(orders_in_full(spark, data_dir), snapshot))
+    labelled = features.label_by_recency(features.customer_profile(read_table(spark, data_dir, "customers"), histories))
+    table, segments = together(spark, lambda: features.feature_table(labelled), lambda: rfm.rfm_segments(histories))
+    return scoring.revenue_at_risk(scoring.score(table, model), segments)

@@ -6,7 +6,7 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Hashable, Iterable, Sequence
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from typing import TypeVar
 
@@ -55,6 +55,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: for large rows of which each reader needs only a part."""
+    folder = new_folder(rows.sparkSession, "staged")
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -82,3 +89,8 @@ def concurrently(
     for future in finished:
         future.result()
     return {item: future.result() for item, future in futures.items()}
+
+
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """:func:`concurrently` for a few different steps; their results come back in the same order."""
+    return list(concurrently(spark, lambda step: step(), steps).values())

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.operators import landing
-from tallycart.runtime import concurrently, literal_frame, new_folder
-from tallycart.sources.outputs import Outputs
+from tallycart.operators.joins import stack
+from tallycart.runtime import concurrently, literal_frame, stage
 from tallycart.sources.schemas import QUARANTINE, STORE_TABLES
 from tallycart.sources.store import FIRST_LOAD, Store
 
@@ -41,7 +40,7 @@ class Load:
             self.store.rows_per_load(self.tables),
         ]
         return (
-            reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tallies)
+            stack(tallies)
             .groupBy("table_name")
             .agg(
                 F.expr("count(destination) AS received"),
@@ -56,15 +55,14 @@ class Load:
 
 def _stage(lines: DataFrame) -> DataFrame:
     """Screen the lines once and file them by destination, so that each table reads only its own."""
-    scratch = Outputs(lines.sparkSession, new_folder(lines.sparkSession, "landing"))
-    screened = landing.screen(lines).withColumn("destination", F.expr(f"if(reason IS NULL, target, '{QUARANTINE}')"))
-    scratch.write("screened", screened, partition_by=["destination"])
-    return scratch.read("screened", screened.schema)
+    destination = F.expr(f"if(reason IS NULL, target, '{QUARANTINE}')")
+    return stage(landing.screen(lines).withColumn("destination", destination), partition_by=["destination"])
 
 
 def _name_of(staged: DataFrame) -> str:
     """A name that depends only on which lines a batch holds, so that a restart recognises its own work."""
-    return staged.selectExpr("concat_ws('-', 'lines', min(line_id), count(*), hex(bit_xor(xxhash64(line_id))))").first()[0]
+    first, count, checksum = staged.selectExpr("min(line_id)", "count(*)", "hex(bit_xor(xxhash64(line_id)))").first()
+    return f"lines-{first}-{count}-{checksum}" if count else "no-lines"
 
 
 def refresh(store: Store, lines: DataFrame) -> Load:

@@ -16,6 +16,7 @@ from tallycart.sources import files, formats
 log = logging.getLogger(__name__)
 
 _PLAIN_NAME = re.compile(r"\w[\w.=-]*")
+_WRITTEN_BY_SPARK = re.compile(r"part-.+|\w+=.+|_SUCCESS|_temporary|__magic.*|\.spark-staging-.+|\..+\.crc")
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,9 @@ class Outputs:
         return files.is_complete(self.spark, self.path(name))
 
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
-        """Write a dataset in place of the previous one."""
+        """Write a dataset in place of the previous one. Anything else of that name is left alone, as an error."""
+        if not all(map(_WRITTEN_BY_SPARK.fullmatch, files.children(self.spark, self.path(name)))):
+            raise FileExistsError(f"{self.path(name)} holds something other than a dataset and will not be replaced.")
         writer = formats.writer(rows, file_format).mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*partition_by).save(self.path(name))
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallycart.operators.joins import stack
 from tallycart.runtime import concurrently, literal_frame
 from tallycart.sources import files
 from tallycart.sources.outputs import Outputs
@@ -73,7 +73,7 @@ class Store:
     def rows_per_load(self, tables: Sequence[str] = STORE_TABLES) -> DataFrame:
         """``table_name``, ``load`` and ``row_count``, counted in the written files."""
         tagged = [self.read(table).selectExpr(f"'{table}' AS table_name", "load") for table in tables]
-        return reduce(DataFrame.union, tagged).groupBy("table_name", "load").agg(F.expr("count(*) AS row_count"))
+        return stack(tagged).groupBy("table_name", "load").agg(F.expr("count(*) AS row_count"))
 
     def row_counts(self, tables: Sequence[str] = STORE_TABLES) -> DataFrame:
         """``table_name`` and ``row_count`` of every table, also an empty one."""

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.operators import landing
-from tallycart.runtime import concurrently, materialize
+from tallycart.operators.joins import stack
+from tallycart.runtime import concurrently, materialize, together
 from tallycart.sources import loading
 from tallycart.sources.outputs import Outputs
 from tallycart.sources.schemas import KEYED_TABLES, QUARANTINE, SCHEMAS
@@ -57,19 +56,12 @@ class KeyedLoad(StreamJob):
         return landing.addressed_to(stream, *KEYED_TABLES)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        screened = materialize(landing.screen(batch))
-        leading = self.journal.append(self._leading(landing.accepted(screened), batch_id), batch_id)
-        # At most one row per table and batch.
-        changed = leading.selectExpr("target", f"explode(array_compact(array({batch_id}L, displaces)))").distinct()
-        partitions = {(table, owner): self._rows_of(table, owner, batch_id) for table, owner in changed.collect()}
-        quarantined = self.store.read(QUARANTINE).where(F.col("load") != _load_name(batch_id))
-        partitions[QUARANTINE, batch_id] = landing.rejected(screened).join(quarantined, "line_id", "left_anti")
-
-        def write(partition: tuple[str, int]) -> None:
-            table, owner = partition
-            self.store.write_load(table, _load_name(owner), partitions[partition])
-
-        concurrently(batch.sparkSession, write, partitions)
+        screened = landing.screen(batch)
+        together(
+            batch.sparkSession,
+            lambda: self._merge(landing.accepted(screened), batch_id),
+            lambda: self._quarantine(landing.rejected(screened), batch_id),
+        )
 
     def result(self) -> DataFrame:
         """``target``, ``row_key`` and ``line_id`` of the rows that the stream has added to the tables."""
@@ -84,28 +76,43 @@ class KeyedLoad(StreamJob):
                 f"startswith(load, '{_STREAMED}') AS streamed",
             )
 
-        return reduce(DataFrame.union, map(keys, KEYED_TABLES))
+        return stack(map(keys, KEYED_TABLES))
+
+    def _quarantine(self, bad_lines: DataFrame, batch_id: int) -> None:
+        earlier = self.store.read(QUARANTINE).where(F.col("load") != _load_name(batch_id))
+        self.store.write_load(QUARANTINE, _load_name(batch_id), bad_lines.join(earlier, "line_id", "left_anti"))
+
+    def _merge(self, valid_lines: DataFrame, batch_id: int) -> None:
+        leading = self.journal.append(self._leading(valid_lines, batch_id), batch_id)
+        journal = self.journal.read(before=batch_id + 1)
+
+        def write_partition(partition: tuple[str, int]) -> None:
+            table, owner = partition
+            lines = leading
+            if owner < batch_id:
+                lost = journal.where(f"batch > {owner} AND displaces = {owner}")
+                lines = journal.where(f"batch = {owner}").join(lost, _ROW, "left_anti")
+            self.store.write_load(table, _load_name(owner), landing.parse(lines, table))
+
+        # At most one row per table and batch.
+        changed = leading.selectExpr("target", f"explode(array_compact(array({batch_id}L, displaces)))").distinct()
+        concurrently(leading.sparkSession, write_partition, changed.collect())
 
     def _leading(self, valid_lines: DataFrame, batch_id: int) -> DataFrame:
         """The batch's first line of each key, unless another load holds the key or an earlier batch a lower line."""
-        leaders = (
-            self.journal.read(before=batch_id)
+        firsts = materialize(landing.first_per_key(valid_lines.withColumn("row_key", landing.row_key()), _ROW))
+        holders = (
+            stack([self._stored_keys().where("NOT streamed"), self.journal.read(before=batch_id)])
+            .join(firsts, _ROW, "left_semi")
             .groupBy(*_ROW)
-            .agg(F.expr("min(line_id) AS to_beat"), F.expr("max(batch) AS displaces"))
-        )
-        return (
-            landing.first_per_key(valid_lines.withColumn("row_key", landing.row_key()), _ROW)
-            .join(self._stored_keys().where("NOT streamed"), _ROW, "left_anti")
-            .join(leaders, _ROW, "left")
-            .where("to_beat IS NULL OR line_id < to_beat")
-            .select(*_ROW, "line_id", "line", "displaces")
+            .agg(
+                F.expr("any(batch IS NULL) AS fixed"),
+                F.expr("min(line_id) AS to_beat"),
+                F.expr("max(batch) AS displaces"),
+            )
         )
-
-    def _rows_of(self, table: str, owner: int, batch_id: int) -> DataFrame:
-        """The rows with which batch ``owner`` still leads after ``batch_id``."""
-        journal = landing.addressed_to(self.journal.read(before=batch_id + 1), table)
-        lost = journal.where(f"batch > {owner} AND displaces = {owner}").select("row_key")
-        return landing.parse(journal.where(f"batch = {owner}").join(lost, "row_key", "left_anti"), table)
+        takes_lead = "fixed IS NULL OR (NOT fixed AND line_id < to_beat)"
+        return firsts.join(holders, _ROW, "left").where(takes_lead).select(*_ROW, "line_id", "line", "displaces")
 
 
 def _load_name(batch_id: int) -> str:

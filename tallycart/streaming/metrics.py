@@ -91,11 +91,11 @@ class DailyRevenue(StreamJob):
         self.days = KeyedTable(BatchLog(outputs.child("daily_revenue"), totals), ["order_date"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        counted = self.sales.read(before=batch_id).where("orders = 1").selectExpr("order_id", "true AS counted")
+        arrived = item_totals(batch)
+        counted = self.sales.read(before=batch_id).where("orders = 1").join(arrived, "order_id", "left_semi")
         sales = (
-            item_totals(batch)
-            .join(self.order_dates, "order_id")
-            .join(counted, "order_id", "left")
+            arrived.join(self.order_dates, "order_id")
+            .join(counted.selectExpr("order_id", "true AS counted"), "order_id", "left")
             .selectExpr(
                 "order_id",
                 "order_date",

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallycart.model import scoring
 from tallycart.model.trees import TreeModel
-from tallycart.operators.joins import hot_keys, salted_join
+from tallycart.operators.joins import absent_from, hot_keys, salted_join
 from tallycart.operators.requests import distinct_requests, requests_to
-from tallycart.runtime import materialize
+from tallycart.runtime import stage
 from tallycart.sources.outputs import Outputs
 from tallycart.streaming.job import StreamJob
 from tallycart.streaming.sinks import BatchLog, KeyedTable
@@ -27,7 +27,7 @@ class RequestScoring(StreamJob):
 
     def __init__(self, outputs: Outputs, features: DataFrame, model: TreeModel) -> None:
         super().__init__(outputs)
-        self.scores = materialize(scoring.score(features, model).select("customer_id", "churn_probability", "risk_tier"))
+        self.scores = stage(scoring.score(features, model).select("customer_id", "churn_probability", "risk_tier"))
         self.answers = BatchLog(
             outputs.child("answers"),
             "request_id long, received_at timestamp_ntz, customer_id string, outcome string, churn_probability double",
@@ -40,8 +40,8 @@ class RequestScoring(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         asked = distinct_requests(batch, "received_at", "customer_id")
-        unanswered = asked.join(self.answers.read(before=batch_id), "request_id", "left_anti")
-        scored = salted_join(unanswered, self.scores, "customer_id", hot_keys(batch, "customer_id"), "request_id", "left")
+        new = absent_from(asked, self.answers.read(before=batch_id), ["request_id"])
+        scored = salted_join(new, self.scores, "customer_id", hot_keys(batch, "customer_id"), "request_id", "left")
         outcome = "if(customer_id IS NULL, 'invalid', coalesce(risk_tier, 'not_found')) AS outcome"
         answers = self.answers.append(scored.selectExpr(*asked.columns, outcome, "churn_probability"), batch_id)
         amounts = (f"{_HOUR_START} AS hour_start", "outcome", "1L AS requests", "churn_probability AS probability_sum")

@@ -25,7 +25,8 @@ def rows_of(frame, *columns):
 def in_order(rows):
     def sort_key(row):
         exact = [repr(value) for value in row if not isinstance(value, float | None)]
-        return exact, [f"{value + 0.0:.6f}" if isinstance(value, float) else repr(value) for value in row]
+        rounded = [f"{value + 0.0:.6f}" if isinstance(value, float) else repr(value) for value in row]
+        return exact, rounded, repr(row)
 
     return sorted(map(tuple, rows), key=sort_key)
 
