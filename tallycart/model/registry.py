@@ -67,13 +67,14 @@ def model_from_nodes(nodes: DataFrame, features: Sequence[str] = MODEL_FEATURES)
 
 def _leaves(tree: Mapping[int, Row], features: Sequence[str]) -> Iterator[Leaf]:
     """Walk down from the root, folding repeated tests of a feature into one condition."""
-    open_paths = [(tree[0], {})]
+    open_paths = [(tree[0], {}, {})]
     while open_paths:
-        node, conditions = open_paths.pop()
+        node, bounds, shares = open_paths.pop()
         if node.feature == LEAF:
-            yield node.leaf_value, tuple((feature, *condition) for feature, condition in conditions.items())
+            yield node.leaf_value, tuple((feature, *bounds[feature]) for feature in shares), tuple(shares.values())
             continue
         feature, yes, no = features.index(node.feature), tree[node.yes_node], tree[node.no_node]
-        low, high, share = conditions.get(feature, (-math.inf, math.inf, 1.0))
-        for child, bounds in ((yes, (low, min(high, node.threshold))), (no, (max(low, node.threshold), high))):
-            open_paths.append((child, {**conditions, feature: (*bounds, share * child.cover / (yes.cover + no.cover))}))
+        low, high = bounds.get(feature, (-math.inf, math.inf))
+        for child, narrowed in ((yes, (low, min(high, node.threshold))), (no, (max(low, node.threshold), high))):
+            share = shares.get(feature, 1.0) * child.cover / (yes.cover + no.cover)
+            open_paths.append((child, bounds | {feature: narrowed}, shares | {feature: share}))

@@ -51,20 +51,44 @@ def feature_importance(attributions: DataFrame) -> DataFrame:
     return means.withColumn("position", position_by([F.desc("mean_abs_shap"), "feature"]))
 
 
+def attribution_summary(attributions: DataFrame, bins_per_unit: int = 20) -> DataFrame:
+    """How each feature's attributions are distributed, and which feature values lie behind each part.
+
+    This is the data of a beeswarm plot, binned so that it can cover all rows of :func:`explain`.
+    """
+    nearest_bin = F.expr(f"floor(shap_value * {bins_per_unit} + 0.5) / {bins_per_unit} AS shap_bin")
+    return attributions.groupBy("feature", nearest_bin).agg(
+        F.expr("count(*) AS customers"),
+        F.expr("min(feature_value) AS min_value"),
+        F.expr("avg(feature_value) AS mean_value"),
+        F.expr("max(feature_value) AS max_value"),
+    )
+
+
 def strongest_features(model: TreeModel, count: int = STRONGEST) -> Column:
     """From ``shap_values``, an array of the features that move the score most; ties go by name."""
     ranked = ", ".join(
         f"struct(-abs(shap_values[{index}]) AS rank, '{name}' AS feature, shap_values[{index}] AS value)"
         for index, name in enumerate(model.features)
     )
-    shown = "f.feature, round(f.value, 4) AS shap_value, if(f.value > 0, 'increases', 'decreases') AS direction"
-    return F.expr(f"transform(slice(sort_array(array({ranked})), 1, {count}), f -> struct({shown}))")
+    return F.expr(f"slice(sort_array(array({ranked})), 1, {count})")
+
+
+def reason_columns(element: str, feature: str, shap_value: str, direction: str) -> list[Column]:
+    """One ``element`` of :func:`strongest_features` as three columns of the given names."""
+    return [
+        F.expr(f"{element}.feature AS {feature}"),
+        F.expr(f"round({element}.value, 4) AS {shap_value}"),
+        F.expr(f"if({element}.value > 0, 'increases', 'decreases') AS {direction}"),
+    ]
 
 
 def top_drivers(features: DataFrame, model: TreeModel, count: int = STRONGEST) -> DataFrame:
     """The ``count`` strongest features of each customer, ranked within the row rather than in a window."""
-    ranked = with_explanation(features, model).select("customer_id", F.posexplode(strongest_features(model, count)))
-    return ranked.selectExpr("customer_id", "pos + 1L AS position", "col.*")
+    strongest = F.posexplode(strongest_features(model, count)).alias("place", "reason")
+    shown = reason_columns("reason", "feature", "shap_value", "direction")
+    ranked = with_explanation(features, model).select("customer_id", strongest)
+    return ranked.select("customer_id", F.expr("place + 1L AS position"), *shown)
 
 
 def revenue_at_risk(scores: DataFrame, segments: DataFrame) -> DataFrame:

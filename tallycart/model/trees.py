@@ -7,8 +7,10 @@ broadcast variable; :mod:`tallycart.model.registry` bounds its size.
 
 import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache, partial, reduce
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +21,17 @@ from pyspark.sql import functions as F
 # Tasks carry these functions with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A leaf is its value in log-odds and the conditions on the way to it, one per feature:
-# (feature index, low, high, share). A row meets one if low <= value < high, and ``share`` is the part
-# of the training weight that went the same way. Plain tuples let any worker unpickle the broadcast.
-Condition = tuple[int, float, float, float]
-Leaf = tuple[float, tuple[Condition, ...]]
-Tree = Sequence[Leaf]
+# A leaf is its value in log-odds, the conditions on the way to it and their shares. There is one
+# condition per feature, (feature index, low, high), which a row meets if low <= value < high. Its share is
+# the part of the training weight that met it. Plain tuples let any worker unpickle the broadcast.
+Floats = tuple[float, ...]
+Leaf = tuple[float, tuple[tuple[int, float, float], ...], Floats]
+Tree = tuple[Leaf, ...]
+# The rows of an Arrow batch, as one array per feature.
+Batch = Sequence[np.ndarray]
+
+# How many row masks and leaf tables a task keeps at hand: a few tens of megabytes at most.
+_CACHED = 2048
 
 
 @dataclass(frozen=True)
@@ -37,13 +44,11 @@ class TreeModel:
     @property
     def base_value(self) -> float:
         """The log-odds when nothing is known of a customer: every leaf weighted by the cover it has."""
-        return math.fsum(
-            value * math.prod(share for *_, share in conditions) for tree in self.trees for value, conditions in tree
-        )
+        return math.fsum(value * math.prod(shares) for tree in self.trees for value, _, shares in tree)
 
     def probabilities(self, spark: SparkSession, lengths: Sequence[int]) -> Column:
         """An array with the churn probability under the first ``n`` trees, for each ``n`` in ``lengths``."""
-        return self._per_row(spark, lambda trees, values: _probabilities(trees, values, lengths))
+        return self._per_row(spark, partial(_probabilities, lengths=lengths))
 
     def probability(self, spark: SparkSession) -> Column:
         """The churn probability under all trees."""
@@ -53,60 +58,68 @@ class TreeModel:
         """An array with each feature's Shapley value in log-odds, in the order of ``features``."""
         return self._per_row(spark, _shapley_values)
 
-    def _per_row(self, spark: SparkSession, kernel) -> Column:
+    def _per_row(self, spark: SparkSession, kernel: Callable[..., Iterator[np.ndarray]]) -> Column:
+        """A column from a kernel that gives, for each batch, a matrix with one column per row of the batch."""
         shared = spark.sparkContext.broadcast(self.trees)
 
         @F.arrow_udf("array<double>")
-        def evaluate(*columns: pa.Array) -> pa.Array:
-            results = kernel(shared.value, [column.to_numpy(zero_copy_only=False) for column in columns])
-            offsets = np.arange(0, results.size + 1, len(results), dtype=np.int32)
-            return pa.ListArray.from_arrays(offsets, results.T.ravel())
+        def evaluate(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            as_numpy = ([column.to_numpy(zero_copy_only=False) for column in batch] for batch in batches)
+            for results in kernel(shared.value, as_numpy):
+                offsets = np.arange(0, results.size + 1, len(results), dtype=np.int32)
+                yield pa.ListArray.from_arrays(offsets, results.T.ravel())
 
         return evaluate(*[F.expr(f"double(`{name}`)") for name in self.features])
 
 
-def _meets(values: Sequence[np.ndarray], conditions: Sequence[Condition]) -> Iterator[np.ndarray]:
-    """Which rows meet each condition. A missing value is not below any threshold."""
-    for feature, low, high, _ in conditions:
-        column = values[feature]
-        if high == math.inf:
-            yield ~(column < low)
-        else:
-            yield column < high if low == -math.inf else (column >= low) & (column < high)
+def _meets(batch: Batch, feature: int, low: float, high: float) -> np.ndarray:
+    """Which rows meet a condition. A missing value is not below any threshold."""
+    values = batch[feature]
+    return ~(values < low) if high == math.inf else (values >= low) & (values < high)
 
 
-def _probabilities(trees: Sequence[Tree], values: Sequence[np.ndarray], lengths: Sequence[int]) -> np.ndarray:
-    margin, margin_after = np.zeros(len(values[0])), {}
-    for length, tree in enumerate(trees[: max(lengths)], start=1):
-        for value, conditions in tree:
-            margin += value * np.logical_and.reduce(list(_meets(values, conditions)))
-        if length in lengths:
-            margin_after[length] = margin.copy()
-    with np.errstate(over="ignore"):
-        return 1 / (1 + np.exp(-np.array([margin_after[length] for length in lengths])))
+def _probabilities(trees: Sequence[Tree], batches: Iterable[Batch], lengths: Sequence[int]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        meets = lru_cache(_CACHED)(partial(_meets, batch))
+        margin, margin_after = np.zeros(len(batch[0])), {}
+        for length, tree in enumerate(trees[: max(lengths)], start=1):
+            for value, conditions, _ in tree:
+                margin += value * reduce(np.logical_and, starmap(meets, conditions)) if conditions else value
+            if length in lengths:
+                margin_after[length] = margin.copy()
+        with np.errstate(over="ignore"):
+            odds_against = np.exp(-np.array([margin_after[length] for length in lengths]))
+        yield 1 / (1 + odds_against)
 
 
-def _shapley_values(trees: Sequence[Tree], values: Sequence[np.ndarray]) -> np.ndarray:
+def _shapley_values(trees: Sequence[Tree], batches: Iterable[Batch]) -> Iterator[np.ndarray]:
     """Shapley values add up over leaves, and a leaf's depend only on which of its conditions a row meets."""
-    totals = np.zeros((len(values), len(values[0])))
-    rule = np.polynomial.legendre.leggauss(len(values) // 2 + 1)
-    for value, conditions in (leaf for tree in trees for leaf in tree if leaf[1]):
-        pattern = sum(met.astype(np.int32) << bit for bit, met in enumerate(_meets(values, conditions)))
-        by_pattern = value * _unit_leaf_values(np.array([share for *_, share in conditions]), *rule)
-        for (feature, *_), table in zip(conditions, by_pattern, strict=True):
-            totals[feature] += table.take(pattern)
-    return totals
-
-
-def _unit_leaf_values(shares: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The Shapley values of a leaf worth 1: a row per condition, a column per pattern of conditions met.
+    leaf_tables = lru_cache(_CACHED)(_leaf_tables)
+    leaves = [(value, conditions, shares) for tree in trees for value, conditions, shares in tree if conditions]
+    most_conditions = max((len(shares) for *_, shares in leaves), default=0)
+    rule = [tuple(part) for part in np.polynomial.legendre.leggauss(most_conditions // 2 + 1)]
+    for batch in batches:
+        meets = lru_cache(_CACHED)(partial(_meets, batch))
+        totals = np.zeros((len(batch), len(batch[0])))
+        for value, conditions, shares in leaves:
+            pattern = np.zeros(len(batch[0]), np.min_scalar_type(2 ** len(conditions) - 1))
+            for condition in reversed(conditions):
+                pattern += pattern + meets(*condition).view(np.uint8)
+            pattern = pattern.astype(np.intp)
+            for (feature, _, _), table in zip(conditions, leaf_tables(value, shares, *rule), strict=True):
+                totals[feature] += table[pattern]
+        yield totals
+
+
+def _leaf_tables(value: float, shares: Floats, points: Floats, weights: Floats) -> np.ndarray:
+    """The Shapley values of one leaf: a row per condition, a column per pattern of conditions met.
 
     The leaf is worth the product of one factor per feature: 0 or 1 if the feature is known, its share
     if not. By Owen's multilinear extension (Management Science 18, 1972), a feature's value is the
     change in its own factor times the mean product of the others as they all move from unknown to
     known. That product is a polynomial, which the Gauss-Legendre rule integrates exactly.
     """
-    count = len(shares)
-    change = ((np.arange(2**count) >> np.arange(count)[:, None]) & 1) - shares[:, None]
-    factors = shares[:, None, None] + change[:, :, None] * (points + 1) / 2
-    return change * ((factors.prod(axis=0) / factors) @ weights) / 2
+    count, unknown = len(shares), np.array(shares)[:, None]
+    change = ((np.arange(2**count) >> np.arange(count)[:, None]) & 1) - unknown
+    factors = unknown[:, :, None] + change[:, :, None] * ((np.array(points) + 1) / 2)
+    return value / 2 * change * ((factors.prod(axis=0) / factors) @ weights)

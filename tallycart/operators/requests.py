@@ -75,16 +75,16 @@ def answer_predictions(requests: DataFrame, features: DataFrame, model: TreeMode
     logged = requests_to(requests, "predict")
     wanted = features.join(logged.select("customer_id").distinct(), "customer_id", "left_semi")
     explained = scoring.with_explanation(wanted, model).withColumn("strongest", scoring.strongest_features(model))
-    spelled_out = [
-        F.expr(f"strongest[{place}].{field} AS {prefix}_{place + 1}")
-        for place in range(scoring.STRONGEST)
-        for prefix, field in (("driver", "feature"), ("shap", "shap_value"), ("direction", "direction"))
+    reasons = [
+        column
+        for n in range(1, scoring.STRONGEST + 1)
+        for column in scoring.reason_columns(f"strongest[{n - 1}]", f"driver_{n}", f"shap_{n}", f"direction_{n}")
     ]
     answers = explained.select(
         "customer_id",
         F.expr("round(churn_probability, 4) AS churn_probability"),
         risk_tier().alias("risk_tier"),
-        *spelled_out,
+        *reasons,
     )
     asked = distinct_requests(logged, "customer_id")
     answered = salted_join(asked, answers, "customer_id", hot_keys(logged, "customer_id"), "request_id", "left")

@@ -40,6 +40,13 @@ def feature_importance(
     return scoring.feature_importance(explain_customers(spark, data_dir, model_dir, snapshot))
 
 
+def attribution_summary(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, snapshot: date = SNAPSHOT
+) -> DataFrame:
+    """Which values of each feature push scores up and which push them down, and for how many customers."""
+    return scoring.attribution_summary(explain_customers(spark, data_dir, model_dir, snapshot))
+
+
 def top_drivers(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, snapshot: date = SNAPSHOT
 ) -> DataFrame:
