@@ -45,6 +45,9 @@ RESULT_COLUMNS = (
 # The verdicts on a treatment.
 WINNER, LOSER, NO_DIFFERENCE = "WINNER ✓", "LOSER ✗", "NO DIFFERENCE"
 
+# Every experiment's split is checked, so the level is strict to keep false alarms rare.
+MISMATCH_ALPHA = 0.001
+
 ATTRIBUTION_DAYS = 30
 # Longer blocks file fewer days twice, and compare each exposure with more of them.
 _SPANS_PER_BLOCK = 4
@@ -144,6 +147,27 @@ def ab_test_daily_history(events: DataFrame) -> DataFrame:
     return with_z_test(days.withColumns({name: F.sum(name).over(to_date) for name in COUNTS})).drop("significant")
 
 
+def sample_ratio_check(events: DataFrame, treatment_share: float = 0.5, alpha: float = MISMATCH_ALPHA) -> DataFrame:
+    """Test whether each experiment's arms are filled in the planned ratio. If not, its result is suspect."""
+    share, exposures = f"{treatment_share!r}D", "(n_control + n_treatment)"
+    z = F.expr(f"(n_treatment - {share} * {exposures}) / sqrt({share} * (1 - {share}) * {exposures})")
+    return (
+        in_arms(events)
+        .groupBy("experiment_id")
+        .agg(*arm_counts())
+        .withColumn("z", z)
+        .withColumn("p", two_sided_p("z"))
+        .select(
+            "experiment_id",
+            "n_control",
+            "n_treatment",
+            ratio("n_treatment", exposures, 4).alias("treatment_share"),
+            F.expr("round(p, 6) AS p_value"),
+            (F.col("p") < alpha).alias("mismatch"),
+        )
+    )
+
+
 def variant_summary(events: DataFrame) -> DataFrame:
     """Exposures, conversions and dates of every experiment and variant found, odd names and nulls included."""
     return events.groupBy("experiment_id", "variant").agg(

@@ -19,6 +19,7 @@ from tallycart.runtime import materialize
 
 BY_RUN = ("run_id",)
 HISTOGRAM_BINS = 40
+CALIBRATION_BINS = 10
 HIGH_RISK_LIST = 20
 
 
@@ -58,7 +59,8 @@ def _as_ties(counted: DataFrame) -> DataFrame:
 
 
 def _area(merged: DataFrame, by: Sequence[str]) -> DataFrame:
-    return merged.select(*by, "positives", "negatives", F.expr("try_divide(wins, double(positives) * negatives) AS auc"))
+    auc = F.expr("try_divide(wins, double(positives) * negatives)")
+    return merged.select(*by, "positives", "negatives", auc.alias("auc"))
 
 
 def roc_auc(scored: DataFrame, by: Sequence[str] = BY_RUN) -> DataFrame:
@@ -132,6 +134,19 @@ def probability_histogram(scored: DataFrame, by: Sequence[str] = BY_RUN, bins: i
     return scored.groupBy(*by, probability_bin(bins).alias("bin"), risk_tier().alias("risk_tier")).count()
 
 
+def score_calibration(scored: DataFrame, by: Sequence[str] = BY_RUN, bins: int = CALIBRATION_BINS) -> DataFrame:
+    """The mean probability and the churn rate that followed, per probability bin."""
+    return (
+        _with_outcome(scored)
+        .groupBy(*by, probability_bin(bins).alias("bin"))
+        .agg(
+            F.expr("count(*) AS customers"),
+            F.expr("avg(churn_probability) AS predicted_rate"),
+            F.expr("avg(actual) AS observed_rate"),
+        )
+    )
+
+
 def high_risk_customers(scored: DataFrame, by: Sequence[str] = BY_RUN, limit: int = HIGH_RISK_LIST) -> DataFrame:
     """The high-risk customers most likely to churn. Spark keeps each task's best ``limit`` before it shuffles."""
     by_risk = Window.partitionBy(*by).orderBy(F.desc("churn_probability"), "customer_id")

@@ -19,6 +19,7 @@ from tallycart.functions.months import month_label
 from tallycart.functions.orders import delivery_days, gross, is_delivered, is_late
 from tallycart.operators.joins import salted_join
 
+ITEM_TOTALS = ("item_count", "priced_items", "gross")
 REVIEW_TOTALS = ("review_count", "scored_reviews", "score_sum")
 
 

@@ -1,17 +1,28 @@
-"""All jobs by name."""
+"""All jobs by name: the public functions of the modules in this package."""
 
 from __future__ import annotations
 
 import inspect
+import pkgutil
 from collections.abc import Callable
+from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-from tallycart.plans import customers, experiments, loading, monitoring, publishing, reports, scoring, streams, training
+from tallycart import plans
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+_WITHOUT_JOBS = {"catalog", "inputs", "sql"}
+
+
+def _jobs_of(module_name: str) -> dict[str, Callable[..., DataFrame]]:
+    module = import_module(f"{plans.__name__}.{module_name}")
+    functions = {name: member for name, member in vars(module).items() if inspect.isfunction(member)}
+    return {name: job for name, job in functions.items() if job.__module__ == module.__name__ and name[0] != "_"}
+
+
+JOBS = {
     name: job
-    for module in (loading, reports, customers, experiments, scoring, monitoring, training, publishing, streams)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    for module in pkgutil.iter_modules(plans.__path__)
+    if module.name not in _WITHOUT_JOBS
+    for name, job in _jobs_of(module.name).items()
 }

@@ -56,6 +56,11 @@ def ab_test_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.ab_test_daily_history(read_table(spark, data_dir, "ab_events"))
 
 
+def sample_ratio_check(spark: SparkSession, data_dir: str, treatment_share: float = 0.5) -> DataFrame:
+    """Which experiments split their traffic so unevenly that assignment or logging must be broken."""
+    return experiments.sample_ratio_check(read_table(spark, data_dir, "ab_events"), treatment_share)
+
+
 def experiment_revenue(spark: SparkSession, data_dir: str, days: int = experiments.ATTRIBUTION_DAYS) -> DataFrame:
     """What each arm's customers bought in the days after they were first exposed."""
     events = read_table(spark, data_dir, "ab_events")

@@ -27,6 +27,11 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.classification_metrics(_predictions(spark, data_dir))
 
 
+def score_calibration(spark: SparkSession, data_dir: str, bins: int = monitoring.CALIBRATION_BINS) -> DataFrame:
+    """Whether each run's probabilities came true as often as they said, which risk tiers take for granted."""
+    return monitoring.score_calibration(_predictions(spark, data_dir), bins=bins)
+
+
 def risk_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers each run put in each risk tier."""
     return monitoring.risk_tier_counts(_predictions(spark, data_dir))

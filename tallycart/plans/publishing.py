@@ -1,132 +1,54 @@
-"""Jobs that publish datasets for dashboards and other readers."""
+"""Exports and shared tables for other readers."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycart.functions.risk import predicts_churn, risk_tier
-from tallycart.model.tuning import Search
-from tallycart.operators import feature_stats, features, monitoring, orders, revenue, rfm, sellers
+from tallycart.operators import monitoring, orders, revenue, rfm
 from tallycart.operators.joins import hot_keys, stack
 from tallycart.operators.rfm import SNAPSHOT
-from tallycart.plans import experiments, reports, training
+from tallycart.plans import reports
 from tallycart.plans.inputs import orders_in_full, orders_with_items
-from tallycart.runtime import concurrently, literal_frame, stage
-from tallycart.sources import files
+from tallycart.runtime import stage, together
+from tallycart.sources import exports, files
 from tallycart.sources.outputs import Outputs
-from tallycart.sources.schemas import SCHEMAS
-from tallycart.sources.store import Store
-from tallycart.sources.tables import Tables, read_table, read_tables
-
-log = logging.getLogger(__name__)
-
-# The dashboard's datasets, each with the column by whose sum a reader can reconcile it.
-CONTROL_COLUMNS = {
-    "kpis": "total_revenue",
-    "monthly_revenue": "revenue",
-    "category_revenue": "revenue",
-    "state_pareto": "revenue",
-    "order_status_counts": "cnt",
-    "cohort_matrix": "period_1",
-    "seller_leaderboard": "revenue",
-    "ab_tests": "n_control",
-    "risk_tier_counts": "count",
-    "probability_histogram": "count",
-    "high_risk_customers": "churn_probability",
-    "label_correlations": "correlation",
-}
-
-_SUMMARY_METRICS = ["test_auc", "test_acc", "test_f1", "cv_auc_mean", "cv_auc_std"]
-
-
-def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish all dashboard datasets, and return the row count and control total of each as written."""
-    outputs = Outputs.for_job(spark, out_dir, "dashboard_refresh")
-    datasets = _dashboard_datasets(Tables(spark, data_dir))
-
-    def publish(name: str) -> DataFrame:
-        return outputs.publish(name, datasets[name]()).selectExpr(
-            f"'{name}' AS dataset", "count(*) AS row_count", f"double(sum({CONTROL_COLUMNS[name]})) AS control_total"
-        )
-
-    return stack(concurrently(spark, publish, datasets, at_once=len(datasets)).values())
-
-
-def _dashboard_datasets(source: Tables) -> dict[str, Callable[[], DataFrame]]:
-    """How to build each dataset. Items and reviews are rolled up to orders once for all that need it."""
-    spark, data_dir = source.spark, source.folder
-    in_full = stage(orders_in_full(spark, data_dir))
-    if source.has("past_predictions"):
-        predictions = monitoring.usable_predictions(source.read("past_predictions"))
-    else:
-        log.warning("There are no predictions in %s, so their datasets will be empty.", data_dir)
-        predictions = literal_frame(spark, [], SCHEMAS["past_predictions"])
-
-    def seller_leaderboard() -> DataFrame:
-        sold = sellers.seller_orders(in_full, source.read("order_items"))
-        return sellers.seller_leaderboard(source.read("sellers"), sold)
-
-    def label_correlations() -> DataFrame:
-        profile = features.customer_profile(source.read("customers"), features.buyer_histories(in_full))
-        return feature_stats.label_correlations(features.feature_table(features.label_by_recency(profile)))
-
-    return {
-        "kpis": lambda: reports.kpis(spark, data_dir),
-        "monthly_revenue": lambda: revenue.monthly_revenue(in_full),
-        "category_revenue": lambda: reports.category_revenue(spark, data_dir),
-        "state_pareto": lambda: revenue.state_pareto(source.read("customers"), in_full),
-        "order_status_counts": lambda: reports.order_status_counts(spark, data_dir),
-        "cohort_matrix": lambda: reports.cohort_matrix(spark, data_dir),
-        "seller_leaderboard": seller_leaderboard,
-        "ab_tests": lambda: experiments.ab_tests(spark, data_dir),
-        "risk_tier_counts": lambda: monitoring.risk_tier_counts(predictions),
-        "probability_histogram": lambda: monitoring.probability_histogram(predictions),
-        "high_risk_customers": lambda: monitoring.high_risk_customers(predictions),
-        "label_correlations": label_correlations,
-    }
+from tallycart.sources.tables import read_table, read_tables
 
 
 def report_json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the three served reports as JSON lines, and return every record as read back."""
     outputs, customers = Outputs.for_job(spark, out_dir, "report_json_export"), read_table(spark, data_dir, "customers")
-    sold = orders.sales(orders_with_items(spark, data_dir))
-    sold = stage(sold.select("customer_id", "order_date", "status", "item_count", "priced_items", "gross"))
-
-    def publish(name: str, rows: DataFrame, label: str, value: str) -> DataFrame:
-        outputs.write(name, rows, "json")
-        records = outputs.read(name, "record string", "text")
-        parsed = records.withColumn("parsed", F.from_json("record", rows.schema, {"mode": "FAILFAST"}))
-        return parsed.select("record", "parsed.*").selectExpr(
-            f"'{name}' AS report", f"{label} AS label", f"{value} AS value", "record"
-        )
-
-    cell = "concat(cohort_month, '/', order_month)"
-    served = {
-        "monthly_revenue": (revenue.monthly_revenue(sold), "month", "revenue"),
-        "revenue_by_state": (revenue.revenue_by_state(customers, sold), "state", "revenue"),
-        "cohort_activity": (reports.cohort_activity(spark, data_dir), cell, "retention_pct"),
-    }
-    return stack(concurrently(spark, lambda name: publish(name, *served[name]), served).values())
+
+    def publish(report: str, rows: DataFrame, label: str, value: str) -> DataFrame:
+        exports.write_report(outputs, report, rows)
+        records = exports.read_report(outputs, report)
+        return records.selectExpr(f"'{report}' AS report", f"{label} AS label", f"{value} AS value", "record")
+
+    def revenue_reports() -> DataFrame:
+        sales = orders.sales(orders_with_items(spark, data_dir))
+        sales = stage(sales.select("customer_id", "order_date", "status", *orders.ITEM_TOTALS))
+        months = publish("monthly_revenue", revenue.monthly_revenue(sales), "month", "revenue")
+        return months.union(publish("revenue_by_state", revenue.revenue_by_state(customers, sales), "state", "revenue"))
+
+    def cohort_report() -> DataFrame:
+        cell = "concat(cohort_month, '/', order_month)"
+        return publish("cohort_activity", reports.cohort_activity(spark, data_dir), cell, "retention_pct")
+
+    return stack(together(spark, revenue_reports, cohort_report))
 
 
 def predictions_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the logged predictions with class and risk tier as CSV, and return them as read back."""
-    predictions = monitoring.usable_predictions(read_table(spark, data_dir, "past_predictions")).select(
-        "run_id",
-        "customer_id",
-        "churn_probability",
-        predicts_churn().cast("int").alias("predicted"),
-        "actual",
-        risk_tier().alias("risk_tier"),
-    )
     outputs = Outputs.for_job(spark, out_dir, "predictions_csv_export")
-    outputs.write("predictions", predictions, "csv")
-    return outputs.find("predictions", predictions.schema, "csv")
+    predictions = monitoring.usable_predictions(read_table(spark, data_dir, "past_predictions"))
+    decisions = {"predicted": predicts_churn().cast("int"), "risk_tier": risk_tier()}
+    exports.write_predictions(outputs, predictions.withColumns(decisions))
+    return exports.read_predictions(outputs)
 
 
 def order_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None, month: str | None = None) -> DataFrame:
@@ -180,28 +102,3 @@ def _month_starts(until: date, months: int) -> list[date]:
     while len(starts) < months:
         starts.insert(0, (starts[0] - timedelta(days=1)).replace(day=1))
     return starts
-
-
-def setup_run(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    snapshot: date = SNAPSHOT,
-    search: Search = training.STANDARD_SEARCH,
-) -> DataFrame:
-    """Set everything up in one go: fill a fresh store, train the churn model on it and analyse its experiments.
-
-    The stages run in turn and each replaces its own outputs, so a failure stops the later ones and
-    a rerun leaves one complete set.
-    """
-    outputs = Outputs.for_job(spark, out_dir, "setup_run")
-    store = Store.inside(outputs)
-    store.fill_from(Tables(spark, data_dir))
-    metrics = training.churn_training(spark, store.folder, outputs.path("churn"), snapshot, search)
-    tests = outputs.publish("ab_tests", experiments.ab_tests(spark, store.folder))
-    sections = [
-        store.row_counts().selectExpr("'table' AS section", "table_name AS name", "row_count"),
-        metrics.withColumn("section", F.lit("model")).unpivot("section", _SUMMARY_METRICS, "name", "metric"),
-        tests.selectExpr("'experiment' AS section", "experiment_id AS name", "p_value", "significant"),
-    ]
-    return outputs.publish("summary", stack(sections))

@@ -1,5 +1,7 @@
 WITH asked AS (
-    SELECT DISTINCT request_id, experiment_id, coalesce(alpha, 0.05) AS alpha FROM api_requests WHERE endpoint = 'ab-test'
+    SELECT DISTINCT request_id, experiment_id, coalesce(alpha, 0.05) AS alpha
+    FROM api_requests
+    WHERE endpoint = 'ab-test'
 )
 SELECT request_id, experiment_id,
        CASE WHEN experiment_id IS NULL OR NOT (alpha > 0 AND alpha < 1) THEN 'invalid'

@@ -4,7 +4,8 @@ WITH modelled AS (
     SELECT customer_id, unnest(['r', 'f', 'm']) AS measure, unnest([recency_days, frequency, monetary]) AS raw
     FROM modelled
 ), capped AS (
-    SELECT *, if(measure = 'r', raw, least(raw, round(quantile_cont(raw, 0.99) OVER (PARTITION BY measure), 8))) AS value
+    SELECT *,
+           if(measure = 'r', raw, least(raw, round(quantile_cont(raw, 0.99) OVER (PARTITION BY measure), 8))) AS value
     FROM measured
 ), quintiles AS (
     SELECT measure, list_transform(quantile_cont(value, [0, 0.2, 0.4, 0.6, 0.8, 1]), lambda q: round(q, 8)) AS q

@@ -73,7 +73,8 @@ def test_approximate_auc_holds_its_bound_when_scores_crowd_into_one_bin(spark):
     rng = random.Random(4)
     rows = [("crowded", 0.7 + 1e-9 * (n % 2 + 2 * rng.random()), n % 2) for n in range(400)]
     rows += [("spread", (n % 2 + 2 * rng.random()) / 3, n % 2) for n in range(400)]
-    estimates = monitoring.approx_roc_auc(literal_frame(spark, rows, "run_id string, churn_probability double, actual int"))
+    scored = literal_frame(spark, rows, "run_id string, churn_probability double, actual int")
+    estimates = monitoring.approx_roc_auc(scored)
     assert estimates.count() == 2
     for run, _, _, auc in estimates.collect():
         negatives, positives = ([p for each, p, actual in rows if (each, actual) == (run, label)] for label in (0, 1))

@@ -7,8 +7,9 @@ from decimal import Decimal
 
 import pytest
 
-from tallycart.plans import publishing
+from tallycart.plans import dashboard, publishing
 from tallycart.runtime import literal_frame
+from tallycart.sources import exports
 from tallycart.sources.outputs import Outputs
 from tallycart.sources.schemas import STORE_TABLES
 from tests import shops
@@ -30,8 +31,14 @@ def test_text_and_doubles_survive_a_round_trip(spark, tmp_path, file_format):
     assert rows_of(Outputs(spark, str(tmp_path)).publish("odd", frame, file_format)) == rows_of(frame)
 
 
+def test_missing_and_half_written_exports_are_reported_as_absent(spark, tmp_path):
+    outputs = Outputs(spark, str(tmp_path))
+    (tmp_path / "monthly_revenue" / "_temporary").mkdir(parents=True)
+    assert exports.read_predictions(outputs) is None
+    assert exports.read_report(outputs, "monthly_revenue") is None
+
+
 def test_an_export_has_a_header_and_replaces_the_previous_one(spark, awkward_dir, tiny_dir, tmp_path):
-    assert Outputs(spark, str(tmp_path)).find("predictions", "run_id string", "csv") is None
     publishing.predictions_csv_export(spark, awkward_dir, str(tmp_path))
     exported = publishing.predictions_csv_export(spark, tiny_dir, str(tmp_path))
     assert_matches_sql(exported, tiny_dir, "predictions_csv_export")
@@ -67,14 +74,14 @@ def test_json_records_give_back_the_reports(spark, request, fixture):
 
 
 def test_dashboard_datasets_are_the_reports_and_outlast_missing_predictions(spark, awkward_dir, tmp_path):
-    publishing.dashboard_refresh(spark, awkward_dir, str(tmp_path))
-    for name in publishing.CONTROL_COLUMNS:
+    dashboard.dashboard_refresh(spark, awkward_dir, str(tmp_path))
+    for name in dashboard.CONTROL_COLUMNS:
         assert_matches_sql(spark.read.parquet(str(tmp_path / name)), awkward_dir, name)
     for name in STORE_TABLES:
         shops.write_table(tmp_path / "bare" / f"{name}.parquet", name, shops.worked_example().get(name, []))
-    refreshed = publishing.dashboard_refresh(spark, str(tmp_path / "bare"), str(tmp_path))
+    refreshed = dashboard.dashboard_refresh(spark, str(tmp_path / "bare"), str(tmp_path))
     totals = {name: rest for name, *rest in refreshed.collect()}
-    assert totals.keys() == publishing.CONTROL_COLUMNS.keys()
+    assert totals.keys() == dashboard.CONTROL_COLUMNS.keys()
     assert (totals["monthly_revenue"], totals["risk_tier_counts"]) == ([4, 550], [0, None])
 
 

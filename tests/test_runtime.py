@@ -1,6 +1,7 @@
 """The shared folder, concurrent actions and the command line."""
 
 import json
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -38,9 +39,10 @@ def test_a_cluster_gets_no_machine_local_folder(master):
 
 def test_concurrent_actions_keep_their_order_and_the_callers_job_properties(spark):
     context = spark.sparkContext
+    team = partial(context.getLocalProperty, "team")
     context.setLocalProperty("team", "growth")
     try:
-        results = runtime.concurrently(spark, lambda n: (spark.range(n).count(), context.getLocalProperty("team")), [3, 1])
+        results = runtime.concurrently(spark, lambda n: (spark.range(n).count(), team()), [3, 1])
     finally:
         context.setLocalProperty("team", None)
     assert list(results.items()) == [(3, (3, "growth")), (1, (1, "growth"))]

@@ -39,7 +39,7 @@ def worth(known):
 def test_shapley_values_average_the_gains_over_all_orders_of_features(spark):
     rng, model = random.Random(6), registry.model_from_nodes(table(spark, "model_nodes", NODES), FEATURES)
     rows = [(str(n), *rng.choices([None, -math.inf, 1.0, 2.0, 2.5, 3.0, 4.0, math.inf], k=5)) for n in range(12)]
-    explained = {(row.customer_id, row.feature): row for row in scoring.explain(customers(spark, rows), model).collect()}
+    explained = {row[:2]: row for row in scoring.explain(customers(spark, rows), model).collect()}
     assert model.base_value == pytest.approx(worth({}))
     for customer, *values in rows:
         known, shapley = dict(zip(FEATURES, values, strict=True)), dict.fromkeys(FEATURES, 0.0)

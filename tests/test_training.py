@@ -5,6 +5,7 @@ import math
 from collections import Counter, defaultdict
 from dataclasses import replace
 from statistics import fmean, pstdev
+from unittest.mock import patch
 
 import pytest
 from pyspark.ml.functions import vector_to_array
@@ -98,8 +99,8 @@ def test_a_fit_needs_both_classes(noisy):
         boosting.prepare(noisy.rows.where("churned = 1"))
 
 
-def test_the_loss_curve_is_the_log_loss_of_each_shorter_model(spark, noisy):
-    curve = boosting.loss_curve(noisy, FEW_TREES).collect()
+def test_the_loss_curve_is_the_log_loss_of_each_shorter_model(spark, data_dir, noisy):
+    curve = JOBS["churn_loss_curve"](spark, data_dir, settings=FEW_TREES, label="forward").collect()
     staged = model_from_nodes(boosting.fit_nodes(noisy.part(FIT), FEW_TREES)).probabilities(spark, range(1, 7))
     fit, validation = (noisy.part(split).withColumn("p", staged).collect() for split in (FIT, VALIDATION))
     for index, point in enumerate(curve):
@@ -112,8 +113,8 @@ def test_the_loss_curve_is_the_log_loss_of_each_shorter_model(spark, noisy):
     assert [point for point in curve if point.best] == [min(curve, key=lambda point: point.val_loss)]
 
 
-def test_each_fold_is_scored_by_a_model_of_the_others(noisy):
-    folds = sorted(tuning.cross_validate(noisy, FEW_TREES).collect())
+def test_each_fold_is_scored_by_a_model_of_the_others(spark, data_dir, noisy):
+    folds = sorted(JOBS["churn_cross_validation"](spark, data_dir, settings=FEW_TREES, label="forward").collect())
     model = model_from_nodes(boosting.fit_nodes(noisy.rows.where("fold IN (1, 2, 4, 5)"), FEW_TREES))
     pairs = rows_of(scoring.score(noisy.rows.where("fold = 3"), model), "churn_probability", "actual")
     positives, aucs = sum(actual for _, actual in pairs), [fold.auc for fold in folds]
@@ -131,31 +132,42 @@ def test_the_standard_search_spans_its_ranges():
     cuts = search.shortened(drawn[:5], 20)
     assert len(cuts.keys() - set(drawn)) == 20
     for settings in [*drawn, *cuts]:
-        assert all(getattr(search, name)[0] <= value <= getattr(search, name)[1] for name, value in vars(settings).items())
+        for name, value in vars(settings).items():
+            low, high = getattr(search, name)
+            assert low <= value <= high
 
 
 def test_a_search_fits_every_trial_while_the_auc_can_rise_and_logs_them_as_it_goes(spark, noisy, tmp_path, monkeypatch):
-    run_log, fit, fitted = RunLog(Outputs(spark, str(tmp_path))), boosting.fit, []
+    run_log, fit = RunLog(Outputs(spark, str(tmp_path))), boosting.fit
 
-    def fail_in_second_wave(examples, settings, seed):
-        fitted.append(settings)
-        if len(fitted) > 2:
+    def fail_in_last_trial(examples, settings, seed):
+        if settings == SHORT_SEARCH.draw()[-1]:
             raise RuntimeError("stopped")
         return fit(examples, settings, seed)
 
     with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
-        patched.setattr(boosting, "fit", fail_in_second_wave)
+        patched.setattr(boosting, "fit", fail_in_last_trial)
         search_and_log(noisy, SHORT_SEARCH, run_log)
-    assert rows_of(run_log.read(), "run_name") == [("trial_0",), ("trial_1",)]
+    assert rows_of(run_log.read(), "run_name") == [("trial_0",), ("trial_1",), ("trial_2",)]
 
     trials = search_and_log(noisy, SHORT_SEARCH, RunLog(run_log.outputs))
     assert [trial.settings for trial in trials] == SHORT_SEARCH.draw()
-    assert sorted(count for _, count in run_log.read().groupBy("parent_run").count().collect()) == [2, 4]
+    assert sorted(count for _, count in run_log.read().groupBy("parent_run").count().collect()) == [3, 4]
     model = model_from_nodes(boosting.fit_nodes(noisy.part(FIT), trials[1].settings))
     pairs = rows_of(scoring.score(noisy.part(VALIDATION), model), "churn_probability", "actual")
     assert trials[1].val_auc == pytest.approx(pairwise_auc(pairs))
 
 
+@pytest.mark.parametrize(("frugal", "fits"), [(True, 2), (False, 4)])
+def test_a_frugal_search_stops_fitting_once_a_trial_is_unbeatable(spark, data_dir, frugal, fits):
+    with patch.object(boosting, "fit", wraps=boosting.fit) as fit:
+        trials = JOBS["churn_tuning"](spark, data_dir, search=replace(SHORT_SEARCH, frugal=frugal)).collect()
+    assert fit.call_count == fits
+    assert sorted(trial.number for trial in trials) == [0, 1, 2, 3]
+    assert len({trial[2:5] for trial in trials}) == 4
+    assert max(trial.val_auc for trial in trials) > 0.99
+
+
 def test_the_leaderboard_flags_all_best_trials_and_chooses_the_earliest(spark):
     trials = [tuning.Trial(number, Settings(), auc) for number, auc in enumerate([0.7, 0.9, 0.8, 0.9])]
     leaders = tuning.trial_leaderboard(tuning.trial_history(spark, trials), limit=3)
