@@ -12,13 +12,13 @@ _NOISE_FREE_DIGITS = 10
 def ratio(numerator: str, denominator: str, digits: int, times: int = 1) -> Column:
     """The exact quotient of counts or money, rounded half away from zero; null if the divisor is 0.
 
-    Integer division counts the whole halves of the last digit, and an odd one left over rounds up.
-    A quotient too large for a double to show that digit is returned as it is.
+    Integer division gives one digit more than is wanted, and that digit alone decides the rounding.
+    A quotient too large for a double to hold that digit is returned as it is.
     """
+    scale = 10 ** (digits + 1)
     estimate = f"{times} * try_divide(double({numerator}), double({denominator}))"
-    halves = f"(CAST({numerator} AS decimal(38,2)) * {2 * times * 10**digits}) DIV CAST({denominator} AS decimal(38,2))"
-    rounded = f"(({halves} + bigint(signum({estimate}))) DIV 2) / {10**digits}"
-    return F.expr(f"if(abs({estimate}) < {_LARGEST_EXACT_DOUBLE // 10**digits}, {rounded}, {estimate})")
+    rounded = f"round((CAST({numerator} AS decimal(38,2)) * {times * scale}) DIV ({denominator}), -1) / {scale}"
+    return F.expr(f"if(abs({estimate}) < {_LARGEST_EXACT_DOUBLE // scale}, {rounded}, {estimate})")
 
 
 def percentage(part: str, whole: str, digits: int) -> Column:

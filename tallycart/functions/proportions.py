@@ -19,8 +19,8 @@ def two_sided_p(z: str) -> Column:
     correction (Matta and Reichel, Math. Comp. 25, 1971), which keeps about 13 digits far into the
     tail. Next to 0 the two parts cancel, and two terms of the power series take over.
     """
-    x = f"(abs({z}) / sqrt(2))"
-    square = f"(({z}) * ({z}) / 2)"
+    x = f"(abs({z}) * sqrt(0.5))"
+    square = f"(({z}) * ({z}) * 0.5)"
     nodes = [(k * _STEP) ** 2 for k in range(1, _TERMS + 1)]
     terms = " + ".join(f"{2 * math.exp(-node)!r}D / ({node!r}D + {square})" for node in nodes)
     trapezoid = f"{_STEP / math.pi!r}D * {x} * exp(-{square}) * (1 / {square} + {terms})"
@@ -37,10 +37,10 @@ def pooled_z(converted_a: str, n_a: str, converted_b: str, n_b: str) -> Column:
     return F.expr(f"try_divide({difference}, sqrt({variance}))")
 
 
-def difference_interval(rate_a: str, n_a: str, rate_b: str, n_b: str, critical: str) -> list[Column]:
-    """The lower and upper end of the unpooled (Wald) interval for rate b minus rate a."""
-    variance = f"try_divide(({rate_a}) * (1 - ({rate_a})), {n_a}) + try_divide(({rate_b}) * (1 - ({rate_b})), {n_b})"
-    return [F.expr(f"({rate_b}) - ({rate_a}) {side} ({critical}) * sqrt({variance})") for side in "-+"]
+def unpooled_error(rate_a: str, n_a: str, rate_b: str, n_b: str) -> Column:
+    """The standard error of the difference of two rates, as the Wald interval takes it."""
+    variances = [f"try_divide(({rate}) * (1 - ({rate})), {n})" for rate, n in ((rate_a, n_a), (rate_b, n_b))]
+    return F.expr(f"sqrt({' + '.join(variances)})")
 
 
 def cohens_h(rate_a: str, rate_b: str) -> Column:

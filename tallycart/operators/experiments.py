@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallycart.functions.exact import percentage, ratio
 from tallycart.functions.power import DEFAULT_ALPHA, critical_value
-from tallycart.functions.proportions import cohens_h, difference_interval, pooled_z, two_sided_p
+from tallycart.functions.proportions import cohens_h, pooled_z, two_sided_p, unpooled_error
 from tallycart.operators.joins import hot_keys, salted_join
 from tallycart.operators.orders import purchases
 
@@ -65,41 +65,48 @@ def in_arms(events: DataFrame, arms: Arms = ARMS) -> DataFrame:
     return events.where(F.isnotnull("experiment_id") & F.col("variant").isin(*arms))
 
 
-def with_z_test(counts: DataFrame, alpha: Column | float = DEFAULT_ALPHA) -> DataFrame:
-    """Add the pooled two-sided test to rows of ``COUNTS``. Significance is judged before rounding."""
+def _with_p_value(counts: DataFrame) -> DataFrame:
     z = pooled_z("converted_control", "n_control", "converted_treatment", "n_treatment")
-    tested = counts.withColumn("_z", z).withColumn("_p", two_sided_p("_z"))
-    return tested.withColumns(
-        {
-            "z_statistic": F.expr("round(_z, 4)"),
-            "p_value": F.expr("round(_p, 6)"),
-            "significant": F.coalesce(F.col("_p") < alpha, F.lit(False)),
-        }
-    ).drop("_z", "_p")
+    tested = counts.withColumn("z", z).withColumn("exact_p", two_sided_p("z"))
+    return tested.selectExpr("* EXCEPT (z)", "round(z, 4) AS z_statistic", "round(exact_p, 6) AS p_value")
+
+
+def with_z_test(counts: DataFrame, alpha: float = DEFAULT_ALPHA) -> DataFrame:
+    """Add the pooled two-sided test to rows of ``COUNTS``. Significance is judged before rounding."""
+    significant = F.expr(f"coalesce(exact_p < {alpha!r}D, false)")
+    return _with_p_value(counts).withColumn("significant", significant).drop("exact_p")
 
 
 def _rounded_rates() -> dict[str, Column]:
     return {f"cvr_{arm}": ratio(f"converted_{arm}", f"n_{arm}", 4) for arm in Arms._fields}
 
 
-def with_analysis(counts: DataFrame) -> DataFrame:
-    """Add all ``RESULT_COLUMNS`` to rows of ``COUNTS``, a level ``alpha`` and its ``critical`` value."""
-    control, treatment = (f"try_divide(converted_{arm}, n_{arm})" for arm in Arms._fields)
-    lower, upper = difference_interval(control, "n_control", treatment, "n_treatment", "critical")
+def with_comparison(counts: DataFrame) -> DataFrame:
+    """Add to rows of ``COUNTS`` all of a result that does not depend on the significance level."""
+    rates = {f"{arm}_rate": F.expr(f"try_divide(converted_{arm}, n_{arm})") for arm in Arms._fields}
     # The two rates over their common denominator, so that the uplift is a ratio of whole numbers.
     base = "CAST(converted_control AS decimal(18)) * n_treatment"
     gain = f"CAST(converted_treatment AS decimal(18)) * n_control - {base}"
     uplift = F.when(F.expr("n_control > 0 AND n_treatment > 0"), F.coalesce(percentage(gain, base, 2), F.lit(0.0)))
-    verdict = f"CASE WHEN NOT significant THEN '{NO_DIFFERENCE}' WHEN {gain} > 0 THEN '{WINNER}' ELSE '{LOSER}' END"
-    return with_z_test(counts, F.col("alpha")).withColumns(
-        {
-            **_rounded_rates(),
-            "uplift_pct": uplift,
-            "ci_lower": F.round(lower, 4),
-            "ci_upper": F.round(upper, 4),
-            "effect_size": F.round(cohens_h(control, treatment), 4),
-            "verdict": F.expr(verdict),
-        }
+    figures = {
+        **_rounded_rates(),
+        "uplift_pct": uplift,
+        "effect_size": F.round(cohens_h("control_rate", "treatment_rate"), 4),
+        "difference": F.expr("treatment_rate - control_rate"),
+        "standard_error": unpooled_error("control_rate", "n_control", "treatment_rate", "n_treatment"),
+    }
+    return _with_p_value(counts).withColumns(rates).withColumns(figures)
+
+
+def with_verdict(compared: DataFrame) -> DataFrame:
+    """Complete the ``RESULT_COLUMNS`` of compared rows that hold a level ``alpha`` and its ``critical`` value."""
+    significant = "coalesce(exact_p < alpha, false)"
+    return compared.selectExpr(
+        "*",
+        f"{significant} AS significant",
+        "round(difference - critical * standard_error, 4) AS ci_lower",
+        "round(difference + critical * standard_error, 4) AS ci_upper",
+        f"if({significant}, if(difference > 0, '{WINNER}', '{LOSER}'), '{NO_DIFFERENCE}') AS verdict",
     )
 
 
@@ -109,8 +116,8 @@ def ab_tests(events: DataFrame, alpha: float = DEFAULT_ALPHA, arms: Arms = ARMS)
     The test pools the arms and the interval does not, so the two can disagree on a close call.
     """
     counts = events.where("experiment_id IS NOT NULL").groupBy("experiment_id").agg(*arm_counts(arms))
-    analysed = with_analysis(counts.withColumns({"alpha": F.lit(alpha), "critical": F.lit(critical_value(alpha))}))
-    return analysed.selectExpr("experiment_id", *RESULT_COLUMNS)
+    level = {"alpha": F.lit(alpha), "critical": F.lit(critical_value(alpha))}
+    return with_verdict(with_comparison(counts).withColumns(level)).selectExpr("experiment_id", *RESULT_COLUMNS)
 
 
 def ab_test(events: DataFrame, experiment_id: str, alpha: float = DEFAULT_ALPHA, arms: Arms = ARMS) -> DataFrame:

@@ -6,7 +6,7 @@ trimmed, and an empty field is null. Lines for the numbered tables carry no ``id
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +14,18 @@ from pyspark.sql.types import StructField
 
 from tallycart.operators.joins import absent_from
 from tallycart.operators.ordering import with_row_number
-from tallycart.sources.schemas import DATE, DEFAULTS, INT, KEYED_TABLES, MONEY, SCHEMAS, STORE_TABLES
+from tallycart.sources.schemas import DATE, DEFAULTS, INT, KEYED_TABLES, MONEY, SCHEMAS, STORE_TABLES, TEXT
 
-# How a non-empty field of each type must be written. Any text fits a string.
+_MULTIPLE_OF_FOUR = "(0[48]|[2468][048]|[13579][26])"
+_LEAP_YEAR = f"([0-9][0-9]{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)"
+_DAY_OF_ANY_YEAR = "((0[1-9]|1[0-2])-(0[1-9]|1[0-9]|2[0-8])|(0[13-9]|1[0-2])-(29|30)|(0[13578]|1[02])-31)"
+
+# How a non-empty field of each type must be written. Spark's casts would also take padding and other forms.
 _SPELLINGS = {
-    DATE: "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    TEXT: "[^,]++",
     INT: "-?[0-9]{1,9}",
     MONEY: "-?[0-9]{1,16}([.][0-9]{1,2})?",
+    DATE: f"(?!0000)[0-9]{{4}}-{_DAY_OF_ANY_YEAR}|{_LEAP_YEAR}-02-29",
 }
 
 
@@ -30,26 +35,15 @@ def line_fields(table: str) -> list[StructField]:
     return fields if table in KEYED_TABLES else fields[1:]
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", F.split("line", ","))
-
-
-def _misfit(index: int, field: StructField) -> str:
-    """Spark's casts forgive padding and other digits, so the spelling decides; the cast rules out unreal days."""
-    text = f"get(fields, {index})"
-    spelled = rf"{text} RLIKE r'\A{_SPELLINGS[field.dataType]}\z'"
-    real = f" AND try_cast({text} AS date) IS NOT NULL" if field.dataType == DATE else ""
-    return f"({text} != '' AND NOT ({spelled}{real}))"
+def _is_valid(table: str) -> str:
+    """One pattern for the whole line, so that a good line is checked in a single pass without being split."""
+    first, *others = (f"({_SPELLINGS[field.dataType]})" for field in line_fields(table))
+    fields = [first if table in KEYED_TABLES else f"{first}?", *(f"{other}?" for other in others)]
+    return rf"line RLIKE r'\A{','.join(fields)}\z'"
 
 
-def _rejection(table: str) -> str:
-    fields = line_fields(table)
-    faults = {
-        "field_count": f"line IS NULL OR size(fields) != {len(fields)}",
-        "missing_key": "get(fields, 0) = ''" if table in KEYED_TABLES else "",
-        "bad_value": " OR ".join(_misfit(*each) for each in enumerate(fields) if each[1].dataType in _SPELLINGS),
-    }
-    return "CASE " + " ".join(f"WHEN {fault} THEN '{reason}'" for reason, fault in faults.items() if fault) + " END"
+def _by_target(value_for: Callable[[str], object]) -> str:
+    return f"CASE target {' '.join(f'WHEN {table!r} THEN {value_for(table)}' for table in STORE_TABLES)} END"
 
 
 def screen(lines: DataFrame) -> DataFrame:
@@ -57,10 +51,15 @@ def screen(lines: DataFrame) -> DataFrame:
 
     A line is only ever delivered again as an exact copy, so copies collapse within each task.
     """
-    by_target = " ".join(f"WHEN '{table}' THEN {_rejection(table)}" for table in STORE_TABLES)
-    reason = f"CASE target {by_target} ELSE 'unknown_target' END AS reason"
-    distinct = lines.select("line_id", "target", "line").distinct()
-    return _with_fields(distinct).selectExpr("line_id", "target", "line", reason)
+    field_count = _by_target(lambda table: len(line_fields(table)))
+    reason = f"""CASE
+        WHEN {_by_target(_is_valid)} THEN NULL
+        WHEN {field_count} IS NULL THEN 'unknown_target'
+        WHEN size(split(line, ',')) IS DISTINCT FROM {field_count} THEN 'field_count'
+        WHEN target IN {KEYED_TABLES} AND startswith(line, ',') THEN 'missing_key'
+        ELSE 'bad_value'
+    END"""
+    return lines.select("line_id", "target", "line").distinct().withColumn("reason", F.expr(reason))
 
 
 def rejected(screened: DataFrame) -> DataFrame:
@@ -92,7 +91,7 @@ def parse(valid_lines: DataFrame, table: str) -> DataFrame:
         return f"coalesce({value}, {default}) AS {field.name}"
 
     values = [typed(index, field) for index, field in enumerate(line_fields(table))]
-    return _with_fields(addressed_to(valid_lines, table)).selectExpr(*values, "line_id")
+    return addressed_to(valid_lines, table).withColumn("fields", F.split("line", ",")).selectExpr(*values, "line_id")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: str = "line_id") -> DataFrame:

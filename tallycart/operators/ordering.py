@@ -60,8 +60,28 @@ def with_running_totals(
     ``order_by`` must be unique within a group.
     """
     slices = materialize(sliced(rows, [*within, *order_by]))
-    keys = [SLICE, *within]
+    return _add_totals(one_task_per_slice(slices), slices, order_by, totals, within).drop(SLICE)
+
+
+def with_rank(rows: DataFrame, value: str, unique: str, name: str, within: Sequence[str] = ()) -> DataFrame:
+    """Add 1 plus the number of rows in the group with a higher ``value``, null being lowest.
+
+    That is a row's place in its group less its place among its ties. The ``unique`` column only serves
+    to spread a large tie over several slices.
+    """
+    order_by = [F.desc_nulls_last(value), unique]
+    slices = materialize(sliced(rows, [*within, *order_by]))
+    placed = one_task_per_slice(slices)
+    for place, peers in (("_in_group", within), ("_among_ties", [*within, value])):
+        placed = _add_totals(placed, slices, order_by, {place: F.lit(1)}, peers)
+    return placed.withColumn(name, F.expr("_in_group - _among_ties + 1")).drop(SLICE, "_in_group", "_among_ties")
 
+
+def _add_totals(
+    placed: DataFrame, slices: DataFrame, order_by: SortKeys, totals: Mapping[str, Column], within: Sequence[str]
+) -> DataFrame:
+    """Sum along each slice of ``placed`` and add what the same group holds in the earlier ``slices``."""
+    keys = [SLICE, *within]
     earlier = Window.partitionBy(*within).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     subtotals = slices.groupBy(*keys).agg(*[F.sum(value).alias(name) for name, value in totals.items()])
     carry = F.struct(*[F.sum(name).over(earlier).alias(name) for name in totals])
@@ -70,22 +90,15 @@ def with_running_totals(
     carried = F.broadcast(carried.where("_earlier > 0").drop("_earlier"))
 
     so_far = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    local = one_task_per_slice(slices).withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
+    local = placed.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
     return (
         join_matching_nulls(local, carried, keys, "left")
-        .withColumns({name: F.col(name) + F.coalesce(f"_carry.{name}", F.lit(0)) for name in totals})
-        .drop(SLICE, "_carry")
+        .withColumns({name: F.expr(f"{name} + coalesce(_carry.{name}, 0)") for name in totals})
+        .drop("_carry")
     )
 
 
-def ranks_by(rows: DataFrame, value: str, name: str, within: Sequence[str] = ()) -> DataFrame:
-    """The rank of each distinct ``value`` in its group: 1 plus the rows with a higher one, null being lowest."""
-    ties = rows.groupBy(*within, value).agg(F.count("*").alias("_ties"))
-    reached = with_running_totals(ties, [F.desc_nulls_last(value)], {"_reached": F.col("_ties")}, within)
-    return reached.select(*within, value, F.expr("_reached - _ties + 1").alias(name))
-
-
-def tile_ends(count: int, tiles: int) -> list[int]:
+def _tile_ends(count: int, tiles: int) -> list[int]:
     """The last position of every tile but the final one. The first ``count % tiles`` get one more row."""
     size, extra = divmod(count, tiles)
     return [tile * size + min(tile, extra) for tile in range(1, tiles)]
@@ -102,7 +115,7 @@ def with_tiles(rows: DataFrame, measures: Mapping[str, str], tie_breaker: str, t
     stacked = rows.select(F.posexplode(F.array(*values)).alias("measure", "value"), F.col(tie_breaker).alias("tie"))
     numbered, total = _numbered(stacked, ["measure", "value", "tie"], "position")
     count = total // len(values)
-    ends = [[index * count + end for end in tile_ends(count, tiles) if count] for index in range(len(values))]
+    ends = [[index * count + end for end in _tile_ends(count, tiles) if count] for index in range(len(values))]
     last_rows = numbered.where(F.col("position").isin([end for each in ends for end in each])).collect()
     key_at = {row.position: _tile_key(F.lit(row.value).cast("double"), F.lit(row.tie)) for row in last_rows}
 

@@ -9,7 +9,7 @@ from tallycart.functions.power import DEFAULT_ALPHA, DEFAULT_POWER, critical_val
 from tallycart.functions.risk import risk_tier
 from tallycart.model import scoring
 from tallycart.model.trees import TreeModel
-from tallycart.operators.experiments import RESULT_COLUMNS, arm_counts, with_analysis
+from tallycart.operators.experiments import RESULT_COLUMNS, arm_counts, with_comparison, with_verdict
 from tallycart.operators.joins import hot_keys, salted_join
 from tallycart.operators.planning import with_sample_size
 
@@ -38,22 +38,22 @@ def answer_ab_tests(requests: DataFrame, events: DataFrame) -> DataFrame:
     """Analyse the experiment of each ``ab-test`` request at the request's own significance level."""
     logged = requests_to(requests, "ab-test")
     asked = distinct_requests(logged, "experiment_id", "alpha")
-    counts = events.groupBy("experiment_id").agg(*arm_counts())
+    compared = with_comparison(events.groupBy("experiment_id").agg(*arm_counts()))
     valid = F.expr("experiment_id IS NOT NULL AND alpha > 0 AND alpha < 1")
     matched = (
-        salted_join(asked, counts, "experiment_id", hot_keys(logged, "experiment_id"), "request_id", "left")
+        salted_join(asked, compared, "experiment_id", hot_keys(logged, "experiment_id"), "request_id", "left")
         .withColumn("alpha", F.coalesce("alpha", F.lit(DEFAULT_ALPHA)))
         .withColumn("status", _status(valid, F.isnotnull("n_control")))
         .withColumn("critical", critical_value_of(_if_ok("alpha")))
     )
     answers = [name if name == "alpha" else _if_ok(name).alias(name) for name in RESULT_COLUMNS]
-    return with_analysis(matched).select("request_id", "experiment_id", "status", *answers)
+    return with_verdict(matched).select("request_id", "experiment_id", "status", *answers)
 
 
 def answer_power_analyses(requests: DataFrame) -> DataFrame:
     """Users needed per arm for each ``power-analysis`` request."""
-    asked = distinct_requests(requests_to(requests, "power-analysis"), "base_rate", "mde", "alpha", "power")
-    filled = asked.withColumns(
+    arguments = ("base_rate", "mde", "alpha", "power")
+    filled = distinct_requests(requests_to(requests, "power-analysis"), *arguments).withColumns(
         {"alpha": F.coalesce("alpha", F.lit(DEFAULT_ALPHA)), "power": F.coalesce("power", F.lit(DEFAULT_POWER))}
     )
     # Spark orders NaN above every number, so each argument fails one of the upper bounds if it is NaN.
@@ -61,7 +61,7 @@ def answer_power_analyses(requests: DataFrame) -> DataFrame:
         f"base_rate BETWEEN 0 AND 1 AND base_rate + mde BETWEEN 0 AND 1 AND abs(mde) >= {SMALLEST_EFFECT}D"
         " AND 0 < alpha AND alpha < power AND power < 1"
     )
-    checked = filled.select("request_id", _status(valid, F.lit(True)).alias("status"), *asked.columns[1:])
+    checked = filled.select("request_id", _status(valid, F.lit(True)).alias("status"), *arguments)
     solved = checked.withColumn("shift", required_shift_of(_if_ok("alpha"), _if_ok("power")))
     return with_sample_size(solved, "if(status = 'ok', base_rate, NULL)", "mde", "shift").drop("shift")
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycart.functions.exact import percentage, ratio
@@ -80,43 +80,42 @@ def rfm_history(orders: DataFrame, snapshots: Sequence[date]) -> DataFrame:
     """:func:`rfm_metrics` and the exact ``spend`` at several snapshots, from one pass over the orders.
 
     Orders are first summed by the earliest snapshot that sees them, which leaves a customer one row
-    per snapshot at most. Only those rows are handed on to the later snapshots.
+    per snapshot at most. The running totals of those rows hold until the customer's next one, so they
+    are repeated for the snapshots in between only after the last shuffle.
     """
     dates = sorted(set(snapshots))
-    passed = F.expr(" + ".join(f"int(order_date >= DATE '{day}')" for day in dates))
-    steps = _buyer_totals(_sales_before(orders, dates[-1]), passed.alias("passed"))
-    seen_by = F.explode(F.slice(F.lit(dates), F.col("passed") + 1, len(dates)))
-    buyers = (
-        steps.withColumn("snapshot_date", seen_by)
-        .groupBy("snapshot_date", "customer_id")
-        .agg(
-            F.expr("sum(frequency) AS frequency"),
-            F.expr("sum(spend) AS spend"),
-            F.expr("min(first_order) AS first_order"),
-            F.expr("max(last_order) AS last_order"),
-        )
-    )
+    first_seen_by = F.expr(" + ".join(f"int(order_date >= DATE '{day}')" for day in dates))
+    steps = _buyer_totals(_sales_before(orders, dates[-1]), first_seen_by.alias("step"))
+    to_date = Window.partitionBy("customer_id").orderBy("step")
+    buyers = steps.select(
+        "customer_id",
+        "step",
+        F.lead("step", default=len(dates)).over(to_date).alias("next_step"),
+        F.sum("frequency").over(to_date).alias("frequency"),
+        F.sum("spend").over(to_date).alias("spend"),
+        F.min("first_order").over(to_date).alias("first_order"),
+        "last_order",
+    ).withColumn("snapshot_date", F.explode(F.slice(F.lit(dates), F.expr("step + 1"), F.expr("next_step - step"))))
     measured = buyers.withColumns(measures(F.col("snapshot_date")))
     return measured.select("snapshot_date", "customer_id", *MEASURES, "spend")
 
 
 def rfm_segments(metrics: DataFrame) -> DataFrame:
-    """Score buyers by equal fifths of each measure and name their segment.
+    """Score buyers by equal fifths of each measure and name their segment. Materialize ``metrics`` first.
 
     The fifths are of equal size, so equal values can land in different ones; the customer id decides.
     """
     tiles = {"_recency": "recency_days", "_frequency": "frequency", "_monetary": "monetary"}
-    tiled = with_tiles(materialize(metrics), tiles, "customer_id")
+    scored = with_scores(with_tiles(metrics, tiles, "customer_id"), *map(F.col, tiles)).drop(*tiles)
     segment = F.coalesce(*[F.when(F.expr(rule), name) for name, rule in SEGMENT_RULES.items()])
-    return with_scores(tiled, *map(F.col, tiles)).drop(*tiles).withColumn("rfm_segment", segment)
+    return scored.withColumn("rfm_segment", segment)
 
 
 def segment_migration(orders: DataFrame, earlier: date, later: date = SNAPSHOT) -> DataFrame:
     """Customers and their spend to date for each move between segments from one snapshot to a later one."""
     if earlier >= later:
         raise ValueError(f"The first snapshot, {earlier}, must precede the second, {later}.")
-    history = rfm_history(orders, [earlier, later]).drop("avg_order_value", "customer_age_days")
-    history = materialize(history)
+    history = materialize(rfm_history(orders, [earlier, later]).drop("avg_order_value", "customer_age_days"))
     segments = concurrently(
         orders.sparkSession, lambda day: rfm_segments(history.where(F.col("snapshot_date") == day)), [earlier, later]
     )

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tallycart.functions.exact import percentage, ratio
 from tallycart.functions.orders import is_late
-from tallycart.operators.joins import hot_keys, join_matching_nulls, salted_join
-from tallycart.operators.ordering import ranks_by, top_rows
+from tallycart.operators.joins import hot_keys, salted_join
+from tallycart.operators.ordering import top_rows, with_rank
 from tallycart.operators.orders import REVIEW_TOTALS, delivered
-from tallycart.runtime import concurrently, materialize
 
 MIN_ORDERS = 5
 TOP_SELLERS = 50
@@ -112,11 +111,6 @@ def seller_leaderboard(
 
 def seller_ranking(sellers: DataFrame, sold: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame:
     """Rank every established seller, counting each item once and weighting reviews and lateness by order."""
-    established = _established(sellers, sold, _EACH_ONCE, min_orders)
-    listed = materialize(established.drop("category_focus", "avg_item_price"))
-    scopes = {"rank_in_state": ["seller_state"], "overall_rank": []}
-    ranks = concurrently(listed.sparkSession, lambda name: ranks_by(listed, "revenue", name, scopes[name]), scopes)
-    ranked = listed
-    for name, within in scopes.items():
-        ranked = join_matching_nulls(ranked, ranks[name], [*within, "revenue"])
-    return ranked.drop("revenue")
+    listed = _established(sellers, sold, _EACH_ONCE, min_orders).drop("category_focus", "avg_item_price")
+    by_state = with_rank(listed, "revenue", "seller_id", "rank_in_state", within=["seller_state"])
+    return with_rank(by_state, "revenue", "seller_id", "overall_rank").drop("revenue")

@@ -10,6 +10,7 @@ from tallycart.operators import estimates, feature_stats, features, rfm
 from tallycart.operators.requests import requests_to
 from tallycart.operators.rfm import SNAPSHOT
 from tallycart.plans.inputs import orders_in_full, orders_with_items, orders_with_reviews
+from tallycart.runtime import materialize
 from tallycart.sources.tables import read_table, read_tables
 
 QUARTER_BEFORE = date(2018, 4, 1)
@@ -22,7 +23,7 @@ def rfm_metrics(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -
 
 def rfm_segments(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
     """Each buyer's scores and marketing segment."""
-    return rfm.rfm_segments(rfm_metrics(spark, data_dir, snapshot))
+    return rfm.rfm_segments(materialize(rfm_metrics(spark, data_dir, snapshot)))
 
 
 def rfm_segment_migration(

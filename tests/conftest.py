@@ -7,6 +7,7 @@ import pytest
 
 from tallycart.session import build_session
 from tests import shops
+from tests.helpers import CLUSTER_PLANS, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -23,24 +24,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def configure(spark):
-    """Change session settings for one test."""
-    before = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
-@pytest.fixture
-def cluster_plans(configure):
-    """Plan small tables like large ones: nothing is broadcast unasked and shuffles keep all their partitions."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def cluster_plans(spark):
+    with session_settings(spark, CLUSTER_PLANS):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Running SQL on a data folder and comparing rows."""
 
 import math
+from contextlib import contextmanager
 
 import duckdb
 import pytest
@@ -10,9 +11,24 @@ from tallycart.runtime import literal_frame
 from tallycart.sources.schemas import SCHEMAS
 from tests.shops import INPUT_TABLES
 
+# Plan small tables like large ones: nothing is broadcast unasked, and shuffles keep all their partitions.
+CLUSTER_PLANS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+@contextmanager
+def session_settings(spark, settings):
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def table(spark, name, rows):
     return literal_frame(spark, rows, SCHEMAS[name])
 

@@ -66,6 +66,20 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
     assert [row[1:] for row in screened.collect()] == REASONS
 
 
+def test_exactly_the_days_of_the_calendar_are_dates(spark):
+    def is_real(text):
+        try:
+            return bool(date.fromisoformat(text))
+        except ValueError:
+            return False
+
+    texts = [f"{year:04}-02-29" for year in range(10_000)]
+    texts += [f"{year}-{month:02}-{day:02}" for year in ("0000", "2018") for month in range(14) for day in range(33)]
+    lines = shops.landing(*[(number, "customers", f"k,SP,{text}") for number, text in enumerate(texts)])
+    parsed = landing.parse(landing.accepted(landing.screen(table(spark, "landing_lines", lines))), "customers")
+    assert sorted(row.signup_date.isoformat() for row in parsed.collect()) == sorted(filter(is_real, texts))
+
+
 def test_a_refresh_replaces_everything_that_was_stored(spark, source, tmp_path):
     loading.store_incremental_load(spark, source, str(tmp_path))
     loading.store_full_refresh(spark, source, str(tmp_path))

@@ -45,8 +45,7 @@ def test_running_totals(spark, within):
 def test_ranks_are_shared_by_ties(spark, within):
     rows = skewed_rows(spark, 3000)
     rank = F.rank().over(Window.partitionBy(*within).orderBy(F.desc_nulls_last("value")))
-    expected = rows.select(*within, "value", rank).distinct()
-    assert rows_of(ordering.ranks_by(rows, "value", "rank", within)) == rows_of(expected)
+    assert rows_of(ordering.with_rank(rows, "value", "id", "rank", within)) == rows_of(rows.withColumn("rank", rank))
 
 
 @pytest.mark.parametrize("count", [0, 1, 3, 7, 2003])
