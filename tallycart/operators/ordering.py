@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycart.operators.joins import join_matching_nulls
-from tallycart.runtime import literal_frame, materialize, shuffle_partitions
+from tallycart.runtime import concurrently, literal_frame, materialize, shuffle_partitions
 
 SLICE = "_slice"
+LONGEST_SHORT_LIST = 10_000
 
 # ``monotonically_increasing_id`` counts a partition's rows in its lowest 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
@@ -98,40 +99,39 @@ def _add_totals(
     )
 
 
-def _tile_ends(count: int, tiles: int) -> list[int]:
-    """The last position of every tile but the final one. The first ``count % tiles`` get one more row."""
-    size, extra = divmod(count, tiles)
-    return [tile * size + min(tile, extra) for tile in range(1, tiles)]
-
-
-def with_tiles(rows: DataFrame, measures: Mapping[str, str], tie_breaker: str, tiles: int = 5) -> DataFrame:
-    """Add SQL's ``ntile`` of several numeric columns: ascending, nulls first, ties by a unique column.
+def with_tiles(rows: DataFrame, measures: Mapping[str, str], unique: str, tiles: int = 5) -> DataFrame:
+    """Add SQL's ``ntile`` of several columns: ascending, nulls first, ties by the ``unique`` column.
 
-    ``measures`` maps each new column to the one it is taken of. One narrow sort finds the rows at
-    which the tiles end; comparing with those places every row without a join. ``rows`` is read more
+    ``measures`` maps each new column to the one it is taken of. A narrow sort finds the rows at which a
+    measure's tiles end, and comparing with those places every row without a join. ``rows`` is read more
     than once, so materialize it first.
     """
-    values = [F.col(measure).cast("double") for measure in measures.values()]
-    stacked = rows.select(F.posexplode(F.array(*values)).alias("measure", "value"), F.col(tie_breaker).alias("tie"))
-    numbered, total = _numbered(stacked, ["measure", "value", "tie"], "position")
-    count = total // len(values)
-    ends = [[index * count + end for end in _tile_ends(count, tiles) if count] for index in range(len(values))]
-    last_rows = numbered.where(F.col("position").isin([end for each in ends for end in each])).collect()
-    key_at = {row.position: _tile_key(F.lit(row.value).cast("double"), F.lit(row.tie)) for row in last_rows}
 
-    def tile(value: Column, positions: list[int]) -> Column:
-        key = _tile_key(value, F.col(tie_breaker))
-        return sum(((key > key_at[position]).cast("long") for position in positions), F.lit(1).cast("long"))
+    def tile_column(name: str) -> Column:
+        keys = rows.select(measures[name], unique)
+        numbered, count = _numbered(keys, keys.columns, "_position")
+        ends = _tile_ends(count, tiles)
+        last_keys = {position: key for *key, position in numbered.where(F.col("_position").isin(ends)).collect()}
+        own_key = F.struct(*keys.columns)
+        passed = [own_key > F.struct(*map(F.lit, last_keys[end])).cast(keys.schema.simpleString()) for end in ends]
+        return sum((beyond.cast("int") for beyond in passed), F.lit(1)).cast("long")
 
-    return rows.withColumns(dict(zip(measures, map(tile, values, ends), strict=True)))
+    return rows.withColumns(concurrently(rows.sparkSession, tile_column, measures))
 
 
-def _tile_key(value: Column, tie: Column) -> Column:
-    return F.struct(value.alias("value"), tie.alias("tie"))
+def _tile_ends(count: int, tiles: int) -> list[int]:
+    """The last position of every tile but the final one. The first ``count % tiles`` get one more row."""
+    size, extra = divmod(count, tiles)
+    return [tile * size + min(tile, extra) for tile in range(1, tiles) if count]
 
 
 def top_rows(rows: DataFrame, order_by: SortKeys, limit: int, name: str = "position") -> DataFrame:
-    """The first ``limit`` rows, numbered from 1. Each task passes on no more than that many."""
+    """The first ``limit`` rows along a unique sort key, numbered from 1.
+
+    For a short list every task hands its best rows to one. A long one is cut from a distributed sort.
+    """
+    if limit > LONGEST_SHORT_LIST:
+        return with_row_number(rows, order_by, name).where(F.col(name) <= limit)
     return rows.orderBy(*order_by).limit(limit).withColumn(name, position_by(order_by))
 
 

@@ -79,7 +79,7 @@ def concurrently(
 ) -> dict[Item, Result]:
     """Run independent Spark actions side by side, so that one's idle cores serve the others.
 
-    The first failure is raised once the running actions have ended; waiting ones never start.
+    The first failure is raised once the running actions have ended; those still waiting are dropped.
     """
     with ThreadPoolExecutor(at_once) as pool:
         # Each action is wrapped on its own so that it gets a private copy of the job properties.

@@ -17,6 +17,8 @@ log = logging.getLogger(__name__)
 
 _PLAIN_NAME = re.compile(r"\w[\w.=-]*")
 _WRITTEN_BY_SPARK = re.compile(r"part-.+|\w+=.+|_SUCCESS|_temporary|__magic.*|\.spark-staging-.+|\..+\.crc")
+# Restarts rely on both, whatever the cluster's defaults are.
+_WHOLE_AND_MARKED = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
@@ -51,11 +53,13 @@ class Outputs:
         """Whether the dataset was written to its end."""
         return files.is_complete(self.spark, self.path(name))
 
-    def write(self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
+    def write(
+        self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = (), **options
+    ) -> None:
         """Write a dataset in place of the previous one. Anything else of that name is left alone, as an error."""
         if not all(map(_WRITTEN_BY_SPARK.fullmatch, files.children(self.spark, self.path(name)))):
             raise FileExistsError(f"{self.path(name)} holds something other than a dataset and will not be replaced.")
-        writer = formats.writer(rows, file_format).mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = formats.writer(rows, file_format).mode("overwrite").options(**_WHOLE_AND_MARKED, **options)
         writer.partitionBy(*partition_by).save(self.path(name))
 
     def write_partitions(self, name: str, rows: DataFrame, column: str) -> None:

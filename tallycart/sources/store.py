@@ -67,8 +67,14 @@ class Store:
         concurrently(spark, lambda table: self.replace(table, source.read(table)), tables)
 
     def start_from(self, source: Tables, tables: Sequence[str] = STORE_TABLES) -> None:
-        """Copy those tables that no earlier run has finished copying, and keep the others with their loads."""
-        self.fill_from(source, [table for table in tables if not self.outputs.has(_dataset(table))])
+        """Copy the tables that the store lacks, or whose copying was cut short. The others stay as they are."""
+
+        def copy_if_new(table: str) -> None:
+            loads = files.partition_values(self.outputs.spark, self.outputs.path(_dataset(table)), "load")
+            if not self.outputs.has(_dataset(table)) and not any(self.has_load(table, load) for load in loads):
+                self.write_load(table, FIRST_LOAD, source.read(table))
+
+        concurrently(self.outputs.spark, copy_if_new, tables)
 
     def rows_per_load(self, tables: Sequence[str] = STORE_TABLES) -> DataFrame:
         """``table_name``, ``load`` and ``row_count``, counted in the written files."""

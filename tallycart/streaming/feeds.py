@@ -31,7 +31,6 @@ def replay(source: Tables, table: str, outputs: Outputs, batches: int = REPLAY_B
     if not outputs.has(feed):
         if (file_count := len(rows.inputFiles())) >= max(batches, 2):
             return file_stream(source.spark, source.path(table), table, file_count // batches)
-        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
-        writer.mode("overwrite").parquet(outputs.path(feed))
+        outputs.write(feed, rows, maxRecordsPerFile=math.ceil(rows.count() / batches))
     piece_count = len(outputs.read(feed, SCHEMAS[table]).inputFiles())
     return file_stream(source.spark, outputs.path(feed), table, max(piece_count // batches, 1))

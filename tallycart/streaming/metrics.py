@@ -91,17 +91,19 @@ class DailyRevenue(StreamJob):
         self.days = KeyedTable(BatchLog(outputs.child("daily_revenue"), totals), ["order_date"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = item_totals(batch)
-        counted = self.sales.read(before=batch_id).where("orders = 1").join(arrived, "order_id", "left_semi")
+        counted = self.sales.read(before=batch_id).where("orders = 1").select("order_id", "order_date")
+        # One lookup serves both questions: a delivered order is found once, or twice if it is counted already.
         sales = (
-            arrived.join(self.order_dates, "order_id")
-            .join(counted.selectExpr("order_id", "true AS counted"), "order_id", "left")
+            self.order_dates.union(counted)
+            .join(item_totals(batch), "order_id")
+            .groupBy("order_id", "order_date", "gross", "item_count")
+            .count()
             .selectExpr(
                 "order_id",
                 "order_date",
                 "CAST(gross AS decimal(38,2)) AS revenue",
                 "item_count AS items_sold",
-                "if(counted, 0L, 1L) AS orders",
+                "bigint(count = 1) AS orders",
             )
         )
         self.days.add(self.sales.append(sales, batch_id).drop("order_id"), batch_id)

@@ -79,6 +79,7 @@ def test_approximate_auc_holds_its_bound_when_scores_crowd_into_one_bin(spark):
     for run, _, _, auc in estimates.collect():
         negatives, positives = ([p for each, p, actual in rows if (each, actual) == (run, label)] for label in (0, 1))
         assert auc == pytest.approx(sum(p > q for p in positives for q in negatives) / 200**2, rel=0.005)
+        assert monitoring.approx_roc_auc(scored.where(f"run_id = '{run}'"), by=()).first().auc == auc
 
 
 def customer_ids(spark, count):

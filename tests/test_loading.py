@@ -8,10 +8,11 @@ import pytest
 from tallycart.operators import landing
 from tallycart.plans import loading, reports
 from tallycart.runtime import literal_frame
+from tallycart.sources.loading import merge
 from tallycart.sources.outputs import Outputs
 from tallycart.sources.schemas import QUARANTINE, SCHEMAS, STORE_TABLES, conform
 from tallycart.sources.store import Store
-from tallycart.sources.tables import read_table
+from tallycart.sources.tables import Tables, read_table
 from tests import shops
 from tests.helpers import rows_of, table
 
@@ -123,6 +124,14 @@ def test_a_grown_batch_adds_only_its_new_lines_and_leaves_the_source_alone(spark
     assert {path: path.read_bytes() for path in (tmp_path / "source").iterdir()} == before
 
 
+def test_a_table_that_only_loads_have_filled_is_not_replaced_by_the_first_copy(spark, worked_dir, tmp_path):
+    store = Store.inside(Outputs(spark, str(tmp_path)))
+    merge(store, table(spark, "landing_lines", LINES), ["customers"])
+    store.start_from(Tables(spark, worked_dir), ["customers", "sellers"])
+    assert stored(spark, tmp_path, "customers", "customer_id") == [("a",), ("e",)]
+    assert stored(spark, tmp_path, "sellers", "seller_id") == [("x",), ("y",)]
+
+
 def test_rejects_are_quarantined_with_their_text(spark, source, tmp_path):
     loading.landing_rejects(spark, source, str(tmp_path))
     kept = Outputs(spark, str(tmp_path)).find(QUARANTINE, SCHEMAS[QUARANTINE])

@@ -34,6 +34,12 @@ def test_row_numbers(spark, count):
     assert rows_of(ordering.with_row_number(rows, order, "n")) == rows_of(expected)
 
 
+@pytest.mark.parametrize("limit", [3, ordering.LONGEST_SHORT_LIST + 1])
+def test_top_lists_of_any_length(spark, limit):
+    top = ordering.top_rows(spark.range(20_000), [F.desc("id")], limit)
+    assert dict(top.collect()) == {20_000 - position: position for position in range(1, limit + 1)}
+
+
 @pytest.mark.parametrize("within", [[], ["grp"]])
 def test_running_totals(spark, within):
     rows, amount = skewed_rows(spark, 3000), F.expr("coalesce(value, 0) - 20")
