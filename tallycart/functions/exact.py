@@ -1,4 +1,4 @@
-"""Rounding that does not depend on binary floating point or on the order of additions."""
+"""Exact literals, and rounding that depends neither on binary floating point nor on the order of additions."""
 
 from __future__ import annotations
 
@@ -9,6 +9,11 @@ _LARGEST_EXACT_DOUBLE = 2**53
 _NOISE_FREE_DIGITS = 10
 
 
+def sql_double(value: float) -> str:
+    """A finite number as a SQL literal of type double, to the last bit. Without the suffix it would be a decimal."""
+    return f"{float(value)!r}D"
+
+
 def ratio(numerator: str, denominator: str, digits: int, times: int = 1) -> Column:
     """The exact quotient of counts or money, rounded half away from zero; null if the divisor is 0.
 

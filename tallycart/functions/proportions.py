@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallycart.functions.exact import sql_double
+
 _STEP = 0.5
 _TERMS = 12
 _NEAR_ZERO = 0.001
@@ -22,9 +24,9 @@ def two_sided_p(z: str) -> Column:
     x = f"(abs({z}) * sqrt(0.5))"
     square = f"(({z}) * ({z}) * 0.5)"
     nodes = [(k * _STEP) ** 2 for k in range(1, _TERMS + 1)]
-    terms = " + ".join(f"{2 * math.exp(-node)!r}D / ({node!r}D + {square})" for node in nodes)
-    trapezoid = f"{_STEP / math.pi!r}D * {x} * exp(-{square}) * (1 / {square} + {terms})"
-    pole = f"if({x} < {math.pi / _STEP!r}D, 2 / expm1({2 * math.pi / _STEP!r}D * {x}), 0)"
+    terms = " + ".join(f"{sql_double(2 * math.exp(-node))} / ({sql_double(node)} + {square})" for node in nodes)
+    trapezoid = f"{sql_double(_STEP / math.pi)} * {x} * exp(-{square}) * (1 / {square} + {terms})"
+    pole = f"if({x} < {sql_double(math.pi / _STEP)}, 2 / expm1({sql_double(2 * math.pi / _STEP)} * {x}), 0)"
     series = f"1 - 2 / sqrt(pi()) * {x} * (1 - {square} / 3)"
     return F.expr(f"if({x} < {_NEAR_ZERO}D, {series}, {trapezoid} - {pole})")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallycart.functions.exact import sql_double
 from tallycart.functions.risk import predicts_churn, risk_tier
 from tallycart.model.trees import TreeModel
 from tallycart.operators.features import LABEL
@@ -41,7 +42,10 @@ def explain(features: DataFrame, model: TreeModel) -> DataFrame:
         for index, name in enumerate(model.features)
     )
     return with_explanation(features, model).selectExpr(
-        "customer_id", f"inline(array({attributions}))", f"{model.base_value!r}D AS base_value", "churn_probability"
+        "customer_id",
+        f"inline(array({attributions}))",
+        f"{sql_double(model.base_value)} AS base_value",
+        "churn_probability",
     )
 
 

@@ -101,7 +101,7 @@ def cohort_matrix(window: DataFrame, max_period: int = PERIODS_SHOWN) -> DataFra
 
 
 def cohort_revenue(orders: DataFrame) -> DataFrame:
-    """Each cohort's spend per calendar month and its value per customer to date, from orders with items."""
+    """Each cohort's spend per calendar month and its value per customer to date, from orders with item totals."""
     customer_months = (
         purchases(orders)
         .groupBy("customer_id", month_start("order_date").alias("month"))

@@ -18,7 +18,7 @@ _SUMS = ("orders", "days", "scored_reviews", "score_sum")
 def late_delivery_effects(
     customers: DataFrame, orders: DataFrame, snapshot: date = SNAPSHOT, days: int = CHURN_DAYS
 ) -> DataFrame:
-    """Compare late with punctual deliveries per state, over orders with reviews placed before ``snapshot``.
+    """Compare late with punctual deliveries per state, from orders with review totals placed before ``snapshot``.
 
     An order counts as reordered if its customer has another delivered order 1 to ``days`` days later.
     That depends only on the customer's next ordering day, so orders are summed per customer and day

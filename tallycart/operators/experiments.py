@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallycart.functions.exact import percentage, ratio
+from tallycart.functions.exact import percentage, ratio, sql_double
 from tallycart.functions.power import DEFAULT_ALPHA, critical_value
 from tallycart.functions.proportions import cohens_h, pooled_z, two_sided_p, unpooled_error
 from tallycart.operators.joins import hot_keys, salted_join
@@ -73,7 +73,7 @@ def _with_p_value(counts: DataFrame) -> DataFrame:
 
 def with_z_test(counts: DataFrame, alpha: float = DEFAULT_ALPHA) -> DataFrame:
     """Add the pooled two-sided test to rows of ``COUNTS``. Significance is judged before rounding."""
-    significant = F.expr(f"coalesce(exact_p < {alpha!r}D, false)")
+    significant = F.expr(f"coalesce(exact_p < {sql_double(alpha)}, false)")
     return _with_p_value(counts).withColumn("significant", significant).drop("exact_p")
 
 
@@ -156,7 +156,7 @@ def ab_test_daily_history(events: DataFrame) -> DataFrame:
 
 def sample_ratio_check(events: DataFrame, treatment_share: float = 0.5, alpha: float = MISMATCH_ALPHA) -> DataFrame:
     """Test whether each experiment's arms are filled in the planned ratio. If not, its result is suspect."""
-    share, exposures = f"{treatment_share!r}D", "(n_control + n_treatment)"
+    share, exposures = sql_double(treatment_share), "(n_control + n_treatment)"
     z = F.expr(f"(n_treatment - {share} * {exposures}) / sqrt({share} * (1 - {share}) * {exposures})")
     return (
         in_arms(events)
@@ -202,7 +202,7 @@ def list_experiments(events: DataFrame) -> DataFrame:
 
 
 def experiment_revenue(events: DataFrame, orders: DataFrame, days: int = ATTRIBUTION_DAYS) -> DataFrame:
-    """Each arm's orders and revenue in the ``days`` from a customer's first exposure, from orders with items.
+    """Each arm's orders and revenue in the ``days`` from a customer's first exposure, from orders with item totals.
 
     Start days are cut into blocks, and a customer's spend on a day is filed under the one or two blocks
     whose start days can reach it. An exposure then finds its whole span by an equi-join on one block,

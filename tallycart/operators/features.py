@@ -94,7 +94,7 @@ def _placed_before(orders: DataFrame, snapshot: date) -> DataFrame:
 
 
 def review_stats(orders: DataFrame, snapshot: date = SNAPSHOT) -> DataFrame:
-    """Mean score and review count per customer, from orders with reviews placed before ``snapshot`` in any status."""
+    """Mean score and review count per customer, from all orders with review totals placed before ``snapshot``."""
     return _placed_before(orders, snapshot).groupBy("customer_id").agg(*_review_measures())
 
 
@@ -104,7 +104,7 @@ def delivery_stats(orders: DataFrame, snapshot: date = SNAPSHOT) -> DataFrame:
 
 
 def buyer_histories(orders: DataFrame, snapshot: date = SNAPSHOT) -> DataFrame:
-    """The RFM, review and delivery measures of every buyer, from orders with items and reviews.
+    """The RFM, review and delivery measures of every buyer, from orders with item and review totals.
 
     The three cover different orders. Conditional aggregates compute them from a single scan of the
     orders and a single shuffle by customer.
@@ -143,7 +143,7 @@ def forward_labelled_profile(
 ) -> DataFrame:
     """Profiles from what was known at ``snapshot``, labelled churned if no order followed within ``days``.
 
-    It takes orders with items, and the single reviews so that it can leave out the later ones.
+    It takes orders with item totals, and the single reviews so that it can leave out the later ones.
     """
     known_delivery = F.when(F.col("delivered_date") < snapshot, F.col("delivered_date"))
     known_reviews = reviews.where(F.col("review_date") < snapshot)

@@ -4,7 +4,7 @@ Items and reviews are summed per order before they meet anything else. The joins
 then one-to-one, a bulk order shrinks to one row before it is shuffled, and counting orders needs no
 ``distinct``. Spark drops the totals that a caller does not select.
 
-Other operators ask for "orders with items" or "orders with reviews", meaning the results of
+Other operators ask for orders "with item totals" or "with review totals", meaning the results of
 :func:`with_items` and :func:`with_reviews`. A job with several reports can compute those once.
 """
 
@@ -62,7 +62,7 @@ def delivered(orders: DataFrame) -> DataFrame:
 
 
 def sales(orders: DataFrame) -> DataFrame:
-    """Of orders with items, the delivered ones that do have some."""
+    """Of orders with item totals, the delivered ones that have at least one item."""
     return delivered(orders).where("item_count IS NOT NULL")
 
 
@@ -72,7 +72,7 @@ def purchases(orders: DataFrame) -> DataFrame:
 
 
 def order_facts(customers: DataFrame, orders: DataFrame, hot_customers: Sequence[str | None] = ()) -> DataFrame:
-    """One wide row per order with items and reviews, whatever its status. The join of ``hot_customers`` is salted."""
+    """One wide row per order, from orders with item and review totals. The join of ``hot_customers`` is salted."""
     located = salted_join(orders, customers, "customer_id", hot_customers, "order_id", "left")
     return located.select(
         "order_id",

@@ -8,6 +8,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallycart.functions.exact import sql_double
 from tallycart.functions.power import DEFAULT_ALPHA, DEFAULT_POWER, required_shift
 from tallycart.functions.proportions import cohens_h, sample_size
 from tallycart.operators.experiments import ARMS, arm_counts, in_arms
@@ -53,7 +54,8 @@ def sample_size_by_state(
         .agg(F.expr("sum(seen) AS exposures"), F.expr("sum(conversions) / sum(seen) AS base_rate"))
     )
     plans = ", ".join(
-        f"struct({mde!r}D AS mde, {alpha!r}D AS alpha, {required_shift(alpha, power)!r}D AS shift)"
+        f"struct({sql_double(mde)} AS mde, {sql_double(alpha)} AS alpha, "
+        f"{sql_double(required_shift(alpha, power))} AS shift)"
         for mde, alpha in product(effects, alphas)
     )
     planned = states.selectExpr("state", f"inline(array({plans}))", "exposures", "base_rate")
@@ -73,7 +75,7 @@ def experiment_power_check(
     )
     missing = "2 * min_sample_size - least(n_control, min_sample_size) - least(n_treatment, min_sample_size)"
     return (
-        with_sample_size(running, "base_rate", f"{mde!r}D", f"{required_shift(alpha, power)!r}D")
+        with_sample_size(running, "base_rate", sql_double(mde), sql_double(required_shift(alpha, power)))
         .drop("total_users", "effect_size_h")
         .withColumn("missing_exposures", F.expr(missing))
         .withColumn("enough", F.expr("missing_exposures = 0"))

@@ -20,6 +20,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallycart.functions.exact import sql_double
+
 # The first histogram needs no known range: its cells are each about 1% wider than the one before. Adding
 # 750 makes the logarithm of every double positive, so the cells keep their order on both sides of 0.
 _CELL_BY_MAGNITUDE = "if(value = 0, 0, floor(signum(value) * (ln(abs(value)) + 750) * 100))"
@@ -97,14 +99,14 @@ def _holding(cells: Sequence[_Cell], position: int) -> _Cell:
 
 def _refine(values: DataFrame, cells: Sequence[_Cell]) -> dict[_Cell, list[_Cell]]:
     """Cut each of the open cells, at most two per column and share, into narrower ones."""
+    lows, highs = [sql_double(cell.low) for cell in cells], [sql_double(cell.high) for cell in cells]
     branches = " ".join(
-        f"WHEN column = {cell.column} AND value >= {cell.low!r}D AND value <= {cell.high!r}D THEN {index}"
+        f"WHEN column = {cell.column} AND value >= {lows[index]} AND value <= {highs[index]} THEN {index}"
         for index, cell in enumerate(cells)
     )
-    low = f"array({', '.join(f'{cell.low!r}D' for cell in cells)})[parent]"
-    width = f"array({', '.join(f'{cell.high - cell.low!r}D' for cell in cells)})[parent]"
+    low, high = (f"array({', '.join(bounds)})[parent]" for bounds in (lows, highs))
     inside = values.selectExpr(f"CASE {branches} END AS parent", "value").where("parent IS NOT NULL")
-    part = f"floor((value - {low}) / {width} * {_CELLS_PER_REFINEMENT})"
+    part = f"floor((value - {low}) / ({high} - {low}) * {_CELLS_PER_REFINEMENT})"
     return _histogram(inside.selectExpr("parent", f"{part} AS cell", "value"), cells)
 
 
@@ -126,7 +128,7 @@ def even_shares(bins: int) -> list[Fraction]:
 
 def bin_by_edges(column: str, inner_edges: Iterable[Fraction | float]) -> Column:
     """1 plus the number of edges strictly below the value, so each bin includes its upper edge."""
-    above = "".join(f" + int(double(`{column}`) > {float(edge)!r}D)" for edge in inner_edges)
+    above = "".join(f" + int(double(`{column}`) > {sql_double(edge)})" for edge in inner_edges)
     return F.expr(f"1L{above}")
 
 

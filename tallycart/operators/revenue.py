@@ -58,7 +58,7 @@ def _months(orders: DataFrame) -> DataFrame:
 
 
 def monthly_revenue(orders: DataFrame) -> DataFrame:
-    """Gross revenue and delivered orders per month, from orders with items. Undated ones form a null month."""
+    """Gross revenue and delivered orders per month, from orders with item totals. Undated ones form a null month."""
     return _months(orders).selectExpr("month", "double(revenue) AS revenue", "orders").orderBy("month")
 
 
@@ -87,7 +87,7 @@ def _leading_states(customers: DataFrame, orders: DataFrame, limit: int) -> Data
 
 
 def revenue_by_state(customers: DataFrame, orders: DataFrame, limit: int = TOP_STATES) -> DataFrame:
-    """The customer states with the highest gross revenue, from orders with items."""
+    """The customer states with the highest gross revenue, from orders with item totals."""
     return _leading_states(customers, orders, limit).selectExpr("state", "double(revenue) AS revenue", "orders")
 
 

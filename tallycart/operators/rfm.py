@@ -1,6 +1,6 @@
 """Recency, frequency and monetary value (RFM) of buyers, and the marketing segments built on them.
 
-The operators that take ``orders`` take them with items.
+The operators that take ``orders`` take them with item totals.
 """
 
 from __future__ import annotations

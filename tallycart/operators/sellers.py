@@ -16,13 +16,14 @@ TOP_SELLERS = 50
 
 # Sums over a seller's orders in which every pair of an item and a review of its order counts once,
 # as does an item without reviews. Multiplying the two counts gives them without forming the pairs.
+# The pairs of one huge order can outnumber a long, so they are counted in doubles.
 _PER_ITEM_AND_REVIEW = {
     "revenue": "price_sum * greatest(review_count, 1)",
-    "prices": "priced_items * greatest(review_count, 1)",
-    "score_sum": "score_sum * items",
-    "scores": "scored_reviews * items",
-    "late": "if(late, items * greatest(review_count, 1), 0)",
-    "deliveries": "items * greatest(review_count, 1)",
+    "prices": "double(priced_items) * greatest(review_count, 1)",
+    "score_sum": "double(items) * score_sum",
+    "scores": "double(items) * scored_reviews",
+    "late": "if(late, double(items) * greatest(review_count, 1), 0)",
+    "deliveries": "double(items) * greatest(review_count, 1)",
 }
 # Sums in which every item, review and order counts once.
 _EACH_ONCE = {
@@ -36,7 +37,7 @@ _EACH_ONCE = {
 
 
 def seller_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per seller and delivered order, with the seller's items in it; from orders with reviews.
+    """One row per seller and delivered order, with the seller's items in it; from orders with review totals.
 
     Few items share an order and a seller, so they are summed after the join, in the partitions that it
     has made, rather than in a shuffle of their own. An order too large for one partition is salted.
@@ -51,7 +52,7 @@ def seller_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def _established(sellers: DataFrame, sold: DataFrame, sums: dict[str, str], min_orders: int) -> DataFrame:
     """Known sellers with at least ``min_orders`` delivered orders, with exact ``revenue`` and rounded figures."""
-    totals = [F.expr(f"sum({term}) AS {name}") for name, term in sums.items()]
+    totals = [F.expr(f"CAST(sum({term}) AS decimal(38,2)) AS {name}") for name, term in sums.items()]
     return (
         sold.groupBy("seller_id")
         .agg(F.expr("count(*) AS total_orders"), *totals)

@@ -2,11 +2,12 @@
 
 import logging
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallycart.operators import cohorts, experiments, features, monitoring
+from tallycart.operators import cohorts, experiments, features, monitoring, sellers
 from tallycart.plans import customers, reports
 from tallycart.runtime import literal_frame
 from tests.helpers import rows_of, table
@@ -44,6 +45,17 @@ def test_the_scorecard_weights_by_item_and_the_full_ranking_by_order(spark, work
     assert rows_of(ranking, *shown) == [("x", 2, 250, 3.5, 50, 1), ("y", 3, 250, 4, 0, 1)]
 
 
+def test_an_order_with_more_item_and_review_pairs_than_a_long_can_count(spark):
+    schema = (
+        "seller_id string, late boolean, review_count long, scored_reviews long, score_sum long, items long, "
+        "priced_items long, price_sum decimal(28,2)"
+    )
+    many = 10**11
+    sold = literal_frame(spark, [("x", True, many, many, 4 * many, many, many, Decimal(25 * many))], schema)
+    scorecard = sellers.seller_scorecard(table(spark, "sellers", [("x", "SP", None)]), sold, min_orders=1)
+    assert rows_of(scorecard) == [("x", "SP", None, 1, 25e22, 25, 4, 100, 1, 1)]
+
+
 def test_features_stop_before_the_snapshot_and_fill_in_defaults(spark, worked_dir):
     shown = ("customer_id", "frequency", "monetary", "recency_days", *features.PROFILE_DEFAULTS, "churned")
     assert rows_of(customers.customer_features(spark, worked_dir), *shown, "state_encoded") == [
