@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import io
 import re
 import tempfile
 import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -16,12 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallycart.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
-_setup_lock = threading.Lock()
+_LIBRARY_ARCHIVE = "tallycart.zip"
+
+_setup_lock = threading.RLock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,6 +56,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, unless ``--py-files`` has seen to that."""
+    context = spark.sparkContext
+    package = Path(__file__).parent
+    with _setup_lock:
+        if not package.is_dir() or any(path.endswith(_LIBRARY_ARCHIVE) for path in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = files.qualified(spark, files.join(new_folder(spark, "library"), _LIBRARY_ARCHIVE))
+        with files.new_file(spark, path) as write:
+            write(content.getvalue())
+        context.addPyFile(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

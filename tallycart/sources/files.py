@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _MARKER = "_SUCCESS"
@@ -40,6 +43,17 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     file_system.create(location).close()
 
 
+@contextmanager
+def new_file(spark: SparkSession, path: str) -> Iterator[Callable[[bytes], None]]:
+    """Create a file, which must not exist yet, and yield a function that appends bytes to it."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        yield stream.write
+    finally:
+        stream.close()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it is absent."""
     file_system, location = _locate(spark, folder)
