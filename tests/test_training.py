@@ -22,7 +22,7 @@ from tallycart.operators.features import MODEL_FEATURES
 from tallycart.plans.catalog import JOBS
 from tallycart.runtime import literal_frame
 from tallycart.sources.outputs import Outputs
-from tests.helpers import assert_matches_sql, assert_same_rows, defined_by_sql, rows_of
+from tests.helpers import assert_matches_sql, assert_same_rows, defined_by_sql, rows_of, session_settings
 
 FEW_TREES = Settings(n_estimators=6, max_depth=4, row_share=0.7, feature_share=0.7)
 SHORT_SEARCH = Search(trials=4, n_estimators=(3, 12), max_depth=(3, 4), fits_at_once=2)
@@ -129,26 +129,23 @@ def test_the_standard_search_spans_its_ranges():
     assert len(set(drawn)) == 25
     assert drawn == Search().draw()
     assert drawn[0].n_estimators < 110 and drawn[-1].n_estimators > 370
-    cuts = search.shortened(drawn[:5], 20)
-    assert len(cuts.keys() - set(drawn)) == 20
-    for settings in [*drawn, *cuts]:
-        for name, value in vars(settings).items():
-            low, high = getattr(search, name)
-            assert low <= value <= high
+    for name in vars(Settings()).keys() - {"min_gain"}:
+        low, high = getattr(search, name)
+        assert all(low <= getattr(settings, name) <= high for settings in drawn)
 
 
-def test_a_search_fits_every_trial_while_the_auc_can_rise_and_logs_them_as_it_goes(spark, noisy, tmp_path, monkeypatch):
+def test_a_search_starts_with_the_longest_fits_and_logs_trials_as_it_goes(spark, noisy, tmp_path, monkeypatch):
     run_log, fit = RunLog(Outputs(spark, str(tmp_path))), boosting.fit
 
     def fail_in_last_trial(examples, settings, seed):
-        if settings == SHORT_SEARCH.draw()[-1]:
+        if settings == SHORT_SEARCH.draw()[0]:
             raise RuntimeError("stopped")
         return fit(examples, settings, seed)
 
     with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
         patched.setattr(boosting, "fit", fail_in_last_trial)
         search_and_log(noisy, SHORT_SEARCH, run_log)
-    assert rows_of(run_log.read(), "run_name") == [("trial_0",), ("trial_1",), ("trial_2",)]
+    assert rows_of(run_log.read(), "run_name") == [("trial_1",), ("trial_2",), ("trial_3",)]
 
     trials = search_and_log(noisy, SHORT_SEARCH, RunLog(run_log.outputs))
     assert [trial.settings for trial in trials] == SHORT_SEARCH.draw()
@@ -158,14 +155,29 @@ def test_a_search_fits_every_trial_while_the_auc_can_rise_and_logs_them_as_it_go
     assert trials[1].val_auc == pytest.approx(pairwise_auc(pairs))
 
 
-@pytest.mark.parametrize(("frugal", "fits"), [(True, 2), (False, 4)])
-def test_a_frugal_search_stops_fitting_once_a_trial_is_unbeatable(spark, data_dir, frugal, fits):
+@pytest.mark.parametrize(("label", "lowest_best_auc"), [("recency", 0.99), ("forward", 0.7)])
+def test_every_drawn_setting_is_fitted_once_however_good_the_others_are(spark, data_dir, label, lowest_best_auc):
     with patch.object(boosting, "fit", wraps=boosting.fit) as fit:
-        trials = JOBS["churn_tuning"](spark, data_dir, search=replace(SHORT_SEARCH, frugal=frugal)).collect()
-    assert fit.call_count == fits
+        trials = JOBS["churn_tuning"](spark, data_dir, search=SHORT_SEARCH, label=label).collect()
+    assert fit.call_count == SHORT_SEARCH.trials
+    assert {call.args[1] for call in fit.call_args_list} == set(SHORT_SEARCH.draw())
     assert sorted(trial.number for trial in trials) == [0, 1, 2, 3]
     assert len({trial[2:5] for trial in trials}) == 4
-    assert max(trial.val_auc for trial in trials) > 0.99
+    assert max(trial.val_auc for trial in trials) > lowest_best_auc
+
+
+def test_late_trees_of_a_forward_fit_still_split(noisy):
+    fitted = boosting.fit(boosting.prepare(noisy.part(FIT)), Settings(n_estimators=60, max_depth=1, learning_rate=0.3))
+    assert fitted.totalNumNodes == 60 * 3
+
+
+def test_the_model_does_not_depend_on_the_shuffle_partitions(spark, noisy, monkeypatch):
+    monkeypatch.setattr(boosting, "FEWEST_ROWS_PER_TASK", 300)
+    models = []
+    for partitions in ("3", "11"):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            models.append(boosting.fit_nodes(noisy.part(FIT), FEW_TREES).collect())
+    assert_same_rows(*models)
 
 
 def test_the_leaderboard_flags_all_best_trials_and_chooses_the_earliest(spark):
@@ -201,7 +213,7 @@ def test_the_forward_model_ranks_held_out_customers_as_well_as_recency_does(spar
 def test_a_setup_run_delivers_a_store_a_usable_model_and_experiment_results(spark, data_dir, tmp_path):
     artifacts = Artifacts(Outputs(spark, str(tmp_path / "churn")))
     assert artifacts.metrics() is None
-    summary = JOBS["setup_run"](spark, data_dir, str(tmp_path))
+    summary = JOBS["setup_run"](spark, data_dir, str(tmp_path), search=Search(n_estimators=(2, 6)))
 
     tables = summary.where("section = 'table'").selectExpr("name AS table_name", "row_count")
     assert_matches_sql(tables, data_dir, "store_import")
