@@ -29,11 +29,19 @@ def landing_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def store_import(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    file_format: str = "parquet",
+    multi_line: bool = False,
 ) -> DataFrame:
-    """Fill a fresh store from tables kept as Parquet, ORC, JSON or CSV."""
+    """Fill a fresh store from tables kept as Parquet, ORC, JSON or CSV.
+
+    Columns are matched by name. One that is left out takes its default, and a missing key fails the
+    import. Set ``multi_line`` if records hold line breaks.
+    """
     store = Store.inside(Outputs.for_job(spark, out_dir, "store_import"))
-    store.fill_from(Tables(spark, data_dir, file_format))
+    store.fill_from(Tables(spark, data_dir, file_format, multi_line))
     return store.row_counts()
 
 

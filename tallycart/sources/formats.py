@@ -9,17 +9,22 @@ from pyspark.sql.types import StructType
 
 TABLE_FORMATS = ("parquet", "orc", "json", "csv")
 
-_CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_CSV_DIALECT = {"header": True, "escape": '"'}
 
 _WRITE_OPTIONS = {
-    "csv": {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
+    "csv": {**_CSV_DIALECT, "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
     "json": {"ignoreNullFields": False},
 }
 
 # A bare empty CSV field is always null. Naming a null marker that no text equals keeps a quoted
 # empty field from becoming null as well.
-_READ_OPTIONS = {
-    "csv": {**_CSV_DIALECT, "multiLine": True, "nullValue": uuid.uuid4().hex, "enforceSchema": False},
+_CSV_READING = {**_CSV_DIALECT, "nullValue": uuid.uuid4().hex, "enforceSchema": False}
+_READ_OPTIONS = {"csv": {**_CSV_READING, "lineSep": "\n", "multiLine": True}}
+_IMPORT_OPTIONS = {
+    "csv": _CSV_READING,
+    "json": {"primitivesAsString": True},
+    "parquet": {"mergeSchema": True},
+    "orc": {"mergeSchema": True},
 }
 
 
@@ -32,3 +37,12 @@ def reader(spark: SparkSession, file_format: str, schema: StructType | str) -> D
     """A reader that never infers a schema and fails on a record that does not fit the declared one."""
     options = _READ_OPTIONS.get(file_format, {})
     return spark.read.format(file_format).schema(schema).options(mode="FAILFAST", **options)
+
+
+def import_reader(spark: SparkSession, file_format: str, multi_line: bool = False) -> DataFrameReader:
+    """A reader of other tools' files, under the columns that they have. CSV and JSON values come as text.
+
+    CSV lines may end in any way. With ``multi_line`` a record may hold line breaks, but then each file is read
+    by a single task.
+    """
+    return spark.read.format(file_format).options(mode="FAILFAST", multiLine=multi_line, **_IMPORT_OPTIONS[file_format])

@@ -76,7 +76,7 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
 
     Absent columns take their default, but the first one identifies the row and must be there.
     """
-    schema, present = SCHEMAS[table], set(rows.columns)
+    schema, present = SCHEMAS[table], {name.lower() for name in rows.columns}
     if schema.names[0] not in present:
         raise ValueError(f"Rows for {table} need a {schema.names[0]} column.")
 

@@ -64,7 +64,7 @@ class Store:
         for table in tables:
             if files.qualified(spark, source.path(table)) == files.qualified(spark, self.outputs.path(_dataset(table))):
                 raise ValueError(f"{source.path(table)} cannot be replaced by a copy of itself.")
-        concurrently(spark, lambda table: self.replace(table, source.read(table)), tables)
+        concurrently(spark, lambda table: self.replace(table, source.imported(table)), tables)
 
     def start_from(self, source: Tables, tables: Sequence[str] = STORE_TABLES) -> None:
         """Copy the tables that the store lacks, or whose copying was cut short. The others stay as they are."""
@@ -72,7 +72,7 @@ class Store:
         def copy_if_new(table: str) -> None:
             loads = files.partition_values(self.outputs.spark, self.outputs.path(_dataset(table)), "load")
             if not self.outputs.has(_dataset(table)) and not any(self.has_load(table, load) for load in loads):
-                self.write_load(table, FIRST_LOAD, source.read(table))
+                self.write_load(table, FIRST_LOAD, source.imported(table))
 
         concurrently(self.outputs.spark, copy_if_new, tables)
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallycart.sources import files, formats
-from tallycart.sources.schemas import SCHEMAS
+from tallycart.sources.schemas import SCHEMAS, conform
 
 
 @dataclass(frozen=True)
@@ -17,6 +18,7 @@ class Tables:
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
+    multi_line: bool = False
 
     def path(self, table: str) -> str:
         """Where ``table`` lies."""
@@ -31,6 +33,19 @@ class Tables:
         schema = SCHEMAS[table]
         return formats.reader(self.spark, self.file_format, schema).load(self.path(table)).selectExpr(*schema.names)
 
+    def imported(self, table: str) -> DataFrame:
+        """Scan ``table`` under the columns that its files have, and conform those to the declared ones.
+
+        Laying the declared schema over the files would turn a missing or misnamed column into nulls. Here
+        it takes its default, and a row without its key fails the scan.
+        """
+        found = formats.import_reader(self.spark, self.file_format, self.multi_line).load(self.path(table))
+        if not found.columns:
+            return self.read(table)
+        key = SCHEMAS[table].names[0]
+        no_key = F.raise_error(f"A row in {self.path(table)} has no {key}.")
+        return conform(found, table).withColumn(key, F.coalesce(key, no_key))
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Scan one Parquet table of ``data_dir``."""

@@ -14,7 +14,7 @@ from tallycart.sources.schemas import QUARANTINE, SCHEMAS, STORE_TABLES, conform
 from tallycart.sources.store import Store
 from tallycart.sources.tables import Tables, read_table
 from tests import shops
-from tests.helpers import rows_of, table
+from tests.helpers import rows_of, session_settings, table
 
 # These lines are made up for the tests, and some are corrupted on purpose.
 REASONS = [
@@ -143,11 +143,45 @@ def test_tables_can_be_imported_from_other_formats(spark, awkward_dir, tmp_path,
     exported = Outputs(spark, str(tmp_path / "exported"))
     for name in STORE_TABLES:
         exported.write(f"{name}.{file_format}", read_table(spark, awkward_dir, name), file_format)
-    loading.store_import(spark, exported.folder, str(tmp_path), file_format)
+    loading.store_import(spark, exported.folder, str(tmp_path), file_format, multi_line=file_format == "csv")
     for name in STORE_TABLES:
         assert stored(spark, tmp_path, name) == rows_of(read_table(spark, awkward_dir, name))
 
 
+def foreign_csv(folder, **texts):
+    """All store tables as CSV files; those not given hold only a header."""
+    folder.mkdir()
+    for name in STORE_TABLES:
+        (folder / f"{name}.csv").write_bytes(texts.get(name, ",".join(SCHEMAS[name].names)).encode())
+    return str(folder)
+
+
+def test_an_import_takes_windows_line_ends_and_fills_absent_columns(spark, tmp_path):
+    events = 'variant,note,ID,event_date\r\ncontrol,x,1,2018-01-02\r\n"a,""b""",y,2,\r\n'
+    loading.store_import(spark, foreign_csv(tmp_path / "given", ab_events=events), str(tmp_path), "csv")
+    assert stored(spark, tmp_path, "ab_events") == [
+        (1, None, "control", None, None, date(2018, 1, 2), 0),
+        (2, None, 'a,"b"', None, None, None, 0),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("header", "complaint"), [("cust_id", "need a customer_id column"), ("customer_id", "has no customer_id")]
+)
+def test_an_import_refuses_rows_without_a_key(spark, tmp_path, header, complaint):
+    given = foreign_csv(tmp_path / "given", customers=f"{header},customer_state\na,SP\n,RJ\n")
+    with pytest.raises(Exception, match=complaint):
+        loading.store_import(spark, given, str(tmp_path), "csv")
+
+
+def test_one_large_csv_file_is_imported_by_several_tasks(spark, tmp_path):
+    given = foreign_csv(tmp_path / "given", sellers="seller_id\n" + "".join(f"s{n}\n" for n in range(60_000)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        counts = dict(loading.store_import(spark, given, str(tmp_path), "csv").collect())
+    assert counts["sellers"] == 60_000
+    assert len(list(tmp_path.glob("store/sellers.parquet/*/part-*"))) >= 4
+
+
 def test_a_store_serves_as_input_but_is_not_replaced_by_itself(spark, worked_dir, tmp_path):
     loading.store_import(spark, worked_dir, str(tmp_path))
     with pytest.raises(ValueError, match="copy of itself"):
