@@ -41,13 +41,18 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     with _setup_lock:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(configured or _local_folder(context.master))
+            context.setCheckpointDir(configured or _local_folder(spark))
     return configured or context.getCheckpointDir()
 
 
-def _local_folder(master: str) -> str:
-    if not re.fullmatch(r"local(\[.*\])?", master):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors of {master} can reach.")
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
+def _local_folder(spark: SparkSession) -> str:
+    if not is_local(spark):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
     return tempfile.mkdtemp(prefix="tallycart-")
 
 

@@ -54,6 +54,20 @@ def new_file(spark: SparkSession, path: str) -> Iterator[Callable[[bytes], None]
         stream.close()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    """Give a file or folder a new name, which must not be taken."""
+    (file_system, location), (_, target) = _locate(spark, path), _locate(spark, destination)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"{path} could not be moved to {destination}.")
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it is absent."""
     file_system, location = _locate(spark, folder)

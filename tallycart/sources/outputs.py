@@ -4,19 +4,26 @@ from __future__ import annotations
 
 import logging
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallycart.runtime import new_folder
+from tallycart.runtime import is_local, shared_folder
 from tallycart.sources import files, formats
 
 log = logging.getLogger(__name__)
 
+OUTPUT_SETTING = "spark.tallycart.outputDir"
+
+# Where the next version of a dataset is written, and where earlier ones are kept. Readers skip both.
+_NEXT, _REPLACED = "_next", "_replaced"
 _PLAIN_NAME = re.compile(r"\w[\w.=-]*")
-_WRITTEN_BY_SPARK = re.compile(r"part-.+|\w+=.+|_SUCCESS|_temporary|__magic.*|\.spark-staging-.+|\..+\.crc")
+_WRITTEN_BY_SPARK = re.compile(
+    rf"part-.+|\w+=.+|_SUCCESS|_temporary|{_NEXT}|{_REPLACED}|__magic.*|\.spark-staging-.+|\..+\.crc"
+)
 # Restarts rely on both, whatever the cluster's defaults are.
 _WHOLE_AND_MARKED = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -34,8 +41,11 @@ class Outputs:
 
     @classmethod
     def for_job(cls, spark: SparkSession, out_dir: str | None, job: str) -> Outputs:
-        """Publish in ``out_dir``, or in a new shared folder if there is none."""
-        folder = out_dir or new_folder(spark, job)
+        """Publish in ``out_dir``, or else in a new folder under ``OUTPUT_SETTING``.
+
+        Without that setting a cluster uses its warehouse, which does not expire as scratch space does.
+        """
+        folder = out_dir or files.join(_default_root(spark), f"{job}-{uuid.uuid4().hex}")
         log.info("%s writes to %s", job, folder)
         return cls(spark, folder)
 
@@ -56,9 +66,25 @@ class Outputs:
     def write(
         self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = (), **options
     ) -> None:
-        """Write a dataset in place of the previous one. Anything else of that name is left alone, as an error."""
-        if not all(map(_WRITTEN_BY_SPARK.fullmatch, files.children(self.spark, self.path(name)))):
-            raise FileExistsError(f"{self.path(name)} holds something other than a dataset and will not be replaced.")
+        """Write a dataset. A complete earlier one stays readable until this one is complete, and is then kept aside."""
+        if not self.has(name):
+            self.overwrite(name, rows, file_format, partition_by, **options)
+            return
+        self._check_replaceable(name)
+        self.child(_NEXT).overwrite(name, rows, file_format, partition_by, **options)
+        files.move(self.spark, self.path(name), self.child(_REPLACED).path(f"{name}.{uuid.uuid4().hex}"))
+        self.finish_switch(name)
+
+    def finish_switch(self, name: str) -> None:
+        """Put a dataset's next version in place if a :meth:`write` has set the earlier one aside."""
+        if not files.exists(self.spark, self.path(name)) and self.child(_NEXT).has(name):
+            files.move(self.spark, self.child(_NEXT).path(name), self.path(name))
+
+    def overwrite(
+        self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = (), **options
+    ) -> None:
+        """Write a dataset straight over one that nobody needs any more."""
+        self._check_replaceable(name)
         writer = formats.writer(rows, file_format).mode("overwrite").options(**_WHOLE_AND_MARKED, **options)
         writer.partitionBy(*partition_by).save(self.path(name))
 
@@ -82,3 +108,13 @@ class Outputs:
         """Write a dataset and return it as its readers will see it."""
         self.write(name, rows, file_format)
         return self.read(name, rows.schema, file_format)
+
+    def _check_replaceable(self, name: str) -> None:
+        if not all(map(_WRITTEN_BY_SPARK.fullmatch, files.children(self.spark, self.path(name)))):
+            raise FileExistsError(f"{self.path(name)} holds something other than a dataset and will not be replaced.")
+
+
+def _default_root(spark: SparkSession) -> str:
+    if configured := spark.conf.get(OUTPUT_SETTING, None):
+        return configured
+    return shared_folder(spark) if is_local(spark) else files.join(spark.conf.get("spark.sql.warehouse.dir"), "tallycart")

@@ -10,7 +10,7 @@ import pytest
 from tallycart.plans import dashboard, publishing
 from tallycart.runtime import literal_frame
 from tallycart.sources import exports
-from tallycart.sources.outputs import Outputs
+from tallycart.sources.outputs import OUTPUT_SETTING, Outputs
 from tallycart.sources.schemas import STORE_TABLES
 from tests import shops
 from tests.helpers import assert_matches_sql, assert_same_rows, defined_by_sql, rows_of
@@ -46,6 +46,21 @@ def test_an_export_has_a_header_and_replaces_the_previous_one(spark, awkward_dir
     assert headers == {",".join(exported.columns)}
 
 
+def test_a_failed_rewrite_leaves_the_earlier_dataset_readable(spark, tmp_path):
+    outputs = Outputs(spark, str(tmp_path))
+    outputs.write("numbers", spark.range(3))
+    with pytest.raises(Exception, match="disk full"):
+        outputs.write("numbers", spark.range(9).selectExpr("if(id < 8, id, raise_error('disk full')) AS id"))
+    assert outputs.find("numbers", "id long").count() == 3
+    assert outputs.publish("numbers", outputs.read("numbers", "id long").where("id > 0")).count() == 2
+
+
+def test_outputs_have_a_root_of_their_own(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(OUTPUT_SETTING, str(tmp_path))
+    assert Outputs.for_job(session, None, "report").folder.startswith(f"{tmp_path}/report-")
+
+
 def test_nothing_but_a_dataset_is_ever_replaced(spark, tmp_path):
     outputs, notes = Outputs(spark, str(tmp_path)), tmp_path / "summary" / "notes.txt"
     notes.parent.mkdir()
