@@ -1,7 +1,8 @@
 """Saving and loading churn models.
 
 A saved model is a table of tree nodes with their covers, and the ordered list of its features as
-JSON. That is all that scoring and explaining need, whichever tool fitted the trees.
+JSON. That is all that scoring and explaining need, whichever tool fitted the trees. A registry
+holds such models as numbered versions, and serves one of them.
 """
 
 from __future__ import annotations
@@ -9,12 +10,14 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from tallycart.model.trees import Leaf, TreeModel
+from tallycart.model.trees import Leaf, Node, TreeModel
 from tallycart.operators.features import MODEL_FEATURES
 from tallycart.runtime import literal_frame
+from tallycart.sources import files
 from tallycart.sources.outputs import Outputs
 from tallycart.sources.schemas import conform
 from tallycart.sources.tables import Tables
@@ -26,28 +29,82 @@ MOST_NODES = 500_000
 _NODES = "model_nodes"
 _FEATURE_LIST = "features.json"
 _FEATURE_LIST_SCHEMA = "features array<string>"
+_METRICS = "metrics.json"
 
 
 class ModelNotFoundError(FileNotFoundError):
     """There is no model where one was expected."""
 
 
+@dataclass(frozen=True)
+class Registry:
+    """The versions of one model. Nothing in it is ever rewritten, so no failure can harm the served one."""
+
+    folder: Outputs
+
+    def register(self, nodes: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> int:
+        """Save a model under the next number, without serving it."""
+        version = max(self._numbers("version"), default=0) + 1
+        feature_list = literal_frame(self.folder.spark, [(list(features),)], _FEATURE_LIST_SCHEMA)
+        self.version_folder(version).write(_FEATURE_LIST, feature_list, "json")
+        self.version_folder(version).write(f"{_NODES}.parquet", conform(nodes, _NODES).coalesce(1))
+        return version
+
+    def adopt(self, model_dir: str) -> int:
+        """Register a copy of the model that :func:`load_model` finds in ``model_dir``."""
+        return self.register(*_stored_model(self.folder.spark, model_dir))
+
+    def record_test_auc(self, version: int, auc: float | None) -> None:
+        """Note how a version did on the held-out customers of the latest comparison."""
+        metrics = literal_frame(self.folder.spark, [(auc,)], "test_auc double")
+        self.version_folder(version).write(_METRICS, metrics, "json")
+
+    def serve(self, version: int) -> None:
+        """Record a release of ``version``, which may be an older one to roll back to."""
+        self.load(version)
+        release = max(self._numbers("release"), default=0) + 1
+        self.folder.write(f"release={release}", literal_frame(self.folder.spark, [(version,)], "version long"), "json")
+
+    def served_version(self) -> int | None:
+        """The version named by the last release that was recorded to its end."""
+        releases = (f"release={number}" for number in sorted(self._numbers("release"), reverse=True))
+        latest = next(filter(self.folder.has, releases), None)
+        return latest and self.folder.read(latest, "version long", "json").first().version
+
+    def load(self, version: int | None = None) -> TreeModel:
+        """The given version, or the served one."""
+        return load_model(self.folder.spark, (self.version_folder(version) if version else self.folder).folder)
+
+    def version_folder(self, version: int) -> Outputs:
+        """Where a version lies."""
+        return self.folder.child(f"version={version}")
+
+    def _numbers(self, kind: str) -> list[int]:
+        return list(map(int, files.partition_values(self.folder.spark, self.folder.folder, kind)))
+
+
 def save_model(folder: Outputs, nodes: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> None:
-    """Write a model in place of the one that ``folder`` holds."""
-    feature_list = literal_frame(folder.spark, [(list(features),)], _FEATURE_LIST_SCHEMA)
-    folder.write(_FEATURE_LIST, feature_list, "json")
-    folder.write(f"{_NODES}.parquet", conform(nodes, _NODES))
+    """Add a model to the registry in ``folder`` and serve it."""
+    registry = Registry(folder)
+    registry.serve(registry.register(nodes, features))
 
 
 def load_model(spark: SparkSession, model_dir: str) -> TreeModel:
-    """Load the model in ``model_dir``. One without a feature list uses the standard features."""
-    tables, folder = Tables(spark, model_dir), Outputs(spark, model_dir)
+    """Load the model in ``model_dir``, or the one that a registry there serves."""
+    return model_from_nodes(*_stored_model(spark, model_dir))
+
+
+def _stored_model(spark: SparkSession, model_dir: str) -> tuple[DataFrame, Sequence[str]]:
+    """A model's nodes and features. One without a feature list uses the standard features."""
+    registry = Registry(Outputs(spark, model_dir))
+    folder = registry.version_folder(served) if (served := registry.served_version()) else registry.folder
+    tables = Tables(spark, folder.folder)
     if not tables.has(_NODES):
         raise ModelNotFoundError(f"There is no churn model at {tables.path(_NODES)}. Run churn_training to fit one.")
     features = MODEL_FEATURES
     if folder.has(_FEATURE_LIST):
         features = folder.read(_FEATURE_LIST, _FEATURE_LIST_SCHEMA, "json").first().features
-    return model_from_nodes(tables.read(_NODES), features)
+    return tables.read(_NODES), features
 
 
 def model_from_nodes(nodes: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> TreeModel:
@@ -62,7 +119,18 @@ def model_from_nodes(nodes: DataFrame, features: Sequence[str] = MODEL_FEATURES)
     trees: dict[int, dict[int, Row]] = defaultdict(dict)
     for row in rows:
         trees[row.tree][row.node] = row
-    return TreeModel(tuple(features), tuple(tuple(_leaves(trees[tree], features)) for tree in sorted(trees)))
+    leaves, steps = (tuple(tuple(form(trees[tree], features)) for tree in sorted(trees)) for form in (_leaves, _nodes))
+    return TreeModel(tuple(features), leaves, steps)
+
+
+def _nodes(tree: Mapping[int, Row], features: Sequence[str]) -> Iterator[Node]:
+    places = {number: place for place, number in enumerate(sorted(tree))}
+    for number, place in places.items():
+        node = tree[number]
+        if node.feature == LEAF:
+            yield 0, 0.0, place, place, node.leaf_value
+        else:
+            yield features.index(node.feature), node.threshold, places[node.yes_node], places[node.no_node], 0.0
 
 
 def _leaves(tree: Mapping[int, Row], features: Sequence[str]) -> Iterator[Leaf]:

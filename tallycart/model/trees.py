@@ -27,19 +27,28 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Floats = tuple[float, ...]
 Leaf = tuple[float, tuple[tuple[int, float, float], ...], Floats]
 Tree = tuple[Leaf, ...]
+# A node is its feature index, threshold, the places in its tree of the yes and no nodes, and its value. Both ways
+# lead from a leaf to itself.
+Node = tuple[int, float, int, int, float]
 # The rows of an Arrow batch, as one array per feature.
 Batch = Sequence[np.ndarray]
 
-# How many row masks and leaf tables a task keeps at hand: a few tens of megabytes at most.
-_CACHED = 2048
+# How many row masks a task keeps at hand: a few tens of megabytes at most.
+_CACHED_MASKS = 4096
+# Leaf tables are kept for all batches of a task, up to this size, which is about 100,000 leaves at depth 8.
+_KEPT_TABLE_BYTES = 384 << 20
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """Trees whose leaf values add up to the log-odds of churn, over an ordered list of features."""
+    """Trees whose leaf values add up to the log-odds of churn, over an ordered list of features.
+
+    Each tree is held twice: as ``nodes`` to descend, and in ``trees`` as leaves to explain.
+    """
 
     features: tuple[str, ...]
     trees: tuple[Tree, ...]
+    nodes: tuple[tuple[Node, ...], ...]
 
     @property
     def base_value(self) -> float:
@@ -48,7 +57,7 @@ class TreeModel:
 
     def probabilities(self, spark: SparkSession, lengths: Sequence[int]) -> Column:
         """An array with the churn probability under the first ``n`` trees, for each ``n`` in ``lengths``."""
-        return self._per_row(spark, partial(_probabilities, lengths=lengths))
+        return self._per_row(spark, self.nodes, partial(_probabilities, lengths=lengths))
 
     def probability(self, spark: SparkSession) -> Column:
         """The churn probability under all trees."""
@@ -56,11 +65,11 @@ class TreeModel:
 
     def shapley_values(self, spark: SparkSession) -> Column:
         """An array with each feature's Shapley value in log-odds, in the order of ``features``."""
-        return self._per_row(spark, _shapley_values)
+        return self._per_row(spark, self.trees, _shapley_values)
 
-    def _per_row(self, spark: SparkSession, kernel: Callable[..., Iterator[np.ndarray]]) -> Column:
+    def _per_row(self, spark: SparkSession, trees: tuple, kernel: Callable[..., Iterator[np.ndarray]]) -> Column:
         """A column from a kernel that gives, for each batch, a matrix with one column per row of the batch."""
-        shared = spark.sparkContext.broadcast(self.trees)
+        shared = spark.sparkContext.broadcast(trees)
 
         @F.arrow_udf("array<double>")
         def evaluate(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
@@ -78,13 +87,19 @@ def _meets(batch: Batch, feature: int, low: float, high: float) -> np.ndarray:
     return ~(values < low) if high == math.inf else (values >= low) & (values < high)
 
 
-def _probabilities(trees: Sequence[Tree], batches: Iterable[Batch], lengths: Sequence[int]) -> Iterator[np.ndarray]:
+def _probabilities(
+    trees: Sequence[Sequence[Node]], batches: Iterable[Batch], lengths: Sequence[int]
+) -> Iterator[np.ndarray]:
+    """All rows descend a tree together, one level at a time."""
+    tables = [[np.array(column) for column in zip(*tree, strict=True)] for tree in trees[: max(lengths)]]
     for batch in batches:
-        meets = lru_cache(_CACHED)(partial(_meets, batch))
-        margin, margin_after = np.zeros(len(batch[0])), {}
-        for length, tree in enumerate(trees[: max(lengths)], start=1):
-            for value, conditions, _ in tree:
-                margin += value * reduce(np.logical_and, starmap(meets, conditions)) if conditions else value
+        values, rows = np.concatenate(batch), np.arange(len(batch[0]))
+        margin, margin_after = np.zeros(len(rows)), {}
+        for length, (feature, threshold, yes, no, leaf_value) in enumerate(tables, start=1):
+            at, first_of_feature = np.zeros(len(rows), np.intp), feature * len(rows)
+            while ((if_below := yes[at]) != at).any():
+                at = np.where(values[first_of_feature[at] + rows] < threshold[at], if_below, no[at])
+            margin += leaf_value[at]
             if length in lengths:
                 margin_after[length] = margin.copy()
         with np.errstate(over="ignore"):
@@ -94,19 +109,22 @@ def _probabilities(trees: Sequence[Tree], batches: Iterable[Batch], lengths: Seq
 
 def _shapley_values(trees: Sequence[Tree], batches: Iterable[Batch]) -> Iterator[np.ndarray]:
     """Shapley values add up over leaves, and a leaf's depend only on which of its conditions a row meets."""
-    leaf_tables = lru_cache(_CACHED)(_leaf_tables)
     leaves = [(value, conditions, shares) for tree in trees for value, conditions, shares in tree if conditions]
     most_conditions = max((len(shares) for *_, shares in leaves), default=0)
     rule = [tuple(part) for part in np.polynomial.legendre.leggauss(most_conditions // 2 + 1)]
+    table_bytes = np.cumsum([8 * len(shares) << len(shares) for *_, shares in leaves])
+    fitting = leaves[: np.searchsorted(table_bytes, _KEPT_TABLE_BYTES)]
+    kept = [_leaf_tables(value, shares, *rule) for value, _, shares in fitting]
     for batch in batches:
-        meets = lru_cache(_CACHED)(partial(_meets, batch))
+        meets = lru_cache(_CACHED_MASKS)(partial(_meets, batch))
         totals = np.zeros((len(batch), len(batch[0])))
-        for value, conditions, shares in leaves:
+        for place, (value, conditions, shares) in enumerate(leaves):
+            tables = kept[place] if place < len(kept) else _leaf_tables(value, shares, *rule)
             pattern = np.zeros(len(batch[0]), np.min_scalar_type(2 ** len(conditions) - 1))
             for condition in reversed(conditions):
                 pattern += pattern + meets(*condition).view(np.uint8)
             pattern = pattern.astype(np.intp)
-            for (feature, _, _), table in zip(conditions, leaf_tables(value, shares, *rule), strict=True):
+            for (feature, _, _), table in zip(conditions, tables, strict=True):
                 totals[feature] += table[pattern]
         yield totals
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallycart.operators import estimates, feature_stats, features, rfm
 from tallycart.operators.requests import requests_to
 from tallycart.operators.rfm import SNAPSHOT
-from tallycart.plans.inputs import orders_in_full, orders_with_items, orders_with_reviews
+from tallycart.plans.inputs import features_to_score, orders_in_full, orders_with_items, orders_with_reviews
 from tallycart.runtime import materialize
 from tallycart.sources.tables import read_table, read_tables
 
@@ -66,7 +66,7 @@ def customer_profile(spark: SparkSession, data_dir: str, snapshot: date = SNAPSH
 
 def customer_features(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
     """The checked feature table of the churn model, labelled by recency."""
-    return features.feature_table(features.label_by_recency(customer_profile(spark, data_dir, snapshot)))
+    return features_to_score(spark, data_dir, snapshot)
 
 
 def forward_churn_dataset(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:

@@ -1,12 +1,18 @@
-"""The order tables that most jobs start from."""
+"""The order and feature tables that most jobs start from."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallycart.operators import features
 from tallycart.operators.orders import with_items, with_reviews
+from tallycart.sources.outputs import Outputs
 from tallycart.sources.tables import read_table, read_tables
 
+FEATURE_TABLE = "customer_features"
+
 
 def orders_with_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with the totals of its items."""
@@ -21,3 +27,15 @@ def orders_with_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_in_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with the totals of both."""
     return with_reviews(orders_with_items(spark, data_dir), read_table(spark, data_dir, "reviews"))
+
+
+def features_to_score(spark: SparkSession, data_dir: str, snapshot: date, features_dir: str | None = None) -> DataFrame:
+    """The feature table of ``snapshot``: the one published in ``features_dir``, or else one built from ``data_dir``."""
+    if features_dir is None:
+        histories = features.buyer_histories(orders_in_full(spark, data_dir), snapshot)
+        profile = features.customer_profile(read_table(spark, data_dir, "customers"), histories)
+        return features.feature_table(features.label_by_recency(profile))
+    published, partition = Outputs(spark, features_dir).child(FEATURE_TABLE), f"snapshot_date={snapshot}"
+    if not published.has(partition):
+        raise FileNotFoundError(f"There is no feature table at {published.path(partition)}. Run feature_table_export.")
+    return spark.read.parquet(published.path(partition))

@@ -13,7 +13,7 @@ from tallycart.operators import monitoring, orders, revenue, rfm
 from tallycart.operators.joins import hot_keys, stack
 from tallycart.operators.rfm import SNAPSHOT
 from tallycart.plans import reports
-from tallycart.plans.inputs import orders_in_full, orders_with_items
+from tallycart.plans.inputs import FEATURE_TABLE, features_to_score, orders_in_full, orders_with_items
 from tallycart.runtime import stage, together
 from tallycart.sources import exports, files
 from tallycart.sources.outputs import Outputs
@@ -51,6 +51,14 @@ def predictions_csv_export(spark: SparkSession, data_dir: str, out_dir: str | No
     return exports.read_predictions(outputs)
 
 
+def feature_table_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, snapshot: date = SNAPSHOT
+) -> DataFrame:
+    """Publish one snapshot's feature table, so that scoring jobs need not build it again."""
+    table = Outputs.for_job(spark, out_dir, "feature_table_export").child(FEATURE_TABLE)
+    return table.publish(f"snapshot_date={snapshot}", features_to_score(spark, data_dir, snapshot))
+
+
 def order_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None, month: str | None = None) -> DataFrame:
     """Publish the wide order table by month, or replace just the ``yyyy-MM`` named, and return all of it."""
     outputs = Outputs.for_job(spark, out_dir, "order_facts")

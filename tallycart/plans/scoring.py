@@ -1,4 +1,8 @@
-"""Applying a saved churn model. It is looked for in ``data_dir`` unless ``model_dir`` names another folder."""
+"""Applying a saved churn model. It is looked for in ``data_dir`` unless ``model_dir`` names another folder.
+
+The jobs build the feature table from ``data_dir``, unless ``features_dir`` names the output folder of
+``feature_table_export``.
+"""
 
 from __future__ import annotations
 
@@ -10,57 +14,80 @@ from tallycart.model import scoring
 from tallycart.model.registry import load_model
 from tallycart.operators import features, requests, rfm
 from tallycart.operators.rfm import SNAPSHOT
-from tallycart.plans import customers
-from tallycart.plans.inputs import orders_in_full
+from tallycart.plans.inputs import features_to_score, orders_in_full
 from tallycart.runtime import materialize, together
 from tallycart.sources.tables import read_table
 
 
 def score_customers(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, snapshot: date = SNAPSHOT
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    snapshot: date = SNAPSHOT,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Every customer's churn probability and risk tier."""
     model = load_model(spark, model_dir or data_dir)
-    return scoring.score(customers.customer_features(spark, data_dir, snapshot), model)
+    return scoring.score(features_to_score(spark, data_dir, snapshot, features_dir), model)
 
 
 def explain_customers(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, snapshot: date = SNAPSHOT
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    snapshot: date = SNAPSHOT,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """What each feature adds to every customer's log-odds of churning."""
     model = load_model(spark, model_dir or data_dir)
-    explained = scoring.explain(customers.customer_features(spark, data_dir, snapshot), model)
+    explained = scoring.explain(features_to_score(spark, data_dir, snapshot, features_dir), model)
     return explained.drop("base_value", "churn_probability")
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, snapshot: date = SNAPSHOT
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    snapshot: date = SNAPSHOT,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Which features the model leans on, over all customers."""
-    return scoring.feature_importance(explain_customers(spark, data_dir, model_dir, snapshot))
+    return scoring.feature_importance(explain_customers(spark, data_dir, model_dir, snapshot, features_dir))
 
 
 def attribution_summary(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, snapshot: date = SNAPSHOT
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    snapshot: date = SNAPSHOT,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Which values of each feature push scores up and which push them down, and for how many customers."""
-    return scoring.attribution_summary(explain_customers(spark, data_dir, model_dir, snapshot))
+    return scoring.attribution_summary(explain_customers(spark, data_dir, model_dir, snapshot, features_dir))
 
 
 def top_drivers(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, snapshot: date = SNAPSHOT
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    snapshot: date = SNAPSHOT,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """The three main reasons for every customer's score."""
     model = load_model(spark, model_dir or data_dir)
-    return scoring.top_drivers(customers.customer_features(spark, data_dir, snapshot), model)
+    return scoring.top_drivers(features_to_score(spark, data_dir, snapshot, features_dir), model)
 
 
 def predict_requests(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, snapshot: date = SNAPSHOT
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    snapshot: date = SNAPSHOT,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """An answer, with its reasons, to every logged request for a customer's churn risk."""
     model = load_model(spark, model_dir or data_dir)
-    table = customers.customer_features(spark, data_dir, snapshot)
+    table = features_to_score(spark, data_dir, snapshot, features_dir)
     return requests.answer_predictions(read_table(spark, data_dir, "api_requests"), table, model)
 
 

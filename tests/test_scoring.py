@@ -2,16 +2,20 @@
 
 import math
 import random
+from datetime import date
 from itertools import permutations
+from unittest.mock import patch
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tallycart.model import registry, scoring
+from tallycart.model import registry, scoring, trees
 from tallycart.plans.catalog import JOBS
 from tallycart.runtime import literal_frame
 from tallycart.sources.outputs import Outputs
 from tests import shops
-from tests.helpers import rows_of, table
+from tests.helpers import assert_matches_sql, rows_of, table
 
 FEATURES = ("d", "c", "unused", "b", "a")
 NODES = shops.random_model(seed=3, trees=6, depth=7, ranges=dict.fromkeys("abcd", (1, 4)))
@@ -88,3 +92,29 @@ def test_unusable_models_are_refused(spark, monkeypatch):
     monkeypatch.setattr(registry, "MOST_NODES", 10)
     with pytest.raises(ValueError, match="too many to broadcast"):
         registry.model_from_nodes(table(spark, "model_nodes", NODES), FEATURES)
+
+
+def test_a_failed_save_leaves_the_earlier_model_served(spark, tmp_path):
+    folder, nodes = Outputs(spark, str(tmp_path)), table(spark, "model_nodes", NODES)
+    registry.save_model(folder, nodes, FEATURES)
+    with pytest.raises(Exception, match="disk full"):
+        registry.save_model(folder, nodes.withColumn("cover", F.raise_error("disk full")), FEATURES[::-1])
+    assert registry.load_model(spark, folder.folder) == registry.model_from_nodes(nodes, FEATURES)
+    registry.save_model(folder, nodes.where("tree < 2"), FEATURES)
+    assert len(registry.load_model(spark, folder.folder).trees) == 2
+
+
+def test_a_large_model_builds_each_leaf_table_once_for_all_batches(spark):
+    nodes = shops.random_model(seed=4, trees=60, depth=8, ranges=dict.fromkeys("abcd", (1, 4)))
+    model = registry.model_from_nodes(table(spark, "model_nodes", nodes), FEATURES)
+    with patch.object(trees, "_leaf_tables", wraps=trees._leaf_tables) as built:
+        assert len(list(trees._shapley_values(model.trees, [np.ones((5, 3))] * 4))) == 4
+    assert built.call_count == sum(map(len, model.trees[1:])) > 2048
+
+
+def test_scoring_can_read_a_published_feature_table(spark, tiny_dir, empty_dir, tmp_path):
+    JOBS["feature_table_export"](spark, tiny_dir, str(tmp_path))
+    scored = JOBS["score_customers"](spark, empty_dir, tiny_dir, features_dir=str(tmp_path))
+    assert_matches_sql(scored, tiny_dir, "score_customers")
+    with pytest.raises(FileNotFoundError, match="feature_table_export"):
+        JOBS["score_customers"](spark, empty_dir, tiny_dir, date(2018, 1, 1), str(tmp_path))

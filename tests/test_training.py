@@ -233,7 +233,7 @@ def test_a_setup_run_delivers_a_store_a_usable_model_and_experiment_results(spar
     assert artifacts.trials().drop("number", "val_auc").distinct().count() == metrics.n_trials == 25
     assert RunLog(artifacts.outputs).read().count() == 26
     assert artifacts.importance().where("position = 1").first().feature == "log_recency"
-    (feature_list,) = tmp_path.glob("churn/model/features.json/*.json")
+    (feature_list,) = tmp_path.glob("churn/model/version=1/features.json/*.json")
     assert json.loads(feature_list.read_text()) == {"features": list(MODEL_FEATURES)}
     assert set(predictions) <= set(JOBS["score_customers"](spark, data_dir, f"{tmp_path}/churn/model").collect())
 
