@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -51,6 +51,11 @@ def screen(lines: DataFrame) -> DataFrame:
 
     A line is only ever delivered again as an exact copy, so copies collapse within each task.
     """
+    return with_reason(lines.select("line_id", "target", "line").distinct())
+
+
+def with_reason(lines: DataFrame) -> DataFrame:
+    """Add the first ``reason`` to reject each line; null if there is none."""
     field_count = _by_target(lambda table: len(line_fields(table)))
     reason = f"""CASE
         WHEN {_by_target(_is_valid)} THEN NULL
@@ -59,7 +64,7 @@ def screen(lines: DataFrame) -> DataFrame:
         WHEN target IN {KEYED_TABLES} AND startswith(line, ',') THEN 'missing_key'
         ELSE 'bad_value'
     END"""
-    return lines.select("line_id", "target", "line").distinct().withColumn("reason", F.expr(reason))
+    return lines.withColumn("reason", F.expr(reason))
 
 
 def rejected(screened: DataFrame) -> DataFrame:
@@ -77,11 +82,6 @@ def addressed_to(lines: DataFrame, *tables: str) -> DataFrame:
     return lines.where(F.col("target").isin(*tables))
 
 
-def row_key() -> Column:
-    """The key of a line for a keyed table: its first field."""
-    return F.substring_index("line", ",", 1)
-
-
 def parse(valid_lines: DataFrame, table: str) -> DataFrame:
     """The typed columns and the ``line_id`` of the accepted lines for ``table``."""
 

@@ -7,7 +7,7 @@ and then add what the earlier slices hold. That carry is one row per slice, howe
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +23,7 @@ LONGEST_SHORT_LIST = 10_000
 _ROW_IN_PARTITION = (1 << 33) - 1
 
 SortKeys = Sequence[Column | str]
+Holder = Callable[[DataFrame], DataFrame]
 
 
 def sliced(rows: DataFrame, order_by: SortKeys) -> DataFrame:
@@ -38,14 +39,14 @@ def one_task_per_slice(rows: DataFrame) -> DataFrame:
     return rows.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
 
 
-def with_row_number(rows: DataFrame, order_by: SortKeys, name: str) -> DataFrame:
-    """Number all rows from 1 along a unique sort key, with a single shuffle."""
-    return _numbered(rows, order_by, name)[0]
+def with_row_number(rows: DataFrame, order_by: SortKeys, name: str, hold: Holder = materialize) -> DataFrame:
+    """Number all rows from 1 along a unique sort key, with a single shuffle, whose result ``hold`` keeps."""
+    return _numbered(rows, order_by, name, hold)[0]
 
 
-def _numbered(rows: DataFrame, order_by: SortKeys, name: str) -> tuple[DataFrame, int]:
+def _numbered(rows: DataFrame, order_by: SortKeys, name: str, hold: Holder = materialize) -> tuple[DataFrame, int]:
     in_slice = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) + 1
-    local = materialize(sliced(rows, order_by).sortWithinPartitions(*order_by).withColumn(name, in_slice))
+    local = hold(sliced(rows, order_by).sortWithinPartitions(*order_by).withColumn(name, in_slice))
     sizes = dict(sorted(local.groupBy(SLICE).count().collect()))
     starts = zip(sizes, accumulate(sizes.values(), initial=0), strict=False)
     earlier = literal_frame(rows.sparkSession, starts, f"{SLICE} int, _earlier long")

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallycart.model.registry import load_model
 from tallycart.operators.rfm import SNAPSHOT
-from tallycart.plans import customers
+from tallycart.plans.inputs import features_to_score
 from tallycart.sources.outputs import Outputs
 from tallycart.sources.schemas import KEYED_TABLES
 from tallycart.sources.tables import Tables
-from tallycart.streaming.feeds import REPLAY_BATCHES, replay
+from tallycart.streaming.feeds import REPLAY_BATCHES, file_stream, replay
 from tallycart.streaming.loads import ExposureLoad, KeyedLoad
 from tallycart.streaming.metrics import CustomerActivity, DailyRevenue, ExperimentMonitor
 from tallycart.streaming.scoring import RequestScoring
@@ -49,7 +49,8 @@ def stream_daily_revenue(
 ) -> DataFrame:
     """Follow each day's revenue while sold items arrive, late ones included."""
     source = Tables(spark, data_dir)
-    job = DailyRevenue(Outputs.for_job(spark, out_dir, "stream_daily_revenue"), source.read("shop_orders"))
+    orders = file_stream(spark, source.path("shop_orders"), "shop_orders")
+    job = DailyRevenue(Outputs.for_job(spark, out_dir, "stream_daily_revenue"), orders)
     return job.catch_up(replay(source, "order_items", job.outputs, batches))
 
 
@@ -68,9 +69,10 @@ def stream_request_scoring(
     batches: int = REPLAY_BATCHES,
     model_dir: str | None = None,
     snapshot: date = SNAPSHOT,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """Answer churn requests while they arrive, and total the outcomes by hour."""
     model = load_model(spark, model_dir or data_dir)
-    features = customers.customer_features(spark, data_dir, snapshot)
+    features = features_to_score(spark, data_dir, snapshot, features_dir)
     job = RequestScoring(Outputs.for_job(spark, out_dir, "stream_request_scoring"), features, model)
     return job.catch_up(replay(Tables(spark, data_dir), "api_requests", job.outputs, batches))

@@ -38,11 +38,15 @@ class Store:
         """The folder to give to other jobs as their ``data_dir``."""
         return self.outputs.folder
 
+    def table_folder(self, table: str) -> str:
+        """Where a table's loads lie."""
+        return self.outputs.path(_dataset(table))
+
     def read(self, table: str) -> DataFrame:
         """The table's declared columns, ``line_id`` and ``load``. A table that was never written is empty."""
         declared = {field.name: field.dataType for field in SCHEMAS[table]}
         schema = columns(**(declared | {"line_id": LONG, "load": TEXT}))
-        if not files.exists(self.outputs.spark, self.outputs.path(_dataset(table))):
+        if not files.exists(self.outputs.spark, self.table_folder(table)):
             return literal_frame(self.outputs.spark, [], schema)
         return self.outputs.read(_dataset(table), schema)
 
@@ -54,6 +58,15 @@ class Store:
         """Make ``rows`` all that ``load`` adds to the table."""
         self.outputs.child(_dataset(table)).write(f"load={load}", rows)
 
+    def withdraw_keys(self, table: str, load: str, rows: DataFrame) -> None:
+        """Rewrite one load without the keys that ``rows`` have, if it holds any of them."""
+        self.outputs.child(_dataset(table)).finish_switch(f"load={load}")
+        if self.has_load(table, load):
+            held = self.outputs.spark.read.parquet(files.join(self.table_folder(table), f"load={load}"))
+            key = SCHEMAS[table].names[0]
+            if not held.join(rows, key, "left_semi").isEmpty():
+                self.write_load(table, load, held.join(rows, key, "left_anti"))
+
     def has_load(self, table: str, load: str) -> bool:
         """Whether ``load`` was written to the table to its end."""
         return self.outputs.child(_dataset(table)).has(f"load={load}")
@@ -62,7 +75,7 @@ class Store:
         """Replace tables by copies of those in ``source``."""
         spark = self.outputs.spark
         for table in tables:
-            if files.qualified(spark, source.path(table)) == files.qualified(spark, self.outputs.path(_dataset(table))):
+            if files.qualified(spark, source.path(table)) == files.qualified(spark, self.table_folder(table)):
                 raise ValueError(f"{source.path(table)} cannot be replaced by a copy of itself.")
         concurrently(spark, lambda table: self.replace(table, source.imported(table)), tables)
 
@@ -70,7 +83,7 @@ class Store:
         """Copy the tables that the store lacks, or whose copying was cut short. The others stay as they are."""
 
         def copy_if_new(table: str) -> None:
-            loads = files.partition_values(self.outputs.spark, self.outputs.path(_dataset(table)), "load")
+            loads = files.partition_values(self.outputs.spark, self.table_folder(table), "load")
             if not self.outputs.has(_dataset(table)) and not any(self.has_load(table, load) for load in loads):
                 self.write_load(table, FIRST_LOAD, source.imported(table))
 

@@ -5,32 +5,53 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tallycart.sources import files
 from tallycart.sources.outputs import Outputs
 from tallycart.sources.schemas import SCHEMAS
 from tallycart.sources.tables import Tables
 
 REPLAY_BATCHES = 3
+BATCH_BYTES = 4 << 30
 
+_ROWS_PER_PIECE = 1_000_000
 
-def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of the Parquet files in ``folder``, and of those that arrive later, under the table's schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder).selectExpr(*SCHEMAS[table].names)
+
+def watch(spark: SparkSession, folder: str, pattern: str, schema: StructType | str, **options) -> DataFrame:
+    """Every Parquet file, present or to come, at or below the entries of ``folder`` that a glob ``pattern`` matches."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d", **options)
+    return reader.parquet(files.join(folder, f"{{{pattern}}}"))
+
+
+def file_stream(spark: SparkSession, path: str, table: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """The rows of ``table`` in a Parquet file or folder, and those that arrive there later.
+
+    A batch takes whole files, at least one and otherwise no more than ``batch_bytes``.
+    """
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"There is nothing to stream at {path}.")
+    folder, _, name = files.qualified(spark, path).rpartition("/")
+    return watch(spark, folder, name, SCHEMAS[table], **({"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}))
 
 
 def replay(source: Tables, table: str, outputs: Outputs, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream a table that is at rest, in about ``batches`` batches.
+    """Stream what has arrived in a table since the last run on ``outputs``, in about ``batches`` batches or more.
 
-    A table of enough files is streamed where it lies. Batches cannot split a file, so a table of
-    fewer is first cut into pieces in ``outputs``; a restart goes on with the same pieces.
+    Batches cannot split a file, so every new source file is first cut into pieces, exactly once and however many
+    there are. Where files are small already, :func:`file_stream` saves that copy.
     """
-    rows, feed = source.read(table), f"{table}_feed"
-    if not outputs.has(feed):
-        if (file_count := len(rows.inputFiles())) >= max(batches, 2):
-            return file_stream(source.spark, source.path(table), table, file_count // batches)
-        outputs.write(feed, rows, maxRecordsPerFile=math.ceil(rows.count() / batches))
-    piece_count = len(outputs.read(feed, SCHEMAS[table]).inputFiles())
-    return file_stream(source.spark, outputs.path(feed), table, max(piece_count // batches, 1))
+    spark, feed = source.spark, outputs.child(f"{table}_feed")
+
+    def cut(arrived: DataFrame, delivery: int) -> None:
+        rows_per_piece = min(math.ceil(arrived.count() / batches), _ROWS_PER_PIECE)
+        feed.overwrite(f"delivery={delivery}", arrived, maxRecordsPerFile=rows_per_piece)
+
+    arrivals = file_stream(spark, source.path(table), table, batch_bytes=None).writeStream.foreachBatch(cut)
+    progress = outputs.child("progress").path(f"{table}_feed")
+    arrivals.trigger(availableNow=True).start(checkpointLocation=progress).awaitTermination()
+
+    latest = sorted(files.partition_values(spark, feed.folder, "delivery"), key=int)[-1:]
+    delivered_bytes = sum(files.size(spark, feed.path(f"delivery={delivery}")) for delivery in latest)
+    batch_bytes = min(delivered_bytes // batches + 1, BATCH_BYTES)
+    return watch(spark, feed.folder, "delivery=*", SCHEMAS[table], maxBytesPerTrigger=batch_bytes)

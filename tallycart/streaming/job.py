@@ -4,11 +4,17 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallycart.sources.outputs import Outputs
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = {
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream whose progress and tables lie in one output folder. Started on that folder again, it resumes.
@@ -18,10 +24,11 @@ class StreamJob(ABC):
 
     def __init__(self, outputs: Outputs) -> None:
         self.outputs = outputs
+        self._held: list[DataFrame] = []
 
+    @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job. An aggregate here passes on only the rows that a batch changed."""
-        return stream
 
     @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -33,11 +40,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start in the background, for instance with ``processingTime="1 minute"``."""
+        _keep_state_off_heap(stream.sparkSession)
         writer = (
             self.transform(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.outputs.child("progress").path(type(self).__name__))
-            .foreachBatch(self.write_batch)
+            .foreachBatch(self._run_batch)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -45,3 +53,23 @@ class StreamJob(ABC):
         """Process everything that has arrived, stop, and return the result."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once for the rest of this batch. Nothing is left behind in the shared folder."""
+        self._held.append(rows.persist())
+        rows.count()
+        return rows
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        try:
+            self.write_batch(self.hold(batch), batch_id)
+        finally:
+            while self._held:
+                self._held.pop().unpersist()
+
+
+def _keep_state_off_heap(spark: SparkSession) -> None:
+    """State per customer, order or line outgrows the executors' heaps, where Spark keeps it by default."""
+    if spark.conf.get(_PROVIDER).endswith("HDFSBackedStateStoreProvider"):
+        for name, value in _ROCKSDB.items():
+            spark.conf.set(name, value)

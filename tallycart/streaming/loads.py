@@ -1,4 +1,7 @@
-"""Landing lines loaded into the store as they arrive."""
+"""Landing lines loaded into the store as they arrive.
+
+What other loads have stored joins each stream's state once, so no batch has to scan a table.
+"""
 
 from __future__ import annotations
 
@@ -7,30 +10,45 @@ from pyspark.sql import functions as F
 
 from tallycart.operators import landing
 from tallycart.operators.joins import stack
-from tallycart.runtime import concurrently, materialize, together
-from tallycart.sources import loading
+from tallycart.operators.ordering import with_row_number
+from tallycart.runtime import concurrently
 from tallycart.sources.outputs import Outputs
 from tallycart.sources.schemas import KEYED_TABLES, QUARANTINE, SCHEMAS
-from tallycart.sources.store import Store
+from tallycart.sources.store import FIRST_LOAD, Store
+from tallycart.streaming.feeds import watch
 from tallycart.streaming.job import StreamJob
-from tallycart.streaming.sinks import BatchLog
+from tallycart.streaming.sinks import KeyedTable
+from tallycart.streaming.state import rows_and_states, with_state
 
 _STREAMED = "stream-"
-_ROW = ["target", "row_key"]
+_BATCH_LOADS = f"load={FIRST_LOAD},load=lines-*"
+_ROW = ["destination", "row_key"]
 
 
 class ExposureLoad(StreamJob):
-    """Appends each valid exposure line to ``ab_events`` once. Every batch is an ordinary incremental load."""
+    """Appends each valid exposure line to ``ab_events`` once, under the next free id, and quarantines the others."""
 
     def __init__(self, outputs: Outputs) -> None:
         super().__init__(outputs)
         self.store = Store.inside(outputs)
+        self.last_id = KeyedTable(outputs.child("last_exposure_id"), "id long", [], rewrite_every=1)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return landing.addressed_to(stream, "ab_events")
+        lines = landing.addressed_to(stream, "ab_events").select("line_id", "target", "line")
+        stored = [_batch_loaded(self.store, table, "id long, line_id long") for table in ("ab_events", QUARANTINE)]
+        return with_state(stack([lines, *stored]), ["line_id"], "count(*) AS sightings")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        loading.merge(self.store, batch, ["ab_events"])
+        rows, states = rows_and_states(batch, ["line_id"])
+        arrived = landing.addressed_to(rows, "ab_events").groupBy("line_id", "target", "line").count()
+        new = self.hold(landing.screen(arrived.join(states, "line_id").where("count = sightings")))
+        highest = stack([rows, self.last_id.read(before=batch_id)]).selectExpr("coalesce(max(id), 0)").first()[0]
+
+        numbered = with_row_number(landing.parse(landing.accepted(new), "ab_events"), ["line_id"], "id", self.hold)
+        load = f"{_STREAMED}exposures-{batch_id}"
+        self.store.write_load("ab_events", load, numbered.withColumn("id", F.col("id") + highest))
+        self.store.write_load(QUARANTINE, load, landing.rejected(new))
+        self.last_id.upsert(landing.accepted(new).selectExpr(f"count(*) + {highest} AS id"), batch_id)
 
     def result(self) -> DataFrame:
         """The stored exposures that came from a line."""
@@ -40,80 +58,62 @@ class ExposureLoad(StreamJob):
 class KeyedLoad(StreamJob):
     """Loads lines into the five keyed tables. A new key's row is that of its lowest ``line_id``, however late.
 
-    Each batch records in a journal the lines with which it takes the lead for a key, and which earlier
-    batch loses it. The store partitions of the batch and of those losers are then written from the
-    journal, so the tables hold one row per key for any reader, and a stop halfway loses nothing.
+    A key's state names its leading line and the batch that brought it. Each batch stores the lines with which it
+    takes the lead as a load of its own, named after its start time, and rewrites just those earlier loads that
+    lose a key. The tables thus hold one row per key for any reader. Rejected lines are keyed by their ids.
     """
 
     def __init__(self, outputs: Outputs) -> None:
         super().__init__(outputs)
         self.store = Store.inside(outputs)
-        self.journal = BatchLog(
-            outputs.child("leading_lines"), "target string, row_key string, line_id long, line string, displaces long"
-        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return landing.addressed_to(stream, *KEYED_TABLES)
+        def stored_keys(table: str) -> DataFrame:
+            keys = _batch_loaded(self.store, table, SCHEMAS[table][:1])
+            return keys.selectExpr(f"'{table}' AS destination", f"string({keys.columns[0]}) AS row_key")
+
+        lines = landing.with_reason(landing.addressed_to(stream, *KEYED_TABLES)).selectExpr(
+            f"if(reason IS NULL, target, '{QUARANTINE}') AS destination",
+            "if(reason IS NULL, substring_index(line, ',', 1), string(line_id)) AS row_key",
+            # Spark keeps this time fixed for a batch, also when it runs the batch again.
+            "unix_millis(current_timestamp()) AS arrival",
+            *SCHEMAS[QUARANTINE].names,
+        )
+        return with_state(
+            stack([lines, *map(stored_keys, (*KEYED_TABLES, QUARANTINE))]),
+            _ROW,
+            "any(arrival IS NULL) AS fixed",
+            "min(struct(line_id, arrival)) AS leader",
+            "collect_set(arrival) AS arrivals",
+        )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        screened = landing.screen(batch)
-        together(
-            batch.sparkSession,
-            lambda: self._merge(landing.accepted(screened), batch_id),
-            lambda: self._quarantine(landing.rejected(screened), batch_id),
-        )
+        rows, states = rows_and_states(batch, _ROW)
+        firsts = landing.first_per_key(rows.where("arrival IS NOT NULL"), _ROW).join(states, _ROW)
+        leading = self.hold(firsts.where("NOT fixed AND leader = struct(line_id, arrival)"))
+
+        def write_load(change: tuple[str, int, bool]) -> None:
+            table, arrival, is_this_batch = change
+            lines, load = leading.where(F.col("destination") == table), f"{_STREAMED}{arrival}"
+            lines = lines.select(*SCHEMAS[table].names) if table == QUARANTINE else landing.parse(lines, table)
+            (self.store.write_load if is_this_batch else self.store.withdraw_keys)(table, load, lines)
+
+        # At most one row per table and batch.
+        changes = leading.selectExpr("destination", "explode(arrivals) AS seen", "arrival")
+        changes = changes.selectExpr("destination", "seen", "seen = arrival").distinct().collect()
+        for is_this_batch in (False, True):
+            concurrently(batch.sparkSession, write_load, [each for each in changes if each[2] == is_this_batch])
 
     def result(self) -> DataFrame:
         """``target``, ``row_key`` and ``line_id`` of the rows that the stream has added to the tables."""
-        return self._stored_keys().where("streamed").drop("streamed")
 
-    def _stored_keys(self) -> DataFrame:
         def keys(table: str) -> DataFrame:
-            return self.store.read(table).selectExpr(
-                f"'{table}' AS target",
-                f"{SCHEMAS[table].names[0]} AS row_key",
-                "line_id",
-                f"startswith(load, '{_STREAMED}') AS streamed",
-            )
+            streamed = self.store.read(table).where(F.col("load").startswith(_STREAMED))
+            return streamed.selectExpr(f"'{table}' AS target", f"{SCHEMAS[table].names[0]} AS row_key", "line_id")
 
         return stack(map(keys, KEYED_TABLES))
 
-    def _quarantine(self, bad_lines: DataFrame, batch_id: int) -> None:
-        earlier = self.store.read(QUARANTINE).where(F.col("load") != _load_name(batch_id))
-        self.store.write_load(QUARANTINE, _load_name(batch_id), bad_lines.join(earlier, "line_id", "left_anti"))
-
-    def _merge(self, valid_lines: DataFrame, batch_id: int) -> None:
-        leading = self.journal.append(self._leading(valid_lines, batch_id), batch_id)
-        journal = self.journal.read(before=batch_id + 1)
-
-        def write_partition(partition: tuple[str, int]) -> None:
-            table, owner = partition
-            lines = leading
-            if owner < batch_id:
-                lost = journal.where(f"batch > {owner} AND displaces = {owner}")
-                lines = journal.where(f"batch = {owner}").join(lost, _ROW, "left_anti")
-            self.store.write_load(table, _load_name(owner), landing.parse(lines, table))
-
-        # At most one row per table and batch.
-        changed = leading.selectExpr("target", f"explode(array_compact(array({batch_id}L, displaces)))").distinct()
-        concurrently(leading.sparkSession, write_partition, changed.collect())
-
-    def _leading(self, valid_lines: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's first line of each key, unless another load holds the key or an earlier batch a lower line."""
-        firsts = materialize(landing.first_per_key(valid_lines.withColumn("row_key", landing.row_key()), _ROW))
-        holders = (
-            stack([self._stored_keys().where("NOT streamed"), self.journal.read(before=batch_id)])
-            .join(firsts, _ROW, "left_semi")
-            .groupBy(*_ROW)
-            .agg(
-                F.expr("any(batch IS NULL) AS fixed"),
-                F.expr("min(line_id) AS to_beat"),
-                F.expr("max(batch) AS displaces"),
-            )
-        )
-        takes_lead = "fixed IS NULL OR (NOT fixed AND line_id < to_beat)"
-        return firsts.join(holders, _ROW, "left").where(takes_lead).select(*_ROW, "line_id", "line", "displaces")
-
 
-def _load_name(batch_id: int) -> str:
-    return f"{_STREAMED}{batch_id}"
+def _batch_loaded(store: Store, table: str, schema) -> DataFrame:
+    """The rows that loads other than streams have put into a table, as a stream."""
+    return watch(store.outputs.spark, store.table_folder(table), _BATCH_LOADS, schema)

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.functions.months import month_label, month_start
+from tallycart.functions.orders import gross
 from tallycart.operators import rfm
 from tallycart.operators.experiments import arm_counts, in_arms, with_z_test
-from tallycart.operators.orders import delivered, item_totals, purchases
+from tallycart.operators.joins import stack
+from tallycart.operators.orders import delivered, purchases
 from tallycart.sources.outputs import Outputs
 from tallycart.streaming.job import StreamJob
-from tallycart.streaming.sinks import BatchLog, KeyedTable
+from tallycart.streaming.sinks import KeyedTable
+from tallycart.streaming.state import rows_and_states, with_state
 
 
 class ExperimentMonitor(StreamJob):
@@ -23,7 +26,7 @@ class ExperimentMonitor(StreamJob):
             "experiment_id string, n_control long, n_treatment long, converted_control long, converted_treatment long, "
             "last_event_date date, z_statistic double, p_value double, significant boolean"
         )
-        self.tests = KeyedTable(BatchLog(outputs.child("live_ab_tests"), schema), ["experiment_id"])
+        self.tests = KeyedTable(outputs.child("live_ab_tests"), schema, ["experiment_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return in_arms(stream).groupBy("experiment_id").agg(*arm_counts(), F.expr("max(event_date) AS last_event_date"))
@@ -50,7 +53,7 @@ class CustomerActivity(StreamJob):
             "customer_id string, frequency long, first_order_date date, last_order_date date, "
             "cohort_month string, active_months long"
         )
-        self.customers = KeyedTable(BatchLog(outputs.child("customer_activity"), schema), ["customer_id"])
+        self.customers = KeyedTable(outputs.child("customer_activity"), schema, ["customer_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
@@ -76,37 +79,37 @@ class CustomerActivity(StreamJob):
 
 
 class DailyRevenue(StreamJob):
-    """Revenue, items and orders per order date, from a stream of items and the orders at rest.
+    """Revenue, items and orders per order date, from a stream of items and one of the orders.
 
-    An order counts in the first batch that holds one of its items. The orders seen so far are a written
-    table rather than executor state, and a batch meets them with one row per order however many items
-    it brings.
+    An order's state is its date and the totals of its items, so the orders are read only once. An order counts
+    in the first batch by which both it and one of its items have come.
     """
 
     def __init__(self, outputs: Outputs, orders: DataFrame) -> None:
         super().__init__(outputs)
         self.order_dates = delivered(orders).where("order_date IS NOT NULL").select("order_id", "order_date")
         totals = "order_date date, revenue decimal(38,2), items_sold long, orders long"
-        self.sales = BatchLog(outputs.child("sales"), f"order_id string, {totals}")
-        self.days = KeyedTable(BatchLog(outputs.child("daily_revenue"), totals), ["order_date"])
+        self.days = KeyedTable(outputs.child("daily_revenue"), totals, ["order_date"], rewrite_every=1)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        items = stream.where("order_id IS NOT NULL").select("order_id", gross().alias("gross"))
+        so_far = ("max(order_date) AS day", "sum(gross) AS all_gross", "count_if(order_date IS NULL) AS all_items")
+        return with_state(stack([items, self.order_dates]), ["order_id"], *so_far)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        counted = self.sales.read(before=batch_id).where("orders = 1").select("order_id", "order_date")
-        # One lookup serves both questions: a delivered order is found once, or twice if it is counted already.
-        sales = (
-            self.order_dates.union(counted)
-            .join(item_totals(batch), "order_id")
-            .groupBy("order_id", "order_date", "gross", "item_count")
-            .count()
-            .selectExpr(
-                "order_id",
-                "order_date",
-                "CAST(gross AS decimal(38,2)) AS revenue",
-                "item_count AS items_sold",
-                "bigint(count = 1) AS orders",
-            )
+        rows, states = rows_and_states(batch, ["order_id"])
+        arrived = rows.groupBy("order_id").agg(
+            F.expr("count(order_date) > 0 AS newly_dated"),
+            F.expr("sum(gross) AS gross"),
+            F.expr("count_if(order_date IS NULL) AS items"),
+        )
+        sales = arrived.join(states.where("day IS NOT NULL AND all_items > 0"), "order_id").selectExpr(
+            "day AS order_date",
+            "if(newly_dated, all_gross, gross) AS revenue",
+            "if(newly_dated, all_items, items) AS items_sold",
+            "bigint(newly_dated OR items = all_items) AS orders",
         )
-        self.days.add(self.sales.append(sales, batch_id).drop("order_id"), batch_id)
+        self.days.add(sales, batch_id)
 
     def result(self) -> DataFrame:
         return self.days.read().withColumn("revenue", F.expr("double(revenue)"))

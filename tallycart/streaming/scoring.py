@@ -7,45 +7,50 @@ from pyspark.sql import functions as F
 
 from tallycart.model import scoring
 from tallycart.model.trees import TreeModel
-from tallycart.operators.joins import absent_from, hot_keys, salted_join
-from tallycart.operators.requests import distinct_requests, requests_to
-from tallycart.runtime import stage
+from tallycart.operators.joins import hot_keys, salted_join, stack
+from tallycart.operators.requests import requests_to
+from tallycart.sources import files
 from tallycart.sources.outputs import Outputs
+from tallycart.streaming.feeds import watch
 from tallycart.streaming.job import StreamJob
-from tallycart.streaming.sinks import BatchLog, KeyedTable
+from tallycart.streaming.sinks import KeyedTable
+from tallycart.streaming.state import rows_and_states, with_state
 
 # ``date_trunc`` would pass through the session's time zone and trip over its clock changes.
 _HOUR_START = "timestampadd(HOUR, hour(received_at), CAST(date(received_at) AS timestamp_ntz))"
+_SCORES = "customer_id string, score struct<edition: int, churn_probability: double, risk_tier: string>"
 
 
 class RequestScoring(StreamJob):
     """One answer per ``predict`` request, and hourly totals per outcome.
 
-    Customers are scored once before the stream starts, so a batch only looks scores up. The written
-    answers tell which requests have been seen, however long ago.
+    Customers are scored whenever the job starts, and that edition of the scores joins the stream's state. The
+    state also remembers every request id, however long ago it came, so a batch reads nothing but its requests.
     """
 
     def __init__(self, outputs: Outputs, features: DataFrame, model: TreeModel) -> None:
         super().__init__(outputs)
-        self.scores = stage(scoring.score(features, model).select("customer_id", "churn_probability", "risk_tier"))
-        self.answers = BatchLog(
-            outputs.child("answers"),
-            "request_id long, received_at timestamp_ntz, customer_id string, outcome string, churn_probability double",
-        )
+        self.scores, self.answers = outputs.child("scores"), outputs.child("answers")
         totals = "hour_start timestamp_ntz, outcome string, requests long, probability_sum double"
-        self.hours = KeyedTable(BatchLog(outputs.child("hourly_outcomes"), totals), ["hour_start", "outcome"])
+        self.hours = KeyedTable(outputs.child("hourly_outcomes"), totals, ["hour_start", "outcome"], rewrite_every=1)
+
+        edition = sum(map(self.scores.has, files.children(outputs.spark, self.scores.folder)))
+        score = f"struct({edition} AS edition, churn_probability, risk_tier) AS score"
+        self.scores.write(f"edition={edition}", scoring.score(features, model).selectExpr("customer_id", score))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return requests_to(stream, "predict").select("request_id", "received_at", "customer_id")
+        asked = requests_to(stream, "predict").select("request_id", "received_at", "customer_id")
+        scores = watch(stream.sparkSession, self.scores.folder, "edition=*", _SCORES)
+        return with_state(stack([asked.dropDuplicates(["request_id"]), scores]), ["customer_id"], "max(score) AS latest")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        asked = distinct_requests(batch, "received_at", "customer_id")
-        new = absent_from(asked, self.answers.read(before=batch_id), ["request_id"])
-        scored = salted_join(new, self.scores, "customer_id", hot_keys(batch, "customer_id"), "request_id", "left")
-        outcome = "if(customer_id IS NULL, 'invalid', coalesce(risk_tier, 'not_found')) AS outcome"
-        answers = self.answers.append(scored.selectExpr(*asked.columns, outcome, "churn_probability"), batch_id)
+        rows, scores = rows_and_states(batch, ["customer_id"])
+        asked = rows.where("score IS NULL").drop("score")
+        scored = salted_join(asked, scores, "customer_id", hot_keys(asked, "customer_id"), "request_id", "left")
+        outcome = "if(customer_id IS NULL, 'invalid', coalesce(latest.risk_tier, 'not_found')) AS outcome"
+        answers = scored.selectExpr(*asked.columns, outcome, "latest.churn_probability")
         amounts = (f"{_HOUR_START} AS hour_start", "outcome", "1L AS requests", "churn_probability AS probability_sum")
-        self.hours.add(answers.selectExpr(*amounts), batch_id)
+        self.hours.add(self.answers.publish(f"batch={batch_id}", answers).selectExpr(*amounts), batch_id)
 
     def result(self) -> DataFrame:
         mean = F.expr("probability_sum / requests")

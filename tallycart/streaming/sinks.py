@@ -6,59 +6,40 @@ therefore owns one partition, which it overwrites, and reads only the partitions
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.runtime import literal_frame
-from tallycart.sources import files
 from tallycart.sources.outputs import Outputs
 
-
-@dataclass(frozen=True)
-class BatchLog:
-    """An append-only table, partitioned by ``batch``."""
-
-    table: Outputs
-    schema: str
-
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Write a batch's rows and return them as written, so that further steps need not compute them again."""
-        return self.table.publish(f"batch={batch_id}", rows)
-
-    def last_batch(self, before: int | None = None) -> int | None:
-        """The id of the newest batch that was written to its end, if any."""
-        ids = sorted(map(int, files.partition_values(self.table.spark, self.table.folder, "batch")), reverse=True)
-        earlier = (batch_id for batch_id in ids if before is None or batch_id < before)
-        return next((batch_id for batch_id in earlier if self.table.has(f"batch={batch_id}")), None)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all complete batches, or of those ``before`` one, with their ``batch``."""
-        schema, last = f"{self.schema}, batch long", self.last_batch(before)
-        if last is None:
-            return literal_frame(self.table.spark, [], schema)
-        return self.table.spark.read.schema(schema).parquet(self.table.folder).where(f"batch <= {last}")
+_SLOTS = 33
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per key, to which a batch writes only the rows that it changes.
 
-    Every ``rewrite_every``-th batch writes all rows instead, so a reader never merges more partitions
-    than that.
+    Every ``rewrite_every``-th batch writes all rows instead. What came before is then obsolete, so the
+    batches take turns in a fixed ring of folders, however long the stream runs.
     """
 
-    log: BatchLog
+    table: Outputs
+    schema: str
     keys: Sequence[str]
-    rewrite_every: int = 32
+    rewrite_every: int = _SLOTS - 1
+
+    def __post_init__(self) -> None:
+        if not 0 < self.rewrite_every < _SLOTS:
+            raise ValueError(f"A keyed table must be rewritten at least every {_SLOTS - 1} batches.")
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Make ``changed`` the current rows of their keys."""
         if batch_id and batch_id % self.rewrite_every == 0:
             changed = self._newest(self._versions(batch_id).unionByName(changed.withColumn("batch", F.lit(batch_id))))
-        self.log.append(changed, batch_id)
+        self._write(changed, batch_id)
 
     def add(self, amounts: DataFrame, batch_id: int) -> None:
         """Raise the totals of some keys by the sums of ``amounts``, which has the table's columns."""
@@ -66,16 +47,29 @@ class KeyedTable:
         current = self.read(before=batch_id)
         stacked = current.unionByName(amounts.withColumn("changed", F.lit(True)), allowMissingColumns=True)
         totals = stacked.groupBy(*self.keys).agg(*sums, F.expr("max(changed) AS changed"))
-        self.upsert(totals.where("changed").to(current.schema), batch_id)
+        self._write(totals.where(F.col("changed") | (batch_id % self.rewrite_every == 0)).to(current.schema), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current ``before`` a batch."""
+        """The current rows, or those that were current ``before`` the batch that is being written."""
         return self._newest(self._versions(before))
 
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        self.table.overwrite(_slot(batch_id), rows.withColumn("batch", F.lit(batch_id).cast("long")))
+
     def _versions(self, before: int | None) -> DataFrame:
-        last = self.log.last_batch(before) or 0
-        return self.log.read(before).where(f"batch >= {last - last % self.rewrite_every}")
+        if before is None:
+            return self._scan(filter(self.table.has, map(_slot, range(_SLOTS))))
+        last_rewrite = max(before - 1, 0) // self.rewrite_every * self.rewrite_every
+        return self._scan(map(_slot, range(last_rewrite, before)))
+
+    def _scan(self, slots: Iterable[str]) -> DataFrame:
+        spark, schema, paths = self.table.spark, f"{self.schema}, batch long", list(map(self.table.path, slots))
+        return spark.read.schema(schema).parquet(*paths) if paths else literal_frame(spark, [], schema)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in versions.columns if name not in (*self.keys, "batch")]
         return versions.groupBy(*self.keys).agg(*[F.expr(f"max_by({name}, batch) AS {name}") for name in values])
+
+
+def _slot(batch_id: int) -> str:
+    return f"slot={batch_id % _SLOTS}"

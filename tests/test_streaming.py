@@ -1,21 +1,35 @@
 """Streams reach the result of their batch definition whatever the arrival order, batch size or restarts."""
 
+import shutil
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallycart.plans import streams
+from tallycart.plans import loading, streams
 from tallycart.runtime import literal_frame
 from tallycart.sources.outputs import Outputs
 from tallycart.sources.schemas import KEYED_TABLES, QUARANTINE
 from tallycart.sources.tables import read_table
+from tallycart.streaming import sinks
 from tallycart.streaming.feeds import file_stream
 from tallycart.streaming.loads import ExposureLoad, KeyedLoad
 from tallycart.streaming.metrics import CustomerActivity, DailyRevenue, ExperimentMonitor
 from tallycart.streaming.scoring import RequestScoring
-from tallycart.streaming.sinks import BatchLog, KeyedTable
+from tallycart.streaming.sinks import KeyedTable
 from tests import shops
 from tests.helpers import assert_matches_sql, defined_by_sql, rows_of
 
+STREAMED_TABLES = {
+    "stream_store_load": "landing_lines",
+    "stream_exposure_load": "landing_lines",
+    "stream_ab_tests": "ab_events",
+    "stream_daily_revenue": "order_items",
+    "stream_customer_activity": "shop_orders",
+    "stream_request_scoring": "api_requests",
+}
+
 
 @pytest.fixture
 def run_with_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
@@ -98,21 +112,73 @@ def test_each_request_is_answered_once(spark, awkward_dir, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "answers")), "request_id") == rows_of(asked.distinct())
 
 
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, tmp_path):
+def test_a_partitioned_table_of_many_files_comes_in_several_batches(spark, awkward_dir, tmp_path):
     read_table(spark, awkward_dir, "ab_events").repartition(6).write.parquet(f"{tmp_path}/ab_events.parquet/load=x")
     result = streams.stream_ab_tests(spark, str(tmp_path), str(tmp_path / "out"))
     assert_matches_sql(result, awkward_dir, "stream_ab_tests")
-    assert {path.name for path in (tmp_path / "out").iterdir()} == {"live_ab_tests", "progress"}
-    assert len(list(tmp_path.glob("out/live_ab_tests/batch=*"))) == 3
+    assert len(list(tmp_path.glob("out/live_ab_tests/slot=*"))) >= 3
+
+
+@pytest.mark.parametrize(("name", "table"), STREAMED_TABLES.items())
+def test_a_file_added_to_one_two_or_three_is_read_on_resuming(spark, awkward_dir, tmp_path, name, table):
+    rows = pq.read_table(f"{awkward_dir}/{table}.parquet")
+
+    def resume_after(file_count):
+        given, out = tmp_path / f"given-{file_count}", str(tmp_path / f"out-{file_count}")
+        shutil.copytree(awkward_dir, given, ignore=shutil.ignore_patterns(f"{table}.parquet"))
+        (given / f"{table}.parquet").mkdir()
+        for number in range(file_count + 1):
+            part = rows.take(list(range(number, len(rows), file_count + 1)))
+            pq.write_table(part, given / f"{table}.parquet" / f"{number}.parquet")
+            if number >= file_count - 1:
+                result = getattr(streams, name)(spark, str(given), out, batches=1)
+        assert_matches_sql(result.drop("id"), awkward_dir, "landed_exposures" if "exposure" in name else name)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(resume_after, (1, 2, 3)))
+
+
+def test_lines_that_a_batch_load_has_stored_are_not_streamed_in_again(spark, awkward_dir, tmp_path):
+    loading.store_incremental_load(spark, awkward_dir, str(tmp_path))
+    loaded = streams.stream_exposure_load(spark, awkward_dir, str(tmp_path), batches=1)
+    assert_matches_sql(loaded.drop("id"), awkward_dir, "landed_exposures")
+    assert streams.stream_store_load(spark, awkward_dir, str(tmp_path), batches=1).count() == 0
+    assert_matches_sql(read_table(spark, f"{tmp_path}/store", QUARANTINE).drop("line"), awkward_dir, "landing_rejects")
+
+
+def test_items_count_once_their_order_has_come(spark, worked_dir, tmp_path):
+    shop = shops.worked_example()
+    shops.write_table(tmp_path / "order_items.parquet", "order_items", shop["order_items"])
+    for half in (0, 1):
+        shops.write_table(tmp_path / f"shop_orders.parquet/{half}.parquet", "shop_orders", shop["shop_orders"][half::2])
+        result = streams.stream_daily_revenue(spark, str(tmp_path), str(tmp_path / "out"), batches=1)
+    assert_matches_sql(result, worked_dir, "stream_daily_revenue")
+
+
+def test_a_plain_session_keeps_its_state_in_rocksdb(spark, worked_dir, tmp_path):
+    plain = spark.newSession()
+    orders = file_stream(plain, f"{worked_dir}/shop_orders.parquet", "shop_orders")
+    query = CustomerActivity(Outputs(plain, str(tmp_path))).start(orders, availableNow=True)
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
 
 
 def test_a_keyed_table_writes_changes_and_now_and_then_everything(spark, tmp_path):
     schema = "key string, total long"
-    totals = KeyedTable(BatchLog(Outputs(spark, str(tmp_path)), schema), ["key"], rewrite_every=2)
+    totals = KeyedTable(Outputs(spark, str(tmp_path)), schema, ["key"], rewrite_every=2)
     batches = [[("a", 1), (None, 2), ("b", None)], [("a", 10), ("a", 10)], [(None, 100)], [("c", 5)]]
     for batch_id, amounts in enumerate(batches):
         for _ in range(2):
             totals.add(literal_frame(spark, amounts, schema), batch_id)
     assert dict(totals.read().collect()) == {"a": 21, None: 102, "b": None, "c": 5}
     assert dict(totals.read(before=2).collect()) == {"a": 21, None: 2, "b": None}
-    assert rows_of(totals.log.read().groupBy("batch").count()) == [(0, 3), (1, 1), (2, 3), (3, 1)]
+    assert rows_of(spark.read.parquet(str(tmp_path)).groupBy("batch").count()) == [(0, 3), (1, 1), (2, 3), (3, 1)]
+
+
+def test_a_keyed_table_reuses_its_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "_SLOTS", 3)
+    latest = KeyedTable(Outputs(spark, str(tmp_path)), "key long, value long", ["key"], rewrite_every=2)
+    for batch_id in range(8):
+        latest.upsert(literal_frame(spark, [(batch_id % 5, batch_id)], latest.schema), batch_id)
+    assert dict(latest.read().collect()) == {0: 5, 1: 6, 2: 7, 3: 3, 4: 4}
+    assert len(list(tmp_path.iterdir())) == 3
