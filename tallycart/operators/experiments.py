@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallycart.functions.exact import percentage, ratio, sql_double
 from tallycart.functions.power import DEFAULT_ALPHA, critical_value
 from tallycart.functions.proportions import cohens_h, pooled_z, two_sided_p, unpooled_error
-from tallycart.operators.joins import hot_keys, salted_join
+from tallycart.operators.joins import SALT, hot_keys, salted, salted_join
 from tallycart.operators.orders import purchases
 
 
@@ -207,6 +207,7 @@ def experiment_revenue(events: DataFrame, orders: DataFrame, days: int = ATTRIBU
     Start days are cut into blocks, and a customer's spend on a day is filed under the one or two blocks
     whose start days can reach it. An exposure then finds its whole span by an equi-join on one block,
     and is compared with a bounded number of rows however much and however long the customer orders.
+    A customer who is in very many experiments is salted.
     """
     block_days = _SPANS_PER_BLOCK * days
     participants = (
@@ -220,14 +221,17 @@ def experiment_revenue(events: DataFrame, orders: DataFrame, days: int = ATTRIBU
     reached_from = f"sequence(floor((day - {days - 1}) / {block_days}), floor(day / {block_days}))"
     daily_spend = (
         purchases(orders)
-        .groupBy(F.expr("customer_id AS buyer"), F.expr("unix_date(order_date) AS day"))
+        .groupBy("customer_id", F.expr("unix_date(order_date) AS day"))
         .agg(F.expr("count(*) AS placed"), F.expr("sum(gross) AS gross"))
         .withColumn("filed_under", F.explode(F.expr(reached_from)))
     )
-    in_span = F.expr(f"buyer = customer_id AND filed_under = block AND day >= start AND day < start + {days}")
+    hot = hot_keys(events, "customer_id")
+    participants, daily_spend = salted(participants, daily_spend, "customer_id", hot, "experiment_id")
+    daily_spend = daily_spend.withColumnsRenamed({"customer_id": "buyer", SALT: "copy"})
+    same_block = F.expr(f"buyer = customer_id AND copy = {SALT} AND filed_under = block")
     return (
-        participants.join(daily_spend, in_span, "left")
-        .groupBy("customer_id", "block", "experiment_id", "variant")
+        participants.join(daily_spend, same_block & F.expr(f"day >= start AND day < start + {days}"), "left")
+        .groupBy("customer_id", SALT, "block", "experiment_id", "variant")
         .agg(F.expr("coalesce(sum(placed), 0) AS placed"), F.expr("coalesce(sum(gross), 0) AS gross"))
         .groupBy("experiment_id", "variant")
         .agg(

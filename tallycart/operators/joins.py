@@ -12,6 +12,7 @@ from tallycart.runtime import shuffle_partitions
 
 MOST_HOT_KEYS = 1000
 FEWEST_HOT_ROWS = 5000
+SALT = "_salt"
 
 _PROBED_SHARE = 0.01
 
@@ -38,12 +39,19 @@ def salted_join(
     """
     if not hot:
         return facts.join(dimension, key, how)
+    facts, dimension = salted(facts, dimension, key, hot, spread_by)
+    return facts.join(dimension, [key, SALT], how).drop(SALT)
+
+
+def salted(
+    facts: DataFrame, dimension: DataFrame, key: str, hot: Sequence, spread_by: Column | str
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a :func:`salted_join` with their ``SALT``, for a join that has further conditions."""
     salts = 4 * shuffle_partitions(facts.sparkSession)
     is_hot = F.col(key).isin([value for value in hot if value is not None])
     salt = F.when(is_hot | F.isnull(key), F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    joined = facts.withColumn("_salt", salt).join(dimension.withColumn("_salt", every_salt), [key, "_salt"], how)
-    return joined.drop("_salt")
+    return facts.withColumn(SALT, salt), dimension.withColumn(SALT, every_salt)
 
 
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

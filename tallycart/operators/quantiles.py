@@ -146,10 +146,3 @@ def quantile_bin(column: str, distribution: Distribution, bins: int = 5) -> Colu
     if any(lower == upper for lower, upper in pairwise(edges)):
         return equal_width_bin(column, distribution, bins)
     return bin_by_edges(column, edges[1:-1])
-
-
-def clip_upper(rows: DataFrame, column: str, share: Fraction = Fraction(99, 100)) -> DataFrame:
-    """Lower the values of ``column`` that lie above its exact quantile to that quantile."""
-    cap = distributions(rows, [column], [share])[column].quantile(share)
-    value = F.col(column).cast("double")
-    return rows.withColumn(column, value if cap is None else F.when(value > float(cap), float(cap)).otherwise(value))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tallycart.functions.exact import percentage, ratio
 from tallycart.functions.months import month_label, month_start
 from tallycart.functions.orders import gross, is_late
 from tallycart.operators.joins import hot_keys, salted_join, side_by_side
-from tallycart.operators.ordering import as_short_report, with_row_number
+from tallycart.operators.ordering import as_short_report, top_rows, with_row_number
 from tallycart.operators.orders import delivered, sales, with_items
 
 TOP_STATES = 15
@@ -118,9 +120,19 @@ def state_pareto(customers: DataFrame, orders: DataFrame, limit: int = TOP_STATE
     )
 
 
-def category_revenue(products: DataFrame, orders: DataFrame, items: DataFrame, limit: int | None = None) -> DataFrame:
-    """Revenue without freight and units sold per category, with its position; all of them unless ``limit`` is set."""
-    sold = salted_join(items, delivered(orders).select("order_id"), "order_id", hot_keys(items, "order_id"), "id")
+def category_revenue(
+    products: DataFrame,
+    orders: DataFrame,
+    items: DataFrame,
+    limit: int | None = None,
+    hot_orders: Sequence | None = None,
+) -> DataFrame:
+    """Revenue without freight and units sold per category, with its position; all of them unless ``limit`` is set.
+
+    The items are probed for orders to salt unless the caller knows the ``hot_orders``.
+    """
+    hot = hot_keys(items, "order_id") if hot_orders is None else hot_orders
+    sold = salted_join(items, delivered(orders).select("order_id"), "order_id", hot, "id")
     per_product = sold.groupBy("product_id").agg(F.expr("sum(price) AS revenue"), F.expr("count(*) AS items_sold"))
     per_category = (
         per_product.join(products.select("product_id", "category"), "product_id")
@@ -128,9 +140,9 @@ def category_revenue(products: DataFrame, orders: DataFrame, items: DataFrame, l
         .agg(F.expr("sum(revenue) AS revenue"), F.expr("sum(items_sold) AS items_sold"))
     )
     # Categories are free text, so nothing bounds their number.
-    ranked = with_row_number(per_category, _by_revenue("category"), "position")
-    kept = ranked if limit is None else ranked.where(F.col("position") <= limit)
-    return kept.selectExpr("category", "double(revenue) AS revenue", "items_sold", "position")
+    order = _by_revenue("category")
+    ranked = with_row_number(per_category, order, "position") if limit is None else top_rows(per_category, order, limit)
+    return ranked.selectExpr("category", "double(revenue) AS revenue", "items_sold", "position")
 
 
 def order_status_counts(orders: DataFrame) -> DataFrame:

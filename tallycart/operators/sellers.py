@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,15 +38,17 @@ _EACH_ONCE = {
 }
 
 
-def seller_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
+def seller_orders(orders: DataFrame, items: DataFrame, hot_orders: Sequence | None = None) -> DataFrame:
     """One row per seller and delivered order, with the seller's items in it; from orders with review totals.
 
     Few items share an order and a seller, so they are summed after the join, in the partitions that it
-    has made, rather than in a shuffle of their own. An order too large for one partition is salted.
+    has made, rather than in a shuffle of their own. An order too large for one partition is salted;
+    the items are probed for those unless the caller knows the ``hot_orders``.
     """
     outcomes = delivered(orders).select("order_id", is_late().alias("late"), *REVIEW_TOTALS)
+    hot = hot_keys(items, "order_id") if hot_orders is None else hot_orders
     return (
-        salted_join(items, outcomes, "order_id", hot_keys(items, "order_id"), "id")
+        salted_join(items, outcomes, "order_id", hot, "id")
         .groupBy("seller_id", *outcomes.columns)
         .agg(F.expr("count(*) AS items"), F.expr("count(price) AS priced_items"), F.expr("sum(price) AS price_sum"))
     )

@@ -7,9 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallycart.operators import feature_stats, features, monitoring, revenue, sellers
-from tallycart.operators.joins import stack
-from tallycart.plans import experiments, reports
+from tallycart.operators import cohorts, feature_stats, features, monitoring, revenue, sellers
+from tallycart.operators.joins import hot_keys, stack
+from tallycart.plans import experiments
 from tallycart.plans.inputs import orders_in_full
 from tallycart.runtime import concurrently, literal_frame, stage, together
 from tallycart.sources.outputs import Outputs
@@ -40,10 +40,9 @@ CONTROL_COLUMNS = {
 def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish all dashboard datasets, and return the row count and control total of each as written."""
     source, outputs = Tables(spark, data_dir), Outputs.for_job(spark, out_dir, "dashboard_refresh")
+    from_other_tables = {"ab_tests": lambda: experiments.ab_tests(spark, data_dir)} | _from_predictions(source)
     totals = together(
-        spark,
-        lambda: _publish(outputs, _from_order_rollup(source)),
-        lambda: _publish(outputs, _from_tables(spark, data_dir) | _from_predictions(source)),
+        spark, lambda: _publish(outputs, _from_order_rollup(source)), lambda: _publish(outputs, from_other_tables)
     )
     return stack(totals)
 
@@ -57,22 +56,15 @@ def _publish(outputs: Outputs, builders: Builders) -> DataFrame:
     return stack(concurrently(outputs.spark, publish, builders).values())
 
 
-def _from_tables(spark: SparkSession, data_dir: str) -> Builders:
-    return {
-        "kpis": lambda: reports.kpis(spark, data_dir),
-        "category_revenue": lambda: reports.category_revenue(spark, data_dir),
-        "order_status_counts": lambda: reports.order_status_counts(spark, data_dir),
-        "cohort_matrix": lambda: reports.cohort_matrix(spark, data_dir),
-        "ab_tests": lambda: experiments.ab_tests(spark, data_dir),
-    }
-
-
 def _from_order_rollup(source: Tables) -> Builders:
-    """The datasets that need items or reviews summed per order, which is done once for all of them."""
-    orders, customers = stage(orders_in_full(source.spark, source.folder)), source.read("customers")
+    """The datasets about orders. Those are read, rolled up and probed for hot keys once for all of them."""
+    customers, items = source.read("customers"), source.read("order_items")
+    orders, hot = together(
+        source.spark, lambda: stage(orders_in_full(source.spark, source.folder)), lambda: hot_keys(items, "order_id")
+    )
 
     def seller_leaderboard() -> DataFrame:
-        sold = sellers.seller_orders(orders, source.read("order_items"))
+        sold = sellers.seller_orders(orders, items, hot)
         return sellers.seller_leaderboard(source.read("sellers"), sold)
 
     def label_correlations() -> DataFrame:
@@ -82,6 +74,10 @@ def _from_order_rollup(source: Tables) -> Builders:
     return {
         "label_correlations": label_correlations,
         "seller_leaderboard": seller_leaderboard,
+        "category_revenue": lambda: revenue.category_revenue(source.read("products"), orders, items, hot_orders=hot),
+        "cohort_matrix": lambda: cohorts.cohort_matrix(cohorts.cohort_window(orders)),
+        "kpis": lambda: revenue.kpis(customers, orders, items, source.read("reviews")),
+        "order_status_counts": lambda: revenue.order_status_counts(orders),
         "state_pareto": lambda: revenue.state_pareto(customers, orders),
         "monthly_revenue": lambda: revenue.monthly_revenue(orders),
     }

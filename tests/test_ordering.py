@@ -111,7 +111,9 @@ def test_quantile_bins(spark, values, bins):
 
 def test_clipping_lowers_only_what_exceeds_the_quantile(spark):
     frame = literal_frame(spark, [(0,), (None,), (10,), (110,)], "x long")
-    assert [row.x for row in quantiles.clip_upper(frame, "x").collect()] == [0, None, 10, 108]
+    shares = quantiles.even_shares(2)
+    capped = quantiles.distributions(frame, ["x"], [*shares, Fraction(99, 100)])["x"].capped_at(Fraction(99, 100))
+    assert [capped.quantile(share) for share in shares] == [0, 10, 108]
 
 
 def test_hot_keys_are_those_that_would_crowd_a_partition(spark):

@@ -1,11 +1,13 @@
 """The shape of the plans: what is read, what is shuffled and how evenly."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from tallycart.operators import ordering
 from tallycart.plans.catalog import JOBS
+from tallycart.sources.tables import Tables
 
 
 def plan_of(frame, capsys):
@@ -48,3 +50,11 @@ def test_each_table_is_scanned_once_and_partitionings_are_reused(spark, tiny_dir
 def test_row_numbers_need_no_window(spark, capsys):
     operators = operators_in(plan_of(ordering.with_row_number(spark.range(100), ["id"], "n"), capsys))
     assert not {"Window", "Exchange"} & set(operators)
+
+
+def test_the_dashboard_reads_the_orders_once_and_probes_the_items_once(spark, tiny_dir, monkeypatch):
+    calls, read, sample = Counter(), Tables.read, type(spark.range(0)).sample
+    monkeypatch.setattr(Tables, "read", lambda tables, name: calls.update([name]) or read(tables, name))
+    monkeypatch.setattr(type(spark.range(0)), "sample", lambda *a, **k: calls.update(["probe"]) or sample(*a, **k))
+    JOBS["dashboard_refresh"](spark, tiny_dir)
+    assert (calls["shop_orders"], calls["probe"]) == (1, 1)
