@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,3 +31,11 @@ def calendar_period(first_month: Column | str, month: Column | str) -> Column:
 def thirty_day_period(first_month: Column | str, month: Column | str) -> Column:
     """Whole 30-day spans between the first days of two months. February and March can share one."""
     return F.floor(F.datediff(month, first_month) / 30)
+
+
+def month_starts(until: date, months: int) -> list[date]:
+    """The first days of ``months`` consecutive months, ending with the month of ``until``."""
+    starts = [until.replace(day=1)]
+    while len(starts) < months:
+        starts.insert(0, (starts[0] - timedelta(days=1)).replace(day=1))
+    return starts

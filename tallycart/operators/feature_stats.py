@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 
 from tallycart.functions.exact import ratio, round_computed
 from tallycart.operators.features import DISPLAY_NAMES, LABEL, MODEL_FEATURES
+from tallycart.operators.ordering import with_running_totals
 from tallycart.operators.quantiles import distributions
 from tallycart.runtime import literal_frame
 
+# The population stability index from which a shift counts as major, which calls for retraining, or as moderate.
+MAJOR_DRIFT, MODERATE_DRIFT = 0.25, 0.1
+
+_DRIFT_BINS = 10
+_SMALLEST_SHARE = 0.0001
 _QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
 
 
@@ -55,6 +61,40 @@ def label_correlations(features: DataFrame, names: Sequence[str] = MODEL_FEATURE
     )
 
 
+def feature_drift(baseline: DataFrame, current: DataFrame, names: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+    """How each feature differs between two feature tables: means, Kolmogorov-Smirnov distance and stability index.
+
+    One distributed running count over the distinct values serves both measures: it gives the two cumulative
+    distributions, and the baseline rows below a value tell in which baseline decile it lies. There are no rows
+    if either table is empty.
+    """
+    n_baseline, n_current = baseline.count(), current.count()
+    both = baseline.withColumn("old", F.lit(True)).unionByName(current.withColumn("old", F.lit(False)))
+    values = _one_row_per_value(both.where(F.lit(n_baseline > 0 and n_current > 0)), names, "old")
+    counted = values.groupBy("feature", "value").agg(F.expr("count_if(old) AS was"), F.expr("count_if(NOT old) AS now"))
+    cumulative = with_running_totals(counted, ["value"], {"all_was": F.col("was"), "all_now": F.col("now")}, ["feature"])
+
+    decile = F.expr(f"least({_DRIFT_BINS} * (all_was - was) DIV {n_baseline}, {_DRIFT_BINS - 1})")
+    bins = cumulative.groupBy("feature", decile).agg(
+        F.expr("sum(value * was) AS baseline_sum"),
+        F.expr("sum(value * now) AS current_sum"),
+        F.expr(f"max(abs(all_was / {n_baseline} - all_now / {n_current})) AS gap"),
+        F.expr(f"greatest(sum(was) / {n_baseline}, {_SMALLEST_SHARE}D) AS baseline_share"),
+        F.expr(f"greatest(sum(now) / {n_current}, {_SMALLEST_SHARE}D) AS current_share"),
+    )
+    shifts = bins.groupBy("feature").agg(
+        F.expr(f"{n_baseline}L AS n_baseline"),
+        F.expr(f"{n_current}L AS n_current"),
+        F.expr(f"sum(baseline_sum) / {n_baseline} AS mean_baseline"),
+        F.expr(f"sum(current_sum) / {n_current} AS mean_current"),
+        F.expr("max(gap) AS ks_statistic"),
+        F.expr("sum((current_share - baseline_share) * ln(current_share / baseline_share)) AS psi"),
+    )
+    psi = F.col("psi")
+    drift = F.when(psi >= MAJOR_DRIFT, "major").when(psi >= MODERATE_DRIFT, "moderate").otherwise("stable")
+    return shifts.withColumn("drift", drift)
+
+
 def _one_row_per_value(features: DataFrame, names: Sequence[str], *kept: str) -> DataFrame:
     doubles = features.selectExpr(*kept, *[f"double({name}) AS {name}" for name in names])
     return doubles.unpivot(list(kept), None, "feature", "value")

@@ -33,7 +33,7 @@ def setup_run(
     outputs = Outputs.for_job(spark, out_dir, "setup_run")
     store = Store.inside(outputs)
     store.fill_from(Tables(spark, data_dir))
-    metrics = training.churn_training(spark, store.folder, outputs.path("churn"), snapshot, search)
+    metrics = training.churn_training(spark, store.folder, outputs.path(training.TRAINING_FOLDER), snapshot, search)
     tests = outputs.publish("ab_tests", experiments.ab_tests(spark, store.folder))
     sections = [
         store.row_counts().selectExpr("'table' AS section", "table_name AS name", "row_count"),

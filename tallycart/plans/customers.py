@@ -5,15 +5,17 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallycart.operators import estimates, feature_stats, features, rfm
 from tallycart.operators.requests import requests_to
 from tallycart.operators.rfm import SNAPSHOT
 from tallycart.plans.inputs import features_to_score, orders_in_full, orders_with_items, orders_with_reviews
-from tallycart.runtime import materialize
+from tallycart.runtime import concurrently, materialize, stage
 from tallycart.sources.tables import read_table, read_tables
 
 QUARTER_BEFORE = date(2018, 4, 1)
+HALF_YEAR_BEFORE = date(2018, 1, 1)
 
 
 def rfm_metrics(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
@@ -86,6 +88,20 @@ def label_correlations(spark: SparkSession, data_dir: str, snapshot: date = SNAP
     return feature_stats.label_correlations(customer_features(spark, data_dir, snapshot))
 
 
+def feature_drift(
+    spark: SparkSession, data_dir: str, baseline: date = HALF_YEAR_BEFORE, snapshot: date = SNAPSHOT
+) -> DataFrame:
+    """How far each model feature has shifted since a baseline snapshot, which tells when to retrain."""
+    orders = stage(orders_in_full(spark, data_dir).where(F.col("order_date") < max(baseline, snapshot)))
+
+    def table_at(day: date) -> DataFrame:
+        profile = features.customer_profile(read_table(spark, data_dir, "customers"), features.buyer_histories(orders, day))
+        return features.feature_table(features.label_by_recency(profile))
+
+    tables = concurrently(spark, table_at, {baseline, snapshot})
+    return feature_stats.feature_drift(tables[baseline], tables[snapshot])
+
+
 def churn_rate(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
     """The share of customers who have churned, overall and per state."""
     return feature_stats.churn_rate(features.label_by_recency(customer_profile(spark, data_dir, snapshot)))

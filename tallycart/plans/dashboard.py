@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallycart.model.dashboard import publish_model_datasets
+from tallycart.model.training import Artifacts
+from tallycart.model.tuning import Search
 from tallycart.operators import cohorts, feature_stats, features, monitoring, revenue, sellers
 from tallycart.operators.joins import hot_keys, stack
-from tallycart.plans import experiments
+from tallycart.operators.rfm import SNAPSHOT
+from tallycart.plans import experiments, training
 from tallycart.plans.inputs import orders_in_full
 from tallycart.runtime import concurrently, literal_frame, stage, together
+from tallycart.sources import files
 from tallycart.sources.outputs import Outputs
 from tallycart.sources.schemas import SCHEMAS
 from tallycart.sources.tables import Tables
@@ -47,6 +53,27 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stack(totals)
 
 
+def model_dashboard_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    artifacts_dir: str | None = None,
+    snapshot: date = SNAPSHOT,
+    search: Search = training.STANDARD_SEARCH,
+) -> DataFrame:
+    """Train a churn model, then publish its metrics, trials, importances, risk tiers, histogram and high-risk list.
+
+    Given the ``artifacts_dir`` of an earlier ``churn_training`` or ``setup_run``, it publishes those without training.
+    """
+    outputs = Outputs.for_job(spark, out_dir, "model_dashboard_refresh")
+    if artifacts_dir is None:
+        training.churn_training(spark, data_dir, outputs.path(training.TRAINING_FOLDER), snapshot, search)
+    trained = Outputs(spark, artifacts_dir or outputs.folder)
+    if files.exists(spark, trained.path(training.TRAINING_FOLDER)):
+        trained = trained.child(training.TRAINING_FOLDER)
+    return publish_model_datasets(Artifacts(trained), outputs)
+
+
 def _publish(outputs: Outputs, builders: Builders) -> DataFrame:
     def publish(name: str) -> DataFrame:
         return outputs.publish(name, builders[name]()).selectExpr(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycart.operators import audit, landing
-from tallycart.sources import loading
+from tallycart.sources import layout, loading
 from tallycart.sources.loading import Load
 from tallycart.sources.outputs import Outputs
 from tallycart.sources.schemas import QUARANTINE, SCHEMAS, STORE_TABLES
@@ -45,6 +45,13 @@ def store_import(
     return store.row_counts()
 
 
+def store_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a store from which one month or one experiment can be read alone, and list what each slice holds."""
+    store = Store.inside(Outputs.for_job(spark, out_dir, "store_layout"))
+    store.fill_from(Tables(spark, data_dir), read=layout.arranged)
+    return layout.slice_summary(Tables(spark, store.folder))
+
+
 def store_full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the store anew from the landing lines alone."""
     store = Store.inside(Outputs.for_job(spark, out_dir, "store_full_refresh"))

@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallycart.operators import monitoring
-from tallycart.sources.tables import read_table
+from tallycart.functions.months import month_starts
+from tallycart.model import scoring
+from tallycart.model.registry import load_model
+from tallycart.operators import features, monitoring
+from tallycart.operators.rfm import SNAPSHOT
+from tallycart.plans.inputs import orders_with_items
+from tallycart.runtime import concurrently, stage
+from tallycart.sources.outputs import Outputs
+from tallycart.sources.tables import read_table, read_tables
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +55,34 @@ def probability_histogram(spark: SparkSession, data_dir: str, bins: int = monito
 def high_risk_customers(spark: SparkSession, data_dir: str, limit: int = monitoring.HIGH_RISK_LIST) -> DataFrame:
     """Whom each run would have called first."""
     return monitoring.high_risk_customers(_predictions(spark, data_dir), limit=limit)
+
+
+def churn_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    snapshot: date = SNAPSHOT,
+    months: int = 12,
+) -> DataFrame:
+    """Replay a saved model over monthly snapshots, and measure how well it foretold what customers did next.
+
+    Every score is logged with its outcome as one run per snapshot, so ``out_dir`` is a data folder for the
+    other jobs of this module. A rerun replaces each run.
+    """
+    model, outputs = load_model(spark, model_dir or data_dir), Outputs.for_job(spark, out_dir, "churn_backtest")
+    customers, reviews = read_tables(spark, data_dir, "customers", "reviews")
+    orders, days = stage(orders_with_items(spark, data_dir)), month_starts(snapshot, months)
+
+    def log_run(day: date) -> None:
+        table = features.feature_table(features.forward_labelled_profile(customers, orders, reviews, day))
+        scores = scoring.score(table, model).selectExpr("customer_id", "churn_probability", "int(actual) AS actual")
+        outputs.child("past_predictions.parquet").write(f"run_id={day}", scores)
+
+    concurrently(spark, log_run, days)
+    logged = read_table(spark, outputs.folder, "past_predictions").where(F.col("run_id").isin(list(map(str, days))))
+    means = logged.groupBy("run_id").agg(F.avg("churn_probability").alias("avg_churn_probability"))
+    figures = monitoring.roc_auc(logged).join(means, "run_id").join(monitoring.classification_metrics(logged), "run_id")
+    return figures.selectExpr(
+        "date(run_id) AS snapshot_date", "positives", "negatives", "avg_churn_probability", "auc", "accuracy", "f1"
+    )

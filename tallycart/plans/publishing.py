@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycart.functions.months import month_starts
 from tallycart.functions.risk import predicts_churn, risk_tier
 from tallycart.operators import monitoring, orders, revenue, rfm
 from tallycart.operators.joins import hot_keys, stack
@@ -15,9 +16,9 @@ from tallycart.operators.rfm import SNAPSHOT
 from tallycart.plans import reports
 from tallycart.plans.inputs import FEATURE_TABLE, features_to_score, orders_in_full, orders_with_items
 from tallycart.runtime import stage, together
-from tallycart.sources import exports, files
+from tallycart.sources import exports, files, layout
 from tallycart.sources.outputs import Outputs
-from tallycart.sources.tables import read_table, read_tables
+from tallycart.sources.tables import Tables, read_table
 
 
 def report_json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,16 +63,17 @@ def feature_table_export(
 def order_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None, month: str | None = None) -> DataFrame:
     """Publish the wide order table by month, or replace just the ``yyyy-MM`` named, and return all of it."""
     outputs = Outputs.for_job(spark, out_dir, "order_facts")
-    customers, placed = read_tables(spark, data_dir, "customers", "shop_orders")
-    in_full = orders_in_full(spark, data_dir)
+    source = Tables(spark, data_dir)
+    customers = source.read("customers")
     if month is None:
-        facts = orders.order_facts(customers, in_full, hot_keys(placed, "customer_id"))
+        hot = hot_keys(source.read("shop_orders"), "customer_id")
+        facts = orders.order_facts(customers, orders_in_full(spark, data_dir), hot)
         # Rebalancing gathers each month into few files, yet still splits one that is large.
         outputs.write("order_facts", facts.hint("rebalance", "month"), partition_by=["month"])
     else:
-        first_day = date.fromisoformat(f"{month}-01")
-        in_month = F.col("order_date").between(first_day, F.last_day(F.lit(first_day)))
-        facts = orders.order_facts(customers, in_full.where(in_month), hot_keys(placed.where(in_month), "customer_id"))
+        placed, items, reviews = layout.month_of_sales(source, month)
+        in_full = orders.with_reviews(orders.with_items(placed, items), reviews)
+        facts = orders.order_facts(customers, in_full, hot_keys(placed, "customer_id"))
         outputs.child("order_facts").write(f"month={month}", facts.drop("month"))
     return outputs.read("order_facts", facts.schema).select(*facts.columns)
 
@@ -95,7 +97,7 @@ def rfm_backfill(
 
     for day in redo:
         table.write(f"snapshot_date={day}", snapshots([day]).drop("snapshot_date"))
-    wanted = _month_starts(snapshot, months)
+    wanted = month_starts(snapshot, months)
     missing = [day for day in wanted if not table.has(f"snapshot_date={day}")]
     rows = snapshots(missing or wanted)
     if missing:
@@ -103,10 +105,3 @@ def rfm_backfill(
         for day in missing:
             files.mark_complete(spark, table.path(f"snapshot_date={day}"))
     return outputs.read("rfm_history", rows.schema).where(F.col("snapshot_date").isin(wanted)).select(*rows.columns)
-
-
-def _month_starts(until: date, months: int) -> list[date]:
-    starts = [until.replace(day=1)]
-    while len(starts) < months:
-        starts.insert(0, (starts[0] - timedelta(days=1)).replace(day=1))
-    return starts

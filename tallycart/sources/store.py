@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -71,13 +71,18 @@ class Store:
         """Whether ``load`` was written to the table to its end."""
         return self.outputs.child(_dataset(table)).has(f"load={load}")
 
-    def fill_from(self, source: Tables, tables: Sequence[str] = STORE_TABLES) -> None:
-        """Replace tables by copies of those in ``source``."""
+    def fill_from(
+        self,
+        source: Tables,
+        tables: Sequence[str] = STORE_TABLES,
+        read: Callable[[Tables, str], DataFrame] = Tables.imported,
+    ) -> None:
+        """Replace tables by copies of those in ``source``, as ``read`` delivers them."""
         spark = self.outputs.spark
         for table in tables:
             if files.qualified(spark, source.path(table)) == files.qualified(spark, self.table_folder(table)):
                 raise ValueError(f"{source.path(table)} cannot be replaced by a copy of itself.")
-        concurrently(spark, lambda table: self.replace(table, source.imported(table)), tables)
+        concurrently(spark, lambda table: self.replace(table, read(source, table)), tables)
 
     def start_from(self, source: Tables, tables: Sequence[str] = STORE_TABLES) -> None:
         """Copy the tables that the store lacks, or whose copying was cut short. The others stay as they are."""

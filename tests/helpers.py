@@ -2,6 +2,7 @@
 
 import math
 from contextlib import contextmanager
+from statistics import fmean
 
 import duckdb
 import pytest
@@ -72,6 +73,11 @@ def assert_matches_sql(frame, folder, name):
     assert_same_rows(frame.collect(), expected)
 
 
+def pairwise_auc(pairs):
+    positives, negatives = ([score for score, actual in pairs if actual == label] for label in (1, 0))
+    return fmean((p > n) + (p == n) / 2 for p in positives for n in negatives)
+
+
 def _same(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-12, abs_tol=1e-12) or (math.isnan(got) and math.isnan(wanted))

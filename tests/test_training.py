@@ -22,17 +22,12 @@ from tallycart.operators.features import MODEL_FEATURES
 from tallycart.plans.catalog import JOBS
 from tallycart.runtime import literal_frame
 from tallycart.sources.outputs import Outputs
-from tests.helpers import assert_matches_sql, assert_same_rows, defined_by_sql, rows_of, session_settings
+from tests.helpers import assert_matches_sql, assert_same_rows, defined_by_sql, pairwise_auc, rows_of, session_settings
 
 FEW_TREES = Settings(n_estimators=6, max_depth=4, row_share=0.7, feature_share=0.7)
 SHORT_SEARCH = Search(trials=4, n_estimators=(3, 12), max_depth=(3, 4), fits_at_once=2)
 
 
-def pairwise_auc(pairs):
-    positives, negatives = ([score for score, actual in pairs if actual == label] for label in (1, 0))
-    return fmean((p > n) + (p == n) / 2 for p in positives for n in negatives)
-
-
 @pytest.fixture(scope="module")
 def noisy(spark, data_dir):
     """A training set whose label no model can learn perfectly."""
