@@ -9,8 +9,7 @@ import math
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial, reduce
-from itertools import starmap
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
