@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallycart.operators import landing
 from tallycart.operators.joins import stack
@@ -36,7 +37,8 @@ class ExposureLoad(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         lines = landing.addressed_to(stream, "ab_events").select("line_id", "target", "line")
         stored = [_batch_loaded(self.store, table, "id long, line_id long") for table in ("ab_events", QUARANTINE)]
-        return with_state(stack([lines, *stored]), ["line_id"], "count(*) AS sightings")
+        seen = stack([lines, *stored])
+        return with_state(seen, seen, ["line_id"], "count(*) AS sightings")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         rows, states = rows_and_states(batch, ["line_id"])
@@ -80,6 +82,7 @@ class KeyedLoad(StreamJob):
             *SCHEMAS[QUARANTINE].names,
         )
         return with_state(
+            lines,
             stack([lines, *map(stored_keys, (*KEYED_TABLES, QUARANTINE))]),
             _ROW,
             "any(arrival IS NULL) AS fixed",
@@ -114,6 +117,6 @@ class KeyedLoad(StreamJob):
         return stack(map(keys, KEYED_TABLES))
 
 
-def _batch_loaded(store: Store, table: str, schema) -> DataFrame:
+def _batch_loaded(store: Store, table: str, schema: StructType | str) -> DataFrame:
     """The rows that loads other than streams have put into a table, as a stream."""
     return watch(store.outputs.spark, store.table_folder(table), _BATCH_LOADS, schema)

@@ -94,7 +94,8 @@ class DailyRevenue(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         items = stream.where("order_id IS NOT NULL").select("order_id", gross().alias("gross"))
         so_far = ("max(order_date) AS day", "sum(gross) AS all_gross", "count_if(order_date IS NULL) AS all_items")
-        return with_state(stack([items, self.order_dates]), ["order_id"], *so_far)
+        both = stack([items, self.order_dates])
+        return with_state(both, both, ["order_id"], *so_far)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         rows, states = rows_and_states(batch, ["order_id"])

@@ -41,11 +41,11 @@ class RequestScoring(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         asked = requests_to(stream, "predict").select("request_id", "received_at", "customer_id")
         scores = watch(stream.sparkSession, self.scores.folder, "edition=*", _SCORES)
-        return with_state(stack([asked.dropDuplicates(["request_id"]), scores]), ["customer_id"], "max(score) AS latest")
+        new = asked.dropDuplicates(["request_id"])
+        return with_state(new, stack([asked, scores]), ["customer_id"], "max(score) AS latest")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows, scores = rows_and_states(batch, ["customer_id"])
-        asked = rows.where("score IS NULL").drop("score")
+        asked, scores = rows_and_states(batch, ["customer_id"])
         scored = salted_join(asked, scores, "customer_id", hot_keys(asked, "customer_id"), "request_id", "left")
         outcome = "if(customer_id IS NULL, 'invalid', coalesce(latest.risk_tier, 'not_found')) AS outcome"
         answers = scored.selectExpr(*asked.columns, outcome, "latest.churn_probability")

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 _STATE = "state"
 
 
-def with_state(stream: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
-    """Each batch's rows, and one more for each key among them with its ``aggregates`` over all rows so far."""
-    states = stream.groupBy(*keys).agg(F.struct(*map(F.expr, aggregates)).alias(_STATE))
-    return stream.unionByName(states, allowMissingColumns=True)
+def with_state(rows: DataFrame, remembered: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """A batch's ``rows``, and for each key that it brings in ``remembered`` the ``aggregates`` over all batches."""
+    states = remembered.groupBy(*keys).agg(F.struct(*map(F.expr, aggregates)).alias(_STATE))
+    return rows.unionByName(states, allowMissingColumns=True)
 
 
 def rows_and_states(batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
