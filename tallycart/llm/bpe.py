@@ -89,7 +89,7 @@ class Encoder:
         return tokens
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        """Undo the merges of both tokens, latest first, and look for one across the seam that would have come sooner."""
+        """Undo both tokens' merges, latest first, looking for one across the seam that would have come sooner."""
         ranks, halves = self._ranks, self._halves
         deadline = float("inf")
         while True:

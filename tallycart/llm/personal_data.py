@@ -38,7 +38,9 @@ def fit_annotated(examples: Sequence[tuple[str, Sequence[Span]]]) -> SkipChainCr
     return SkipChainCrf.fit(token_graph(documents), np.array(labels, np.int64), _OTHER + 1)
 
 
-def train_personal_data(docs: DataFrame, max_texts: int = 300, max_bytes: int = 2 << 20, seed: int = 42) -> SkipChainCrf:
+def train_personal_data(
+    docs: DataFrame, max_texts: int = 300, max_bytes: int = 2 << 20, seed: int = 42
+) -> SkipChainCrf:
     """Fit the field without annotations, on a hash sample of at most ``max_texts`` whole texts and ``max_bytes``."""
     sample = bounded_sample(docs.select(text_or_empty().alias("text")), F.octet_length("text"), max_texts, max_bytes)
     return fit_annotated(weakly_labelled(_decoded(sample["text"]), max_texts, seed))

@@ -22,7 +22,7 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_stop_words", "n_capitals", "n_lines", "n_dup_lines", "n_repeat_words")
+COUNTS = "n_words word_chars n_symbols n_stop_words n_capitals n_lines n_dup_lines n_repeat_words".split()
 
 
 @dataclass(frozen=True)

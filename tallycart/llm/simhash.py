@@ -99,7 +99,8 @@ def _classes(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(ranked).alias("first")))
 
     roots = connected_components(linked_fingerprints(distinct, radius)).withColumnRenamed("node", "fingerprint")
-    rooted = materialize(distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
+    root = F.coalesce("root", "fingerprint")
+    rooted = materialize(distinct.join(roots, "fingerprint", "left").withColumn("root", root))
     leaders = materialize(rooted.groupBy("root").agg(F.min("first")["identity"].alias("leader")))
     return rows.join(rooted.select("fingerprint", "root").join(leaders, "root"), "fingerprint")
 

@@ -61,8 +61,8 @@ def build_rule_index(rules: DataFrame, max_bytes: int = 16 << 30) -> RuleIndex:
     partition at a time. An index over ``max_bytes``, which each executor's disk must hold, is refused.
     """
     spark = rules.sparkSession
-    clean = rules.select(_lower_ascii(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict")
-    clean = materialize(clean.where(F.col("host") != "").distinct())
+    spelled = rules.withColumns({"host": _lower_ascii(F.col("host")), "path": F.coalesce("path", F.lit(""))})
+    clean = materialize(spelled.select("host", "path", "verdict").where(F.col("host") != "").distinct())
     rule = F.concat("host", "path")
     well_formed = F.col("verdict").isin(ALLOW, BLOCK) & F.col("path").rlike(r"^(/|\z)") & ~F.col("host").contains("/")
     size, valid, entry_bytes, labels, lengths = clean.agg(
@@ -110,7 +110,8 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> Data
     parts = {"host": _lower_ascii(F.regexp_extract(url, _URL, 1)), "path": F.regexp_extract(url, _URL, 2)}
     probes, entry = unused_name(pages, "probes"), unused_name(pages, "entry")
     # A one-row generator keeps the array functions out of the UDF's arguments, where Spark cannot evaluate them.
-    probed = pages.withColumns(parts).withColumn(probes, F.explode(F.array(_probes(F.col("host"), F.col("path"), index))))
+    digests = F.explode(F.array(_probes(F.col("host"), F.col("path"), index)))
+    probed = pages.withColumns(parts).withColumn(probes, digests)
     decided = probed.withColumn(entry, F.split(deciding_entry("host", "path", probes), " ", 2))
     outcome = {"rule": F.get(entry, 1), "verdict": F.coalesce(F.get(entry, 0), F.lit(default))}
     return decided.withColumns(outcome).drop(probes, entry)

@@ -15,7 +15,7 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def public_encoder(vocabulary):
-    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    encoding = tiktoken.Encoding("own", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
     return encoding.encode_ordinary
 
 
@@ -65,5 +65,6 @@ def test_decoding_on_its_own_replaces_clashing_columns(spark, vocabulary):
 
 def test_null_and_unknown_ids_decode_to_null(spark):
     lists = [[104, 105], [], None, [104, None], [999], [-1]]
-    decoded = bpe.decode_tokens(literal_frame(spark, enumerate(lists), "n int, token_ids array<int>"), bpe.Vocabulary(BYTES))
+    rows = literal_frame(spark, enumerate(lists), "n int, token_ids array<int>")
+    decoded = bpe.decode_tokens(rows, bpe.Vocabulary(BYTES))
     assert [row.decoded for row in decoded.orderBy("n").collect()] == [b"hi", b"", None, None, None, None]

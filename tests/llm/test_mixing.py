@@ -37,7 +37,8 @@ def numbered_docs(spark):
 
 
 def test_sources_give_their_targets(spark, corpus):
-    given = [(i, len(words(text)), source) for i, text, source in stored(corpus, "documents", "doc_id", "text", "source")]
+    docs = stored(corpus, "documents", "doc_id", "text", "source")
+    given = [(doc_id, len(words(text)), source) for doc_id, text, source in docs]
     sizes, taken = Counter(), Counter()
     rows = queries.source_mix(spark, corpus).collect()
     for row in rows:

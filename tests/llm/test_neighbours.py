@@ -56,7 +56,8 @@ def test_a_hot_vector_is_spread_over_blocks_and_ties_go_to_the_smaller_id(spark)
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf], [1.0, 2.0, 3.0]]
     rows = [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (3, [-1.0, 5.0]), (None, [9.0, 9.0])]
-    vectors = vectors_of(spark, rows + list(enumerate(unusable, 10))).withColumns({"vector": F.lit(1), "cell": F.lit(1)})
+    vectors = vectors_of(spark, rows + list(enumerate(unusable, 10)))
+    vectors = vectors.withColumns({"vector": F.lit(1), "cell": F.lit(1)})
     assert rows_of(nearest_neighbours(build_vector_index(vectors), vectors, 20)) == [
         (1, 1, 2, 2.0),
         (1, 2, 3, -1.0),
