@@ -7,7 +7,7 @@ import dataclasses
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import Any, get_args, get_origin, get_type_hints
 
@@ -17,26 +17,26 @@ from tallycart.sources.formats import TABLE_FORMATS
 from tallycart.sources.outputs import Outputs
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job named in ``arguments`` and show or save its result."""
-    options = vars(parser().parse_args(arguments))
+    options = vars(parser(jobs).parse_args(arguments))
     name, shown, save_to, save_as = (options.pop(key) for key in ("job", "show", "save_to", "save_as"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallycart").setLevel(logging.INFO)
 
     spark = build_session()
-    result = JOBS[name](spark, **options)
+    result = jobs[name](spark, **options)
     if save_to:
         result = Outputs(spark, save_to).publish(f"{name}.{save_as}", result, save_as)
     if shown:
         result.show(shown, truncate=60)
 
 
-def parser() -> argparse.ArgumentParser:
+def parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job."""
     root = argparse.ArgumentParser(prog="tallycart", description="Marketplace analytics on Spark.")
     commands = root.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print (default: 20)")

@@ -72,7 +72,8 @@ def feature_drift(baseline: DataFrame, current: DataFrame, names: Sequence[str]
     both = baseline.withColumn("old", F.lit(True)).unionByName(current.withColumn("old", F.lit(False)))
     values = _one_row_per_value(both.where(F.lit(n_baseline > 0 and n_current > 0)), names, "old")
     counted = values.groupBy("feature", "value").agg(F.expr("count_if(old) AS was"), F.expr("count_if(NOT old) AS now"))
-    cumulative = with_running_totals(counted, ["value"], {"all_was": F.col("was"), "all_now": F.col("now")}, ["feature"])
+    so_far = {"all_was": F.col("was"), "all_now": F.col("now")}
+    cumulative = with_running_totals(counted, ["value"], so_far, ["feature"])
 
     decile = F.expr(f"least({_DRIFT_BINS} * (all_was - was) DIV {n_baseline}, {_DRIFT_BINS - 1})")
     bins = cumulative.groupBy("feature", decile).agg(

@@ -92,10 +92,11 @@ def feature_drift(
     spark: SparkSession, data_dir: str, baseline: date = HALF_YEAR_BEFORE, snapshot: date = SNAPSHOT
 ) -> DataFrame:
     """How far each model feature has shifted since a baseline snapshot, which tells when to retrain."""
+    customers = read_table(spark, data_dir, "customers")
     orders = stage(orders_in_full(spark, data_dir).where(F.col("order_date") < max(baseline, snapshot)))
 
     def table_at(day: date) -> DataFrame:
-        profile = features.customer_profile(read_table(spark, data_dir, "customers"), features.buyer_histories(orders, day))
+        profile = features.customer_profile(customers, features.buyer_histories(orders, day))
         return features.feature_table(features.label_by_recency(profile))
 
     tables = concurrently(spark, table_at, {baseline, snapshot})

@@ -22,7 +22,12 @@ from tallycart.sources.tables import Tables
 ORDER_MONTH = "order_month"
 
 _FILED_WITH_THEIR_ORDER = ("order_items", "reviews")
-_DATED_BY = {"customers": "signup_date", "shop_orders": "order_date", "reviews": "review_date", "ab_events": "event_date"}
+_DATED_BY = {
+    "customers": "signup_date",
+    "shop_orders": "order_date",
+    "reviews": "review_date",
+    "ab_events": "event_date",
+}
 
 
 def arranged(source: Tables, table: str) -> DataFrame:
@@ -52,7 +57,8 @@ def slice_summary(store: Tables) -> DataFrame:
 
     def sliced(table: str) -> DataFrame:
         day = F.col(_DATED_BY[table]) if table in _DATED_BY else F.lit(None).cast("date")
-        return _filed(store, table).select(F.lit(table).alias("table_name"), _slice(table).alias("slice"), day.alias("day"))
+        labels = {"table_name": F.lit(table), "slice": _slice(table), "day": day}
+        return _filed(store, table).withColumns(labels).select(*labels)
 
     return (
         stack(map(sliced, STORE_TABLES))

@@ -117,4 +117,6 @@ class Outputs:
 def _default_root(spark: SparkSession) -> str:
     if configured := spark.conf.get(OUTPUT_SETTING, None):
         return configured
-    return shared_folder(spark) if is_local(spark) else files.join(spark.conf.get("spark.sql.warehouse.dir"), "tallycart")
+    if is_local(spark):
+        return shared_folder(spark)
+    return files.join(spark.conf.get("spark.sql.warehouse.dir"), "tallycart")

@@ -100,7 +100,9 @@ def test_a_reorder_counts_on_day_90_but_not_on_day_91_or_the_same_day(spark, tmp
 
 def test_an_order_is_attributed_on_day_29_but_not_on_day_30_or_before_the_exposure(spark, tmp_path):
     shop = orders_on(("a", 9, 1), ("a", 10, 1), ("a", 39, 1), ("a", 40, 1), ("c", 30, 1))
-    seen = exposures(("treatment", "a", 20, 0), ("control", "a", 10, 0), ("control", "b", 0, 0), ("treatment", "c", 0, 0))
+    seen = exposures(
+        ("treatment", "a", 20, 0), ("control", "a", 10, 0), ("control", "b", 0, 0), ("treatment", "c", 0, 0)
+    )
     attributed = JOBS["experiment_revenue"](spark, shops.write_shop(tmp_path, shop | {"ab_events": seen}))
     assert rows_of(attributed) == [("e", "control", 2, 1, 2, 20, 10), ("e", "treatment", 1, 0, 0, 0, 0)]
 
@@ -147,7 +149,8 @@ def test_calibration_bins_include_their_lower_edge_and_the_last_one_certainty(sp
 
 def test_attributions_are_binned_to_the_nearest_twentieth(spark):
     rows = [("f", 1.0, -0.024), ("f", 4.0, 0.024), ("f", 7.0, 0.026)]
-    summary = scoring.attribution_summary(literal_frame(spark, rows, "feature string, feature_value double, shap_value double"))
+    attributions = literal_frame(spark, rows, "feature string, feature_value double, shap_value double")
+    summary = scoring.attribution_summary(attributions)
     assert sorted(summary.collect()) == [("f", 0, 2, 1, 2.5, 4), ("f", 0.05, 1, 7, 7, 7)]
 
 
