@@ -8,6 +8,7 @@ against brute force on a sample of the queries.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Iterator
@@ -25,6 +26,8 @@ from tallycart.llm.documents import bounded_sample, with_computed
 from tallycart.llm.multi_index import Codebooks
 from tallycart.runtime import literal_frame, materialize, ship_library
 
+log = logging.getLogger(__name__)
+
 # Per half. This bounds the codebooks and the table of cells, the only parts of the index that are broadcast.
 MOST_CENTROIDS = 1024
 
@@ -152,7 +155,9 @@ def _calibrated_budget(index: VectorIndex, sample: pa.Table, k: int, recall: flo
     for query_id, query in zip(sample["vec_id"].to_pylist(), _matrix(sample["vector"]), strict=True):
         met_before = dict(index.directory.value.visit(query))
         needed += [met_before[cell] + 1 for cell in true_cells.get(query_id, [])]
-    return int(np.quantile(needed, recall, method="higher"))
+    budget = int(np.quantile(needed, recall, method="higher"))
+    log.info("Meeting %d entries gives the sample a recall of %.3f.", budget, np.mean(np.array(needed) <= budget))
+    return budget
 
 
 def _probes(queries: pa.RecordBatch, directory: Directory, budget: int) -> pa.RecordBatch:

@@ -21,7 +21,7 @@ from tallycart.runtime import materialize, ship_library
 # A key is 38 bits of the text's hash followed by these bits of the id's.
 _ID_BITS = 24
 _SAMPLES_PER_RANGE = 16
-# Bounds the splitters and the sample that the driver holds, for a corpus of any size.
+# Bounds the splitters and the sample that are collected, for a corpus of any size.
 _MOST_RANGES = 100_000
 _LARGEST_RANGE_BYTES = 256 << 20
 
@@ -69,7 +69,7 @@ def _key() -> Column:
 
 
 def _balanced_ranges(keys: DataFrame, shards: int, tolerance: float) -> pd.DataFrame:
-    """Ranges of which each is light enough or holds one key. Every round splits every overfull range."""
+    """Ranges of which each is light enough or holds one key. Every pass splits every overfull range."""
     ranges = _measure(keys, F.lit(0))
     total = ranges["bytes"].sum()
     limit = max(min(tolerance * total / shards, _LARGEST_RANGE_BYTES), 2 * total / _MOST_RANGES)
