@@ -66,8 +66,8 @@ class Outputs:
     def write(
         self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = (), **options
     ) -> None:
-        """Write a dataset. A complete earlier one stays readable until this one is complete, and is then kept aside."""
-        if not self.has(name):
+        """Write a dataset. An earlier one stays readable until this one is complete, and is then kept aside."""
+        if not files.exists(self.spark, self.path(name)):
             self.overwrite(name, rows, file_format, partition_by, **options)
             return
         self._check_replaceable(name)

@@ -39,9 +39,9 @@ class Tables:
         Laying the declared schema over the files would turn a missing or misnamed column into nulls. Here
         it takes its default, and a row without its key fails the scan.
         """
-        found = formats.import_reader(self.spark, self.file_format, self.multi_line).load(self.path(table))
-        if not found.columns:
-            return self.read(table)
+        reader, declared = formats.import_reader(self.spark, self.file_format, self.multi_line), self.read(table)
+        if not declared.inputFiles() or not (found := reader.load(self.path(table))).columns:
+            return declared
         key = SCHEMAS[table].names[0]
         no_key = F.raise_error(f"A row in {self.path(table)} has no {key}.")
         return conform(found, table).withColumn(key, F.coalesce(key, no_key))

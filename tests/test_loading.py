@@ -186,6 +186,7 @@ def test_a_store_serves_as_input_but_is_not_replaced_by_itself(spark, worked_dir
     loading.store_import(spark, worked_dir, str(tmp_path))
     with pytest.raises(ValueError, match="copy of itself"):
         loading.store_import(spark, f"file:{tmp_path}/store/", str(tmp_path))
+    assert rows_of(loading.store_import(spark, f"{tmp_path}/store")) == rows_of(loading.store_import(spark, worked_dir))
     assert rows_of(reports.kpis(spark, f"{tmp_path}/store")) == rows_of(reports.kpis(spark, worked_dir))
 
 
