@@ -48,9 +48,10 @@ class RequestScoring(StreamJob):
         asked, scores = rows_and_states(batch, ["customer_id"])
         scored = salted_join(asked, scores, "customer_id", hot_keys(asked, "customer_id"), "request_id", "left")
         outcome = "if(customer_id IS NULL, 'invalid', coalesce(latest.risk_tier, 'not_found')) AS outcome"
-        answers = scored.selectExpr(*asked.columns, outcome, "latest.churn_probability")
+        answers = self.hold(scored.selectExpr(*asked.columns, outcome, "latest.churn_probability"))
+        self.answers.write(f"batch={batch_id}", answers)
         amounts = (f"{_HOUR_START} AS hour_start", "outcome", "1L AS requests", "churn_probability AS probability_sum")
-        self.hours.add(self.answers.publish(f"batch={batch_id}", answers).selectExpr(*amounts), batch_id)
+        self.hours.add(answers.selectExpr(*amounts), batch_id)
 
     def result(self) -> DataFrame:
         mean = F.expr("probability_sum / requests")
