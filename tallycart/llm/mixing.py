@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallycart.llm.documents import WORD, column, first_per_key, let, row_identity, text_or_empty, unused_name, words_of
 from tallycart.operators.ordering import with_running_totals
-from tallycart.runtime import materialize
+from tallycart.runtime import materialize, shuffle_partitions
 
 _SWAP_ROUNDS = 48
 _TICKETS_PER_ROW = 1024
@@ -80,7 +80,8 @@ class Mixture:
         start = F.greatest("offset", F.col("block") * width)
         end = F.least(F.col("offset") + F.col("size"), F.col("block") * width + F.col("length"))
         overlap = {"skipped": (start - F.col("offset")).cast("int"), "words": (end - start).cast("int")}
-        return pieces.join(self.slots, ["stream", "block"]).withColumns(overlap).where("words > 0")
+        # Spark takes the slots for as few as the counts that they are expanded from, and would broadcast them.
+        return pieces.join(self.slots.hint("merge"), ["stream", "block"]).withColumns(overlap).where("words > 0")
 
 
 def mix_sources(
@@ -173,7 +174,7 @@ def _shard_counts(quotas: DataFrame, block_words: int, shard_slots: int, seed: i
         {"last": F.sum(needed).over(so_far) - 1, "tickets": F.sum(needed).over(Window.partitionBy())}
     )
     firsts = F.sequence(F.col("last") - needed + 1, "last", F.lit(_TICKETS_PER_ROW))
-    bundles = held.withColumn("first", F.explode(firsts)).repartition("first")
+    bundles = held.withColumn("first", F.explode(firsts)).repartition(shuffle_partitions(quotas.sparkSession), "first")
     numbers = F.sequence("first", F.least(F.col("first") + _TICKETS_PER_ROW - 1, "last"))
     place = permuted(F.col("ticket"), F.col("tickets"), F.lit(seed))
     dealt = bundles.withColumn("ticket", F.explode(numbers)).withColumn("shard", F.floor(place / shard_slots))
@@ -183,7 +184,8 @@ def _shard_counts(quotas: DataFrame, block_words: int, shard_slots: int, seed: i
 def _slots(counts: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Number each source's draws across the shards and turn them into blocks. A short last block ends every pass."""
     cursors = with_running_totals(counts, ["shard"], {"end": F.col("drawn")}, ["stream"])
-    draws = cursors.withColumn("draw", F.explode(F.sequence(F.col("end") - F.col("drawn"), F.col("end") - 1)))
+    by_shard = cursors.repartition(shuffle_partitions(counts.sparkSession), "shard")
+    draws = by_shard.withColumn("draw", F.explode(F.sequence(F.col("end") - F.col("drawn"), F.col("end") - 1)))
     blocks = F.ceil(F.col("source_size") / block_words)
     full_blocks = F.floor(F.col("source_size") / block_words)
     steps = draws.withColumns({"epoch": F.floor(F.col("draw") / blocks), "step": F.col("draw") % blocks})
