@@ -108,18 +108,34 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[s
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting the three-word windows puts equal ones side by side, which takes n log n for a text of any length."""
+    """Sorting the three-word windows puts equal ones side by side, which takes n log n for a text of any length.
 
-    def window(word: Column, start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", word, words[start + 1], words[start + 2]).alias("text"), start.alias("start"))
+    Numbers sort far faster than text. So each window is first a 32-bit hash followed by its start, and only those
+    whose hash repeats are spelled out and compared exactly.
+    """
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(each: Column, place: Column) -> Column:
-            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-            return (each["text"] == before["text"]) | (each["text"] == after["text"])
+    def hashed(word: Column, start: Column) -> Column:
+        return F.shiftleft(F.hash(word, words[start + 1], words[start + 2]).cast("long"), 32) + start
 
-        places = F.transform(F.filter(ordered, has_twin), lambda each: F.sequence(each["start"], each["start"] + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.struct(F.array_join(F.slice(words, start + 1, 3), " ").alias("text"), start.alias("start"))
 
     first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return let(F.sort_array(F.transform(first_words, window)), covered)
+    suspects = _with_twins(F.transform(first_words, hashed), lambda number: F.shiftright(number, 32))
+    repeated = _with_twins(F.transform(suspects, spelled), lambda window: window["text"])
+    places = F.transform(repeated, lambda window: F.sequence(window["start"], window["start"] + 2))
+    return F.size(F.array_distinct(F.flatten(places)))
+
+
+def _with_twins(values: Column, prefix: Callable[[Column], Column]) -> Column:
+    """The elements of an array that share the leading part of their sort order with another."""
+
+    def pick(ordered: Column) -> Column:
+        def has_twin(value: Column, place: Column) -> Column:
+            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
+            return (prefix(value) == prefix(before)) | (prefix(value) == prefix(after))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), pick)

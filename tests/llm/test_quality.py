@@ -53,4 +53,4 @@ def test_filter_is_one_native_pass_that_splits_each_text_once(spark, data_dir):
     kept = keep_quality(queries.read_corpus_table(spark, data_dir, "documents"))
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("Exchange", "Python", "Arrow"))
-    assert plan.count("sort_array") == 1
+    assert plan.count("split(") == plan.count("flatten(") == 1
