@@ -16,7 +16,7 @@ The 64-bit hashes only route text. A collision costs time, but neither removes n
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import chain, compress, groupby, islice, pairwise
 from operator import itemgetter
 
@@ -35,18 +35,30 @@ from tallycart.runtime import ship_library
 WINDOW_WORDS = 13
 
 _ANCHORS = pa.schema({"shard": pa.int32(), "anchor": pa.int64(), "stretches": pa.int32()})
+# A stretch names the place of its first word in its shard, so a confirmed passage can return without its text.
 _STRETCHES = pa.schema(
-    {"anchor": pa.int64(), "shard": pa.int32(), "words": pa.binary(), "first_id": pa.int64(), "last_id": pa.int64()}
+    {
+        "anchor": pa.int64(),
+        "words": pa.binary(),
+        "shard": pa.int32(),
+        "start": pa.int32(),
+        "first_id": pa.int64(),
+        "last_id": pa.int64(),
+        "single": pa.bool_(),
+    }
+)
+_PASSAGES = pa.schema(
+    {"shard": pa.int32(), "start": pa.int32(), "end": pa.int32(), "first_id": pa.int64(), "single": pa.bool_()}
 )
-_PASSAGES = pa.schema({"shard": pa.int32(), "words": pa.binary(), "first_id": pa.int64()})
 _RANGES = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _RESULT = pa.schema({"kept_text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64(), "removed": _RANGES})
 
 _NO_ID = np.iinfo(np.int64).max
 _HASH_STEP = np.uint64(0x9E3779B97F4A7C15)
 _ROW_BYTES = 64
-# Longer words are spelled by their SHA-256, which bounds the depth of an automaton.
+# These bound the depth of an automaton, in bytes and in words. Longer words are spelled by their SHA-256.
 _LONGEST_WORD = 128
+_LONGEST_PASSAGE = 128
 # An automaton takes about 80 bytes for each of these.
 _AUTOMATON_CHARACTERS = 1_200_000
 _ROWS_PER_BATCH = 10_000
@@ -93,9 +105,10 @@ def remove_repeats(
 
 
 class _Shard:
-    """The words of a shard's documents, end to end, with a single space before and after each."""
+    """The words of a shard's documents, in the order of their ids, with a single space before and after each."""
 
     def __init__(self, rows: pa.Table, window_words: int) -> None:
+        rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.rows, self.width = rows, window_words
         self.texts = [text.split() for text in utf8_texts(rows["text"])]
         self.words = list(chain.from_iterable(self.texts))
@@ -111,27 +124,28 @@ class _Shard:
         return pa.table([np.full(len(anchors), shard), anchors, counts], schema=_ANCHORS)
 
     def stretches_of(self, wanted: pa.Table, shard: int) -> pa.Table:
-        """The distinct stretches with a wanted anchor, and the first and last id that has each."""
+        """The distinct stretches with a wanted anchor: the first and last id with each, and if it occurs just once."""
         anchors, starts, ends = self._stretches()
         crowded = set(wanted["anchor"].filter(wanted["crowded"]).to_pylist())
-        chosen = np.flatnonzero(np.isin(anchors, wanted["anchor"].to_numpy()))
-        ids = self.ids[self.row_of[starts]]
-        chosen = chosen[np.argsort(ids[chosen])]
+        located = np.column_stack([anchors, starts, ends, self.ids[self.row_of[starts]]])
 
         found: dict[bytes, list] = {}
-        for anchor, start, end, doc_id in np.column_stack([anchors, starts, ends, ids])[chosen].tolist():
+        for anchor, start, end, doc_id in located[np.isin(anchors, wanted["anchor"].to_numpy())].tolist():
             split_up = anchor in crowded
             for first, beyond in pairwise(range(start, end + 1)) if split_up else [(start, end)]:
                 words = b" ".join(self.words[first : beyond + self.width - 1])
-                route = xxhash.xxh3_64_intdigest(words) >> 1 if split_up else anchor
-                found.setdefault(words, [route, shard, words, doc_id, doc_id])[-1] = doc_id
+                if words in found:
+                    found[words][-2:] = doc_id, False
+                else:
+                    route = xxhash.xxh3_64_intdigest(words) >> 1 if split_up else anchor
+                    found[words] = [route, words, shard, first, doc_id, doc_id, True]
         return _table(found.values(), _STRETCHES)
 
     def without(self, passages: pa.Table) -> pa.Table:
         """The rows with the result columns, given the confirmed passages."""
         depth = np.zeros(len(self.words) + 1, np.int64)
         spelled = self.stream.decode("latin-1")
-        for automaton in _automata(passages):
+        for automaton in _automata(self._spelled_out(passages, spelled)):
             matches = [(last_space, *passage) for last_space, passage in automaton.iter(spelled)]
             last_spaces, lengths, first_ids = np.array(matches, np.int64).reshape(-1, 3).T
             ends = np.searchsorted(self.spaces, last_spaces)
@@ -143,6 +157,20 @@ class _Shard:
         result = _table(map(_cut, self.texts, covered), _RESULT)
         return pa.table([*self.rows.columns, *result.columns], names=[*self.rows.column_names, *_RESULT.names])
 
+    def _spelled_out(self, passages: pa.Table, spelled: str) -> dict[str, tuple[int, int]]:
+        """Each passage with its length and first id. Neighbours that overlap and occur nowhere else here are joined."""
+        joined: list[list] = []
+        for _, start, end, first_id, single in zip(*passages.sort_by("start").to_pydict().values(), strict=True):
+            continues = joined and single and joined[-1][1:] == [start + self.width - 1, first_id, True]
+            if continues and end - joined[-1][0] <= _LONGEST_PASSAGE:
+                joined[-1][1] = end
+            else:
+                joined.append([start, end, first_id, single])
+        return {
+            spelled[self.spaces[start] : self.spaces[end] + 1]: (end - start, first_id)
+            for start, end, first_id, _ in joined
+        }
+
     def _stretches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Runs of windows that share an anchor: the anchor, the first window's start, and one beyond the last's."""
         if len(self.words) < self.width:
@@ -179,32 +207,32 @@ def _confirm(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
         yield from _table(rows, _PASSAGES).to_batches()
 
 
-def _recurring(stretches: Iterable[tuple], width: int) -> Iterator[tuple[int, bytes, int]]:
+def _recurring(stretches: Iterable[tuple], width: int) -> Iterator[tuple]:
     """The parts of one anchor's stretches that an earlier document has. Stretches come by rising first id."""
     first_ids: dict[bytes, int] = {}
-    parts: dict[bytes, list[tuple[bytes, int]]] = {}
-    for _, shard, stretch, first_id, last_id in stretches:
+    parts: dict[bytes, list[tuple[int, int, int]]] = {}
+    for _, stretch, shard, offset, first_id, last_id, single in stretches:
         if stretch not in parts:
             words = stretch.split(b" ")
-            windows = (b" ".join(words[start : start + width]) for start in range(len(words) - width + 1))
+            windows = [b" ".join(words[start : start + width]) for start in range(len(words) - width + 1)]
             parts[stretch], start = [], 0
             for owner, run in groupby([first_ids.setdefault(window, first_id) for window in windows]):
-                end = start + len(list(run))
-                parts[stretch].append((b" ".join(words[start : end + width - 1]), owner))
-                start = end
-        yield from ((shard, passage, owner) for passage, owner in parts[stretch] if owner < last_id)
+                beyond = start + len(list(run))
+                parts[stretch].append((start, beyond + width - 1, owner))
+                start = beyond
+        for start, end, owner in parts[stretch]:
+            if owner < last_id:
+                yield shard, offset + start, offset + end, owner, single
 
 
-def _automata(passages: pa.Table) -> Iterator[ahocorasick.Automaton]:
-    """Automata of bounded size that between them find every passage, with its length and first id."""
-    distinct = dict(zip(passages["words"].to_pylist(), passages["first_id"].to_pylist(), strict=True))
-    ordered = sorted(distinct)
-    filled = np.cumsum([len(passage) for passage in ordered]) // _AUTOMATON_CHARACTERS
+def _automata(passages: Mapping[str, tuple]) -> Iterator[ahocorasick.Automaton]:
+    """Automata of bounded size that between them find every passage."""
+    filled = np.cumsum([len(passage) for passage in passages]) // _AUTOMATON_CHARACTERS
     automaton = ahocorasick.Automaton()
-    for _, share in groupby(zip(filled.tolist(), ordered, strict=True), itemgetter(0)):
+    for _, share in groupby(zip(filled.tolist(), passages, strict=True), itemgetter(0)):
         automaton.clear()
         for _, passage in share:
-            automaton.add_word(f" {passage.decode('latin-1')} ", (passage.count(b" ") + 1, distinct[passage]))
+            automaton.add_word(passage, passages[passage])
         automaton.make_automaton()
         yield automaton
 
