@@ -31,8 +31,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document. A fifth of them is held out of training, so that the scores can be judged."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic").distinct()
-    model = toxicity.train_toxicity(docs.join(labels, "doc_id"))
+    model = toxicity.train_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
     return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

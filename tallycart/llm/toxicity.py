@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 import regex
 import xxhash
 import zstandard
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.llm.documents import bounded_sample, text_or_empty, utf8_texts, with_computed
+from tallycart.runtime import materialize
 
 WINDOW_WORDS = 32
 # The shares of ordinary windows whose gain exceeds each calibrated threshold.
@@ -88,14 +88,24 @@ class ToxicityModel:
         return _logistic(_evidence(gains, self.thresholds) @ self.weights)
 
 
-def train_toxicity(examples: DataFrame, max_examples: int = 5000, max_bytes: int = 12 << 20) -> ToxicityModel:
-    """Fit a model to ``text`` and its 0/1 label ``toxic``.
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 5000, max_bytes: int = 12 << 20
+) -> ToxicityModel:
+    """Fit a model to the texts of ``docs`` for whose ``doc_id`` the ``labels`` have a ``toxic`` of 0 or 1.
 
     Each class contributes a hash sample of at most ``max_examples`` distinct whole texts and ``max_bytes``.
-    Rows with any other label, or none, are ignored. Thresholds and weights are fitted to the gains of texts
-    that the dictionaries had not seen. Without toxic examples, nothing scores 0.5 or more.
+    Any other label is ignored, and a document with both counts in both classes. Thresholds and weights are fitted
+    to the gains of texts that the dictionaries had not seen. Without toxic examples, nothing scores 0.5 or more.
     """
 
+    def drawn_ids(label: int) -> DataFrame:
+        ids = labels.where(F.col("toxic") == label).select("doc_id").distinct()
+        known = ids.join(docs.select("doc_id").distinct(), "doc_id")
+        return known.orderBy(F.xxhash64("doc_id")).limit(max_examples).withColumn("toxic", F.lit(label))
+
+    # Drawing ids first bounds the broadcast, and no text has to be shuffled to meet its label.
+    examples = materialize(docs.select("doc_id", "text").join(F.broadcast(drawn_ids(1).union(drawn_ids(0))), "doc_id"))
+
     def sample(label: int) -> list[np.ndarray]:
         texts = examples.where(F.col("toxic") == label).select(text_or_empty().alias("text"))
         chosen = bounded_sample(texts, F.octet_length("text"), max_examples, max_bytes)
