@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallycart.llm import bpe, mixing, neighbours, personal_data, quality, repeats, sharding, simhash, toxicity, url_filter
+from tallycart.llm import (
+    bpe,
+    mixing,
+    neighbours,
+    personal_data,
+    quality,
+    repeats,
+    sharding,
+    simhash,
+    toxicity,
+    url_filter,
+)
 from tallycart.llm.documents import text_or_empty
 from tallycart.llm.pii_patterns import PATTERN_KINDS
 from tallycart.runtime import literal_frame
