@@ -65,10 +65,11 @@ def first_per_key(rows: DataFrame, key: str) -> DataFrame:
 def bounded_sample(rows: DataFrame, size: Column, max_rows: int, max_bytes: int) -> pa.Table:
     """The distinct rows with the lowest hashes, as many as fit both bounds. Row order plays no part."""
     draw = F.xxhash64(*rows.columns)
-    sizes = rows.select(draw.alias("draw"), size.alias("size")).where(F.col("size") <= max_bytes).distinct()
+    eligible = rows.where(size <= max_bytes)
+    sizes = eligible.select(draw.alias("draw"), size.alias("size")).distinct()
     lowest = sizes.orderBy("draw").limit(max_rows).toArrow()
     fitting = lowest["draw"].to_numpy()[np.cumsum(lowest["size"].to_numpy()) <= max_bytes]
-    chosen = rows.where(draw <= int(fitting[-1]) if len(fitting) else F.lit(False)).distinct()
+    chosen = eligible.where(draw <= int(fitting[-1]) if len(fitting) else F.lit(False)).distinct()
     return chosen.withColumn("draw", draw).toArrow().sort_by("draw").drop_columns("draw")
 
 
