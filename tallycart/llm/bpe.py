@@ -9,10 +9,11 @@ again after it has failed, so the time is linear in the text.
 from __future__ import annotations
 
 import base64
+import re
 from array import array
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property, lru_cache, partial
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import ahocorasick
@@ -28,6 +29,22 @@ from tallycart.llm.documents import utf8_texts, with_computed
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MOST_TOKENS = 1_000_000
 
+# The letters and digits that Unicode added after version 16. To tiktoken they are unassigned, and so other signs.
+_NEWER_CHARACTERS = (
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1\uAB6C-\uAB6D"
+    r"\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+    r"\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128"
+    r"\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
+    r"\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    r"\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    r"\U0003D000-\U0003FC3F"
+)
+# The first class rules out the common alphabets at a glance.
+_NEWER_CHARACTER = re.compile(rf"[^\x00-\u0557](?<=[{_NEWER_CHARACTERS}])")
+_NEVER_ASSIGNED = "\uFFFF"
+
 _CACHED_PIECES = 500_000
 _LONGEST_CACHED_PIECE = 32
 _CACHED_PAIRS = 1 << 18
@@ -37,7 +54,7 @@ class Encoder:
     """The automaton and the memos of one vocabulary. Bytes are spelled in Latin-1, since the automaton takes text."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str) -> None:
-        self._split = partial(regex.compile(pattern).findall, concurrent=False)
+        self._pattern = regex.compile(pattern)
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self._pieces: dict[str, bytes] = {}
         self._compatible = lru_cache(_CACHED_PAIRS)(self._stay_apart)
@@ -56,6 +73,12 @@ class Encoder:
         known = self._pieces.get
         return np.frombuffer(b"".join([known(piece) or self._learn(piece) for piece in self._split(text)]), np.int32)
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or not _NEWER_CHARACTER.search(text):
+            return self._pattern.findall(text, concurrent=False)
+        matches = self._pattern.finditer(_NEWER_CHARACTER.sub(_NEVER_ASSIGNED, text))
+        return [text[match.start() : match.end()] for match in matches]
+
     def _learn(self, piece: str) -> bytes:
         spelled = piece.encode().decode("latin-1")
         tokens = [spelled] if spelled in self._ranks else self._tokens(spelled)

@@ -1,6 +1,8 @@
 import hashlib
+import sys
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -40,11 +42,18 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, corpus, expected_ids):
 
 
 @settings(max_examples=1500, deadline=None, database=None)
-@given(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("aeht 's\n", max_size=80) | st.text("-=_.0"))
+@given(st.text(st.characters(exclude_categories=["Cs"])) | st.text("aeht 's\n", max_size=80) | st.text("-=_.0"))
 def test_any_text_encodes_like_tiktoken(vocabulary, expected_ids, text):
     assert vocabulary.encoder.encode(text).tolist() == expected_ids(text)
 
 
+def test_every_letter_and_digit_is_split_as_tiktoken_splits_it(vocabulary, expected_ids):
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # After a letter or a digit the contraction is one token; any other sign takes the apostrophe for itself.
+    texts = [f"{character}'s" for character in characters]
+    assert [text for text in texts if vocabulary.encoder.encode(text).tolist() != expected_ids(text)] == []
+
+
 def test_merge_order_beats_the_longest_match():
     vocabulary = bpe.Vocabulary({**BYTES, b"bc": 256, b"ab": 257, b"cd": 258, b"abcd": 259})
     assert vocabulary.encoder.encode("abc").tolist() == [ord("a"), 256]
