@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallycart.llm.documents import row_identity, text_or_empty, unused_name, utf8_texts
-from tallycart.runtime import ship_library
+from tallycart.runtime import ship_library, stage
 
 WINDOW_WORDS = 13
 
@@ -73,15 +73,29 @@ def remove_repeats(
     ranges, ends exclusive, replacing columns of those names. Runs are judged on the input, not on what is left.
     A null text has no words. Rows with equal ids take nothing from each other, and a null id comes after all others.
 
-    An anchor with more than ``crowd`` stretches is split up: each of its windows is routed by its own hash.
+    An anchor with more than ``crowd`` stretches is split up: each of its windows is routed by its own hash. Where
+    rows repeat both id and text so often that they would overfill a shard, one is cut on behalf of all.
     """
     if window_words < 1:
         raise ValueError("A window needs at least one word.")
     ship_library(docs.sparkSession)
     docs = docs.drop(*_RESULT.names)
-    corpus_bytes = docs.agg(F.sum(F.octet_length(text_or_empty()) + _ROW_BYTES)).first()[0] or 0
+    size = F.octet_length(text_or_empty()) + _ROW_BYTES
+    loads = docs.groupBy(row_identity()).agg(F.sum(size).alias("bytes"), F.max(size).alias("one_row"))
+    corpus_bytes, most_repeated = loads.selectExpr("zeroifnull(sum(bytes))", "zeroifnull(max(bytes - one_row))").first()
+    shard_count = corpus_bytes // shard_bytes + 1
+    if most_repeated <= shard_bytes:
+        return _cut_in_shards(docs, shard_count, window_words, crowd)
+
+    key = unused_name(docs, "identity")
+    cut = _cut_in_shards(docs.select("doc_id", "text").distinct(), shard_count, window_words, crowd)
+    results = stage(cut.select(row_identity().alias(key), *_RESULT.names))
+    return docs.withColumn(key, row_identity()).join(results, key, "left").drop(key)
+
+
+def _cut_in_shards(docs: DataFrame, shard_count: int, window_words: int, crowd: int) -> DataFrame:
     shard = unused_name(docs, "shard")
-    home = F.pmod(F.xxhash64(row_identity()), corpus_bytes // shard_bytes + 1).cast("int")
+    home = F.pmod(F.xxhash64(row_identity()), shard_count).cast("int")
     # All three steps read the same shuffle.
     shards = docs.withColumn(shard, home).groupBy(shard)
 

@@ -1,9 +1,10 @@
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallycart.llm import queries, query_sql
+from tallycart.llm import queries, query_sql, repeats
 from tallycart.llm.repeats import remove_repeats
 from tests.helpers import in_order, rows_of
 from tests.llm.corpora import assert_equals_sql, docs_of, prose, words
@@ -39,6 +40,16 @@ def test_a_copy_too_long_for_one_automaton_goes_entirely(spark):
     assert rows_of(cut, "doc_id", "n_removed") == [(0, 0), (1, 150_000)]
 
 
+def test_a_row_that_would_overfill_a_shard_is_cut_once_for_all_its_repeats(spark):
+    rows = [(0, "a b c", "a"), *[(1, "x a b c", "a"), (None, "a b c y", "a"), (2, None, None)] * 100]
+    docs = docs_of(spark, rows).withColumn("identity", F.lit("mine"))
+    with mock.patch.object(repeats, "_cut_in_shards", wraps=repeats._cut_in_shards) as sharded:
+        cut = remove_repeats(docs, 3, shard_bytes=2000)
+    assert sharded.call_args.args[0].count() == 4
+    assert rows_of(cut) == rows_of(remove_repeats(docs, 3))
+    assert rows_of(cut, "doc_id", "kept_text") == in_order([(0, "a b c"), *[(1, "x"), (None, "y"), (2, "")] * 100])
+
+
 def test_ranges_and_other_columns(spark):
     docs = docs_of(spark, ["a b c d", "x a b c y b c d", "a b", "c d"])
     cut = remove_repeats(docs.withColumns({name: F.lit("mine") for name in ("shard", "n_words", "anchor")}), 3)
