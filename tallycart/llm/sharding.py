@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallycart.llm.documents import text_or_empty, unused_name
-from tallycart.runtime import materialize, ship_library
+from tallycart.operators.ordering import with_running_totals
+from tallycart.runtime import materialize, ship_library, stage
 
 # A key is 38 bits of the text's hash followed by these bits of the id's.
 _ID_BITS = 24
@@ -36,21 +37,23 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.02) -> Data
 
     A shard's bytes miss the mean by at most ``tolerance`` of it, or by the largest document if that is more.
     Equal texts share a shard unless together they exceed that tolerance; then their ids spread them. Rows that
-    repeat both id and text count as one large document, but each has a slot. Null ids are ids like any other.
-    The result does not depend on row order or partitioning.
+    repeat both id and text each have a slot, and are spread likewise. Null ids are ids like any other. Which ids
+    and texts fill which slots does not depend on row order or partitioning.
     """
     if shards < 1 or tolerance <= 0:
         raise ValueError("Sharding needs at least one shard and a positive tolerance.")
     spark = docs.sparkSession
     ship_library(spark)
-    keys = materialize(docs.select(_key().alias("key"), document_size().alias("size")))
-    ranges = _balanced_ranges(keys, shards, tolerance)
+    key, home = unused_name(docs, "key"), unused_name(docs, "home")
+    keyed = docs.withColumns({key: _key(), "size": document_size()})
+    ranges = _balanced_ranges(keyed, key, shards, tolerance)
+    if (ranges["overfull"] & (ranges["rows"] > 1)).any():
+        keyed = _with_repeats_apart(keyed, key)
+        ranges = _balanced_ranges(keyed, key, shards, tolerance)
     middles = ranges["bytes"].cumsum() - ranges["bytes"] / 2
     ranges["shard"] = (middles / max(ranges["bytes"].sum(), 1) * shards).astype("int32")
     ranges["first_slot"] = ranges.groupby("shard")["rows"].cumsum() - ranges["rows"]
 
-    key, home = unused_name(docs, "key"), unused_name(docs, "home")
-    keyed = docs.withColumns({key: _key(), "size": document_size()})
     placed = keyed.withColumn(home, _lookup(spark, ranges[["low", "shard", "first_slot"]], F.col(key)))
     in_range = F.row_number().over(Window.partitionBy(home).orderBy(key, "doc_id")) - 1
     position = {"shard": F.col(home)["shard"].cast("int"), "slot": F.col(home)["first_slot"] + in_range}
@@ -68,8 +71,18 @@ def _key() -> Column:
     return text_bits + F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _ID_BITS)
 
 
-def _balanced_ranges(keys: DataFrame, shards: int, tolerance: float) -> pd.DataFrame:
-    """Ranges of which each is light enough or holds one key. Every pass splits every overfull range."""
+def _with_repeats_apart(keyed: DataFrame, key: str) -> DataFrame:
+    """Number the rows that share a key, in parallel, and let each one's number scramble the id bits of its key."""
+    serial = F.monotonically_increasing_id().alias("serial")
+    rows = stage(keyed.select(F.col(key).alias("key"), serial, F.struct("*").alias("row")))
+    numbered = with_running_totals(rows, ["serial"], {"number": F.lit(1)}, ["key"])
+    scrambled = F.col("key").bitwiseXOR(F.shiftrightunsigned(F.xxhash64("number"), 64 - _ID_BITS))
+    return numbered.withColumn("row", F.col("row").withField(key, scrambled)).select("row.*")
+
+
+def _balanced_ranges(keyed: DataFrame, key: str, shards: int, tolerance: float) -> pd.DataFrame:
+    """Ranges of which only those with a single key can still be ``overfull``. Every pass splits all others that are."""
+    keys = materialize(keyed.select(F.col(key).alias("key"), "size"))
     ranges = _measure(keys, F.lit(0))
     total = ranges["bytes"].sum()
     limit = max(min(tolerance * total / shards, _LARGEST_RANGE_BYTES), 2 * total / _MOST_RANGES)
@@ -78,7 +91,7 @@ def _balanced_ranges(keys: DataFrame, shards: int, tolerance: float) -> pd.DataF
         cuts = [_splitters(each, sample, math.ceil(2 * each.bytes / limit)) for each in overfull.itertuples()]
         starts = pd.DataFrame({"low": np.unique(np.concatenate([ranges["low"], *cuts]))})
         ranges = _measure(keys, _lookup(keys.sparkSession, starts, F.col("key"))["low"])
-    return ranges
+    return ranges.assign(overfull=ranges["bytes"] > limit)
 
 
 def _measure(keys: DataFrame, home: Column) -> pd.DataFrame:
