@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallycart.functions.exact import ratio
 from tallycart.functions.risk import HIGH_RISK, RISK_TIERS, percent_text, predicts_churn, risk_tier
 from tallycart.operators.joins import join_matching_nulls
-from tallycart.operators.ordering import SLICE, one_task_per_slice, sliced
+from tallycart.operators.ordering import SLICE, numbered_in_slices
 from tallycart.runtime import materialize
 
 BY_RUN = ("run_id",)
@@ -66,12 +66,24 @@ def _area(merged: DataFrame, by: Sequence[str]) -> DataFrame:
 def roc_auc(scored: DataFrame, by: Sequence[str] = BY_RUN) -> DataFrame:
     """The exact area under the ROC curve, ties counting half; null if a class is missing.
 
-    Equal scores collapse to one row, rows merge within slices of the score order, and the slices
-    merge last. No pairs are formed and no task sees a whole run.
+    Each negative is sorted as two halves, one on either side of the positives with its score. The places of
+    the positives in that one sort then tell how many halves they beat. Every slice of the order is summed
+    where it lies and the slices merge last, so no pairs are formed and no task sees a whole run.
     """
-    ties = _as_ties(_with_outcome(scored).groupBy(*by, "churn_probability").agg(*_class_counts()))
-    slices = one_task_per_slice(sliced(ties, [*by, "churn_probability"]))
-    return _area(_merge_ascending(_merge_ascending(slices, [SLICE, *by], "churn_probability"), by, SLICE), by)
+    sides = F.expr("explode(if(actual = 1, array(0), array(-1, 1))) AS side")
+    # Sorting last by the partition that a row comes from spreads a large tie over several slices.
+    entries = _with_outcome(scored).select(*by, "churn_probability", sides).withColumn("origin", F.spark_partition_id())
+    slices = (
+        numbered_in_slices(entries, entries.columns, "place")
+        .groupBy(SLICE, *by)
+        .agg(
+            F.expr("count_if(side = 0) AS positives"),
+            F.expr("count_if(side != 0) / 2 AS negatives"),
+            F.expr("sum(if(side = 0, place, 0)) - count_if(side = 0) * min(place) AS passed"),
+        )
+        .withColumn("wins", F.expr("(passed - positives * (positives - 1) DIV 2) / 2"))
+    )
+    return _area(_merge_ascending(slices, by, SLICE).withColumn("negatives", F.expr("bigint(negatives)")), by)
 
 
 def approx_roc_auc(

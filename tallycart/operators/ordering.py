@@ -39,14 +39,19 @@ def one_task_per_slice(rows: DataFrame) -> DataFrame:
     return rows.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
 
 
+def numbered_in_slices(rows: DataFrame, order_by: SortKeys, name: str) -> DataFrame:
+    """:func:`sliced` rows, each with its place in its slice from 1, for the price of that one shuffle."""
+    in_slice = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) + 1
+    return sliced(rows, order_by).sortWithinPartitions(*order_by).withColumn(name, in_slice)
+
+
 def with_row_number(rows: DataFrame, order_by: SortKeys, name: str, hold: Holder = materialize) -> DataFrame:
     """Number all rows from 1 along a unique sort key, with a single shuffle, whose result ``hold`` keeps."""
     return _numbered(rows, order_by, name, hold)[0]
 
 
 def _numbered(rows: DataFrame, order_by: SortKeys, name: str, hold: Holder = materialize) -> tuple[DataFrame, int]:
-    in_slice = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) + 1
-    local = hold(sliced(rows, order_by).sortWithinPartitions(*order_by).withColumn(name, in_slice))
+    local = hold(numbered_in_slices(rows, order_by, name))
     sizes = dict(sorted(local.groupBy(SLICE).count().collect()))
     starts = zip(sizes, accumulate(sizes.values(), initial=0), strict=False)
     earlier = literal_frame(rows.sparkSession, starts, f"{SLICE} int, _earlier long")

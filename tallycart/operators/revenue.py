@@ -11,8 +11,9 @@ from tallycart.functions.exact import percentage, ratio
 from tallycart.functions.months import month_label, month_start
 from tallycart.functions.orders import gross, is_late
 from tallycart.operators.joins import hot_keys, salted_join, side_by_side
-from tallycart.operators.ordering import as_short_report, top_rows, with_row_number
+from tallycart.operators.ordering import as_short_report, top_rows
 from tallycart.operators.orders import delivered, sales, with_items
+from tallycart.runtime import materialize
 
 TOP_STATES = 15
 
@@ -139,9 +140,11 @@ def category_revenue(
         .groupBy("category")
         .agg(F.expr("sum(revenue) AS revenue"), F.expr("sum(items_sold) AS items_sold"))
     )
-    # Categories are free text, so nothing bounds their number.
-    order = _by_revenue("category")
-    ranked = with_row_number(per_category, order, "position") if limit is None else top_rows(per_category, order, limit)
+    if limit is None:
+        # Categories are free text, so only their count tells whether they need a distributed sort.
+        per_category = materialize(per_category)
+        limit = per_category.count()
+    ranked = top_rows(per_category, _by_revenue("category"), limit)
     return ranked.selectExpr("category", "double(revenue) AS revenue", "items_sold", "position")
 
 

@@ -47,6 +47,18 @@ def test_each_table_is_scanned_once_and_partitionings_are_reused(spark, tiny_dir
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin", "BroadcastExchange", "BatchEvalPython"} & set(operators)
 
 
+@pytest.mark.usefixtures("cluster_plans")
+def test_the_exact_auc_shuffles_scores_once_to_drop_copies_and_once_to_sort(spark, tiny_dir, capsys):
+    shuffled = re.findall(r"\(\d+\) Exchange\n(Input .*)", plan_of(JOBS["roc_auc"](spark, tiny_dir), capsys))
+    assert ["churn_probability" in columns for columns in shuffled] == [True, True, False, False]
+
+
+def test_a_short_list_of_categories_is_ranked_without_a_shuffle_or_a_join(spark, tiny_dir, capsys):
+    operators = operators_in(plan_of(JOBS["category_revenue"](spark, tiny_dir), capsys))
+    assert "TakeOrderedAndProject" in operators
+    assert not {"Exchange", "BroadcastExchange"} & set(operators)
+
+
 def test_row_numbers_need_no_window(spark, capsys):
     operators = operators_in(plan_of(ordering.with_row_number(spark.range(100), ["id"], "n"), capsys))
     assert not {"Window", "Exchange"} & set(operators)
