@@ -47,8 +47,9 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.02) -> Data
     key, home = unused_name(docs, "key"), unused_name(docs, "home")
     keyed = docs.withColumns({key: _key(), "size": document_size()})
     ranges = _balanced_ranges(keyed, key, shards, tolerance)
-    if (ranges["overfull"] & (ranges["rows"] > 1)).any():
-        keyed = _with_repeats_apart(keyed, key)
+    if heavy_keys := ranges.loc[ranges["overfull"] & (ranges["rows"] > 1), "low"].tolist():
+        heavy = F.col(key).isin(heavy_keys)
+        keyed = keyed.where(~heavy).union(_with_repeats_apart(keyed.where(heavy), key))
         ranges = _balanced_ranges(keyed, key, shards, tolerance)
     middles = ranges["bytes"].cumsum() - ranges["bytes"] / 2
     ranges["shard"] = (middles / max(ranges["bytes"].sum(), 1) * shards).astype("int32")
