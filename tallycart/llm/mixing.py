@@ -103,10 +103,13 @@ def mix_sources(
     if min(block_words, shard_slots, max_epochs) < 1 or total_share < 0:
         raise ValueError("Blocks, shards and epochs must be positive, and the share may not be negative.")
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
-    sized = materialize(docs.select(_origin().alias("origin"), _stream().alias("stream"), size.alias("size")))
+    sized = docs.select(_origin().alias("origin"), _stream().alias("stream"), size.alias("size"))
+    # Repeats of a row are interchangeable. Their serial numbers only let the sort spread them over tasks.
+    sized = materialize(sized.withColumn("serial", F.monotonically_increasing_id()))
     sources = materialize(_targets(sized, weights, total_share, max_epochs))
 
-    ends = with_running_totals(sized, [F.xxhash64(F.lit(seed), "origin"), "origin"], {"end": F.col("size")}, ["stream"])
+    order = [F.xxhash64(F.lit(seed), "origin"), "origin", "serial"]
+    ends = with_running_totals(sized, order, {"end": F.col("size")}, ["stream"]).drop("serial")
     layout = ends.withColumn("offset", F.col("end") - F.col("size")).drop("end").join(sources, "stream")
     quotas = sources.withColumn("quota", F.round("target").cast("long")).where("quota > 0")
     counts = _shard_counts(quotas, block_words, shard_slots, seed)

@@ -1,11 +1,13 @@
 from collections import Counter
 from statistics import mean, variance
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallycart.llm import queries
 from tallycart.llm.mixing import mix_sources, permuted
+from tallycart.operators import ordering
 from tallycart.runtime import literal_frame
 from tests.helpers import in_order, rows_of
 from tests.llm.corpora import docs_of, stored, words
@@ -74,6 +76,16 @@ def test_only_the_seed_decides(spark, numbered_docs):
     assert usage(numbered_docs, 1) == usage(numbered_docs.repartition(7), 1) != usage(numbered_docs, 2)
 
 
+@pytest.mark.usefixtures("cluster_plans")
+def test_repeats_of_one_row_are_laid_out_by_many_tasks(spark):
+    docs = docs_of(spark, [(None, "one two three", "a")] * 4000)
+    with mock.patch.object(ordering, "one_task_per_slice", wraps=ordering.one_task_per_slice) as sorts:
+        layout = mix_sources(docs, weights_of(spark, a=1)).layout
+    slices = sorts.call_args_list[0].args[0].groupBy(ordering.SLICE).count()
+    assert max(count for _, count in slices.collect()) < 1000
+    assert sorted(row.offset for row in layout.collect()) == list(range(0, 12_000, 3))
+
+
 def test_shard_counts_vary_like_multinomial_draws(spark):
     docs = docs_of(spark, [(1, "x " * 20_000, "a"), (2, "y " * 20_000, "b")])
     slots = mix_sources(docs, weights_of(spark, a=1, b=3), block_words=1, shard_slots=100).slots
