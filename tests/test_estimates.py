@@ -8,7 +8,7 @@ import pytest
 from tallycart.operators import monitoring, planning
 from tallycart.plans.catalog import JOBS
 from tallycart.runtime import literal_frame
-from tests.helpers import defined_by_sql, rows_of
+from tests.helpers import defined_by_sql, pairwise_auc, rows_of
 
 
 @pytest.fixture(params=["data_dir", "awkward_dir", "empty_dir"])
@@ -60,6 +60,17 @@ def test_scores_from_estimated_quintiles(spark, folder):
             assert all(number > edge for value, number in binned if value > highest)
 
 
+@pytest.mark.usefixtures("cluster_plans")
+def test_the_exact_auc_counts_ties_that_span_several_slices_half(spark):
+    rng = random.Random(5)
+    rows = [(rng.choice("aab"), rng.choice([0.5, 0.5, 0.0, -0.0, rng.random()]), rng.randint(0, 1)) for _ in range(900)]
+    scored = literal_frame(spark, rows, "run_id string, churn_probability double, actual int").repartition(6)
+    for run, found in zip("ab", rows_of(monitoring.roc_auc(scored)), strict=True):
+        pairs = [row[1:] for row in rows if row[0] == run]
+        classes = Counter(actual for _, actual in pairs)
+        assert found == (run, classes[1], classes[0], pytest.approx(pairwise_auc(pairs), rel=1e-12))
+
+
 def test_approximate_auc(spark, folder):
     types, exact = defined_by_sql(folder, "roc_auc")
     estimated = JOBS["approx_roc_auc"](spark, folder)
