@@ -6,6 +6,7 @@ in each task before any shuffle, so a shop-wide experiment costs no more than a
 
 from __future__ import annotations
 
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -127,9 +128,21 @@ def ab_test(events: DataFrame, experiment_id: str, alpha: float = DEFAULT_ALPHA,
 
 def ab_tests_by_state(events: DataFrame, customers: DataFrame, alpha: float = DEFAULT_ALPHA) -> DataFrame:
     """Every experiment's test within each customer state, without a correction for multiple tests."""
+    return _tests_by_segment(events, customers, F.expr("customer_state AS state"), alpha)
+
+
+def ab_tests_by_risk(events: DataFrame, scores: DataFrame, scored_on: date, alpha: float = DEFAULT_ALPHA) -> DataFrame:
+    """Every experiment's test within each ``risk_tier`` of ``scores``, without a correction for multiple tests.
+
+    Only exposures from ``scored_on`` count, since the outcome of an earlier one may have gone into the score.
+    """
+    return _tests_by_segment(events.where(F.col("event_date") >= scored_on), scores, F.col("risk_tier"), alpha)
+
+
+def _tests_by_segment(events: DataFrame, customers: DataFrame, segment: Column, alpha: float) -> DataFrame:
     exposures = in_arms(events).where("customer_id IS NOT NULL")
     located = salted_join(exposures, customers, "customer_id", hot_keys(events, "customer_id"), "id")
-    counts = located.groupBy("experiment_id", F.expr("customer_state AS state")).agg(*arm_counts())
+    counts = located.groupBy("experiment_id", segment).agg(*arm_counts())
     return with_z_test(counts.withColumns(_rounded_rates()), alpha).drop("converted_control", "converted_treatment")
 
 

@@ -10,9 +10,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallycart.functions.power import DEFAULT_ALPHA
 from tallycart.model import scoring
 from tallycart.model.registry import load_model
-from tallycart.operators import features, requests, rfm
+from tallycart.operators import experiments, features, requests, rfm
 from tallycart.operators.rfm import SNAPSHOT
 from tallycart.plans.inputs import features_to_score, orders_in_full
 from tallycart.runtime import materialize, together
@@ -100,3 +101,16 @@ def revenue_at_risk(
     labelled = features.label_by_recency(features.customer_profile(read_table(spark, data_dir, "customers"), histories))
     table, segments = together(spark, lambda: features.feature_table(labelled), lambda: rfm.rfm_segments(histories))
     return scoring.revenue_at_risk(scoring.score(table, model), segments)
+
+
+def retention_uplift(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    snapshot: date = SNAPSHOT,
+    features_dir: str | None = None,
+    alpha: float = DEFAULT_ALPHA,
+) -> DataFrame:
+    """Whom each treatment wins over: its test within every churn risk tier, from the snapshot on."""
+    scores = score_customers(spark, data_dir, model_dir, snapshot, features_dir)
+    return experiments.ab_tests_by_risk(read_table(spark, data_dir, "ab_events"), scores, snapshot, alpha)

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from datetime import date
 from itertools import permutations
 from unittest.mock import patch
@@ -14,8 +15,9 @@ from tallycart.model import registry, scoring, trees
 from tallycart.plans.catalog import JOBS
 from tallycart.runtime import literal_frame
 from tallycart.sources.outputs import Outputs
+from tallycart.sources.tables import read_table
 from tests import shops
-from tests.helpers import assert_matches_sql, rows_of, table
+from tests.helpers import assert_matches_sql, defined_by_sql, rows_of, table
 
 FEATURES = ("d", "c", "unused", "b", "a")
 NODES = shops.random_model(seed=3, trees=6, depth=7, ranges=dict.fromkeys("abcd", (1, 4)))
@@ -118,3 +120,16 @@ def test_scoring_can_read_a_published_feature_table(spark, tiny_dir, empty_dir,
     assert_matches_sql(scored, tiny_dir, "score_customers")
     with pytest.raises(FileNotFoundError, match="feature_table_export"):
         JOBS["score_customers"](spark, empty_dir, tiny_dir, date(2018, 1, 1), str(tmp_path))
+
+
+@pytest.mark.parametrize("data", ["tiny_dir", "awkward_dir", "empty_dir"])
+def test_retention_uplift_counts_every_later_exposure_of_a_scored_customer(spark, request, data):
+    folder = request.getfixturevalue(data)
+    tiers = {customer: tier for customer, *_, tier in defined_by_sql(folder, "score_customers")[1]}
+    expected = Counter(
+        (row.experiment_id, tiers[row.customer_id], row.variant)
+        for row in read_table(spark, folder, "ab_events").dropna(subset=["experiment_id", "event_date"]).collect()
+        if row.customer_id in tiers and row.variant in ("control", "treatment") and row.event_date >= date(2018, 7, 1)
+    )
+    found = JOBS["retention_uplift"](spark, folder).collect()
+    assert Counter({(*row[:2], arm): row[f"n_{arm}"] for row in found for arm in ("control", "treatment")}) == expected

@@ -6,11 +6,11 @@ from decimal import Decimal
 import pytest
 
 from tallycart.model import scoring
-from tallycart.operators import monitoring, rfm
+from tallycart.operators import experiments, monitoring, rfm
 from tallycart.plans.catalog import JOBS
 from tallycart.runtime import literal_frame
 from tests import shops
-from tests.helpers import in_order, rows_of
+from tests.helpers import in_order, rows_of, table
 
 NEW_YEAR = date(2018, 1, 1)
 
@@ -115,6 +115,17 @@ def test_a_state_is_tested_on_its_own_exposures(spark, experiment_dir):
     ]
 
 
+def test_a_risk_tier_is_tested_on_exposures_from_the_day_of_its_scores(spark):
+    scores = literal_frame(spark, [("a", "HIGH"), ("b", "HIGH"), ("c", "LOW")], "customer_id string, risk_tier string")
+    counted = [(arm, who, 10, won) for arm, who in (("control", "a"), ("treatment", "b")) for won in (0, 1)]
+    counted += [("control", "a", 11, 0), ("treatment", "b", 11, 1)] * 2 + [("treatment", "c", 10, 1)]
+    seen = table(spark, "ab_events", exposures(*counted, ("control", "a", 9, 1), ("control", "unscored", 10, 1)))
+    assert rows_of(experiments.ab_tests_by_risk(seen, scores, day(10))) == [
+        ("e", "HIGH", 4, 4, 0.25, 0.75, 1.4142, 0.157299, False),
+        ("e", "LOW", 0, 1, None, 1, None, None, False),
+    ]
+
+
 def test_customers_count_once_and_not_at_all_if_they_saw_both_arms(spark, experiment_dir):
     # None of one against two of two: z is the square root of 3.
     expected = [("e", 1, 1, 2, 0, 2, 1.7321, 0.083265, False)]
