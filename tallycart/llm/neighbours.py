@@ -4,6 +4,9 @@ Every vector is filed under its cell, and cells are packed into blocks of simila
 over several. A query walks the cells in order of distance until it has met its budget of entries, travels to the
 blocks that hold those cells, and their entries are reranked exactly. The budget is not a guess: it is calibrated
 against brute force on a sample of the queries.
+
+Ties go to the smaller id, so of many equal vectors only the first few can be in any answer. The others are set
+aside before a search, and a vector that fills a third of the table costs no more than a rare one.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +39,7 @@ _ENTRIES_PER_CELL = 24
 _SAMPLE_BYTES = 64 << 20
 _QUERIES_PER_TASK = 16_384
 _QUERIES_AT_ONCE = 256
+_WALKS_PER_TASK = 25
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "cell": pa.int32()})
 
 
@@ -54,14 +59,49 @@ class Directory:
                 yield cell, met
                 met += self.sizes[cell]
 
+    def budgets_to_reach(self, query: np.ndarray, cells: list[int]) -> list[int]:
+        """The smallest budget with which the query visits each of some filled cells."""
+        wanted = set(cells)
+        met_before = dict(islice(((cell, met) for cell, met in self.visit(query) if cell in wanted), len(wanted)))
+        return [met_before[cell] + 1 for cell in cells]
+
 
 @dataclass(frozen=True)
-class VectorIndex:
-    """The ``entries`` (``vec_id``, ``vector``, ``cell``, ``block``) and their directory."""
+class Layout:
+    """The ``entries`` that a search reranks (``vec_id``, ``vector``, ``cell``, ``block``) and their directory."""
 
     entries: DataFrame
     directory: Broadcast[Directory]
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """Every usable row among the ``entries`` (``vec_id``, ``vector``, ``cell``), and the codebooks that filed it."""
+
+    entries: DataFrame
+    codebooks: Codebooks
     dimensions: int
+    block_rows: int
+
+    def layout(self, k: int) -> Layout:
+        """Pack into blocks all entries that can be among any query's ``k`` nearest.
+
+        Of equal vectors those are the ``k`` + 1 with the smallest ids, since one may be the query's own. Spark
+        applies that limit in every task before it shuffles, so a large group of copies is never gathered.
+        """
+        copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+        contenders = materialize(self.entries.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"))
+        counts = contenders.groupBy("cell").count().toArrow()
+        sizes = np.bincount(counts["cell"], counts["count"], self.codebooks.cell_count).astype(np.int64)
+        # A cell lies in the block where it starts, and in one more for every further block that it fills.
+        firsts, spans = (sizes.cumsum() - sizes) // self.block_rows, np.maximum(sizes // self.block_rows, 1)
+        directory = Directory(self.codebooks, sizes.tolist(), list(map(range, firsts, firsts + spans)))
+
+        spark = self.entries.sparkSession
+        homes = literal_frame(spark, zip(count(), firsts, spans), "cell int, first long, span long")
+        block = (F.col("first") + F.pmod(F.xxhash64("vec_id"), "span")).alias("block")
+        packed = contenders.join(F.broadcast(homes), "cell").select("vec_id", "vector", "cell", block)
+        return Layout(packed, spark.sparkContext.broadcast(directory))
 
 
 def build_vector_index(vectors: DataFrame, sample_rows: int = 50_000, block_rows: int = 4096) -> VectorIndex:
@@ -70,25 +110,14 @@ def build_vector_index(vectors: DataFrame, sample_rows: int = 50_000, block_rows
     Rows take no part if the id is null, or the vector is null, zero, not of the most common length, or holds a
     null or non-finite component. Exact repeats of a row count once. Further columns are ignored.
     """
-    spark = vectors.sparkSession
     usable = _usable(vectors)
     dimensions = usable.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 0
     usable = materialize(usable.where(F.size("vector") == dimensions).distinct())
     sample = bounded_sample(usable.select("vector"), F.lit(8 * dimensions), sample_rows, _SAMPLE_BYTES)["vector"]
     centroids = min(MOST_CENTROIDS, math.isqrt(usable.count() // _ENTRIES_PER_CELL) + 1)
     codebooks = Codebooks.train(_matrix(sample) if len(sample) else np.zeros((1, dimensions)), centroids)
-
-    filed = materialize(with_computed(usable, "cell int", lambda each: [codebooks.cells(_matrix(each))], "vector"))
-    counts = filed.groupBy("cell").count().toArrow()
-    sizes = np.bincount(counts["cell"], counts["count"], codebooks.cell_count).astype(np.int64)
-    # A cell lies in the block where it starts, and in one more for every further block that it fills.
-    firsts, spans = (sizes.cumsum() - sizes) // block_rows, np.maximum(sizes // block_rows, 1)
-    blocks = list(map(range, firsts, firsts + spans))
-    homes = literal_frame(spark, zip(range(len(sizes)), firsts, spans, strict=True), "cell int, first long, span long")
-    entries = filed.join(F.broadcast(homes), "cell").select(
-        "vec_id", "vector", "cell", (F.col("first") + F.pmod(F.xxhash64("vec_id"), "span")).alias("block")
-    )
-    return VectorIndex(entries, spark.sparkContext.broadcast(Directory(codebooks, sizes.tolist(), blocks)), dimensions)
+    filed = with_computed(usable, "cell int", lambda each: [codebooks.cells(_matrix(each))], "vector")
+    return VectorIndex(materialize(filed), codebooks, dimensions, block_rows)
 
 
 def nearest_neighbours(
@@ -100,13 +129,16 @@ def nearest_neighbours(
     own id are left out, and a query id that is repeated is answered once, for its smallest vector. The budget of
     entries is the smallest that reaches ``recall`` on a sample of ``calibration_queries``.
     """
+    if k < 1 or not 0 < recall <= 1:
+        raise ValueError("A search needs at least one neighbour, and a recall above 0 and at most 1.")
     spark = queries.sparkSession
     ship_library(spark)
     asked = _usable(queries).where(F.size("vector") == index.dimensions)
     asked = materialize(asked.groupBy("vec_id").agg(F.min("vector").alias("vector")))
     sample = bounded_sample(asked, F.lit(8 * index.dimensions), calibration_queries, _SAMPLE_BYTES)
-    budget = max(k + 1, _calibrated_budget(index, sample, k, recall))
-    directory = index.directory
+    layout = index.layout(k)
+    budget = max(k + 1, _calibrated_budget(layout, sample, k, recall))
+    directory = layout.directory
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,7 +150,7 @@ def nearest_neighbours(
     probes = asked.repartition(lanes * spark.sparkContext.defaultParallelism, "vec_id")
     probes = probes.mapInArrow(route, "vec_id long, vector array<double>, block long, cells array<int>")
     probes = probes.withColumn("lane", F.pmod(F.xxhash64("vec_id"), lanes).cast("int"))
-    blocks = index.entries.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    blocks = layout.entries.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     meeting = blocks.groupBy("block", "lane").cogroup(probes.groupBy("block", "lane"))
     hits = meeting.applyInArrow(lambda entries, visitors: _rerank(entries, visitors, k), from_arrow_schema(_HITS))
     return _best(hits, k).drop("cell")
@@ -140,23 +172,28 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score", "cell").where(F.col("rank") <= k)
 
 
-def _calibrated_budget(index: VectorIndex, sample: pa.Table, k: int, recall: float) -> int:
+def _calibrated_budget(layout: Layout, sample: pa.Table, k: int, recall: float) -> int:
     """How many entries a query must meet for ``recall`` of the sample's true neighbours to be among them."""
     if not len(sample):
         return 0
+    directory = layout.directory
+    vector_of = dict(zip(sample["vec_id"].to_pylist(), _matrix(sample["vector"]), strict=True))
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entries in batches:
             yield _top_hits(sample, entries, _matrix(sample["vector"]) @ _matrix(entries["vector"]).T, k)
 
-    truth = _best(index.entries.mapInArrow(brute_force, from_arrow_schema(_HITS)), k)
-    true_cells = dict(truth.groupBy("query_id").agg(F.collect_list("cell")).collect())
-    needed = [0]
-    for query_id, query in zip(sample["vec_id"].to_pylist(), _matrix(sample["vector"]), strict=True):
-        met_before = dict(index.directory.value.visit(query))
-        needed += [met_before[cell] + 1 for cell in true_cells.get(query_id, [])]
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for query_id, cells in zip(*batch.to_pydict().values(), strict=True):
+                yield pa.record_batch({"needed": directory.value.budgets_to_reach(vector_of[query_id], cells)})
+
+    truth = _best(layout.entries.mapInArrow(brute_force, from_arrow_schema(_HITS)), k)
+    true_cells = truth.groupBy("query_id").agg(F.collect_list("cell"))
+    walks = true_cells.repartition(math.ceil(len(sample) / _WALKS_PER_TASK)).mapInArrow(walk, "needed long")
+    needed = np.append(0, walks.toArrow()["needed"].to_numpy())
     budget = int(np.quantile(needed, recall, method="higher"))
-    log.info("Meeting %d entries gives the sample a recall of %.3f.", budget, np.mean(np.array(needed) <= budget))
+    log.info("Meeting %d entries gives the sample a recall of %.3f.", budget, np.mean(needed <= budget))
     return budget
 
 

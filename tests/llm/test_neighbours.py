@@ -41,18 +41,30 @@ def test_recall_against_brute_force(spark, data_dir):
     assert checked_recall(queries.embedding_neighbours(spark, data_dir), rows, asked, 20) >= 0.9
 
 
-def test_a_hot_vector_is_spread_over_blocks_and_ties_go_to_the_smaller_id(spark):
+@pytest.mark.parametrize("scatter", [0, 1e-6])
+def test_a_hot_cell_is_spread_over_blocks_and_ties_go_to_the_smaller_id(spark, scatter):
     draw = np.random.default_rng(1)
     matrix = draw.normal(size=(3000, 9)) * draw.uniform(0.2, 3, size=(3000, 1))
-    matrix[::3] = 4.1
+    matrix[::3] = 4.1 + scatter * matrix[::3]
     rows = list(enumerate(matrix.tolist()))
     vectors = vectors_of(spark, rows)
     index = build_vector_index(vectors, block_rows=100)
-    assert index.entries.groupBy("block").count().agg(F.max("count")).first()[0] <= 300
+    assert index.layout(5).entries.groupBy("block").count().agg(F.max("count")).first()[0] <= 300
     found = nearest_neighbours(index, vectors.where("vec_id % 10 = 0"), 5, calibration_queries=100)
     assert checked_recall(found, rows, range(0, 3000, 10), 5) >= 0.9
 
 
+def test_copies_that_cannot_win_are_indexed_and_answered_but_not_reranked(spark):
+    matrix = np.random.default_rng(3).normal(size=(600, 4))
+    matrix[::2] = 3.0
+    rows = list(enumerate(matrix.tolist()))
+    vectors = vectors_of(spark, rows)
+    index = build_vector_index(vectors)
+    assert (index.entries.count(), index.layout(5).entries.count()) == (600, 300 + 6)
+    found = nearest_neighbours(index, vectors, 5, recall=1, calibration_queries=600)
+    assert checked_recall(found, rows, range(600), 5) == 1
+
+
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf], [1.0, 2.0, 3.0]]
     rows = [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (3, [-1.0, 5.0]), (None, [9.0, 9.0])]
