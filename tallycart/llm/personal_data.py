@@ -1,7 +1,8 @@
 """Finding and masking personal data: validated patterns, widened by a skip-chain conditional random field.
 
-The field labels all mentions of a document jointly. A name that a title introduces once, or a number that passes
-its test once, is thereby also found where it stands alone or is written in another way.
+The field labels all mentions of a document jointly. A name that a title introduces once, a string that is once
+called a password, or a number that passes its test once, is thereby also found where it stands alone or is written
+in another way.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from tallycart.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from tallycart.llm.pii_tokens import Token, candidate_tokens, token_graph
 from tallycart.llm.skip_chain import SkipChainCrf
 
-KINDS = (*PATTERN_KINDS, "name")
+KINDS = (*PATTERN_KINDS, "name", "secret")
 
 _OTHER = len(KINDS)
 _SPANS = "array<struct<kind: string, start: int, end: int>>"

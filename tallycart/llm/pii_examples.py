@@ -1,7 +1,7 @@
 """Training examples for the personal-data model where nobody has annotated any.
 
 Pattern matches label the corpus's own texts. They cannot show what the model is there to add, so made-up mentions
-are set between the lines: names, numbers written a second time in another form, and harmless lookalikes.
+are set between the lines: names, credentials, numbers written a second time in another form, and harmless lookalikes.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import cycle, islice
 from random import Random
+from string import ascii_letters, digits, hexdigits
 
 from tallycart.llm.pii_patterns import Span, luhn_sum, pattern_spans
 from tallycart.llm.pii_tokens import CUES, INTRODUCTIONS, TITLES
@@ -16,7 +17,7 @@ from tallycart.llm.pii_tokens import CUES, INTRODUCTIONS, TITLES
 # What goes before a value, the value, and its kind, which is None for a harmless one.
 Mention = tuple[str, str, str | None]
 
-_TOPICS_PER_TEXT = 4
+_TOPICS_PER_TEXT = 5
 
 
 def weakly_labelled(texts: Sequence[str], count: int, seed: int) -> list[tuple[str, list[Span]]]:
@@ -27,7 +28,8 @@ def weakly_labelled(texts: Sequence[str], count: int, seed: int) -> list[tuple[s
 
 def _annotate(text: str, random: Random) -> tuple[str, list[Span]]:
     lines = [(line, pattern_spans(line)) for line in text.split("\n")]
-    for topic in random.choices([_person, _mailbox, _phone, _card, _host, _reference, _reference], k=_TOPICS_PER_TEXT):
+    topics = [_person, _mailbox, _phone, _card, _host, _secret, _reference, _reference, _checksum]
+    for topic in random.choices(topics, k=_TOPICS_PER_TEXT):
         first, *restated = topic(random)
         for lead, value, kind in [first, *random.choices(restated, k=random.choice([0, 1, 1, 2, 4]))]:
             line = f"{lead} {value}"
@@ -42,13 +44,17 @@ def _annotate(text: str, random: Random) -> tuple[str, list[Span]]:
 
 
 def _digits(random: Random, count: int) -> str:
-    return "".join(random.choices("0123456789", k=count))
+    return "".join(random.choices(digits, k=count))
 
 
 def _word(random: Random) -> str:
     return "".join(random.choice("bdklmnrstv") + random.choice("aeiou") for _ in range(3))
 
 
+def _key(random: Random) -> str:
+    return "".join(random.choices(random.choice([hexdigits, ascii_letters + digits]), k=random.randint(20, 64)))
+
+
 def _person(random: Random) -> list[Mention]:
     names = [_word(random).title() for _ in range(random.randint(1, 2))]
     introduced = (random.choice([*TITLES, *INTRODUCTIONS]), " ".join(names), "name")
@@ -81,8 +87,19 @@ def _host(random: Random) -> list[Mention]:
     return [("from", ".".join(str(random.randrange(256)) for _ in range(4)), "ip")] * 2
 
 
+def _secret(random: Random) -> list[Mention]:
+    key = _key(random)
+    return [(f"{random.choice(CUES['secret_cue'])} =", key, "secret"), ("using", key, "secret")]
+
+
+def _checksum(random: Random) -> list[Mention]:
+    key = _key(random)
+    return [(random.choice(["see", "see", random.choice(CUES["checksum_cue"])]), key, None), ("see", key, None)]
+
+
 def _reference(random: Random) -> list[Mention]:
     body = _digits(random, 15)
     forms = [body + str((1 - luhn_sum(body + "0")) % 10), _digits(random, random.choice([8, 10, 12, 22])), "1.12.300"]
     number = random.choice([*forms, f"20{_digits(random, 2)}-01-{random.randint(10, 28)}"])
-    return [(random.choice(["see", "see", random.choice(CUES["reference_cue"])]), number, None), ("see", number, None)]
+    leads = ["see", "see", random.choice(CUES["reference_cue"]), random.choice(CUES["secret_cue"])]
+    return [(random.choice(leads), number, None), ("see", number, None)]

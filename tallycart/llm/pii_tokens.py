@@ -1,7 +1,8 @@
 """The tokens, features and edges that the personal-data model sees in a text.
 
 Ordinary words are fixed to the label ``other``, which cuts the chain at them. What remains are the tokens that
-could be personal: addresses, numbers, and capitalised words that something in the same text introduces as a name.
+could be personal: addresses, numbers, long runs of letters and digits such as access keys, and capitalised words
+that something in the same text introduces as a name.
 """
 
 from __future__ import annotations
@@ -17,23 +18,29 @@ import numpy as np
 from tallycart.llm.pii_patterns import PATTERN_KINDS, Span, digits_of
 from tallycart.llm.skip_chain import Graph
 
-# Words that announce a number of some kind, in English, German, Spanish and French.
+# Words that announce a number or key of some kind, in English, German, Spanish and French.
 CUES = {
     "phone_cue": "phone tel telephone mobile fax call telefon handy teléfono móvil téléphone portable".split(),
     "card_cue": "card visa mastercard amex karte kreditkarte tarjeta carte".split(),
     "reference_cue": "order invoice ticket version isbn serial tracking rechnung pedido factura commande".split(),
+    "secret_cue": "token secret password passwd key apikey bearer passwort schlüssel contraseña clave clé".split(),
+    "checksum_cue": "commit revision checksum hash digest sha uuid prüfsumme".split(),
 }
 TITLES = "Mr Mrs Ms Dr Prof Herr Frau Sr Sra Señor Señora Mme Monsieur Madame".split()
 INTRODUCTIONS = ("name is", "Name ist", "llamo", "m'appelle")
 
-SHAPES = ("address", "spelled_address", "handle", "capitalised", "short_number", "phone_like", "card_like", "number")
+SHAPES = "address spelled_address handle capitalised short_number phone_like card_like number key_like".split()
 FEATURES = (*SHAPES, *PATTERN_KINDS, *CUES, "introduced", "follows_introduced")
 
 _CUE_REACH = 24
 _COMPARED_DIGITS = 7
 _NAME = rf"(?!(?:{'|'.join(TITLES)})\b)[A-ZÀ-ÖØ-Þ][^\W\d_]+(?:-[^\W\d_]+)?\b"
 _AT, _DOT = r" ?[\[(]at[\])] ?", r" ?[\[(]dot[\])] ?"
-_CUE = re.compile("|".join(rf"(?P<{name}>\b(?:{'|'.join(words)})\b)" for name, words in CUES.items()), re.IGNORECASE)
+_CUE_WORDS = "|".join(f"(?P<{name}>{'|'.join(words)})" for name, words in CUES.items())
+# Only letters continue a cue word, so it is also found in a name such as ``api_key``.
+_CUE = re.compile(rf"(?<![^\W\d_])(?:{_CUE_WORDS})(?![^\W\d_])", re.IGNORECASE)
+# Hexadecimal and base64 strings of at least 20 characters.
+_KEY = re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{20,}={0,2}")
 _INTRODUCED = re.compile(rf"(?:{'|'.join([*TITLES, *INTRODUCTIONS])})\.? ({_NAME})(?: ({_NAME}))?")
 _SPELLED = re.compile(rf"(?<![\w.+-])([\w.+-]+){_AT}[\w-]+(?:(?:\.|{_DOT})[\w-]+)+")
 _NUMBER = re.compile(r"[+(0-9](?<![\w+(].)(?:[ ().-]{0,2}[0-9])+")
@@ -54,7 +61,7 @@ def candidate_tokens(text: str, established: Sequence[Span]) -> list[Token]:
     matched = [_pattern_token(text, span) for span in established]
     if "at]" in text or "at)" in text:
         matched += [Token(*each.span(), each[1].lower(), ("spelled_address",)) for each in _SPELLED.finditer(text)]
-    matched = _without_overlaps(matched)
+    matched = _without_overlaps([*matched, *_keys(text)])
     mailboxes = {token.likeness for token in matched if token.features[0] in ("address", "spelled_address")}
     ends = [token.end for token in matched]
 
@@ -101,8 +108,19 @@ def _number_token(text: str, start: int, end: int) -> Token:
     if len(digits) < _COMPARED_DIGITS:
         return Token(start, end, "", ("short_number",))
     shape = "phone_like" if len(digits) < 13 else "card_like" if len(digits) < 20 else "number"
-    cues = [match.lastgroup for match in _CUE.finditer(text, max(start - _CUE_REACH, 0), start)]
-    return Token(start, end, digits[-_COMPARED_DIGITS:], (shape, *cues[-1:]))
+    return Token(start, end, digits[-_COMPARED_DIGITS:], (shape, *_nearest_cue(text, start)))
+
+
+def _keys(text: str) -> Iterator[Token]:
+    """Long strings that mix letters and digits. Only their context tells a credential from a checksum."""
+    for match in _KEY.finditer(text):
+        if any(map(str.isdigit, match[0])) and any(map(str.isalpha, match[0])):
+            yield Token(*match.span(), match[0], ("key_like", *_nearest_cue(text, match.start())))
+
+
+def _nearest_cue(text: str, start: int) -> list[str]:
+    """The kind of the last cue word shortly before ``start``, if there is one."""
+    return [match.lastgroup for match in _CUE.finditer(text, max(start - _CUE_REACH, 0), start)][-1:]
 
 
 def _names(text: str, mailboxes: set[str]) -> Iterator[Token]:

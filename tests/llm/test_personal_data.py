@@ -1,4 +1,4 @@
-"""All names, addresses and numbers here are made up for the tests."""
+"""All names, addresses, numbers and credentials here are made up for the tests."""
 
 import dataclasses
 import hashlib
@@ -51,11 +51,14 @@ def found(text, model):
 
 
 def test_pattern_matches_equal_brute_force_and_clean_documents_stay_clean(spark, corpus):
+    def spelled(spans):
+        return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+
     def report(doc_id, text):
         spans = plain_spans(text or "")
-        spelled = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        secrets = [("secret", *match.span(1)) for match in re.finditer(r'(?i)token = "([0-9a-f]{40})"', text or "")]
         counts = [sum(span[0] == kind for span in spans) for kind in PATTERN_KINDS]
-        return doc_id, *counts, hashlib.sha256(spelled.encode()).hexdigest(), spelled
+        return doc_id, *counts, hashlib.sha256(spelled(spans).encode()).hexdigest(), spelled(spans + secrets)
 
     expected = [report(*row) for row in stored(corpus, "documents", "doc_id", "text")]
     assert rows_of(queries.personal_data_spans(spark, corpus)) == in_order(expected)
@@ -70,7 +73,7 @@ def test_linear_searches_equal_the_plain_patterns(parts):
 def test_long_runs_take_linear_time(model):
     began = time.process_time()
     runs = ["a" * 300_000 + "@ [at]", "1" * 300_000, "1." * 150_000, "1.2.3." + "0" * 300_000, "Dr Ab " * 20_000]
-    personal_data.detect(runs, model)
+    personal_data.detect([*runs, "a1" * 150_000, "key a1b2c3d4e5f6g7h8i9j0 " * 20_000], model)
     assert time.process_time() - began < 20
 
 
@@ -100,6 +103,21 @@ def test_cues_decide_about_numbers_that_no_pattern_confirms(model):
     assert found(harmless, model) == found(harmless * 50, model) == []
 
 
+@pytest.mark.parametrize("key", ["0badc0de" * 5, "Zm9v/YmFy+MDEy_made-up9x==", "ab4111111111111111cdef"])
+def test_a_key_is_a_secret_everywhere_once_it_is_called_one(model, key):
+    def secrets(text, field=model):
+        return [value for kind, value in found(text, field) if kind == "secret"]
+
+    later = f"{prose(1, 2000)} with {key} again."
+    assert secrets(f'API_KEY="{key}" {later}') == [key, key]
+    assert secrets(f'API_KEY="{key}" {later}', dataclasses.replace(model, skip=np.zeros_like(model.skip))) == [key]
+    assert secrets(f"commit {key} {later}") == secrets(later) == []
+
+
+def test_ordinary_uses_of_cue_words_are_no_secrets(model):
+    assert found("The key date is 2018-07-01, the secret is counterrevolutionaries, a token 12345678.", model) == []
+
+
 def test_beliefs_equal_enumeration_on_a_tree_and_are_close_on_a_loop():
     draw = np.random.default_rng(1)
     crf = SkipChainCrf(draw.normal(size=(4, 3)), draw.normal(size=(3, 3)), draw.normal(size=(3, 3)) / 2)
