@@ -18,6 +18,8 @@ from tallycart.runtime import materialize, shuffle_partitions
 
 _SWAP_ROUNDS = 48
 _TICKETS_PER_ROW = 1024
+# Sums of decimals are exact, so no target depends on the order in which weights are added.
+_WEIGHT_TYPE = "decimal(26, 12)"
 
 
 @dataclass(frozen=True)
@@ -97,8 +99,9 @@ def mix_sources(
 
     No source is passed over more than ``max_epochs`` times; what it cannot give is shared out by weight among the
     others. Each source gives its target, rounded to a whole word. A null source is a source like any other, one
-    without a positive weight gives nothing, and weights listed twice add up. Null and empty texts have size 0 and
-    are never taken. Repeated rows each count. The result depends on ``seed``, not on row order or partitioning.
+    without a positive weight gives nothing, and weights listed twice add up, to 12 decimal places. Null and empty
+    texts have size 0 and are never taken. Repeated rows each count. The result depends on ``seed``, not on row
+    order or partitioning. There may be as many sources as documents: no step gathers them in one task.
     """
     if min(block_words, shard_slots, max_epochs) < 1 or total_share < 0:
         raise ValueError("Blocks, shards and epochs must be positive, and the share may not be negative.")
@@ -144,24 +147,24 @@ def _excerpt(words: Column, span: Column) -> Column:
 
 
 def _targets(sized: DataFrame, weights: DataFrame, total_share: float, max_epochs: int) -> DataFrame:
-    """Each source's ``source_size`` and ``target``. The windows see one row per source.
+    """Each source's ``source_size`` and ``target``.
 
     Sources reach their caps in the order of size per weight. Capping the first few and sharing out the rest gives
     some number of words per weight, and the highest such level is the one at which no source is above its cap.
     """
-    weighed = weights.groupBy(_stream().alias("stream")).agg(F.sum("weight").cast("double").alias("weight"))
+    listed = F.sum(F.col("weight").cast(_WEIGHT_TYPE))
+    weighed = weights.groupBy(_stream().alias("stream")).agg(listed.alias("weight"))
     sources = sized.groupBy("stream").agg(F.sum("size").alias("source_size")).join(weighed, "stream", "left")
-    sources = sources.withColumn("weight", F.greatest("weight", F.lit(0.0)))
+    sources = materialize(sources.withColumn("weight", F.greatest("weight", F.lit(0)).cast(_WEIGHT_TYPE)))
+    all_words, all_weight = sources.selectExpr("zeroifnull(sum(source_size))", "zeroifnull(sum(weight))").first()
 
-    order = Window.orderBy(F.try_divide("source_size", "weight").asc_nulls_last(), "stream")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    words_left = F.sum("source_size").over(everything) * total_share
-    words_left -= F.zeroifnull(F.sum("source_size").over(before)) * max_epochs
-    weight_left = F.sum("weight").over(everything) - F.zeroifnull(F.sum("weight").over(before))
-    levels = sources.withColumn("level", F.when(F.col("weight") > 0, F.try_divide(words_left, weight_left)))
-    target = F.least(F.zeroifnull(F.max("level").over(everything)) * F.col("weight"), F.col("source_size") * max_epochs)
-    return levels.select("stream", "source_size", target.alias("target"))
+    size, weight = F.col("source_size"), F.col("weight").cast("double")
+    totals = {"words_so_far": size, "weight_so_far": F.col("weight")}
+    filling = with_running_totals(sources.where("weight > 0"), [size / weight, "stream"], totals)
+    words_left = all_words * total_share - (F.col("words_so_far") - size) * max_epochs
+    weight_left = (F.lit(all_weight) - F.col("weight_so_far")).cast("double") + weight
+    level = filling.agg(F.zeroifnull(F.max(words_left / weight_left))).first()[0]
+    return sources.select("stream", "source_size", F.least(level * weight, size * max_epochs).alias("target"))
 
 
 def _shard_counts(quotas: DataFrame, block_words: int, shard_slots: int, seed: int) -> DataFrame:
@@ -172,14 +175,12 @@ def _shard_counts(quotas: DataFrame, block_words: int, shard_slots: int, seed: i
     needed = F.expr(
         f"(quota DIV source_size) * ceil(source_size / {block_words}) + ceil(quota % source_size / {block_words})"
     )
-    so_far = Window.orderBy("stream")
-    held = quotas.withColumns(
-        {"last": F.sum(needed).over(so_far) - 1, "tickets": F.sum(needed).over(Window.partitionBy())}
-    )
+    tickets = quotas.agg(F.zeroifnull(F.sum(needed))).first()[0]
+    held = with_running_totals(quotas, ["stream"], {"end": needed}).withColumn("last", F.col("end") - 1)
     firsts = F.sequence(F.col("last") - needed + 1, "last", F.lit(_TICKETS_PER_ROW))
     bundles = held.withColumn("first", F.explode(firsts)).repartition(shuffle_partitions(quotas.sparkSession), "first")
     numbers = F.sequence("first", F.least(F.col("first") + _TICKETS_PER_ROW - 1, "last"))
-    place = permuted(F.col("ticket"), F.col("tickets"), F.lit(seed))
+    place = permuted(F.col("ticket"), F.lit(tickets), F.lit(seed))
     dealt = bundles.withColumn("ticket", F.explode(numbers)).withColumn("shard", F.floor(place / shard_slots))
     return materialize(dealt.groupBy("stream", "source_size", "quota", "shard").agg(F.count("*").alias("drawn")))
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycart.llm import (
@@ -25,6 +25,7 @@ from tallycart.llm import (
 )
 from tallycart.llm.documents import text_or_empty
 from tallycart.llm.pii_patterns import PATTERN_KINDS
+from tallycart.operators.ordering import with_row_number
 from tallycart.runtime import literal_frame
 from tallycart.sources import files
 
@@ -135,8 +136,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
 
 def cycling_weights(docs: DataFrame) -> DataFrame:
     """Weights of 1, 2, 3, 1, 2, ... for the sources in code point order, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return docs.select("source").distinct().withColumn("weight", place % 3 + 1)
+    placed = with_row_number(docs.select("source").distinct(), [F.asc_nulls_last("source")], "place")
+    return placed.select("source", ((F.col("place") - 1) % 3 + 1).alias("weight"))
 
 
 def load_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:

@@ -81,11 +81,25 @@ def test_repeats_of_one_row_are_laid_out_by_many_tasks(spark):
     docs = docs_of(spark, [(None, "one two three", "a")] * 4000)
     with mock.patch.object(ordering, "one_task_per_slice", wraps=ordering.one_task_per_slice) as sorts:
         layout = mix_sources(docs, weights_of(spark, a=1)).layout
-    slices = sorts.call_args_list[0].args[0].groupBy(ordering.SLICE).count()
+    (by_row,) = [call.args[0] for call in sorts.call_args_list if "serial" in call.args[0].columns]
+    slices = by_row.groupBy(ordering.SLICE).count()
     assert max(count for _, count in slices.collect()) < 1000
     assert sorted(row.offset for row in layout.collect()) == list(range(0, 12_000, 3))
 
 
+@pytest.mark.usefixtures("cluster_plans")
+def test_thousands_of_sources_meet_their_targets_without_sharing_a_task(spark):
+    sizes = {f"site-{number}": number * number % 53 for number in range(3000)}
+    docs = docs_of(spark, [(1, "word " * size, source) for source, size in sizes.items()])
+    with mock.patch.object(ordering, "one_task_per_slice", wraps=ordering.one_task_per_slice) as sorts:
+        rows = mix_sources(docs, queries.cycling_weights(docs), block_words=16).usage().collect()
+    assert {row.source: row.target for row in rows} == pytest.approx(plain_targets(sizes))
+    assert all(abs(row.taken - row.target) <= 0.5 for row in rows)
+    for call in sorts.call_args_list:
+        slices = [count for _, count in call.args[0].groupBy(ordering.SLICE).count().collect()]
+        assert max(slices) < sum(slices) / 4
+
+
 def test_shard_counts_vary_like_multinomial_draws(spark):
     docs = docs_of(spark, [(1, "x " * 20_000, "a"), (2, "y " * 20_000, "b")])
     slots = mix_sources(docs, weights_of(spark, a=1, b=3), block_words=1, shard_slots=100).slots
