@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tallycart.model import boosting, scoring
+from tallycart.model import scoring, single_fit
 from tallycart.model.boosting import Settings
 from tallycart.model.registry import Registry
 from tallycart.model.splits import FIT, TEST, VALIDATION, TrainingSet
@@ -17,7 +17,7 @@ def challenge(registry: Registry, training: TrainingSet, settings: Settings) ->
     release that fails or is stopped changes nothing for the model's users.
     """
     incumbent = registry.served_version()
-    candidate = registry.register(boosting.fit_nodes(training.part(FIT, VALIDATION), settings))
+    candidate = registry.register(single_fit.fit_nodes(training.part(FIT, VALIDATION), settings))
 
     def measure(version: int) -> float | None:
         auc = roc_auc(scoring.score(training.part(TEST), registry.load(version)), by=()).first().auc
