@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycart.functions.orders import delivery_days, is_delivered, is_late
 from tallycart.operators import rfm
-from tallycart.operators.orders import purchases, with_reviews
+from tallycart.operators.joins import stack
+from tallycart.operators.orders import REVIEW_TOTALS, purchases, review_totals
 from tallycart.operators.quantiles import distributions, even_shares, quantile_bin
 from tallycart.operators.rfm import CHURN_DAYS, SNAPSHOT
 from tallycart.runtime import materialize
@@ -58,6 +59,16 @@ PROFILE_COLUMNS = (
     "customer_state",
 )
 
+# The totals of a customer that add up from one snapshot to the next.
+_ADDING_UP = {
+    "frequency": "count(sold_on)",
+    "spend": "sum(gross)",
+    "deliveries": "count(delivery_days)",
+    "late_deliveries": "count_if(late)",
+    "delivery_days": "sum(delivery_days)",
+    **{name: f"sum({name})" for name in REVIEW_TOTALS},
+}
+
 
 def _purchase_measures() -> list[Column]:
     sold = is_delivered() & F.isnotnull("item_count")
@@ -119,9 +130,9 @@ def buyer_histories(orders: DataFrame, snapshot: date = SNAPSHOT) -> DataFrame:
     )
 
 
-def customer_profile(customers: DataFrame, histories: DataFrame) -> DataFrame:
+def customer_profile(customers: DataFrame, histories: DataFrame, *carried: str) -> DataFrame:
     """The :func:`buyer_histories` of known customers, with their state and with defaults for what is missing."""
-    return histories.join(customers, "customer_id").fillna(PROFILE_DEFAULTS).selectExpr(*PROFILE_COLUMNS)
+    return histories.join(customers, "customer_id").fillna(PROFILE_DEFAULTS).selectExpr(*PROFILE_COLUMNS, *carried)
 
 
 def _modelled(profile: DataFrame) -> DataFrame:
@@ -138,20 +149,76 @@ def label_by_recency(profile: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
     return _modelled(profile).withColumn(LABEL, rfm.churned(days))
 
 
+def _news_by_step(orders: DataFrame, reviews: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """What became known of each customer, summed by ``step``: the place in ``dates`` of the first one to see it."""
+
+    def step(day: str) -> Column:
+        return F.expr(" + ".join(f"int({day} >= DATE '{each}')" for each in dates))
+
+    def with_step(rows: DataFrame, seen: Column) -> DataFrame:
+        return rows.where(seen < len(dates)).withColumn("step", F.greatest(step("order_date"), seen))
+
+    placed = _placed_before(orders, dates[-1])
+    bought = purchases(orders).select(
+        "customer_id",
+        step("order_date").alias("step"),
+        "order_date",
+        F.expr("if(item_count IS NULL, NULL, order_date) AS sold_on"),
+        F.expr("if(item_count IS NULL, NULL, gross) AS gross"),
+    )
+    handed_over = with_step(placed.where(_was_handed_over()), step("delivered_date")).select(
+        "customer_id", "step", is_late().alias("late"), delivery_days().alias("delivery_days")
+    )
+    totals = review_totals(reviews, step("review_date").alias("review_step"))
+    reviewed = with_step(placed.join(totals, "order_id"), F.col("review_step"))
+    return (
+        stack([bought, handed_over, reviewed.select("customer_id", "step", *REVIEW_TOTALS)])
+        .groupBy("customer_id", "step")
+        .agg(
+            F.expr("min(order_date) AS first_purchase"),
+            F.expr("min(sold_on) AS first_order"),
+            F.expr("max(sold_on) AS last_order"),
+            *[F.expr(total).alias(name) for name, total in _ADDING_UP.items()],
+        )
+    )
+
+
 def forward_labelled_profile(
-    customers: DataFrame, orders: DataFrame, reviews: DataFrame, snapshot: date = SNAPSHOT, days: int = CHURN_DAYS
+    customers: DataFrame,
+    orders: DataFrame,
+    reviews: DataFrame,
+    snapshot: date | Sequence[date] = SNAPSHOT,
+    days: int = CHURN_DAYS,
 ) -> DataFrame:
     """Profiles from what was known at ``snapshot``, labelled churned if no order followed within ``days``.
 
     It takes orders with item totals, and the single reviews so that it can leave out the later ones.
+
+    Given several snapshots, it returns the profiles of all with their ``snapshot_date``, for the shuffles of one:
+    a customer's running totals hold until their next news, and are repeated for the snapshots in between last.
     """
-    known_delivery = F.when(F.col("delivered_date") < snapshot, F.col("delivered_date"))
-    known_reviews = reviews.where(F.col("review_date") < snapshot)
-    known = with_reviews(orders.withColumn("delivered_date", known_delivery), known_reviews)
-    profile = customer_profile(customers, buyer_histories(known, snapshot))
-    following = purchases(orders).where(F.col("order_date").between(snapshot, snapshot + timedelta(days - 1)))
-    returned = following.select("customer_id").distinct().withColumn(LABEL, F.expr("0L"))
-    return _modelled(profile).join(returned, "customer_id", "left").fillna({LABEL: 1})
+    dates = [snapshot] if isinstance(snapshot, date) else sorted(set(snapshot))
+    to_date = Window.partitionBy("customer_id").orderBy("step")
+    known = _news_by_step(orders, reviews, dates).select(
+        "customer_id",
+        "step",
+        F.lead("step", default=len(dates)).over(to_date).alias("next_step"),
+        F.min("first_purchase").over(to_date.rowsBetween(1, Window.unboundedFollowing)).alias("next_purchase"),
+        F.min("first_order").over(to_date).alias("first_order"),
+        F.max("last_order").over(to_date).alias("last_order"),
+        *[F.sum(name).over(to_date).alias(name) for name in _ADDING_UP],
+    )
+    derived = {
+        **rfm.measures(F.col("snapshot_date")),
+        "avg_review_score": F.expr("try_divide(score_sum, scored_reviews)"),
+        "late_delivery_rate": F.expr("try_divide(late_deliveries, deliveries)"),
+        "avg_delivery_days": F.expr("try_divide(delivery_days, deliveries)"),
+        LABEL: F.expr(f"if(datediff(next_purchase, snapshot_date) < {days}, 0L, 1L)"),
+    }
+    seen_by = F.explode(F.slice(F.lit(dates), F.expr("step + 1"), F.expr("next_step - step")))
+    histories = known.where("frequency > 0").withColumn("snapshot_date", seen_by).withColumns(derived)
+    labelled = _modelled(customer_profile(customers, histories, LABEL, "snapshot_date"))
+    return labelled.drop("snapshot_date") if isinstance(snapshot, date) else labelled
 
 
 def category_code(column: str, values: Sequence[str]) -> Column:

@@ -72,10 +72,11 @@ def churn_backtest(
     """
     model, outputs = load_model(spark, model_dir or data_dir), Outputs.for_job(spark, out_dir, "churn_backtest")
     customers, reviews = read_tables(spark, data_dir, "customers", "reviews")
-    orders, days = stage(orders_with_items(spark, data_dir)), month_starts(snapshot, months)
+    orders, days = orders_with_items(spark, data_dir), month_starts(snapshot, months)
+    profiles = stage(features.forward_labelled_profile(customers, orders, reviews, days), ["snapshot_date"])
 
     def log_run(day: date) -> None:
-        table = features.feature_table(features.forward_labelled_profile(customers, orders, reviews, day))
+        table = features.feature_table(profiles.where(F.col("snapshot_date") == day).drop("snapshot_date"))
         scores = scoring.score(table, model).selectExpr("customer_id", "churn_probability", "int(actual) AS actual")
         outputs.child("past_predictions.parquet").write(f"run_id={day}", scores)
 

@@ -5,7 +5,9 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import date
+from functools import partial
 from statistics import fmean
+from unittest.mock import patch
 
 import pytest
 
@@ -14,8 +16,10 @@ from tallycart.model.boosting import Settings
 from tallycart.model.registry import Registry, load_model
 from tallycart.model.training import Artifacts
 from tallycart.model.tuning import Search
+from tallycart.operators import features
 from tallycart.operators.features import MODEL_FEATURES
 from tallycart.plans.catalog import JOBS
+from tallycart.plans.inputs import orders_with_items
 from tallycart.sources.outputs import Outputs
 from tallycart.sources.tables import read_table
 from tests import shops
@@ -63,6 +67,21 @@ def test_a_backtest_logs_each_customer_once_and_reports_from_that_log(spark, tin
     assert JOBS["roc_auc"](spark, str(tmp_path)).count() == 3
 
 
+def test_a_backtest_builds_the_profiles_of_all_snapshots_at_once(spark, tiny_dir):
+    with patch.object(features, "customer_profile", wraps=features.customer_profile) as profile:
+        assert JOBS["churn_backtest"](spark, tiny_dir, months=3).count() == 3
+    assert profile.call_count == 1
+
+
+def test_profiles_of_several_snapshots_equal_those_of_each_alone(spark, awkward_dir):
+    customers, reviews = (read_table(spark, awkward_dir, name) for name in ("customers", "reviews"))
+    profiles_at = partial(features.forward_labelled_profile, customers, orders_with_items(spark, awkward_dir), reviews)
+    days = [date(2018, 7, 1), date(2018, 3, 1), date(2018, 4, 1)]
+    expected = [(*row, day) for day in days for row in profiles_at(day).collect()]
+    assert {row[-1] for row in expected} == set(days)
+    assert_same_rows(profiles_at(days).collect(), expected)
+
+
 def test_a_backtest_without_customers_has_no_rows(spark, empty_dir):
     assert JOBS["churn_backtest"](spark, empty_dir, months=1).collect() == []
 
